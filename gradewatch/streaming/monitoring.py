@@ -1,0 +1,114 @@
+"""Streams that keep summaries, alerts and drift current as predictions arrive.
+
+Rows can be days late and must still count, so there is no watermark. The state stays small
+without one: it has a few totals per hour or day, whatever the volume of the log.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gradewatch.operators import alerts, drift, summary
+from gradewatch.operators.drift import Baseline, Bins
+from gradewatch.plans.drift import FEATURES, read_reference
+from gradewatch.session import cached
+from gradewatch.settings import DEFAULTS, Settings
+from gradewatch.sources.daily_totals import DailyTotals
+from gradewatch.sources.store import Outputs
+from gradewatch.streaming.runner import read_stream, run_stream
+
+__all__ = [
+    "stream_alerts_by_window",
+    "stream_drift",
+    "stream_running_summary",
+    "stream_summary_by_window",
+]
+
+
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_stream(spark, data_dir, "prediction_log")
+
+
+def stream_summary_by_window(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep one current summary per UTC hour and model version; late rows correct their hour."""
+    outputs = Outputs(spark, output_dir)
+    stored = outputs.table("hourly_summary")
+    keys = ["window_start", "model_name", "model_version"]
+    hourly = summary.summarize(_log(spark, data_dir), [summary.log_hour(), *keys[1:]])
+
+    def update(changed: DataFrame, batch: str) -> None:
+        with cached(changed):
+            stored.upsert(changed, keys)
+
+    shown = hourly.select(*keys, "total_count", "failed_count", "success_rate", *summary.measure_names())
+    run_stream(shown, outputs, "hourly_summary", update)
+    return stored.read()
+
+
+def stream_alerts_by_window(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    *,
+    window_hours: int = 3,
+) -> DataFrame:
+    """Keep the current alerts of windows that slide by the hour.
+
+    When later rows change a window its alerts are replaced, which also withdraws them.
+    """
+    outputs = Outputs(spark, output_dir)
+    stored = outputs.table("window_alerts")
+    window = F.window("logged_at", f"{window_hours} hours", "1 hour")
+    windows = summary.summarize(_log(spark, data_dir), [window])
+
+    def update(changed: DataFrame, batch: str) -> None:
+        with cached(changed):
+            fired = alerts.fired_alerts(changed, ["window_start"], settings.alerts)
+            stored.upsert(fired, ["window_start"], replacing=changed)
+
+    run_stream(windows.withColumn("window_start", F.col("window.start")), outputs, "alerts", update)
+    return stored.read()
+
+
+def stream_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Keep each feature's drift per UTC day current, against a reference fixed at the first run."""
+    outputs = Outputs(spark, output_dir)
+    stored = outputs.table("daily_drift")
+    baseline = _fixed_baseline(spark, data_dir, outputs, settings)
+    inputs = drift.production_inputs(_log(spark, data_dir), FEATURES)
+    dated = inputs.withColumn("log_date", summary.log_date())
+    keys = ["log_date", "feature_name"]
+
+    def update(changed: DataFrame, batch: str) -> None:
+        with cached(changed):
+            measured = baseline.compare(changed)
+            stored.upsert(measured.select(*keys, "production_count", "production_mean", "psi", "status"), keys)
+
+    run_stream(baseline.bins.histograms(dated, "production", ["log_date"]), outputs, "drift", update)
+    return stored.read()
+
+
+def _fixed_baseline(
+    spark: SparkSession, data_dir: str, outputs: Outputs, settings: Settings
+) -> Baseline:
+    """The baseline saved at the first run. The stream's counts only make sense in its bins."""
+    saved = outputs.table("drift_baseline")
+    if not saved.exists():
+        fitted = Baseline.fit(read_reference(spark, data_dir), FEATURES, settings.drift)
+        saved.replace(fitted.histograms.withColumn("cuts", F.get(fitted.bins.cuts, "column_no")))
+    table = saved.read()
+    return Baseline(Bins.fixed(table, FEATURES), table, settings.drift)
+
+
+def stream_running_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add newly arrived log files to the stored totals; return the summary at each day's end."""
+    outputs = Outputs(spark, output_dir)
+    totals = DailyTotals(outputs)
+    run_stream(_log(spark, data_dir), outputs, "daily_totals", totals.absorb)
+    return totals.running_summary()
