@@ -103,7 +103,7 @@ def score_requests(requests: DataFrame, model: Model) -> DataFrame:
     features = F.map_from_arrays(sql.strings(schema.feature_names), doubles(schema.feature_names))
     parsed = parse_requests(requests, schema).dropDuplicates(["request_id"])
     graded = model.grade(parsed.withColumn("input_features", features)).withColumns(model.identity())
-    faults = "transform(violations, v -> concat_ws(' ', v.rule, nullif(v.field_name, '')))"
+    faults = "transform(sort_array(violations), v -> concat_ws(' ', v.rule, nullif(v.field_name, '')))"
     results = ["prediction", "confidence", *schema.probability_columns.values()]
     results += [*model.identity(), "input_features"]
     # The request id in hexadecimal is unique, which eight digits of a hash would not be.
