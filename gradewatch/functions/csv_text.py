@@ -1,8 +1,10 @@
-"""Cells of a CSV line. Spark's reader needs one header for all files; uploads each have their own."""
+"""Cells of a CSV line. Spark's reader takes one header for all files; each upload has its own."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gradewatch.functions import sql
+
 # Cell texts that stand for a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
 
@@ -26,6 +28,7 @@ def csv_cells(line: Column | str) -> Column:
     return F.when(has_quotes, F.transform(raw, _unquoted)).otherwise(F.split(line, ","))
 
 
-def null_if_missing(cell: Column) -> Column:
-    """A data cell, null if its text stands for a missing value."""
-    return F.when(~cell.isin(*MISSING_MARKERS), cell)
+def data_cell(cells: str, place: str) -> str:
+    """SQL for the cell at a place, null if the line ends before it or it marks a missing value."""
+    cell = f"get({cells}, {place})"
+    return f"if({cell} IN ({', '.join(map(sql.string, MISSING_MARKERS))}), NULL, {cell})"

@@ -17,12 +17,12 @@ COMPARISON_DECIMALS = 9
 
 def _finite(name: str) -> str:
     # Spark orders NaN above infinity, so this one comparison rules out both.
-    return f"abs(double({sql.quoted(name)})) < double('inf')"
+    return f"{sql.quoted(name)} IS NOT NULL AND abs(double({sql.quoted(name)})) < double('inf')"
 
 
 def all_finite(names: Iterable[str]) -> Column:
     """Whether none of the columns is null, NaN or infinite. Never null."""
-    return F.expr(f"coalesce({' AND '.join(map(_finite, names))}, false)")
+    return F.expr(" AND ".join(map(_finite, names)))
 
 
 def finite_or_null(name: str) -> Column:
@@ -51,14 +51,14 @@ def doubles(names: Iterable[str]) -> Column:
     return F.expr(sql.array(f"double({sql.quoted(name)})" for name in names))
 
 
-def is_whole(value: Column) -> Column:
-    """Whether a double is a finite whole number."""
-    return value - F.rint(value) == 0
+def is_whole(name: str) -> Column:
+    """Whether the column holds a finite whole number; null for null."""
+    return F.expr(f"{sql.quoted(name)} - rint({sql.quoted(name)}) = 0")
 
 
-def parse_number(text: Column) -> Column:
-    """The number that a text spells, else null. A plain cast would also take 'NaN' or '1d'."""
-    return F.when(F.rlike(text, F.lit(NUMBER_PATTERN)), text.cast("double"))
+def parsed_number(text: str) -> str:
+    """SQL for the number that a text spells, else null. A cast alone would take 'NaN' or '1d'."""
+    return f"if({text} RLIKE {sql.string(NUMBER_PATTERN)}, double({text}), NULL)"
 
 
 def ratio(part: Column | str, whole: Column | str, empty: float = 0.0) -> Column:

@@ -10,29 +10,28 @@ from gradewatch.functions.numeric import all_finite
 from gradewatch.schema import Field, RecordSchema
 
 
-def _faults(field: Field) -> dict[str, str]:
-    """The rules of a field in the order of checking, each with the condition that breaks it."""
+def _rules(field: Field) -> dict[str, str]:
+    """The ways to break a field's rules, in the order of checking, each with what must hold."""
     value = f"double({sql.quoted(field.name)})"
-    faults = {"MISSING": f"{value} IS NULL OR isnan({value})"}
+    rules = {"MISSING": f"{sql.quoted(field.name)} IS NOT NULL AND NOT isnan({value})"}
     if field.whole:
-        faults["NOT_WHOLE"] = f"{value} - rint({value}) != 0"
+        rules["NOT_WHOLE"] = f"{value} - rint({value}) = 0"
     if field.minimum is not None:
-        faults["BELOW_MINIMUM"] = f"{value} < {sql.double(field.minimum)}"
+        rules["BELOW_MINIMUM"] = f"{value} >= {sql.double(field.minimum)}"
     if field.maximum is not None:
-        faults["ABOVE_MAXIMUM"] = f"{value} > {sql.double(field.maximum)}"
-    return faults
+        rules["ABOVE_MAXIMUM"] = f"{value} <= {sql.double(field.maximum)}"
+    return rules
 
 
 def broken_rule(field: Field) -> Column:
     """The first rule that the field's column breaks, or null."""
-    cases = " ".join(f"WHEN {fault} THEN '{rule}'" for rule, fault in _faults(field).items())
+    cases = " ".join(f"WHEN NOT ({holds}) THEN '{rule}'" for rule, holds in _rules(field).items())
     return F.expr(f"CASE {cases} END")
 
 
 def all_in_range(fields: Iterable[Field]) -> Column:
     """Whether the columns keep all the rules of their fields. Never null."""
-    faults = [fault for field in fields for fault in _faults(field).values()]
-    return F.expr(f"NOT ({' OR '.join(faults)})")
+    return F.expr(" AND ".join(holds for field in fields for holds in _rules(field).values()))
 
 
 def is_label(name: str, schema: RecordSchema) -> Column:
@@ -54,4 +53,6 @@ def is_valid_record(schema: RecordSchema) -> Column:
 
 def is_trainable(schema: RecordSchema) -> Column:
     """Whether a record is valid and also finite: an open-ended range admits infinity."""
-    return is_valid_record(schema) & all_finite(schema.feature_names)
+    open_ended = [f.name for f in schema.features if None in (f.minimum, f.maximum) and not f.whole]
+    valid = is_valid_record(schema)
+    return valid & all_finite(open_ended) if open_ended else valid

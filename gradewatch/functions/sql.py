@@ -4,7 +4,7 @@ Expressions that repeat for every feature are written as SQL text: each Column o
 into the JVM, and a thousand of them take longer than a small job does.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,16 +35,16 @@ def strings(values: Iterable[str]) -> Column:
     return F.expr(array(map(string, values)))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` evaluated once however often the body uses it."""
-    return F.get(F.transform(F.array(value), body), 0)
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is evaluated once however often used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are computed exactly once per row.
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed exactly once per row.
 
-    Spark pushes a filter below a projection by repeating the projected expressions inside the
+    Spark pushes a filter below a projection by repeating the projected expression inside the
     filter, which would parse each line many times. It cannot push one below a generator.
     """
-    computed = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(computed)))
+    computed = rows.select("*", value.alias("_computed"))
+    return computed.selectExpr("* EXCEPT (_computed)", f"explode(array(_computed)) AS {quoted(name)}")

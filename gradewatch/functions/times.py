@@ -9,6 +9,8 @@ from gradewatch.functions import sql
 HOUR_SECONDS = 3600
 DAY_SECONDS = 86400
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def utc_date(instant: Column | str) -> Column:
     """The UTC date of an instant."""
@@ -35,11 +37,12 @@ def as_instant(field: StructField) -> Column:
     name = sql.quoted(field.name)
     if isinstance(field.dataType, TimestampType):
         return F.col(name)
-    elapsed = f"CAST({name} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+    elapsed = f"CAST({name} AS TIMESTAMP_NTZ) - {_EPOCH}"
     return F.expr(f"timestamp_seconds(CAST({elapsed} AS DECIMAL(20, 6)))")
 
 
-def stamped_id(prefix: str, instant: Column | str, suffix: Column) -> Column:
-    """An id of the form ``prefix_YYYYMMDD_HHMMSS_suffix``, with the time in UTC."""
-    stamp = F.to_csv(F.struct(instant), {"timestampFormat": "yyyyMMdd_HHmmss", "timeZone": "UTC"})
+def stamped_id(prefix: str, instant: str, suffix: Column) -> Column:
+    """An id of the form ``prefix_YYYYMMDD_HHMMSS_suffix``, with the column's time in UTC."""
+    elapsed = f"CAST(unix_seconds({sql.quoted(instant)}) AS INTERVAL SECOND)"
+    stamp = F.expr(f"translate(string({_EPOCH} + {elapsed}), ' -:', '_')")
     return F.concat_ws("_", F.lit(prefix), stamp, suffix)

@@ -68,16 +68,19 @@ class LinearClassifier:
     schema: RecordSchema = QUALITY
 
     def classify(self, rows: DataFrame) -> DataFrame:
+        # This also starts a new generated method; one with preprocessing and scores together is too
+        # long for the JVM to compile, and runs several times slower.
+        rows = sql.with_computed(rows, "_inputs", F.struct(*self.schema.feature_names))
         scores = {}
         for label, intercept in self.intercepts.items():
             weighted = zip(self.weights[label], self.schema.feature_names, strict=True)
-            terms = [f"{sql.double(w / _SCORE_UNIT)} * {sql.quoted(name)}" for w, name in weighted]
+            terms = [f"{sql.double(w / _SCORE_UNIT)} * _inputs.{sql.quoted(name)}" for w, name in weighted]
             score = " + ".join([sql.double(intercept / _SCORE_UNIT), *terms])
             scores[self.schema.probability_columns[label]] = F.expr(score)
         top = f"greatest({', '.join(map(sql.quoted, scores))})"
         unit = sql.double(_SCORE_UNIT)
         odds = {name: F.expr(f"exp(({sql.quoted(name)} - {top}) * {unit})") for name in scores}
-        weighed = rows.withColumns(scores).withColumns(odds)
+        weighed = rows.withColumns(scores).withColumns(odds).drop("_inputs")
         return _normalized(weighed, list(self.intercepts), self.schema)
 
 

@@ -57,10 +57,15 @@ class Expectations:
     primary_key: Sequence[str]
     time_column: str
     foreign_key: ForeignKey | None = None
-    type_checks: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
+    type_checks: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
     baseline: Mapping[str, str] | None = None
 
 
+def castable_to(type_name: str) -> Callable[[str], Column]:
+    """A type check that passes the values which Spark can cast to a type, such as ``"date"``."""
+    return lambda name: F.isnotnull(F.col(sql.quoted(name)).try_cast(type_name))
+
+
 def schema_changes(types: Mapping[str, str], baseline: Mapping[str, str]) -> int:
     """How many columns were added, removed or retyped."""
     return sum(types.get(name) != baseline.get(name) for name in {*types, *baseline})
@@ -119,7 +124,7 @@ def _cell_counts(table: DataFrame, expected: Expectations, by: Sequence[str]) ->
     for name, fits in expected.type_checks.items():
         present = missing_count([table.schema[name]]) == 0
         typed += F.count_if(present)
-        ill_typed += F.count_if(present & ~fits(F.col(sql.quoted(name))))
+        ill_typed += F.count_if(present & ~fits(name))
     return table.groupBy(*by).agg(
         F.count("*").alias("row_count"),
         F.sum(missing_count(c for c in table.schema if c.name not in by)).alias("missing_cells"),

@@ -76,7 +76,7 @@ def _candidates(
 
     keys = [*by, "column_no"]
     if not by:
-        small = rows.select().offset(size_limit(rows.sparkSession, TASK_ROWS)).isEmpty()
+        small = not rows.select().offset(size_limit(rows.sparkSession, TASK_ROWS)).take(1)
         return whole(rows) if small else _narrowed(whole(rows), keys, parts)
     large = materialize(large_groups(rows, by))
     if large.isEmpty():

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewatch.functions import sql
-from gradewatch.functions.json_text import json_members, member_number
-from gradewatch.functions.numeric import doubles
+from gradewatch.functions.json_text import NUMBER, with_json_values
+from gradewatch.functions.numeric import all_finite, doubles
 from gradewatch.functions.rules import all_in_range, broken_rule
 from gradewatch.functions.times import stamped_id
 from gradewatch.operators.classifiers import Classifier
@@ -55,42 +55,27 @@ def parse_requests(requests: DataFrame, schema: RecordSchema = QUALITY) -> DataF
 
     A valid body is a strict JSON object of exactly the schema's features, finite and in range.
     """
-    names = sql.strings(schema.feature_names)
-    objects = sql.with_computed(requests, _members=json_members(F.col("body"))).drop("body")
-    numbers = F.transform(names, lambda name: member_number(F.col("_members")[name]))
-    parsed = sql.with_computed(objects, _numbers=numbers).selectExpr(
-        "*",
-        *[
-            f"if(abs(_numbers[{i}]) < double('inf'), _numbers[{i}], NULL) AS {sql.quoted(name)}"
-            for i, name in enumerate(schema.feature_names)
-        ],
-    )
-
-    def violation(name: Column, rule: Column) -> Column:
-        return F.struct(name.alias("field_name"), rule.alias("rule"))
-
-    def of_feature(name: Column, broken: Column) -> Column:
-        given = F.isnotnull(F.col("_members")[name])
-        rule = (
-            F.when(broken.isin("BELOW_MINIMUM", "ABOVE_MAXIMUM"), "OUT_OF_RANGE")
-            .when((broken == "MISSING") & given, "NOT_A_NUMBER")
-            .otherwise(broken)
-        )
-        return F.when(F.isnotnull(broken), violation(name, rule))
-
-    rules = F.array(*map(broken_rule, schema.features))
-    unknown = F.array_except(F.map_keys("_members"), names)
-    listed = F.concat(
-        F.array_compact(F.zip_with(names, rules, of_feature)),
-        F.transform(unknown, lambda name: violation(name, F.lit("UNKNOWN_FIELD"))),
-    )
-    faultless = all_in_range(schema.features) & (F.size("_members") == len(schema.features))
-    violations = (
-        F.when(F.isnull("_members"), F.array(violation(F.lit(""), F.lit("MALFORMED"))))
-        .when(faultless, F.array())
-        .otherwise(listed)
-    )
-    return sql.with_computed(parsed, violations=violations).drop("_members", "_numbers")
+    names = sql.array(map(sql.string, schema.feature_names))
+    parsed = with_json_values(requests, "body", dict.fromkeys(schema.feature_names, NUMBER))
+    rule = """CASE WHEN array_contains(misfits, name) OR abs(_numbers[i]) = double('inf')
+                   THEN 'NOT_A_NUMBER'
+                   WHEN _rules[i] IN ('BELOW_MINIMUM', 'ABOVE_MAXIMUM') THEN 'OUT_OF_RANGE'
+                   ELSE _rules[i] END"""
+    violations = f"""CASE
+        WHEN misfits IS NULL THEN array(struct('' AS field_name, 'MALFORMED' AS rule))
+        WHEN size(misfits) = 0 AND array_max(_rules) IS NULL AND _finite THEN array()
+        ELSE concat(
+            filter(transform({names}, (name, i) -> struct(name AS field_name, {rule} AS rule)),
+                   violation -> violation.rule IS NOT NULL),
+            transform(array_except(misfits, {names}),
+                      name -> struct(name AS field_name, 'UNKNOWN_FIELD' AS rule))) END"""
+    checks = {
+        "_numbers": doubles(schema.feature_names),
+        "_finite": all_finite(schema.feature_names),
+        "_rules": F.array(*map(broken_rule, schema.features)),
+    }
+    checked = parsed.withColumns(checks).withColumn("violations", F.expr(violations))
+    return checked.drop("body", "misfits", *checks)
 
 
 def score_requests(requests: DataFrame, model: Model) -> DataFrame:

@@ -6,7 +6,6 @@ and only the two buckets in which a split ends are sorted. The rows themselves a
 and the result depends on neither their order nor their partitioning.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -57,50 +56,67 @@ class Split:
     rows: DataFrame
     sizes: Mapping[str, int]
 
-    def check(self, written: DataFrame) -> None:
-        """Refuse splits whose actual sizes are not the expected ones."""
-        actual = dict(written.groupBy("split_name").count().collect())
+    def summarize(self, written: DataFrame, label: str) -> DataFrame:
+        """The ``split_summary`` of the rows as written. Refuses them unless the sizes are right."""
+        summary = split_summary(written, label)
+        splits = summary.toArrow()
+        actual = dict(zip(splits["split_name"].to_pylist(), splits["row_count"].to_pylist()))
+        self.check(actual)
+        return written.sparkSession.createDataFrame(splits, summary.schema)
+
+    def check(self, actual: Mapping[str, int]) -> None:
+        """Refuse actual sizes that are not the expected ones."""
         if actual != self.sizes:
             raise ValueError(f"expected splits of {self.sizes} rows, found {actual}")
 
 
+@dataclass(frozen=True)
+class Strata:
+    """The classes that a split keeps in proportion, with their sizes, in the order that wins ties."""
+
+    column: Column
+    sizes: Mapping[object, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, name: str, order: Sequence[str] = ()) -> "Strata":
+        """The values of a column: those of ``order`` first, then ascending, null last."""
+        sizes = dict(rows.groupBy(name).count().take(MAXIMUM_STRATA + 1))
+        if len(sizes) > MAXIMUM_STRATA:
+            raise ValueError(f"cannot stratify by {name}: over {MAXIMUM_STRATA} distinct values")
+        rank = {value: place for place, value in enumerate(order)}
+        values = sorted(sizes, key=lambda value: (rank.get(value, len(rank)), value is None, value))
+        return cls(F.col(name), {value: sizes[value] for value in values})
+
+    @classmethod
+    def single(cls, row_count: int) -> "Strata":
+        """All rows as one class, for a split without stratification."""
+        return cls(F.lit(0), {0: row_count})
+
+
 def exact_split(
-    rows: DataFrame,
-    key: Sequence[str],
-    settings: SplitSettings,
-    stratum: str | None = None,
-    stratum_order: Sequence[str] = (),
+    rows: DataFrame, key: Sequence[str], strata: Strata, settings: SplitSettings
 ) -> Split:
     """Assign each row to a split. ``key`` must identify rows; see ``number_copies``.
 
-    Test is apportioned among the strata first, then validation among what remains. Ties follow
-    ``stratum_order``, and beyond that the order of the values, null last.
+    Test is apportioned among the strata first, then validation among what remains.
     """
-    spark = rows.sparkSession
-    drawn = rows.withColumns(
-        {"_stratum": F.col(stratum) if stratum else F.lit(0), "_draw": _draw(key, settings.seed)}
-    )
-    counts = dict(drawn.groupBy("_stratum").count().take(MAXIMUM_STRATA + 1))
-    if len(counts) > MAXIMUM_STRATA:
-        raise ValueError(f"cannot stratify by {stratum}: over {MAXIMUM_STRATA} distinct values")
-    sizes = split_sizes(sum(counts.values()), settings)
-
-    rank = {value: place for place, value in enumerate(stratum_order)}
-    strata = sorted(counts, key=lambda value: (rank.get(value, len(rank)), value is None, value))
-    test = apportion(sizes[TEST], [counts[value] for value in strata])
-    validation = apportion(sizes[VALIDATION], [counts[v] - n for v, n in zip(strata, test)])
+    spark, counts = rows.sparkSession, list(strata.sizes.values())
+    sizes = split_sizes(sum(counts), settings)
+    test = apportion(sizes[TEST], counts)
+    validation = apportion(sizes[VALIDATION], [count - drawn for count, drawn in zip(counts, test)])
+
+    drawn = rows.withColumns({"_stratum": strata.column, "_draw": _draw(key, settings.seed)})
     layout = StructType().add("_stratum", drawn.schema["_stratum"].dataType)
     ends = small_frame(
         spark,
         [
             {"_stratum": value, "test_end": first, "validation_end": first + second}
-            for value, first, second in zip(strata, test, validation)
+            for value, first, second in zip(strata.sizes, test, validation)
         ],
         layout.add("test_end", "long").add("validation_end", "long"),
     )
-
-    buckets = math.ceil(max(counts.values()) / size_limit(spark, TASK_ROWS))
-    limits = materialize(_last_draws(drawn, ends, bucket_bits=buckets.bit_length()))
+    bucket_bits = ((max(counts) - 1) // size_limit(spark, TASK_ROWS)).bit_length()
+    limits = materialize(_last_draws(drawn, ends, bucket_bits))
     split_name = F.expr(
         f"""CASE WHEN _draw <= _last_test THEN '{TEST}'
                  WHEN _draw <= _last_validation THEN '{VALIDATION}'
@@ -118,13 +134,18 @@ def _draw(key: Sequence[str], seed: int) -> Column:
 
 def _last_draws(drawn: DataFrame, ends: DataFrame, bucket_bits: int) -> DataFrame:
     """Per stratum, the draws at the ranks where test and validation end; null at rank 0."""
-    draws = drawn.selectExpr("_stratum", "_draw", f"shiftright(_draw.high, {64 - bucket_bits}) AS bucket")
-    sizes = draws.groupBy("_stratum", "bucket").agg(F.count("*").alias("size"))
-    before = F.sum("size").over(Window.partitionBy("_stratum").orderBy("bucket")) - F.col("size")
-    placed = join_on(sizes.withColumn("before", before), F.broadcast(ends), ["_stratum"], "inner")
-    boundary = placed.where(
-        "test_end - before BETWEEN 1 AND size OR validation_end - before BETWEEN 1 AND size"
-    )
+    if bucket_bits == 0:
+        draws = drawn.selectExpr("_stratum", "_draw", "0L AS bucket")
+        boundary = ends.selectExpr("*", "0L AS bucket", "0L AS before")
+    else:
+        bucket = f"shiftright(_draw.high, {64 - bucket_bits}) AS bucket"
+        draws = drawn.selectExpr("_stratum", "_draw", bucket)
+        sizes = draws.groupBy("_stratum", "bucket").agg(F.count("*").alias("size"))
+        so_far = F.sum("size").over(Window.partitionBy("_stratum").orderBy("bucket"))
+        placed = sizes.withColumn("before", so_far - F.col("size"))
+        boundary = join_on(placed, F.broadcast(ends), ["_stratum"], "inner").where(
+            "test_end - before BETWEEN 1 AND size OR validation_end - before BETWEEN 1 AND size"
+        )
     in_bucket = Window.partitionBy("_stratum", "bucket").orderBy("_draw")
     return (
         join_on(draws, F.broadcast(boundary), ["_stratum", "bucket"], "inner")

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewatch.functions import sql
-from gradewatch.functions.csv_text import csv_cells, is_blank, null_if_missing
-from gradewatch.functions.numeric import is_whole, parse_number, ratio
+from gradewatch.functions.csv_text import csv_cells, data_cell, is_blank
+from gradewatch.functions.numeric import is_whole, parsed_number, ratio
 from gradewatch.functions.rules import is_label, is_valid_record
 from gradewatch.operators.joins import lookup
 from gradewatch.schema import QUALITY, RecordSchema
@@ -36,8 +36,8 @@ ISSUES = {
 class Uploads:
     """CSV files split into ``headers``, one per file, and data ``rows``.
 
-    A row's ``cells`` are those of the schema's columns, in the schema's order, followed by those of
-    the file's other columns. A missing cell is null.
+    A row has the text of each of the schema's columns, and the texts of the file's other columns
+    in ``other_cells``. A missing cell is null.
     """
 
     headers: DataFrame
@@ -50,10 +50,11 @@ class Uploads:
         first = F.min(F.when(filled, F.struct("line_no", "line_text")))
         names = F.coalesce(csv_cells("first.line_text"), F.array())
         expected = sql.strings(schema.columns)
-        places = F.transform(
-            F.array_union(expected, "names"),
-            lambda name: (F.array_position("names", name) - 1).cast("int"),
-        )
+        unexpected = F.array_except("names", expected)
+
+        def places(wanted: Column) -> Column:
+            return F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
+
         headers = materialize(
             lines.groupBy("upload_id")
             .agg(first.alias("first"))
@@ -63,17 +64,20 @@ class Uploads:
                 F.expr("first.line_no AS header_line_no"),
                 F.expr("bigint(size(array_distinct(names))) AS column_count"),
                 F.array_except(expected, "names").alias("missing_columns"),
-                F.array_except("names", expected).alias("unexpected_columns"),
-                places.alias("places"),
+                unexpected.alias("unexpected_columns"),
+                places(expected).alias("places"),
+                places(unexpected).alias("other_places"),
             )
         )
-        layouts = headers.select("upload_id", "header_line_no", "places")
+        layouts = headers.select("upload_id", "header_line_no", "places", "other_places")
         data = lookup(lines.where(filled), layouts, ["upload_id"]).where("line_no > header_line_no")
-        cells = sql.let(
-            csv_cells("line_text"),
-            lambda raw: F.transform("places", lambda place: null_if_missing(F.get(raw, place))),
-        )
-        return cls(headers, data.select("upload_id", "line_no", cells.alias("cells")), schema)
+        split = sql.with_computed(data, "raw_cells", csv_cells("line_text"))
+        cells = [
+            f"{data_cell('raw_cells', f'places[{i}]')} AS {sql.quoted(name)}"
+            for i, name in enumerate(schema.columns)
+        ]
+        others = f"transform(other_places, place -> {data_cell('raw_cells', 'place')}) AS other_cells"
+        return cls(headers, split.selectExpr("upload_id", "line_no", *cells, others), schema)
 
     def records(self) -> DataFrame:
         """The typed rows, with the number of feature cells that hold something but no number."""
@@ -83,26 +87,26 @@ class Uploads:
 
     def tallies(self) -> DataFrame:
         """Counts of rows and cells per file and label, from which all reports are made."""
-        distinct = self.rows.groupBy("upload_id", "cells").agg(F.count("*").alias("copies"))
+        content = ["upload_id", *self.schema.columns, "other_cells"]
+        distinct = self.rows.groupBy(*content).agg(F.count("*").alias("copies"))
+        other_count = F.expr("if(size(other_cells) = 0, 0, size(array_compact(other_cells)))")
+        typed = self._typed(sql.with_computed(distinct, "other_count", other_count))
+        has_label = F.isnotnull(self.schema.label).cast("int")
         fractions = sum(
-            F.when(~is_whole(F.col(field.name)), 1).otherwise(0)
+            F.when(~is_whole(field.name), 1).otherwise(0)
             for field in self.schema.features
             if field.whole
         )
         per_row = {
-            "filled_cell_count": F.expr("size(array_compact(cells))"),
+            "filled_cell_count": F.expr("feature_cell_count + other_count") + has_label,
             "feature_cell_count": F.col("feature_cell_count"),
             "ill_typed_count": F.expr("feature_cell_count - number_count") + fractions,
             "invalid_record_count": (~is_valid_record(self.schema)).cast("int"),
         }
-        return (
-            self._typed(distinct)
-            .groupBy("upload_id", self.schema.label)
-            .agg(
-                F.expr("sum(copies) AS row_count"),
-                F.expr("sum(copies - 1) AS duplicate_row_count"),
-                *[F.sum(F.col("copies") * count).alias(name) for name, count in per_row.items()],
-            )
+        return typed.groupBy("upload_id", self.schema.label).agg(
+            F.expr("sum(copies) AS row_count"),
+            F.expr("sum(copies - 1) AS duplicate_row_count"),
+            *[F.sum(F.col("copies") * count).alias(name) for name, count in per_row.items()],
         )
 
     def summaries(self, tallies: DataFrame) -> DataFrame:
@@ -186,15 +190,12 @@ class Uploads:
         )
 
     def _typed(self, rows: DataFrame) -> DataFrame:
+        """Parse the features, and count their cells before and their numbers after."""
         names = self.schema.feature_names
-        texts = f"slice(cells, 1, {len(names)})"
-        return rows.withColumn("numbers", F.transform(F.expr(texts), parse_number)).selectExpr(
-            "*",
-            *[f"numbers[{i}] AS {sql.quoted(name)}" for i, name in enumerate(names)],
-            f"cells[{len(names)}] AS {sql.quoted(self.schema.label)}",
-            f"size(array_compact({texts})) AS feature_cell_count",
-            "size(array_compact(numbers)) AS number_count",
-        )
+        present = F.expr(" + ".join(f"int({sql.quoted(name)} IS NOT NULL)" for name in names))
+        numbers = {name: F.expr(parsed_number(sql.quoted(name))) for name in names}
+        parsed = rows.withColumns({"feature_cell_count": present, **numbers})
+        return parsed.withColumn("number_count", present)
 
     def _has_unknown_label(self) -> Column:
         return F.isnotnull(self.schema.label) & ~is_label(self.schema.label, self.schema)

@@ -34,7 +34,8 @@ def require_columns(records: DataFrame, schema: RecordSchema) -> None:
 
 def codes_where(conditions: Mapping[str, Column]) -> Column:
     """The codes whose condition holds, as an array in the order given."""
-    return F.array_compact(F.array(*[F.when(test, code) for code, test in conditions.items()]))
+    codes = [F.when(test, code).otherwise("") for code, test in conditions.items()]
+    return F.array_remove(F.array(*codes), "")
 
 
 def _violation(name: str, rule: Column, value: str = "NULL", text: str = "NULL") -> Column:
@@ -66,7 +67,7 @@ def record_violations(schema: RecordSchema) -> Column:
 def list_violations(records: DataFrame, key: str, schema: RecordSchema = QUALITY) -> DataFrame:
     """One row per record and column that breaks a rule, with the record's number of such rows."""
     invalid = records.where(~is_valid_record(schema))
-    listed = sql.with_computed(invalid, violations=record_violations(schema))
+    listed = sql.with_computed(invalid, "violations", record_violations(schema))
     return listed.select(key, F.inline("violations"), F.size("violations").alias("violation_count"))
 
 

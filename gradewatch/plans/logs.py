@@ -9,7 +9,7 @@ from gradewatch.functions.csv_text import is_blank
 from gradewatch.operators import log_records
 from gradewatch.operators.log_records import LOG_KEYS, accepted, parse_log_lines, rejected
 from gradewatch.operators.summary import log_date, strict_file_summaries
-from gradewatch.session import cached, small_frame
+from gradewatch.session import cached, concurrently, materialize, small_frame
 from gradewatch.sources.prediction_log import JsonLinesLog, PredictionLog, read_prediction_log
 from gradewatch.sources.store import Outputs
 from gradewatch.sources.tables import read_lines, read_table, spread
@@ -23,6 +23,8 @@ __all__ = [
     "summarize_log_files",
 ]
 
+_LINE = ["file_id", "line_no"]
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "log_lines"))
@@ -102,7 +104,7 @@ def summarize_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def _first_lines(records: DataFrame) -> DataFrame:
     """Per prediction id, the record of its first line and its ``line_count``."""
     values = [key for key in LOG_KEYS if key not in ("prediction_id", "timestamp")]
-    first = F.min_by(F.struct("logged_at", *values), F.struct("file_id", "line_no"))
+    first = F.min_by(F.struct("logged_at", *values, *_LINE), F.struct(*_LINE))
     ids = records.groupBy("prediction_id").agg(first.alias("first"), F.count("*").alias("line_count"))
     return ids.select("prediction_id", "first.*", "line_count")
 
@@ -115,35 +117,31 @@ def merge_log_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Merge the raw ``log_lines`` into a stored copy of the log without doubling a record.
 
     Lines that are invalid or have no readable time are quarantined. A stored record is never
-    changed; of a new id the first line is inserted. Returns one row per id with its origin.
+    changed; of a new id the first line is inserted, with its file and line number. Returns one
+    row per id with its origin.
     """
     outputs = Outputs(spark, output_dir)
-    existing = read_prediction_log(spark, data_dir)
     log = PredictionLog(outputs)
-    if not log.stored.exists():
-        log.append(existing)
 
-    parsed = parse_log_lines(_lines(spark, data_dir)).withColumn(
-        "reason", F.expr("coalesce(reason, if(logged_at IS NULL, 'UNREADABLE_TIMESTAMP', NULL))")
-    )
-    with cached(log_records.without_valid_text(parsed)) as parsed:
-        outputs.table("log_quarantine").replace(rejected(parsed))
-        offered = outputs.table("offered_records").replace(_first_lines(accepted(parsed))).read()
+    def copy_log() -> None:
+        if not log.stored.exists():
+            log.append(read_prediction_log(spark, data_dir))
+
+    def sort_out_lines() -> DataFrame:
+        reason = F.expr("coalesce(reason, if(logged_at IS NULL, 'UNREADABLE_TIMESTAMP', NULL))")
+        parsed = parse_log_lines(_lines(spark, data_dir)).withColumn("reason", reason)
+        with cached(log_records.without_valid_text(parsed)) as parsed:
+            outputs.table("log_quarantine").replace(rejected(parsed))
+            return materialize(_first_lines(accepted(parsed)))
+
+    _, offered = concurrently(spark, [copy_log, sort_out_lines])
     _insert_first_lines(offered, log)
 
-    known = existing.select("prediction_id", F.lit(True).alias("known"))
-    origins = (
-        offered.select("prediction_id", "line_count")
-        .unionByName(known, allowMissingColumns=True)
-        .groupBy("prediction_id")
-        .agg(
-            F.expr("if(bool_or(known), 'EXISTING', 'INSERTED') AS origin"),
-            F.expr("coalesce(max(line_count), 0) AS line_count"),
-        )
-    )
     shown = ["logged_at", "dataset_id", "prediction", "confidence", "latency_seconds", "success"]
-    merged = log.read().select("prediction_id", *shown).dropDuplicates(["prediction_id"])
-    return origins.join(merged, "prediction_id")
+    origin = "if(line_no IS NULL, 'EXISTING', 'INSERTED') AS origin"
+    merged = log.read().selectExpr("prediction_id", origin, *shown).distinct()
+    counted = merged.join(offered.select("prediction_id", "line_count"), "prediction_id", "left")
+    return counted.fillna({"line_count": 0}).select("prediction_id", "origin", "line_count", *shown)
 
 
 def export_prediction_log(
@@ -155,7 +153,7 @@ def export_prediction_log(
     schema after writing, as a strict reader would check it.
     """
     export = JsonLinesLog(Outputs(spark, output_dir))
-    records = read_prediction_log(spark, data_dir).dropDuplicates(["prediction_id"])
+    records = log_records.without_copies(read_prediction_log(spark, data_dir))
     export.append_new(log_records.with_feature_map(records))
 
     lines = export.stored.read_lines()

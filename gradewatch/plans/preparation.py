@@ -1,6 +1,6 @@
 """Jobs that split, impute and scale data for training."""
 
-from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +9,10 @@ from gradewatch.functions import sql
 from gradewatch.functions.rules import is_trainable
 from gradewatch.operators import validation
 from gradewatch.operators.preprocess import Preprocessor, fit_preprocessors
-from gradewatch.operators.split import exact_split, number_copies, split_by_id, split_summary
+from gradewatch.operators.split import Strata, exact_split, number_copies, split_by_id
 from gradewatch.operators.training import with_balanced_weights
 from gradewatch.schema import QUALITY, TRAIN
-from gradewatch.session import cached
+from gradewatch.session import cached, concurrently
 from gradewatch.settings import DEFAULTS, EXACT_STRATEGIES, PreprocessingSettings, Settings
 from gradewatch.sources.store import Outputs
 from gradewatch.sources.tables import read_table
@@ -49,36 +49,39 @@ def prepare_training_data(
     outputs = Outputs(spark, output_dir)
     records = read_table(spark, data_dir, "quality_records")
     validation.require_columns(records, QUALITY)
-    outputs.table("quarantine").replace(validation.untrainable_records(records))
-
     usable = records.where(is_trainable(QUALITY))
-    class_counts = dict(usable.groupBy(QUALITY.label).count().collect())
-    validation.require_enough_of_each_label(class_counts, settings.validation.minimum_rows)
+    set_aside = validation.untrainable_records(records)
+    _, labels = concurrently(
+        spark,
+        [
+            partial(outputs.table("quarantine").replace, set_aside),
+            partial(Strata.of, usable, QUALITY.label, QUALITY.labels),
+        ],
+    )
+    validation.require_enough_of_each_label(labels.sizes, settings.validation.minimum_rows)
 
-    stratum = QUALITY.label if settings.split.stratify else None
-    split = exact_split(usable, ["record_id"], settings.split, stratum, QUALITY.labels)
-    columns = ["record_id", "split_name", QUALITY.label, *QUALITY.feature_names]
+    strata = labels if settings.split.stratify else Strata.single(sum(labels.sizes.values()))
+    split = exact_split(usable, ["record_id"], strata, settings.split)
     train = split.rows.where(_IS_TRAIN)
     preprocessor = Preprocessor.fit(train, QUALITY.feature_names, settings.preprocessing)
+    columns = ["record_id", "split_name", QUALITY.label, *QUALITY.feature_names]
     scaled = preprocessor.transform(split.rows.select(*columns))
     splits = outputs.table("splits", ["split_name"]).replace(scaled).read()
-    split.check(splits)
 
+    summary = split.summarize(splits, QUALITY.label)
     outputs.json("preprocessor").replace(preprocessor.to_table(spark))
-    report = _preparation_report(splits, f"{data_dir}/quality_records", class_counts, settings)
+    report = _preparation_report(summary, f"{data_dir}/quality_records", settings)
     outputs.json("preparation_report").replace(report)
     return splits
 
 
-def _preparation_report(
-    splits: DataFrame, source: str, class_counts: Mapping[str, int], settings: Settings
-) -> DataFrame:
-    return split_summary(splits, QUALITY.label).agg(
+def _preparation_report(summary: DataFrame, source: str, settings: Settings) -> DataFrame:
+    return summary.agg(
         F.lit(source).alias("source"),
         F.lit(QUALITY.label).alias("target_column"),
         F.lit(settings.split.seed).alias("seed"),
         F.lit(settings.split.stratify).alias("stratified"),
-        F.lit(sum(class_counts.values())).cast("long").alias("row_count"),
+        F.sum("row_count").alias("row_count"),
         F.lit(len(QUALITY.features)).alias("feature_count"),
         sql.strings(QUALITY.feature_names).alias("feature_names"),
         F.sort_array(F.collect_list(F.struct("*"))).alias("splits"),
@@ -93,11 +96,12 @@ def split_stratified(
     Saves the full rows by split and a summary of the rows and classes of each.
     """
     outputs = Outputs(spark, output_dir)
-    with cached(number_copies(read_table(spark, data_dir, "lineitem"))) as lines:
-        split = exact_split(lines, lines.columns, settings.split, "l_returnflag")
+    lines = read_table(spark, data_dir, "lineitem")
+    strata = Strata.of(lines, "l_returnflag")
+    with cached(number_copies(lines)) as numbered:
+        split = exact_split(numbered, numbered.columns, strata, settings.split)
         splits = outputs.table("splits", ["split_name"]).replace(split.rows.drop("copy_no")).read()
-    split.check(splits)
-    outputs.json("split_summary").replace(split_summary(splits, "l_returnflag"))
+    outputs.json("split_summary").replace(split.summarize(splits, "l_returnflag"))
     shown = ("l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_returnflag", "split_name")
     return splits.select(*shown)
 
@@ -105,8 +109,8 @@ def split_stratified(
 def split_random(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Split all labelled records into sets of exact sizes, without regard to their labels."""
     records = read_table(spark, data_dir, "quality_records").select("record_id", QUALITY.label)
-    split = exact_split(records, ["record_id"], settings.split)
-    split.check(split.rows)
+    split = exact_split(records, ["record_id"], Strata.single(records.count()), settings.split)
+    split.check(dict(split.rows.groupBy("split_name").count().collect()))
     return split.rows
 
 

@@ -13,8 +13,8 @@ from gradewatch.functions.times import DAY_SECONDS, as_instant, utc_date
 from gradewatch.operators import scoring
 from gradewatch.operators.profile import Expectations, ForeignKey, estimate_profile, profile
 from gradewatch.plans.drift import ORDER_LINE_MEASURES
-from gradewatch.schema import QUALITY
 from gradewatch.session import concurrently, small_frame
+from gradewatch.sources import layouts
 from gradewatch.sources.models import read_production_model
 from gradewatch.sources.prediction_log import JsonLinesLog
 from gradewatch.sources.store import Outputs
@@ -96,11 +96,10 @@ def profile_and_score_tables(
         table, expected = read_table(spark, data_dir, name), _expectations(spark, data_dir, name)
         return {"table_name": name, "profile": _measure(table, expected, SNAPSHOT_DATES[name]).first().asDict()}
 
-    types = ", ".join(f"{f.name} {'bigint' if f.whole else 'double'}" for f in QUALITY.features)
     profiles = small_frame(
         spark,
         concurrently(spark, [partial(measure, name) for name in _TABLES]),
-        f"table_name string, profile struct<{types}>",
+        f"table_name string, profile struct<{layouts.FEATURES}>",
     )
     outcomes = scoring.score_requests(profiles.withColumns(_as_request("profile")), model)
     with scoring.timed(outcomes) as records:

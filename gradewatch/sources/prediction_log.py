@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewatch.operators.log_records import LOG_KEYS, accepted, parse_log_lines, to_table_records
+from gradewatch.operators.log_records import LOG_KEYS
 from gradewatch.operators.summary import log_date
 from gradewatch.session import cached, small_frame
+from gradewatch.sources.layouts import LAYOUTS
 from gradewatch.sources.store import Outputs, StoredTable
 from gradewatch.sources.tables import has_table, read_table
 
@@ -14,7 +15,7 @@ def read_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``prediction_log`` table of a folder. Where nothing was logged yet, the log is empty."""
     if has_table(spark, data_dir, "prediction_log"):
         return read_table(spark, data_dir, "prediction_log")
-    return to_table_records(accepted(parse_log_lines(small_frame(spark, [], "line_text string"))))
+    return small_frame(spark, [], LAYOUTS["prediction_log"])
 
 
 class PredictionLog:
@@ -33,15 +34,13 @@ class PredictionLog:
         A record's copies share its time, so only the days of these records are searched. Set
         ``any_day`` where an id may come again with another time.
         """
-        if not self.stored.exists():
-            self.append(records, batch)
-            return
-        with cached(records):
+        if self.stored.exists():
             logged = self.stored.read()
             if not any_day:
                 days = records.agg(F.collect_set(log_date())).first()[0]
                 logged = logged.where(F.col("log_date").isin(days))
-            self.append(records.join(logged, "prediction_id", "left_anti"), batch)
+            records = records.join(logged, "prediction_id", "left_anti")
+        self.append(records, batch)
 
     def read(self) -> DataFrame:
         """All records, with their ``log_date``."""

@@ -11,17 +11,9 @@ from pyspark.sql import functions as F
 
 from gradewatch.operators.experiments import current_records, registry_index
 from gradewatch.session import small_frame
+from gradewatch.sources.layouts import LAYOUTS
 from gradewatch.sources.store import Outputs
 
-REGISTRATION_SCHEMA = """registration_id bigint, experiment_id string, registered_at timestamp,
-    created_at timestamp, completed_at timestamp, status string, random_state bigint,
-    dataset_path string,
-    candidates array<struct<model_name string, model_version string, accuracy double,
-        f1_macro double, poor_recall double, prediction_latency_seconds double,
-        training_duration_seconds double>>,
-    artifacts array<struct<artifact_name string, artifact_type string, artifact_path string>>,
-    error_message string"""
-
 # Reading merges the batches registered since the last compaction, so their number is kept small.
 _BATCHES_BEFORE_COMPACTION = 32
 
@@ -60,7 +52,7 @@ class Registry:
         """What is stored: all current records, and superseded ones not yet compacted away."""
         if self._stored.exists():
             return self._stored.read()
-        return small_frame(self.spark, [], REGISTRATION_SCHEMA)
+        return small_frame(self.spark, [], LAYOUTS["experiment_records"])
 
     def current(self) -> DataFrame:
         """One record per experiment."""
@@ -103,4 +95,4 @@ class Registry:
             "status": status,
             "error_message": error_message,
         }
-        self.register(small_frame(self.spark, [record], REGISTRATION_SCHEMA))
+        self.register(small_frame(self.spark, [record], LAYOUTS["experiment_records"]))

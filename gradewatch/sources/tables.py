@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gradewatch.operators.ordering import with_position
 from gradewatch.session import small_frame
 from gradewatch.sources import files
+from gradewatch.sources.layouts import LAYOUTS
 from gradewatch.sources.store import StoredTable
 
 
@@ -16,7 +17,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``name.parquet``, a file or a folder, or else a table that a job stored as ``name``."""
     path = f"{data_dir}/{name}"
     if files.exists(spark, f"{path}.parquet"):
-        return spark.read.parquet(f"{path}.parquet")
+        return spark.read.load(f"{path}.parquet", "parquet", LAYOUTS.get(name))
     return StoredTable(spark, path).read()
 
 
@@ -34,7 +35,7 @@ def spread(scan: DataFrame) -> DataFrame:
     An input with at least one split per core, as any large one has, is left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *scan.columns) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], file_column: str) -> DataFrame:

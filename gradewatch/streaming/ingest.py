@@ -72,7 +72,7 @@ def stream_deduplicate_log(
     log = PredictionLog(outputs)
 
     def land(records: DataFrame, batch: str) -> None:
-        log.append_new(records.dropDuplicates(["prediction_id"]), batch)
+        log.append_new(log_records.without_copies(records), batch)
 
     run_stream(read_stream(spark, data_dir, "prediction_log"), outputs, "deduplication", land)
     grade = ["prediction", "confidence", "latency_seconds", "success"]

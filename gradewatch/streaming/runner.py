@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradewatch.session import small_frame
 from gradewatch.sources import files
+from gradewatch.sources.layouts import LAYOUTS
 from gradewatch.sources.store import Outputs
 
 # Session setting: the most input that one micro-batch takes, so that a backlog is worked off in
@@ -18,9 +19,10 @@ Sink = Callable[[DataFrame, str], object]
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet files of a table as they arrive."""
-    schema = spark.read.parquet(f"{data_dir}/{name}.parquet").schema
+    if not files.exists(spark, f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"there is no table {name}.parquet in {data_dir}")
     batch_bytes = spark.conf.get(BATCH_BYTES, str(_DEFAULT_BATCH_BYTES))
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(LAYOUTS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A plain path must be a folder; a pattern also matches a table that is a single file.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 

@@ -1,6 +1,7 @@
 """The shared Spark session and the folders of tables that tests run on."""
 
 import os
+import random
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -8,6 +9,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from gradewatch.session import BROADCAST_BYTES, BROADCAST_TREE_NODES, TASK_ROWS, build_session
+from gradewatch.settings import BoostingSettings, ForestSettings, Settings
+from gradewatch.sources.store import Outputs
 from tests import odd_tables
 
 
@@ -57,3 +60,23 @@ def as_if_huge(spark) -> Iterator[None]:
     yield
     for name in limits:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def outputs(spark, tmp_path) -> Outputs:
+    """A new output folder."""
+    return Outputs(spark, str(tmp_path / "outputs"))
+
+
+@pytest.fixture
+def rng() -> random.Random:
+    return random.Random(11)
+
+
+@pytest.fixture(scope="session")
+def small_models() -> Settings:
+    """Settings with few trees, for tests of everything around the models."""
+    return Settings(
+        random_forest=ForestSettings(tree_count=30, max_depth=8),
+        gradient_boosting=BoostingSettings(stage_count=5),
+    )
