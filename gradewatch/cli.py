@@ -46,7 +46,9 @@ def _add_job(commands, name: str, job: Callable) -> None:
     if "paths" in parameters:
         command.add_argument("paths", nargs="+", metavar="PATH", help="files or folders to read")
     if "data_dir" in parameters:
-        command.add_argument("--data", dest="data_dir", required=True, help="folder of input tables")
+        command.add_argument(
+            "--data", dest="data_dir", required=True, help="folder of input tables"
+        )
     command.add_argument(
         "--output",
         dest="output_dir",

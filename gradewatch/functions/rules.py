@@ -12,8 +12,10 @@ from gradewatch.schema import Field, RecordSchema
 
 def _rules(field: Field) -> dict[str, str]:
     """The ways to break a field's rules, in the order of checking, each with what must hold."""
-    value = f"double({sql.quoted(field.name)})"
-    rules = {"MISSING": f"{sql.quoted(field.name)} IS NOT NULL AND NOT isnan({value})"}
+    # Reading null as NaN also keeps these tests from being pushed into Parquet, where they would
+    # decode each column's dictionary once per bound and never rule a row group out.
+    value = f"coalesce(double({sql.quoted(field.name)}), double('NaN'))"
+    rules = {"MISSING": f"NOT isnan({value})"}
     if field.whole:
         rules["NOT_WHOLE"] = f"{value} - rint({value}) = 0"
     if field.minimum is not None:

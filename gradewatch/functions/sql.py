@@ -47,4 +47,6 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     filter, which would parse each line many times. It cannot push one below a generator.
     """
     computed = rows.select("*", value.alias("_computed"))
-    return computed.selectExpr("* EXCEPT (_computed)", f"explode(array(_computed)) AS {quoted(name)}")
+    return computed.selectExpr(
+        "* EXCEPT (_computed)", f"explode(array(_computed)) AS {quoted(name)}"
+    )

@@ -1,5 +1,7 @@
 """Calendar arithmetic in UTC, whatever the session's time zone is, and time-stamped ids."""
 
+from datetime import UTC, date, datetime, time
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampType
@@ -27,6 +29,16 @@ def utc_week(instant: Column | str) -> Column:
     return F.trunc(utc_date(instant), "week")
 
 
+def next_midnight(day: Column | str) -> Column:
+    """The instant at which a UTC date ends."""
+    return F.timestamp_seconds((F.unix_date(day).cast("long") + 1) * DAY_SECONDS)
+
+
+def utc_midnight(day: str) -> Column:
+    """The instant at which a UTC date, given in ISO form, begins."""
+    return F.lit(datetime.combine(date.fromisoformat(day), time(), UTC))
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Seconds from one instant to another, with fractions."""
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6

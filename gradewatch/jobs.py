@@ -8,6 +8,7 @@ from gradewatch.plans import (
     alerts,
     drift,
     evaluation,
+    inspection,
     lifecycle,
     logs,
     monitoring,
@@ -39,6 +40,7 @@ _MODULES = (
     retraining,
     ingest,
     watch,
+    inspection,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

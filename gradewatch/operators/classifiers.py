@@ -30,7 +30,9 @@ class Classifier(Protocol):
 
 def with_prediction(rows: DataFrame, schema: RecordSchema, rounded: bool = False) -> DataFrame:
     """Add the most probable label, the alphabetically first on ties, and its probability."""
-    columns = {label: sql.quoted(name) for label, name in sorted(schema.probability_columns.items())}
+    columns = {
+        label: sql.quoted(name) for label, name in sorted(schema.probability_columns.items())
+    }
     compared = {
         label: f"round({name}, {COMPARISON_DECIMALS})" if rounded else name
         for label, name in columns.items()
@@ -68,13 +70,14 @@ class LinearClassifier:
     schema: RecordSchema = QUALITY
 
     def classify(self, rows: DataFrame) -> DataFrame:
-        # This also starts a new generated method; one with preprocessing and scores together is too
-        # long for the JVM to compile, and runs several times slower.
+        # This starts a new generated method. One with both preprocessing and scores is too long for
+        # the JVM to compile, and runs several times slower.
         rows = sql.with_computed(rows, "_inputs", F.struct(*self.schema.feature_names))
+        inputs = [f"_inputs.{sql.quoted(name)}" for name in self.schema.feature_names]
         scores = {}
         for label, intercept in self.intercepts.items():
-            weighted = zip(self.weights[label], self.schema.feature_names, strict=True)
-            terms = [f"{sql.double(w / _SCORE_UNIT)} * _inputs.{sql.quoted(name)}" for w, name in weighted]
+            weighted = zip(self.weights[label], inputs, strict=True)
+            terms = [f"{sql.double(weight / _SCORE_UNIT)} * {value}" for weight, value in weighted]
             score = " + ".join([sql.double(intercept / _SCORE_UNIT), *terms])
             scores[self.schema.probability_columns[label]] = F.expr(score)
         top = f"greatest({', '.join(map(sql.quoted, scores))})"

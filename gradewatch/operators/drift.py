@@ -8,14 +8,16 @@ are identified by ``column_no``, their position in the feature list.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewatch.functions import sql
 from gradewatch.functions.numeric import all_finite, doubles
+from gradewatch.functions.rules import is_label
 from gradewatch.operators.joins import lookup
 from gradewatch.operators.quantiles import approximate_quantiles, exact_quantiles, finite_values
 from gradewatch.operators.validation import require_numeric
+from gradewatch.schema import QUALITY, RecordSchema
 from gradewatch.session import materialize
 from gradewatch.settings import DriftSettings
 
@@ -118,7 +120,9 @@ class Bins:
         The aggregates merge across partitions and micro-batches, so ``rows`` may be a stream.
         """
         cells = rows.select("*", F.posexplode(doubles(self.features)).alias("column_no", "_value"))
-        cells = cells.select(*by, "column_no", "_value", F.get(self.cuts, "column_no").alias("_cuts"))
+        cells = cells.select(
+            *by, "column_no", "_value", F.get(self.cuts, "column_no").alias("_cuts")
+        )
         upwards = [f"count_if(_value >= get(_cuts, {i}))" for i in range(self.most_cuts)]
         bounds = ["count(*)", *upwards, "0"]
         counts = sql.array(f"{low} - {high}" for low, high in zip(bounds, bounds[1:]))
@@ -252,7 +256,8 @@ def bin_contributions(feature_drift: DataFrame) -> DataFrame:
 
 def trailing_histograms(daily: DataFrame, bins: Bins, day: str, days: int) -> DataFrame:
     """Add up daily production histograms over the ``days`` calendar days that end on each day."""
-    window = f"(PARTITION BY column_no ORDER BY unix_date({sql.quoted(day)}) RANGE {days - 1} PRECEDING)"
+    in_time = f"ORDER BY unix_date({sql.quoted(day)})"
+    window = f"(PARTITION BY column_no {in_time} RANGE {days - 1} PRECEDING)"
     count = f"sum(production_count) OVER {window}"
     sums = [f"sum(get(production_bins, {i})) OVER {window}" for i in range(bins.most_cuts + 1)]
     return daily.selectExpr(
@@ -264,6 +269,31 @@ def trailing_histograms(daily: DataFrame, bins: Bins, day: str, days: int) -> Da
     )
 
 
+def label_drift(
+    records: DataFrame,
+    predictions: DataFrame,
+    by: Sequence[Column | str],
+    settings: DriftSettings,
+    schema: RecordSchema = QUALITY,
+) -> DataFrame:
+    """Drift of each group's mix of predictions from the records' mix of labels."""
+
+    def mix(rows: DataFrame, column: str, side: str, groups: Sequence[Column | str]) -> DataFrame:
+        counts = (f"count_if({sql.quoted(column)} = {sql.string(name)})" for name in schema.labels)
+        return (
+            rows.where(is_label(column, schema))
+            .groupBy(*groups)
+            .agg(F.expr(f"count(*) AS {side}_count"), F.expr(f"{sql.array(counts)} AS {side}_bins"))
+        )
+
+    reference = mix(records, schema.label, "reference", []).first()
+    if not reference.reference_count:
+        raise ValueError("no record carries a known label")
+    constants = {name: F.lit(value) for name, value in reference.asDict().items()}
+    paired = mix(predictions, "prediction", "production", by).withColumns(constants)
+    return with_status(paired, settings)
+
+
 def drift_within_groups(
     reference: DataFrame,
     production: DataFrame,

@@ -16,6 +16,8 @@ from gradewatch.functions.rules import label_index
 from gradewatch.schema import QUALITY, RecordSchema
 from gradewatch.settings import Gate
 
+COUNTS_SCHEMA = "prediction_count bigint, confusion array<bigint>, usable boolean"
+
 
 def confusion_cell(actual: str, schema: RecordSchema = QUALITY) -> Column:
     """A row's place in the matrix, read row by row; null if its label or prediction is unknown."""
@@ -108,24 +110,24 @@ def gate_thresholds(gate: Gate, schema: RecordSchema = QUALITY) -> dict[str, flo
     return {"f1_macro": gate.minimum_f1_macro, schema.critical_recall: gate.minimum_critical_recall}
 
 
+def _shortfall(metric: str, least: float) -> Column:
+    """A description of how a metric misses its threshold, or null if it does not."""
+    observed, threshold = sql.quoted(metric), sql.double(least)
+    wording = sql.string(f"{metric} is %.4f, below the minimum of %.4f")
+    description = f"""struct({sql.string(metric)} AS metric,
+                             {observed} AS observed_value,
+                             {threshold} AS threshold_value,
+                             format_string({wording}, {observed}, {threshold}) AS message)"""
+    return F.when(comparable(metric) < least, F.expr(description))
+
+
 def evaluate(counts: DataFrame, gate: Gate, schema: RecordSchema = QUALITY) -> DataFrame:
     """Add the metrics and the gate's verdict to confusion counts.
 
     ``status`` is VALIDATED, REJECTED or INVALID_INPUT. ``shortfalls`` describes each missed
     threshold, and ``rejection_reasons`` names their metrics.
     """
-    missed = [
-        F.when(
-            comparable(metric) < least,
-            F.expr(
-                f"""struct({sql.string(metric)} AS metric, {sql.quoted(metric)} AS observed_value,
-                           {sql.double(least)} AS threshold_value,
-                           format_string('%s is %.4f, below the minimum of %.4f', {sql.string(metric)},
-                                         {sql.quoted(metric)}, {sql.double(least)}) AS message)"""
-            ),
-        )
-        for metric, least in gate_thresholds(gate, schema).items()
-    ]
+    missed = [_shortfall(metric, least) for metric, least in gate_thresholds(gate, schema).items()]
     details = {
         "metrics_by_class": class_metrics(schema),
         "shortfalls": F.when(F.col("usable"), F.array_compact(F.array(*missed))),
@@ -149,7 +151,9 @@ def matrix_rows(counts: DataFrame, by: Sequence[str], schema: RecordSchema = QUA
     size, names = len(schema.labels), schema.per_label("predicted_{}").values()
     rows = []
     for i, label in enumerate(schema.labels):
-        cells = ", ".join(f"confusion[{i * size + j}] AS {sql.quoted(n)}" for j, n in enumerate(names))
+        cells = ", ".join(
+            f"confusion[{i * size + j}] AS {sql.quoted(n)}" for j, n in enumerate(names)
+        )
         rows.append(f"struct({sql.string(label)} AS actual_label, {i + 1} AS label_no, {cells})")
     return counts.where("usable").select(*by, F.expr(f"inline({sql.array(rows)})"))
 

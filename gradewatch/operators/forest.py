@@ -33,7 +33,7 @@ class ForestClassifier:
     max_depth: int | None = None
 
     def cut(self, tree_count: int, max_depth: int) -> "ForestClassifier":
-        """The forest that growing only the first trees, and only to this depth, would have given."""
+        """The forest as if only its first trees had been grown, and only to this depth."""
         first_trees = self.nodes.where(F.col("tree_no") < tree_count)
         return replace(self, nodes=first_trees, max_depth=max_depth)
 
@@ -43,7 +43,9 @@ class ForestClassifier:
         scored = self._walk_in_memory(rows) if small else self._walk_by_joins(rows)
         names = self.schema.probability_columns.values()
         shares = {name: F.expr(f"_shares[{i}]") for i, name in enumerate(names)}
-        return with_prediction(scored.withColumns(shares).drop("_shares"), self.schema, rounded=True)
+        return with_prediction(
+            scored.withColumns(shares).drop("_shares"), self.schema, rounded=True
+        )
 
     @cached_property
     def _node_count(self) -> int:
@@ -52,7 +54,9 @@ class ForestClassifier:
     @cached_property
     def _steps(self) -> DataFrame:
         """The nodes with features by position. A node without a complete test is a leaf: -1."""
-        unknown = F.raise_error(F.concat(F.lit("the forest tests an unknown feature: "), "feature_name"))
+        unknown = F.raise_error(
+            F.concat(F.lit("the forest tests an unknown feature: "), "feature_name")
+        )
         position = F.coalesce(label_index("feature_name", self.schema.feature_names), unknown)
         test = ("feature_name", "threshold", "left_no", "right_no")
         is_leaf = F.expr(" OR ".join(f"{name} IS NULL" for name in test))

@@ -25,7 +25,9 @@ def run_confusions(holdout: DataFrame, schema: RecordSchema = QUALITY) -> DataFr
     return count_cells(cells.distinct(), EVALUATION, schema)
 
 
-def _known_cells(holdout: DataFrame, runs: DataFrame, column: str, schema: RecordSchema) -> DataFrame:
+def _known_cells(
+    holdout: DataFrame, runs: DataFrame, column: str, schema: RecordSchema
+) -> DataFrame:
     """The predictions of listed runs that have known labels, with ``column`` of their run."""
     cells = holdout.select("*", confusion_cell("actual_label", schema)).where("cell IS NOT NULL")
     return lookup(cells, runs.select("run_id", column), ["run_id"])

@@ -9,10 +9,10 @@ from gradewatch.operators.joins import join_on, lookup
 from gradewatch.session import TASK_ROWS, materialize, size_limit
 
 
-def large_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The keys of the groups that are too large for one task."""
+def large_groups(rows: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
+    """The keys of the groups with more than ``limit`` rows."""
     sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
-    return sizes.where(F.col("_size") > size_limit(rows.sparkSession, TASK_ROWS)).drop("_size")
+    return sizes.where(f"_size > {limit}").drop("_size")
 
 
 def latest(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
@@ -34,7 +34,7 @@ def with_position(
     Unless all groups prove small, the rows are sorted in parallel ranges, and each range then adds
     the number of the group's rows in the ranges before it.
     """
-    if by and large_groups(rows, by).isEmpty():
+    if by and large_groups(rows, by, size_limit(rows.sparkSession, TASK_ROWS)).isEmpty():
         in_order = Window.partitionBy(*by).orderBy(*order)
         return rows.withColumn(name, F.row_number().over(in_order).cast("long"))
 

@@ -50,7 +50,7 @@ class Preprocessor:
 
     @classmethod
     def from_table(cls, table: DataFrame, features: Sequence[str]) -> "Preprocessor":
-        """Load what ``to_table`` gave. The table must have one row for each feature, and no other."""
+        """Load what ``to_table`` gave. It must have exactly one row for each feature."""
         rows = table.take(len(features) + 1)
         if sorted(row.feature_name for row in rows) != sorted(features):
             raise ValueError(f"the preprocessor was not fitted on exactly {list(features)}")
@@ -70,7 +70,9 @@ class Preprocessor:
             filled = f"if(abs({value}) <= {largest}, {value}, {sql.double(feature.fill_value)})"
             centred = f"{filled} - {sql.double(feature.scaler_mean)}"
             scaled = f"({centred}) / {sql.double(feature.scaler_scale)}"
-            columns[feature.feature_name] = F.expr(f"greatest(-{largest}, least({largest}, {scaled}))")
+            columns[feature.feature_name] = F.expr(
+                f"greatest(-{largest}, least({largest}, {scaled}))"
+            )
         return rows.withColumns(columns)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from gradewatch.functions import sql
+from gradewatch.functions.hashing import fingerprint
 from gradewatch.functions.numeric import finite_or_null, missing_count, ratio
 from gradewatch.functions.times import HOUR_SECONDS, as_instant, seconds_between
 from gradewatch.operators.joins import lookup
@@ -82,10 +83,11 @@ def profile(
     columns = [column for column in table.schema if column.name not in by]
     floating = [c.name for c in columns if isinstance(c.dataType, (DoubleType, FloatType))]
     complete_keys = table.select(*by, *expected.primary_key).where(_none_null(expected.primary_key))
+    contents = table.withColumn("_content", fingerprint(column.name for column in columns))
     parts = [
         _cell_counts(table, expected, by),
-        table.distinct().groupBy(*by).agg(F.count("*").alias("distinct_rows")),
-        complete_keys.distinct().groupBy(*by).agg(F.count("*").alias("distinct_keys")),
+        _distinct_count(contents.select(*by, "_content.*"), by, "distinct_rows"),
+        _distinct_count(complete_keys, by, "distinct_keys"),
     ]
     if expected.foreign_key:
         parts.append(_reference_counts(table, expected.foreign_key, by))
@@ -119,6 +121,10 @@ def _none_null(names: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{sql.quoted(name)} IS NOT NULL" for name in names))
 
 
+def _distinct_count(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    return rows.distinct().groupBy(*by).agg(F.count("*").alias(name))
+
+
 def _cell_counts(table: DataFrame, expected: Expectations, by: Sequence[str]) -> DataFrame:
     typed, ill_typed = F.lit(0), F.lit(0)
     for name, fits in expected.type_checks.items():
@@ -203,5 +209,7 @@ def estimate_profile(
         .count()
     )
     return sketches.join(F.broadcast(outliers), "column_no", "left").select(
-        *sketches.columns[1:-1], F.expr("coalesce(count, 0) AS outlier_count"), "primary_key_uniqueness"
+        *["column_name", "row_count", "missing_count", "finite_count", "q1", "q3"],
+        F.expr("coalesce(count, 0) AS outlier_count"),
+        "primary_key_uniqueness",
     )

@@ -1,12 +1,13 @@
 """Exact and approximate quantiles of many columns at once.
 
 Spark's exact ``percentile`` gathers all distinct values of a group in the memory of one task. Here
-a large group is narrowed instead: its values are counted in buckets, and only the few buckets that
-hold a wanted rank are looked at again, more finely. Rounding to 9, then 31, then all 53 significant
-bits cuts a bucket into at most about four million, however many rows there are.
+only a group that proves small is gathered. A large one is narrowed first: its values are counted
+in buckets, and just the few buckets that hold a wanted rank are looked at again, more finely, until
+each is small or holds a single value. Such a run of neighbouring values is a *bracket*.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,12 @@ from gradewatch.operators.joins import lookup
 from gradewatch.operators.ordering import large_groups
 from gradewatch.session import TASK_ROWS, materialize, size_limit
 
-_BUCKET_BITS = (9, 31)
+# A bucket is a value rounded to so many significant bits; a double has 53. No step cuts a bucket
+# into more than about a million, however many rows there are.
+_BUCKET_BITS = (9, 24, 39, 53)
+
+# A task can hold this many bare values in the room of one whole row.
+_VALUES_PER_ROW = 10
 
 # An approximate quantile is off by at most one row in this many.
 _SKETCH_ACCURACY = 5000
@@ -42,83 +48,91 @@ def exact_quantiles(
     maximum. Quantile k lies at position k * (n - 1) / parts of the n sorted values and is
     interpolated linearly. A column without finite values gives no row.
     """
-    keys = [*by, "column_no"]
-    values = _candidates(rows, columns, parts, by)
-    distinct = values.groupBy(*keys, "below", "n", "value").agg(F.count("*").alias("size"))
-    neighbours = (
-        _holding_wanted_ranks(distinct, keys, "value", parts)
-        .select(*keys, "n", "value", F.explode(F.sequence("first_k", "last_k")).alias("k"))
-        .groupBy(*keys, "n", "k")
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
+
+    def neighbours(rounding: int) -> str:
+        ranks = f"transform(sequence(0, {parts}), k -> (k * (n - 1) + {rounding}) div {parts})"
+        inside = f"filter({ranks}, place -> place >= start AND place < start + size)"
+        found = f"transform({inside}, place -> sorted[int(least(place - start, size(sorted) - 1))])"
+        return f"sort_array(flatten(collect_list({found})))"
+
+    brackets = reduce(DataFrame.unionByName, _brackets(rows, columns, parts, by))
+    around = brackets.groupBy(*by, "column_no", "n").agg(
+        F.expr(f"{neighbours(0)} AS lows"), F.expr(f"{neighbours(parts - 1)} AS highs")
     )
     # Dividing last keeps a quantile of whole numbers exact; the other form cannot overflow.
     step = f"(k * (n - 1) % {parts})"
-    quantile = F.expr(
-        f"""if(high - low < 1e300D,
-               low + (high - low) * {step} / {parts},
-               low / {parts} * ({parts} - {step}) + high / {parts} * {step})"""
-    )
-    return neighbours.groupBy(*keys).agg(F.sort_array(F.collect_list(quantile)).alias("quantiles"))
+    between = f"""if(highs[k] - low < 1e300D,
+                     low + (highs[k] - low) * {step} / {parts},
+                     low / {parts} * ({parts} - {step}) + highs[k] / {parts} * {step})"""
+    quantiles = F.expr(f"transform(lows, (low, k) -> {between}) AS quantiles")
+    return around.select(*by, "column_no", quantiles)
 
 
-def _candidates(
+def _brackets(
     rows: DataFrame, columns: Sequence[str], parts: int, by: Sequence[str]
-) -> DataFrame:
-    """The values that may be next to a quantile, in brackets small enough to sort.
+) -> Iterator[DataFrame]:
+    """Tables of brackets that between them hold every wanted rank.
 
-    ``below`` counts the group's values under the bracket. ``n`` counts all of them, and is null
-    while the bracket is the whole group.
+    A bracket has the ``size`` values from rank ``start`` on, of the group's ``n``. They are listed
+    in ``sorted``, where a single value stands for all if they are equal.
     """
+    keys = [*by, "column_no"]
+    limit = _VALUES_PER_ROW * size_limit(rows.sparkSession, TASK_ROWS)
+    small, large = rows, None
+    if by:
+        groups = materialize(large_groups(rows, by, limit))
+        if not groups.isEmpty():
+            small, large = (lookup(rows, groups, by, how) for how in ("left_anti", "left_semi"))
+    elif rows.select().offset(limit).take(1):
+        small, large = None, rows
 
-    def whole(groups: DataFrame) -> DataFrame:
-        values = finite_values(groups, columns, by)
-        return values.selectExpr("*", "0L AS below", "CAST(NULL AS BIGINT) AS n")
+    if small is not None:
+        whole = _gathered(finite_values(small, columns, by), keys)
+        yield whole.selectExpr("*", "0L AS start", "size AS n")
+    if large is not None:
+        yield from _narrowed(finite_values(large, columns, by), keys, parts, limit)
 
-    keys = [*by, "column_no"]
-    if not by:
-        small = not rows.select().offset(size_limit(rows.sparkSession, TASK_ROWS)).take(1)
-        return whole(rows) if small else _narrowed(whole(rows), keys, parts)
-    large = materialize(large_groups(rows, by))
-    if large.isEmpty():
-        return whole(rows)
-    narrowed = _narrowed(whole(lookup(rows, large, by, "left_semi")), keys, parts)
-    return narrowed.unionByName(whole(lookup(rows, large, by, "left_anti")))
-
-
-def _narrowed(values: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
-    task_rows = size_limit(values.sparkSession, TASK_ROWS)
+
+def _gathered(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    in_order = F.sort_array(F.collect_list("value")).alias("sorted")
+    return values.groupBy(*keys).agg(F.count("*").alias("size"), in_order)
+
+
+def _narrowed(values: DataFrame, keys: list[str], parts: int, limit: int) -> Iterator[DataFrame]:
+    values = values.selectExpr("*", "0L AS below", "CAST(NULL AS BIGINT) AS n")
     for bits in _BUCKET_BITS:
         bucketed = values.withColumn("bucket", round_to_bits("value", bits))
         buckets = bucketed.groupBy(*keys, "below", "n", "bucket").agg(
-            F.count("*").alias("size"), (F.min("value") < F.max("value")).alias("mixed")
+            F.expr("count(*) AS size"),
+            F.expr("array(min(value)) AS sorted"),
+            F.expr("min(value) < max(value) AS mixed"),
         )
-        brackets = materialize(_holding_wanted_ranks(buckets, keys, "bucket", parts))
+        wanted = materialize(_holding_wanted_ranks(buckets, keys, parts))
+        yield wanted.where("NOT mixed").select(*keys, "n", "start", "size", "sorted")
+
         address = [*keys, "below", "bucket"]
-        inside = lookup(bucketed.drop("n"), brackets.select(*address, "n", "start"), address)
-        values = inside.select(*keys, "value", F.col("start").alias("below"), "n")
-        if brackets.where(f"mixed AND size > {task_rows}").isEmpty():
-            break
-    return values
+        mixed = wanted.where("mixed")
+        inside = lookup(bucketed.drop("n"), mixed.select(*address, "n", "start"), address)
+        if mixed.where(f"size > {limit}").isEmpty():
+            yield _gathered(inside, [*keys, "n", "start"])
+            return
+        values = inside.select(*keys, "value", "n", F.col("start").alias("below"))
 
 
-def _holding_wanted_ranks(
-    buckets: DataFrame, keys: Sequence[str], order: str, parts: int
-) -> DataFrame:
-    """Keep the buckets with a value next to a quantile, namely to ``first_k`` up to ``last_k``.
+def _holding_wanted_ranks(buckets: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
+    """Keep the buckets with a rank less than one away from the position of a quantile.
 
-    A bucket holds the ranks from ``start`` to ``start + size - 1``, and a quantile needs the ranks
-    less than one away from its position.
+    ``below`` counts the values under the bracket that the buckets were cut from. ``n`` is null
+    while that bracket is the whole group.
     """
     bracket = Window.partitionBy(*keys, "below")
-    running = bracket.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = bracket.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = buckets.withColumns(
         {
             "n": F.coalesce("n", F.sum("size").over(bracket)),
             "start": F.expr("below - size") + F.sum("size").over(running),
         }
     )
-    return placed.selectExpr(
-        "*",
-        f"if(start = 0, 0, (start - 1) * {parts} div (n - 1) + 1) AS first_k",
-        f"if(start + size = n, {parts}, ((start + size) * {parts} - 1) div (n - 1)) AS last_k",
-    ).where("first_k <= last_k")
+    first_quantile = f"(start - 1) * {parts} div greatest(n - 1, 1) + 1"
+    last_quantile = f"((start + size) * {parts} - 1) div greatest(n - 1, 1)"
+    return placed.where(f"start = 0 OR {first_quantile} <= {last_quantile}")

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from gradewatch.functions import sql
 from gradewatch.functions.json_text import NUMBER, with_json_values
 from gradewatch.functions.numeric import all_finite, doubles
-from gradewatch.functions.rules import all_in_range, broken_rule
+from gradewatch.functions.rules import broken_rule
 from gradewatch.functions.times import stamped_id
 from gradewatch.operators.classifiers import Classifier
 from gradewatch.operators.preprocess import Preprocessor
 from gradewatch.schema import QUALITY, RecordSchema
 from gradewatch.session import cached
 
-# More models than this in one pass would make the generated code too long to be compiled well.
+# More models than this in one pass would make its plan slow to build and to compile.
 _MODELS_PER_PASS = 4
 
 
@@ -87,21 +87,20 @@ def score_requests(requests: DataFrame, model: Model) -> DataFrame:
     schema = model.schema
     features = F.map_from_arrays(sql.strings(schema.feature_names), doubles(schema.feature_names))
     parsed = parse_requests(requests, schema).dropDuplicates(["request_id"])
-    graded = model.grade(parsed.withColumn("input_features", features)).withColumns(model.identity())
-    faults = "transform(sort_array(violations), v -> concat_ws(' ', v.rule, nullif(v.field_name, '')))"
-    results = ["prediction", "confidence", *schema.probability_columns.values()]
-    results += [*model.identity(), "input_features"]
+    graded = model.grade(parsed.withColumn("input_features", features))
+    grade = ["prediction", "confidence", *schema.probability_columns.values()]
+    only_on_success = [sql.quoted(name) for name in (*grade, *model.identity(), "input_features")]
+    fault = "concat_ws(' ', violation.rule, nullif(violation.field_name, ''))"
+    faults = f"array_join(transform(sort_array(violations), violation -> {fault}), ', ')"
     # The request id in hexadecimal is unique, which eight digits of a hash would not be.
-    suffix = F.format_string("%08x", "request_id")
-    return graded.select(
-        *[name for name in requests.columns if name != "body"],
-        stamped_id("pred", "received_at", suffix).alias("prediction_id"),
-        F.expr("received_at AS logged_at"),
-        F.expr("size(violations) = 0 AS success"),
-        *[F.expr(f"if(size(violations) = 0, {name}, NULL) AS {name}") for name in map(sql.quoted, results)],
-        F.expr(
-            f"if(size(violations) = 0, NULL, 'Invalid request: ' || array_join({faults}, ', '))"
-        ).alias("error_message"),
+    prediction_id = stamped_id("pred", "received_at", F.format_string("%08x", "request_id"))
+    outcome = {"prediction_id": prediction_id, "success": F.expr("size(violations) = 0")}
+    return graded.withColumns({**outcome, **model.identity()}).selectExpr(
+        *[sql.quoted(name) for name in requests.columns if name != "body"],
+        *outcome,
+        "received_at AS logged_at",
+        *[f"if(success, {name}, NULL) AS {name}" for name in only_on_success],
+        f"if(success, NULL, 'Invalid request: ' || {faults}) AS error_message",
     )
 
 
@@ -123,8 +122,12 @@ def grade_with_each(
     for group in itertools.batched(models, _MODELS_PER_PASS):
         graded = rows.select(F.struct("*").alias("_row"))
         for place, (_, model) in enumerate(group):
-            inputs = graded.select("*", *[f"_row.{sql.quoted(n)}" for n in model.schema.feature_names])
-            graded = model.grade(inputs).selectExpr(*graded.columns, f"prediction AS _grade_{place}")
+            inputs = graded.select(
+                "*", *[f"_row.{sql.quoted(n)}" for n in model.schema.feature_names]
+            )
+            graded = model.grade(inputs).selectExpr(
+                *graded.columns, f"prediction AS _grade_{place}"
+            )
         grades = ", ".join(f"{number}L, _grade_{place}" for place, (number, _) in enumerate(group))
         stacked = f"stack({len(group)}, {grades}) AS ({sql.quoted(id_column)}, prediction)"
         passes.append(graded.selectExpr(*[f"_row.{sql.quoted(name)}" for name in keep], stacked))

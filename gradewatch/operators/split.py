@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradewatch.functions import sql
+from gradewatch.functions.hashing import fingerprint
 from gradewatch.operators.joins import join_on
 from gradewatch.schema import TEST, TRAIN, VALIDATION
 from gradewatch.session import TASK_ROWS, materialize, size_limit, small_frame
@@ -23,6 +24,9 @@ from gradewatch.settings import SplitSettings
 # A column with more distinct values than this is an identifier, not a class.
 MAXIMUM_STRATA = 100_000
 
+# With more buckets than this, counting them within a task would no longer shrink the shuffle.
+_MOST_BUCKET_BITS = 17
+
 
 def split_by_id(key: str) -> Column:
     """A fixed 70/15/15 assignment by a whole-number key: records keep their split as data grows."""
@@ -72,7 +76,7 @@ class Split:
 
 @dataclass(frozen=True)
 class Strata:
-    """The classes that a split keeps in proportion, with their sizes, in the order that wins ties."""
+    """The classes that a split keeps in proportion, with their sizes. Earlier ones win ties."""
 
     column: Column
     sizes: Mapping[object, int]
@@ -105,7 +109,7 @@ def exact_split(
     test = apportion(sizes[TEST], counts)
     validation = apportion(sizes[VALIDATION], [count - drawn for count, drawn in zip(counts, test)])
 
-    drawn = rows.withColumns({"_stratum": strata.column, "_draw": _draw(key, settings.seed)})
+    drawn = rows.withColumns({"_stratum": strata.column, "_draw": fingerprint(key, settings.seed)})
     layout = StructType().add("_stratum", drawn.schema["_stratum"].dataType)
     ends = small_frame(
         spark,
@@ -115,8 +119,7 @@ def exact_split(
         ],
         layout.add("test_end", "long").add("validation_end", "long"),
     )
-    bucket_bits = ((max(counts) - 1) // size_limit(spark, TASK_ROWS)).bit_length()
-    limits = materialize(_last_draws(drawn, ends, bucket_bits))
+    limits = materialize(_last_draws(drawn, ends, max(counts)))
     split_name = F.expr(
         f"""CASE WHEN _draw <= _last_test THEN '{TEST}'
                  WHEN _draw <= _last_validation THEN '{VALIDATION}'
@@ -126,19 +129,15 @@ def exact_split(
     return Split(assigned.select(*rows.columns, split_name), sizes)
 
 
-def _draw(key: Sequence[str], seed: int) -> Column:
-    """128 pseudo-random bits. The hash skips nulls, so their places are hashed as well."""
-    parts = ", ".join(f"{sql.quoted(name)}, {sql.quoted(name)} IS NULL" for name in key)
-    return F.expr(f"struct(xxhash64({seed}L, 1, {parts}) AS high, xxhash64({seed}L, 2, {parts}) AS low)")
-
-
-def _last_draws(drawn: DataFrame, ends: DataFrame, bucket_bits: int) -> DataFrame:
+def _last_draws(drawn: DataFrame, ends: DataFrame, largest_stratum: int) -> DataFrame:
     """Per stratum, the draws at the ranks where test and validation end; null at rank 0."""
-    if bucket_bits == 0:
+    if largest_stratum <= size_limit(drawn.sparkSession, TASK_ROWS):
         draws = drawn.selectExpr("_stratum", "_draw", "0L AS bucket")
         boundary = ends.selectExpr("*", "0L AS bucket", "0L AS before")
     else:
-        bucket = f"shiftright(_draw.high, {64 - bucket_bits}) AS bucket"
+        # About as many buckets as rows in each, so that neither sort below is large.
+        bits = min((largest_stratum.bit_length() + 1) // 2, _MOST_BUCKET_BITS)
+        bucket = f"shiftright(_draw.high, {64 - bits}) AS bucket"
         draws = drawn.selectExpr("_stratum", "_draw", bucket)
         sizes = draws.groupBy("_stratum", "bucket").agg(F.count("*").alias("size"))
         so_far = F.sum("size").over(Window.partitionBy("_stratum").orderBy("bucket"))

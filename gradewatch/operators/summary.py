@@ -94,9 +94,13 @@ def overall_summary(log: DataFrame, schema: RecordSchema = QUALITY) -> DataFrame
     return with_rates(totals(log, [model], schema).agg(*summed(schema), versions))
 
 
-def strict_file_summaries(parsed: DataFrame, file: str, schema: RecordSchema = QUALITY) -> DataFrame:
+def strict_file_summaries(
+    parsed: DataFrame, file: str, schema: RecordSchema = QUALITY
+) -> DataFrame:
     """A summary per file of parsed log lines, or else the number of its first bad line."""
-    valid = [F.expr(f"{v} FILTER (WHERE reason IS NULL) AS {k}") for k, v in _totals(schema).items()]
+    valid = [
+        F.expr(f"{v} FILTER (WHERE reason IS NULL) AS {k}") for k, v in _totals(schema).items()
+    ]
     first_bad = F.expr("min(if(reason != 'BLANK', line_no, NULL)) AS first_bad_line")
     summaries = with_rates(parsed.groupBy(file).agg(first_bad, *valid))
     withheld = {
@@ -124,7 +128,7 @@ def running_summary(daily_totals: DataFrame, schema: RecordSchema = QUALITY) ->
 
 
 def daily_version_summary(log: DataFrame, schema: RecordSchema = QUALITY) -> DataFrame:
-    """Per day and model version: the summary of its successes, datasets served and traffic share."""
+    """Per day and model version: its successes summarized, datasets served and traffic share."""
     served = log.where("success AND model_name IS NOT NULL AND model_version IS NOT NULL")
     model = ["model_name", "model_version"]
     versions = (
@@ -156,7 +160,9 @@ def last_records(log: DataFrame, limit: int) -> DataFrame:
     if not 1 <= limit <= MAXIMUM_LISTED_PREDICTIONS:
         raise ValueError(f"limit must be 1 to {MAXIMUM_LISTED_PREDICTIONS}, not {limit}")
     newest = log.orderBy(*map(F.desc, LOG_ORDER)).limit(limit)
-    return newest.select(F.row_number().over(Window.orderBy(*LOG_ORDER)).alias("list_position"), "*")
+    return newest.select(
+        F.row_number().over(Window.orderBy(*LOG_ORDER)).alias("list_position"), "*"
+    )
 
 
 def latest_grades(log: DataFrame, key: str, schema: RecordSchema = QUALITY) -> DataFrame:
@@ -173,7 +179,9 @@ def latest_grades(log: DataFrame, key: str, schema: RecordSchema = QUALITY) -> D
             F.expr("max(if(recency = 2, prediction, NULL)) AS previous_prediction"),
         )
     )
-    now, before = (label_index(name, schema.labels) for name in ("prediction", "previous_prediction"))
+    now, before = (
+        label_index(name, schema.labels) for name in ("prediction", "previous_prediction")
+    )
     return counts.join(recent, key).withColumn("worsened", F.coalesce(now > before, F.lit(False)))
 
 

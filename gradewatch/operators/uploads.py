@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from gradewatch.functions import sql
 from gradewatch.functions.csv_text import csv_cells, data_cell, is_blank
-from gradewatch.functions.numeric import is_whole, parsed_number, ratio
+from gradewatch.functions.hashing import fingerprint
+from gradewatch.functions.numeric import parsed_number, ratio
 from gradewatch.functions.rules import is_label, is_valid_record
 from gradewatch.operators.joins import lookup
 from gradewatch.schema import QUALITY, RecordSchema
@@ -76,8 +77,9 @@ class Uploads:
             f"{data_cell('raw_cells', f'places[{i}]')} AS {sql.quoted(name)}"
             for i, name in enumerate(schema.columns)
         ]
-        others = f"transform(other_places, place -> {data_cell('raw_cells', 'place')}) AS other_cells"
-        return cls(headers, split.selectExpr("upload_id", "line_no", *cells, others), schema)
+        others = f"transform(other_places, place -> {data_cell('raw_cells', 'place')})"
+        rows = split.selectExpr("upload_id", "line_no", *cells, f"{others} AS other_cells")
+        return cls(headers, rows, schema)
 
     def records(self) -> DataFrame:
         """The typed rows, with the number of feature cells that hold something but no number."""
@@ -86,27 +88,36 @@ class Uploads:
         return typed.select("upload_id", "line_no", *self.schema.columns, unparsable)
 
     def tallies(self) -> DataFrame:
-        """Counts of rows and cells per file and label, from which all reports are made."""
-        content = ["upload_id", *self.schema.columns, "other_cells"]
-        distinct = self.rows.groupBy(*content).agg(F.count("*").alias("copies"))
-        other_count = F.expr("if(size(other_cells) = 0, 0, size(array_compact(other_cells)))")
-        typed = self._typed(sql.with_computed(distinct, "other_count", other_count))
-        has_label = F.isnotnull(self.schema.label).cast("int")
-        fractions = sum(
-            F.when(~is_whole(field.name), 1).otherwise(0)
-            for field in self.schema.features
-            if field.whole
+        """Counts of rows and cells per file and label, from which all reports are made.
+
+        Repeats are found by fingerprint, so no cell is shuffled, however long its text.
+        """
+        # No cell spans lines, and no cell that is present is empty, so joining them loses nothing.
+        flat = self.rows.selectExpr(
+            "*",
+            r"array_join(other_cells, '\n', '') AS other_text",
+            "if(size(other_cells) = 0, 0, size(array_compact(other_cells))) AS other_count",
         )
+        typed = self._typed(
+            flat.withColumn("content", fingerprint([*self.schema.columns, "other_text"]))
+        )
+        whole = [sql.quoted(field.name) for field in self.schema.features if field.whole]
+        fractions = "".join(f" + if({name} - rint({name}) != 0, 1, 0)" for name in whole)
+        has_label = f"int({sql.quoted(self.schema.label)} IS NOT NULL)"
         per_row = {
-            "filled_cell_count": F.expr("feature_cell_count + other_count") + has_label,
-            "feature_cell_count": F.col("feature_cell_count"),
-            "ill_typed_count": F.expr("feature_cell_count - number_count") + fractions,
+            "row_count": F.lit(1),
+            "filled_cell_count": F.expr(f"feature_cell_count + {has_label} + other_count"),
+            "feature_cell_count": F.expr("feature_cell_count"),
+            "ill_typed_count": F.expr(f"feature_cell_count - number_count{fractions}"),
             "invalid_record_count": (~is_valid_record(self.schema)).cast("int"),
         }
-        return typed.groupBy("upload_id", self.schema.label).agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("sum(copies - 1) AS duplicate_row_count"),
-            *[F.sum(F.col("copies") * count).alias(name) for name, count in per_row.items()],
+        keys = ["upload_id", self.schema.label]
+        distinct = typed.groupBy(*keys, "content.high", "content.low").agg(
+            *[F.sum(count).alias(name) for name, count in per_row.items()]
+        )
+        return distinct.groupBy(*keys).agg(
+            F.expr("sum(row_count - 1) AS duplicate_row_count"),
+            *[F.expr(f"sum({name}) AS {name}") for name in per_row],
         )
 
     def summaries(self, tallies: DataFrame) -> DataFrame:
@@ -202,14 +213,15 @@ class Uploads:
 
 
 def with_absent_files(reports: DataFrame, absent: DataFrame) -> DataFrame:
-    """Add a FILE_NOT_FOUND report, with zero counts, for each ``upload_id`` in ``absent``."""
+    """Add a FILE_NOT_FOUND report, with zero counts, for each ``upload_id`` and ``path``."""
     not_found = absent.select(
         "upload_id",
         F.lit(False).alias("valid"),
         F.create_map().cast("map<string,bigint>").alias("class_distribution"),
-        _counted("FILE_NOT_FOUND", "1").alias("issues"),
+        _each("FILE_NOT_FOUND", F.array("path")).alias("issues"),
     )
-    return reports.unionByName(not_found, allowMissingColumns=True).fillna(0)
+    counts = [name for name in reports.columns if name not in not_found.columns]
+    return reports.unionByName(not_found.withColumns(dict.fromkeys(counts, F.lit(0))))
 
 
 def _issue(code: str, subject: Column, count: str) -> Column:

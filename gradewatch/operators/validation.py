@@ -72,7 +72,7 @@ def list_violations(records: DataFrame, key: str, schema: RecordSchema = QUALITY
 
 
 def untrainable_records(records: DataFrame, schema: RecordSchema = QUALITY) -> DataFrame:
-    """The records that training must leave out, each with ``reasons`` such as 'row_count: MISSING'."""
+    """The records that training must leave out, with ``reasons`` like 'row_count: MISSING'."""
     broken = F.transform(
         record_violations(schema), lambda item: F.concat_ws(": ", item["column_name"], item["rule"])
     )
@@ -87,7 +87,7 @@ def untrainable_records(records: DataFrame, schema: RecordSchema = QUALITY) -> D
 def repeated_records(records: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The records equal in ``columns`` to one with a smaller key, with that key and the group size.
 
-    Groups are found by aggregation, not by a window, so a huge group of copies is never in one task.
+    Groups are found by aggregation, not by a window, so no task gets all copies of a record.
     """
     first = f"first_{key}"
     contents = records.select(key, F.struct(*columns).alias("content"))
@@ -173,7 +173,9 @@ def split_fitness(records: DataFrame, schema: RecordSchema = QUALITY) -> DataFra
     for number, name in enumerate(schema.columns):
         infinite = f"abs(double({sql.quoted(name)})) = double('inf')"
         faults[f"missing_{number}"] = F.sum(missing_count([records.schema[name]]))
-        faults[f"infinite_{number}"] = F.expr("0" if name == schema.label else f"count_if({infinite})")
+        faults[f"infinite_{number}"] = F.expr(
+            "0" if name == schema.label else f"count_if({infinite})"
+        )
     per_label = records.groupBy("split_name", schema.label).agg(
         F.count("*").alias("record_count"), *[count.alias(name) for name, count in faults.items()]
     )

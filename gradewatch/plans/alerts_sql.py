@@ -13,7 +13,8 @@ rules(rule_no, category, direction, warning, critical) AS (VALUES
     (3, 'HIGH_LATENCY', 1, 0.20, 1.00)),
 traffic AS (
     SELECT {segment} AS segment, count(*) AS total_count,
-           [avg(CAST(NOT success AS INTEGER)), avg(confidence) FILTER (success), avg(latency_seconds)]
+           [avg(CAST(NOT success AS INTEGER)), avg(confidence) FILTER (success),
+            avg(latency_seconds)]
                AS observations
     FROM {log} GROUP BY segment),
 checks AS (
@@ -39,8 +40,10 @@ FROM fired"""
 
 DAILY_ALERT_REPORT = f"""{measured(segment="log_date")}, {checks(LOG_DATE)}, {_FIRED}
 SELECT segment AS log_date,
-       coalesce(list(category ORDER BY rule_no) FILTER (severity = 'CRITICAL'), []) AS critical_categories,
-       coalesce(list(category ORDER BY rule_no) FILTER (severity = 'WARNING'), []) AS warning_categories,
+       coalesce(list(category ORDER BY rule_no) FILTER (severity = 'CRITICAL'), [])
+           AS critical_categories,
+       coalesce(list(category ORDER BY rule_no) FILTER (severity = 'WARNING'), [])
+           AS warning_categories,
        CAST(count(category) AS INTEGER) AS alert_count,
        CASE WHEN critical_categories != [] THEN 'CRITICAL' WHEN alert_count > 0 THEN 'WARNING'
             ELSE 'INFO' END AS overall_severity

@@ -5,9 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gradewatch.functions import sql
-from gradewatch.functions.rules import is_label
-from gradewatch.functions.times import as_instant
+from gradewatch.functions.times import as_instant, utc_midnight
 from gradewatch.operators import drift
 from gradewatch.operators.drift import Baseline
 from gradewatch.operators.summary import log_date
@@ -53,6 +51,13 @@ def _production(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.production_inputs(read_prediction_log(spark, data_dir), FEATURES)
 
 
+def daily_verdicts(baseline: Baseline, log: DataFrame) -> DataFrame:
+    """Per ``log_date`` with production rows: their number, the worst index and ``drift_status``."""
+    features = baseline.measure(drift.production_inputs(log, FEATURES), ["log_date"])
+    verdicts = features.groupBy("log_date", "production_count").agg(*drift.overall())
+    return verdicts.withColumnRenamed("overall_status", "drift_status")
+
+
 def save_drift_report(baseline: Baseline, log: DataFrame, outputs: Outputs) -> DataFrame:
     """Replace the ``drift_report`` by one for this log, and return the saved document."""
     report = drift.report(baseline.measure(drift.production_inputs(log, FEATURES)))
@@ -91,7 +96,9 @@ def reference_bin_edges(
     return edges
 
 
-def drift_bin_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def drift_bin_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Explain drift by both histograms and by what each bin adds to the stability index."""
     production = _production(spark, data_dir)
     if production.isEmpty():
@@ -121,7 +128,9 @@ def drift_trailing_week(
     return weekly.select(*shown, previous.alias("previous_status"))
 
 
-def drift_by_dataset(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def drift_by_dataset(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compare each dataset's production inputs with its own labelled history."""
     reference, production = read_reference(spark, data_dir), _production(spark, data_dir)
     return drift.drift_within_groups(reference, production, FEATURES, "dataset_id", settings.drift)
@@ -142,22 +151,12 @@ def predicted_class_drift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compare each day's mix of predicted grades with the mix of labels in the training data."""
-
-    def mix(column: str, side: str) -> list:
-        counts = sql.array(f"count_if({column} = '{label}')" for label in QUALITY.labels)
-        return [F.expr(f"count(*) AS {side}_count"), F.expr(f"{counts} AS {side}_bins")]
-
-    records = read_table(spark, data_dir, "quality_records").where(is_label(QUALITY.label, QUALITY))
-    reference = records.agg(*mix(QUALITY.label, "reference")).first()
-    if not reference.reference_count:
-        raise ValueError("no record carries a known label")
-    graded = read_prediction_log(spark, data_dir).where("success").where(is_label("prediction", QUALITY))
-    daily = graded.groupBy(log_date()).agg(*mix("prediction", "production"))
-    paired = daily.withColumns({name: F.lit(value) for name, value in reference.asDict().items()})
+    records = read_table(spark, data_dir, "quality_records")
+    predictions = read_prediction_log(spark, data_dir).where("success")
+    daily = drift.label_drift(records, predictions, [log_date()], settings.drift)
     names = QUALITY.per_label("{}_share").values()
     shares = [f"production_bins[{i}] / production_count AS {name}" for i, name in enumerate(names)]
-    judged = drift.with_status(paired, settings.drift)
-    return judged.selectExpr("log_date", "production_count", *shares, "psi", "status")
+    return daily.selectExpr("log_date", "production_count", *shares, "psi", "status")
 
 
 def table_drift(
@@ -175,9 +174,9 @@ def table_drift(
     Too few later rows give an empty result.
     """
     rows = drift.complete_rows(read_table(spark, data_dir, table), features)
-    start = F.lit(f"{boundary}T00:00:00Z").cast("timestamp")
-    earlier = as_instant(rows.schema[time_column]) < start
-    measured = Baseline.fit(rows.where(earlier), features, settings.drift).measure(rows.where(~earlier))
+    earlier = as_instant(rows.schema[time_column]) < utc_midnight(boundary)
+    baseline = Baseline.fit(rows.where(earlier), features, settings.drift)
+    measured = baseline.measure(rows.where(~earlier))
     return measured.where(f"production_count >= {settings.drift.minimum_rows}").selectExpr(
         "feature_name", "size(reference_bins) AS bin_count", *_COUNTS, *_MEANS, *_VERDICT
     )

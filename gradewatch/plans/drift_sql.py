@@ -32,7 +32,8 @@ def measured(
 WITH reference AS (SELECT *, {scope} AS scope FROM ({reference})),
 production AS (SELECT *, {scope} AS scope, {segment} AS segment FROM ({production})),
 reference_values AS (SELECT scope, feature_name, x FROM ({cells("reference", features)})),
-production_values AS (SELECT scope, segment, feature_name, x FROM ({cells("production", features)})),
+production_values AS (SELECT scope, segment, feature_name, x
+ FROM ({cells("production", features)})),
 ordered AS (
     SELECT scope, feature_name, list(x ORDER BY x) AS xs, count(*) AS reference_count,
            avg(x) AS reference_mean, if(min(x) = max(x), 0, stddev_pop(x)) AS reference_std
@@ -46,14 +47,16 @@ cut AS (
         lambda decile: decile > xs[1] AND decile < xs[-1]))) AS cuts
     FROM ordered),
 edges AS (
-    SELECT scope, feature_name, CAST(n AS INTEGER) AS bin_no, if(n > 1, cuts[n - 1], NULL) AS lower_edge,
+    SELECT scope, feature_name, CAST(n AS INTEGER) AS bin_no,
+           if(n > 1, cuts[n - 1], NULL) AS lower_edge,
            cuts[n] AS upper_edge, CAST(len(cuts) + 1 AS INTEGER) AS bin_count
     FROM (SELECT *, unnest(range(1, len(cuts) + 2)) AS n FROM cut)),
 reference_bins AS (
     SELECT scope, feature_name, bin_no,
            count(*) FILTER ((x < lower_edge OR x >= upper_edge) IS NOT TRUE) AS reference_hits,
            greatest(reference_hits / count(*), 1e-6) AS r
-    FROM reference_values JOIN edges USING (scope, feature_name) GROUP BY scope, feature_name, bin_no),
+    FROM reference_values JOIN edges USING (scope, feature_name)
+    GROUP BY scope, feature_name, bin_no),
 production_bins AS (
     SELECT scope, segment, feature_name, bin_no, count(*) AS production_count, avg(x) AS mean,
            count(*) FILTER ((x < lower_edge OR x >= upper_edge) IS NOT TRUE) AS production_hits,
@@ -117,7 +120,8 @@ SELECT scope AS dataset_id, reference_count, production_count,
        CAST(count(*) FILTER (status = 'WARNING') AS INTEGER) AS warning_count,
        CAST(count(*) FILTER (status = 'STABLE') AS INTEGER) AS stable_count,
        max(psi) AS max_psi, {status("max(psi)")} AS overall_status
-FROM sizes LEFT JOIN (SELECT scope, psi, status FROM drift WHERE reference_count >= 30) USING (scope)
+FROM sizes LEFT JOIN (SELECT scope, psi, status FROM drift WHERE reference_count >= 30)
+    USING (scope)
 GROUP BY scope, reference_count, production_count"""
 
 PREDICTED_CLASS_DRIFT = f"""
@@ -138,7 +142,9 @@ FROM daily JOIN reference USING (label) GROUP BY log_date, production_count"""
 _MEASURES = ("l_quantity", "l_extendedprice", "l_discount", "l_tax")
 _SHIPPED = f"FROM lineitem WHERE {each('isfinite({name})', ' AND ', _MEASURES)} AND l_shipdate"
 _PERIODS = measured(
-    reference=f"{_SHIPPED} < '1998-07-01'", production=f"{_SHIPPED} >= '1998-07-01'", features=_MEASURES
+    reference=f"{_SHIPPED} < '1998-07-01'",
+    production=f"{_SHIPPED} >= '1998-07-01'",
+    features=_MEASURES,
 )
 
 TABLE_DRIFT = f"""{_PERIODS}

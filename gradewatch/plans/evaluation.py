@@ -43,7 +43,9 @@ def check_evaluation_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout.input_checks(_holdout(spark, data_dir), _runs(spark, data_dir))
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def confusion_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build the confusion matrix of each run and split with known labels, and save them as CSV."""
     counts = materialize(holdout.run_confusions(_holdout(spark, data_dir)))
     sheet = evaluation.matrix_sheet(counts, EVALUATION)
@@ -52,7 +54,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def metrics_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give precision, recall, F1 and support per label, for each run and split with known labels."""
+    """Give precision, recall, F1 and support per label of each run and split with known labels."""
     counts = holdout.run_confusions(_holdout(spark, data_dir))
     return counts.select(*EVALUATION, F.inline(evaluation.class_metrics()))
 
@@ -81,7 +83,9 @@ def compare_candidate_runs(
     runs = _runs(spark, data_dir).join(results, "run_id")
     runs = materialize(runs.select("run_id", "experiment_id", *shown, *TIMINGS))
     ranked = with_position(runs, [candidate_order("run_id")], by=["experiment_id"], name="place")
-    table = ranked.selectExpr("run_id", "experiment_id", "int(place) AS candidate_rank", *shown, *TIMINGS)
+    table = ranked.selectExpr(
+        "run_id", "experiment_id", "int(place) AS candidate_rank", *shown, *TIMINGS
+    )
     Outputs(spark, output_dir).csv("comparison_table").replace(table)
     return table.drop(*TIMINGS)
 

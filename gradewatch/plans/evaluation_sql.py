@@ -19,30 +19,38 @@ ranking AS (
                         prediction_latency_seconds, training_duration_seconds, run_id
            ) AS INTEGER) AS candidate_rank,
            model_name, model_version, passed, accuracy, f1_macro, poor_recall
-    FROM candidate_runs JOIN evaluations USING (run_id) WHERE usable AND split_name = 'validation')"""
+    FROM candidate_runs JOIN evaluations USING (run_id)
+    WHERE usable AND split_name = 'validation')"""
 
 CONFUSION_MATRIX = f"""{_EVALUATIONS}
 SELECT run_id, split_name, label AS actual_label, label_no,
        count(*) FILTER (r.actual_label = label AND prediction = 'GOOD') AS predicted_good,
-       count(*) FILTER (r.actual_label = label AND prediction = 'ACCEPTABLE') AS predicted_acceptable,
+       count(*) FILTER (r.actual_label = label AND prediction = 'ACCEPTABLE')
+           AS predicted_acceptable,
        count(*) FILTER (r.actual_label = label AND prediction = 'POOR') AS predicted_poor
 FROM usable_rows AS r, classes GROUP BY run_id, split_name, label, label_no"""
 
 METRICS_BY_CLASS = f"""{_EVALUATIONS}
 SELECT run_id, split_name, label AS quality_label,
-       coalesce(avg(CAST(actual_label = label AS INTEGER)) FILTER (prediction = label), 0) AS precision_score,
-       coalesce(avg(CAST(prediction = label AS INTEGER)) FILTER (actual_label = label), 0) AS recall_score,
-       coalesce(2 * precision_score * recall_score / nullif(precision_score + recall_score, 0), 0) AS f1_score,
+       coalesce(avg(CAST(actual_label = label AS INTEGER)) FILTER (prediction = label), 0)
+           AS precision_score,
+       coalesce(avg(CAST(prediction = label AS INTEGER)) FILTER (actual_label = label), 0)
+           AS recall_score,
+       coalesce(2 * precision_score * recall_score / nullif(precision_score + recall_score, 0), 0)
+           AS f1_score,
        count(*) FILTER (actual_label = label) AS support
 FROM usable_rows, classes GROUP BY run_id, split_name, label"""
 
 _METRICS = ("accuracy", "precision_macro", "recall_macro", "f1_macro", "poor_recall")
 
 EVALUATE_CLASSIFIERS = f"""{_EVALUATIONS}
-SELECT run_id, split_name, prediction_count, {each("if(usable, {name}, NULL) AS {name}", names=_METRICS)},
+SELECT run_id, split_name, prediction_count,
+       {each("if(usable, {name}, NULL) AS {name}", names=_METRICS)},
        CASE WHEN usable THEN if(round(f1_macro, 9) < 0.80, ['f1_macro'], [])
-                             || if(round(poor_recall, 9) < 0.85, ['poor_recall'], []) END AS rejection_reasons,
-       CASE WHEN passed THEN 'VALIDATED' WHEN usable THEN 'REJECTED' ELSE 'INVALID_INPUT' END AS status
+                             || if(round(poor_recall, 9) < 0.85, ['poor_recall'], []) END
+                                 AS rejection_reasons,
+       CASE WHEN passed THEN 'VALIDATED' WHEN usable THEN 'REJECTED'
+           ELSE 'INVALID_INPUT' END AS status
 FROM evaluations"""
 
 COMPARE_CANDIDATE_RUNS = f"{_EVALUATIONS} FROM ranking"
@@ -78,7 +86,8 @@ SELECT model_name,
             WHEN confidence > 0.70 THEN 'NORMAL' ELSE 'UNKNOWN' END AS band,
        count(*) AS prediction_count,
        count(*) / sum(count(*)) OVER (PARTITION BY model_name) AS share,
-       avg(confidence) AS average_confidence, avg(CAST(prediction = actual_label AS INTEGER)) AS accuracy
+       avg(confidence) AS average_confidence,
+       avg(CAST(prediction = actual_label AS INTEGER)) AS accuracy
 FROM known GROUP BY model_name, band"""
 
 CHECK_EVALUATION_INPUT = f"""{_EVALUATIONS},
@@ -89,12 +98,14 @@ checks AS (
     SELECT run_id, split_name, count(record_id) AS prediction_count,
            coalesce(max(records), 0) AS expected_count,
            count(record_id) FILTER (actual_label IS NULL OR prediction IS NULL) AS null_count,
-           coalesce(list_sort(list(DISTINCT actual_label) FILTER (actual_label NOT IN {LABELS})), [])
+           coalesce(list_sort(list(DISTINCT actual_label) FILTER (actual_label NOT IN {LABELS})),
+            [])
                AS unknown_actuals,
            coalesce(list_sort(list(DISTINCT prediction) FILTER (prediction NOT IN {LABELS})), [])
                AS unknown_predictions
     FROM (SELECT *, unnest(['validation', 'test']) AS split_name FROM candidate_runs)
-    LEFT JOIN predictions USING (run_id, split_name) LEFT JOIN expected USING (experiment_id, split_name)
+    LEFT JOIN predictions USING (run_id, split_name)
+    LEFT JOIN expected USING (experiment_id, split_name)
     GROUP BY run_id, split_name)
 SELECT *, prediction_count > 0 AND prediction_count = expected_count AND null_count = 0
           AND unknown_actuals = [] AND unknown_predictions = [] AS usable

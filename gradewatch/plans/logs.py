@@ -12,7 +12,7 @@ from gradewatch.operators.summary import log_date, strict_file_summaries
 from gradewatch.session import cached, concurrently, materialize, small_frame
 from gradewatch.sources.prediction_log import JsonLinesLog, PredictionLog, read_prediction_log
 from gradewatch.sources.store import Outputs
-from gradewatch.sources.tables import read_lines, read_table, spread
+from gradewatch.sources.tables import read_lines, read_table_or_empty, spread
 
 __all__ = [
     "export_prediction_log",
@@ -27,7 +27,7 @@ _LINE = ["file_id", "line_no"]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "log_lines"))
+    return spread(read_table_or_empty(spark, data_dir, "log_lines"))
 
 
 def _load(lines: DataFrame, outputs: Outputs, strict: bool) -> DataFrame:
@@ -39,11 +39,15 @@ def _load(lines: DataFrame, outputs: Outputs, strict: bool) -> DataFrame:
             raise ValueError(f"line {bad.line_no} of log file {bad.file_id} is invalid: {fault}")
         records = outputs.table("log_records").replace(accepted(parsed)).read()
 
-    parts = {"loaded": records, "quarantined": quarantine, "blank": lines.where(is_blank("line_text"))}
+    parts = {
+        "loaded": records, "quarantined": quarantine, "blank": lines.where(is_blank("line_text"))
+    }
     tagged = lines.select(F.lit("read").alias("fate"))
     for fate, part in parts.items():
         tagged = tagged.union(part.select(F.lit(fate)))
-    counts = {"read": 0, **dict.fromkeys(parts, 0), **dict(tagged.groupBy("fate").count().collect())}
+    counts = {
+        "read": 0, **dict.fromkeys(parts, 0), **dict(tagged.groupBy("fate").count().collect())
+    }
     if counts["read"] != sum(counts[fate] for fate in parts):
         raise RuntimeError(f"the lines of the log do not add up: {counts}")
     layout = ", ".join(f"{fate} bigint" for fate in counts)
@@ -66,7 +70,11 @@ def load_prediction_log(
 
 
 def import_log_files(
-    spark: SparkSession, paths: Sequence[str], output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    paths: Sequence[str],
+    output_dir: str | None = None,
+    *,
+    strict: bool = False,
 ) -> DataFrame:
     """Turn JSON Lines files into the ``prediction_log`` table that monitoring reads.
 
@@ -105,7 +113,9 @@ def _first_lines(records: DataFrame) -> DataFrame:
     """Per prediction id, the record of its first line and its ``line_count``."""
     values = [key for key in LOG_KEYS if key not in ("prediction_id", "timestamp")]
     first = F.min_by(F.struct("logged_at", *values, *_LINE), F.struct(*_LINE))
-    ids = records.groupBy("prediction_id").agg(first.alias("first"), F.count("*").alias("line_count"))
+    ids = records.groupBy("prediction_id").agg(
+        first.alias("first"), F.count("*").alias("line_count")
+    )
     return ids.select("prediction_id", "first.*", "line_count")
 
 
@@ -149,16 +159,18 @@ def export_prediction_log(
 ) -> DataFrame:
     """Write each prediction once as a JSON line, and return the lines as read back.
 
-    Lines of an earlier export to the same folder are kept. Every line is checked against the log
-    schema after writing, as a strict reader would check it.
+    Lines of an earlier export to the same folder are kept. Every new line is checked against the
+    log schema after writing, as a strict reader would check it.
     """
     export = JsonLinesLog(Outputs(spark, output_dir))
     records = log_records.without_copies(read_prediction_log(spark, data_dir))
     export.append_new(log_records.with_feature_map(records))
 
-    lines = export.stored.read_lines()
-    if bad_lines := rejected(parse_log_lines(lines)).count():
+    written = export.stored.read_lines(last_write_only=True)
+    if bad_lines := rejected(parse_log_lines(written)).count():
         raise ValueError(f"{bad_lines} lines in {export.stored.path} break the log schema")
+
+    lines = export.stored.read_lines()
     record = F.from_json("line_text", "prediction_id string, timestamp timestamp")
     timed = lines.select(F.inline(F.array(record)).alias("prediction_id", "logged_at"), "line_text")
     return timed.select("prediction_id", log_date(), "line_text")

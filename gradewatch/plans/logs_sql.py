@@ -9,19 +9,24 @@ WITH filled AS (
 objects AS MATERIALIZED (FROM filled WHERE well_formed),
 members AS ({json_members("objects", "file_id, line_no", "line_text")}),
 feature_objects AS MATERIALIZED (
-    SELECT file_id, line_no, value AS content FROM members WHERE key = 'input_features' AND type = 'OBJECT'),
+    SELECT file_id, line_no, value AS content FROM members
+    WHERE key = 'input_features' AND type = 'OBJECT'),
 feature_lists AS (
     SELECT file_id, line_no, count(key) = count(number) AS all_numbers,
-           coalesce(list({{'name': key, 'value': number}} ORDER BY key) FILTER (key IS NOT NULL), [])
+           coalesce(list({{'name': key, 'value': number}} ORDER BY key) FILTER (key IS NOT NULL),
+            [])
                AS features
     FROM feature_objects
-    LEFT JOIN ({json_members("feature_objects", "file_id, line_no", "content")}) USING (file_id, line_no)
+    LEFT JOIN ({json_members("feature_objects", "file_id, line_no", "content")})
+        USING (file_id, line_no)
     GROUP BY file_id, line_no),
 checked AS (
     SELECT *,
-           CASE WHEN lower(text) IN ('true', 't', 'yes', 'y', 'on', '1') OR type = 'DOUBLE' AND number = 1
+           CASE WHEN lower(text) IN ('true', 't', 'yes', 'y', 'on', '1') OR type = 'DOUBLE'
+               AND number = 1
                 THEN true
-                WHEN lower(text) IN ('false', 'f', 'no', 'n', 'off', '0') OR type = 'DOUBLE' AND number = 0
+                WHEN lower(text) IN ('false', 'f', 'no', 'n', 'off', '0') OR type = 'DOUBLE'
+                    AND number = 0
                 THEN false END AS truth,
            CASE WHEN key IN ('prediction_id', 'timestamp') THEN type = 'VARCHAR' AND text != ''
                 WHEN key = 'latency_seconds' THEN number >= 0
@@ -32,8 +37,10 @@ checked AS (
                 WHEN key IN ('model_name', 'model_version', 'error_message')
                 THEN type IN ('NULL', 'VARCHAR') END AS sound
     FROM (SELECT file_id, line_no,
-                 unnest(['prediction_id', 'timestamp', 'latency_seconds', 'success']) AS key FROM objects)
-    FULL JOIN members USING (file_id, line_no, key) LEFT JOIN feature_lists USING (file_id, line_no)),
+                 unnest(['prediction_id', 'timestamp', 'latency_seconds', 'success']) AS key
+                 FROM objects)
+    FULL JOIN members USING (file_id, line_no, key)
+    LEFT JOIN feature_lists USING (file_id, line_no)),
 violations AS (
     SELECT file_id, line_no, 'SCHEMA' AS reason, list(key ORDER BY key) AS bad_keys
     FROM checked WHERE sound IS NOT TRUE GROUP BY ALL

@@ -34,9 +34,13 @@ def monitoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_predictions(spark: SparkSession, data_dir: str, *, limit: int = 100) -> DataFrame:
     """List the last records of the log, oldest first. ``limit`` must be 1 to 1000."""
-    about = ["prediction_id", "logged_at", "prediction", "confidence", "model_name", "model_version"]
+    about = [
+        "prediction_id", "logged_at", "prediction", "confidence", "model_name", "model_version"
+    ]
     log = read_prediction_log(spark, data_dir)
-    return summary.last_records(log.select(*about, "latency_seconds", "success", "error_message"), limit)
+    return summary.last_records(
+        log.select(*about, "latency_seconds", "success", "error_message"), limit
+    )
 
 
 def summary_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ SELECT CAST(row_number() OVER (ORDER BY logged_at, prediction_id) AS INTEGER) AS
 FROM (FROM prediction_log ORDER BY logged_at DESC, prediction_id DESC LIMIT 100)"""
 
 SUMMARY_BY_HOUR = f"""
-SELECT *, coalesce((epoch_us(window_start) - lag(epoch_us(window_start)) OVER (ORDER BY window_start))
-                   // 3600000000 - 1, 0) AS silent_hours_before
+SELECT *, coalesce(date_sub('hour', lag(window_start) OVER (ORDER BY window_start), window_start)
+                   - 1, 0) AS silent_hours_before
 FROM (SELECT {LOG_HOUR} AS window_start, {OUTCOME_COUNTS}, {MEANS}, {GRADE_COUNTS}
       FROM prediction_log GROUP BY window_start)"""
 

@@ -9,7 +9,7 @@ from gradewatch.functions import sql
 from gradewatch.functions.rules import is_trainable
 from gradewatch.operators import validation
 from gradewatch.operators.preprocess import Preprocessor, fit_preprocessors
-from gradewatch.operators.split import Strata, exact_split, number_copies, split_by_id
+from gradewatch.operators.split import Split, Strata, exact_split, number_copies, split_by_id
 from gradewatch.operators.training import with_balanced_weights
 from gradewatch.schema import QUALITY, TRAIN
 from gradewatch.session import cached, concurrently
@@ -24,6 +24,7 @@ __all__ = [
     "prepare_training_data",
     "split_random",
     "split_stratified",
+    "summarize_splits",
     "transform_features",
 ]
 
@@ -58,10 +59,8 @@ def prepare_training_data(
             partial(Strata.of, usable, QUALITY.label, QUALITY.labels),
         ],
     )
-    validation.require_enough_of_each_label(labels.sizes, settings.validation.minimum_rows)
 
-    strata = labels if settings.split.stratify else Strata.single(sum(labels.sizes.values()))
-    split = exact_split(usable, ["record_id"], strata, settings.split)
+    split = _split_records(usable, labels, settings)
     train = split.rows.where(_IS_TRAIN)
     preprocessor = Preprocessor.fit(train, QUALITY.feature_names, settings.preprocessing)
     columns = ["record_id", "split_name", QUALITY.label, *QUALITY.feature_names]
@@ -75,6 +74,12 @@ def prepare_training_data(
     return splits
 
 
+def _split_records(usable: DataFrame, labels: Strata, settings: Settings) -> Split:
+    validation.require_enough_of_each_label(labels.sizes, settings.validation.minimum_rows)
+    strata = labels if settings.split.stratify else Strata.single(sum(labels.sizes.values()))
+    return exact_split(usable, ["record_id"], strata, settings.split)
+
+
 def _preparation_report(summary: DataFrame, source: str, settings: Settings) -> DataFrame:
     return summary.agg(
         F.lit(source).alias("source"),
@@ -88,6 +93,24 @@ def _preparation_report(summary: DataFrame, source: str, settings: Settings) ->
     )
 
 
+def summarize_splits(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show, without saving anything, how preparation shares each label among the splits."""
+    usable = read_table(spark, data_dir, "quality_records").where(is_trainable(QUALITY))
+    split = _split_records(usable, Strata.of(usable, QUALITY.label, QUALITY.labels), settings)
+    classes = split.summarize(split.rows, QUALITY.label).selectExpr(
+        "split_name", "row_count AS split_count", "explode(class_distribution) AS class"
+    )
+    return classes.selectExpr(
+        "split_name",
+        "class.label AS quality_label",
+        "class.row_count AS record_count",
+        "split_count",
+        "class.row_count / split_count AS share",
+    )
+
+
 def split_stratified(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -114,7 +137,9 @@ def split_random(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return split.rows
 
 
-def fit_preprocessor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_preprocessor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit fill values and scaling on the train split for each exact strategy, and save them.
 
     ``Preprocessor.from_table`` loads the rows of one strategy.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gradewatch.functions.json_text import is_json_object
 from gradewatch.functions.numeric import is_whole
-from gradewatch.functions.times import DAY_SECONDS, as_instant, utc_date
+from gradewatch.functions.times import as_instant, next_midnight, utc_date, utc_midnight
 from gradewatch.operators import scoring
 from gradewatch.operators.profile import Expectations, ForeignKey, estimate_profile, profile
 from gradewatch.plans.drift import ORDER_LINE_MEASURES
@@ -29,7 +29,9 @@ __all__ = [
 
 # Per table: primary key, time column, foreign key, parent table and the parent's key.
 _TABLES = {
-    "lineitem": (("l_orderkey", "l_linenumber"), "l_shipdate", "l_orderkey", "orders", "o_orderkey"),
+    "lineitem": (
+        ("l_orderkey", "l_linenumber"), "l_shipdate", "l_orderkey", "orders", "o_orderkey"
+    ),
     "orders": (("o_orderkey",), "o_orderdate", "o_custkey", "customer", "c_custkey"),
     "events": (("event_id",), "ts", "user_id", "customer", "c_custkey"),
 }
@@ -48,8 +50,8 @@ def _expectations(spark: SparkSession, data_dir: str, name: str) -> Expectations
 
 
 def _measure(table: DataFrame, expected: Expectations, snapshot_date: str) -> DataFrame:
-    measured_at = F.lit(f"{snapshot_date}T00:00:00Z").cast("timestamp")
-    return profile(table, expected, measured_at).fillna({"freshness_delay_hours": 0.0})
+    measured = profile(table, expected, utc_midnight(snapshot_date))
+    return measured.fillna({"freshness_delay_hours": 0.0})
 
 
 def _earlier_types(table: DataFrame, changes: Mapping[str, str | None]) -> dict[str, str]:
@@ -71,16 +73,19 @@ def profile_events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each daily load of the events as of its day's end; ``props`` should be JSON."""
     events = read_table(spark, data_dir, "events")
     dated = events.withColumn("event_date", utc_date(as_instant(events.schema["ts"])))
-    expected = replace(_expectations(spark, data_dir, "events"), type_checks={"props": is_json_object})
-    midnight = F.expr(f"timestamp_seconds((unix_date(event_date) + 1L) * {DAY_SECONDS})")
-    daily = profile(dated, expected, midnight, ["event_date"])
+    expected = replace(
+        _expectations(spark, data_dir, "events"), type_checks={"props": is_json_object}
+    )
+    daily = profile(dated, expected, next_midnight("event_date"), ["event_date"])
     return daily.drop("column_count", "schema_change_count")
 
 
 def profile_table_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the costly measurements of the order lines: outliers and key uniqueness."""
     primary_key, *_ = _TABLES["lineitem"]
-    return estimate_profile(read_table(spark, data_dir, "lineitem"), ORDER_LINE_MEASURES, primary_key)
+    return estimate_profile(
+        read_table(spark, data_dir, "lineitem"), ORDER_LINE_MEASURES, primary_key
+    )
 
 
 def profile_and_score_tables(
@@ -94,7 +99,8 @@ def profile_and_score_tables(
 
     def measure(name: str) -> dict:
         table, expected = read_table(spark, data_dir, name), _expectations(spark, data_dir, name)
-        return {"table_name": name, "profile": _measure(table, expected, SNAPSHOT_DATES[name]).first().asDict()}
+        measured = _measure(table, expected, SNAPSHOT_DATES[name]).first()
+        return {"table_name": name, "profile": measured.asDict()}
 
     profiles = small_frame(
         spark,

@@ -32,16 +32,20 @@ _TABLES = {
 }
 
 
-def _profile(table: str, measured_at: str, misfit: str = "NULL", changes: int = 0, part: str = "0") -> str:
-    """A query for the measurements of each ``part``; ``misfit`` is null where no type is checked."""
+def _profile(
+    table: str, measured_at: str, misfit: str = "NULL", changes: int = 0, part: str = "0"
+) -> str:
+    """A query for the measurements of each ``part``; ``misfit`` is null for an unchecked row."""
     doubles, others, key, foreign_key, parent_keys, time = _TABLES[table]
     doubles, others, key = doubles.split(), others.split(), key.split()
     columns = doubles + others
     return f"""
-    WITH parted AS (SELECT *, {part} AS part, {foreign_key} IN ({parent_keys}) AS found FROM {table}),
+    WITH parted AS (SELECT *, {part} AS part, {foreign_key} IN ({parent_keys}) AS found
+          FROM {table}),
     fenced AS (
         SELECT part, x, quantile_cont(x, 0.25) OVER one AS q1, quantile_cont(x, 0.75) OVER one AS q3
-        FROM ({cells("parted", doubles)}) WHERE isfinite(x) WINDOW one AS (PARTITION BY part, feature_name))
+        FROM ({cells("parted", doubles)}) WHERE isfinite(x)
+        WINDOW one AS (PARTITION BY part, feature_name))
     SELECT part, count(*) AS row_count, CAST({len(columns)} AS BIGINT) AS column_count,
            ({each("count(*) FILTER ({name} IS NULL)", " + ", columns)}
             + {each("count(*) FILTER (isnan({name}))", " + ", doubles)})
@@ -50,11 +54,14 @@ def _profile(table: str, measured_at: str, misfit: str = "NULL", changes: int =
            coalesce(avg(CAST({misfit} AS INTEGER)), 0) AS invalid_type_ratio,
            count(DISTINCT ({", ".join(key)})) FILTER ({each("{name} IS NOT NULL", " AND ", key)})
                / count(*) AS primary_key_uniqueness,
-           coalesce(count(*) FILTER (found) / nullif(count({foreign_key}), 0), 1) AS foreign_key_match_ratio,
+           coalesce(count(*) FILTER (found) / nullif(count({foreign_key}), 0), 1)
+               AS foreign_key_match_ratio,
            CAST({changes} AS BIGINT) AS schema_change_count,
-           (SELECT coalesce(avg(CAST(x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1) AS INTEGER)), 0)
+           (SELECT coalesce(avg(CAST(x < q1 - 1.5 * (q3 - q1)
+               OR x > q3 + 1.5 * (q3 - q1) AS INTEGER)), 0)
             FROM fenced WHERE fenced.part IS NOT DISTINCT FROM parted.part) AS outlier_ratio,
-           greatest((epoch_us({measured_at}) - epoch_us(max({time}))) / 3.6e9, 0) AS freshness_delay_hours
+           greatest((epoch_us({measured_at}) - epoch_us(max({time}))) / 3.6e9, 0)
+               AS freshness_delay_hours
     FROM parted GROUP BY part"""
 
 

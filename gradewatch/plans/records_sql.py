@@ -36,7 +36,8 @@ CHECK_LABELS = f"""
 WITH {CLASSES},
 counts AS (
     SELECT coalesce(quality_label, label) AS quality_label, count(record_id) AS record_count
-    FROM (FROM quality_records WHERE quality_label IS NOT NULL) FULL JOIN classes ON label = quality_label
+    FROM (FROM quality_records WHERE quality_label IS NOT NULL)
+    FULL JOIN classes ON label = quality_label
     GROUP BY 1)
 SELECT *, coalesce(record_count / nullif(sum(record_count) OVER (), 0), 0) AS share,
        CASE WHEN quality_label NOT IN {LABELS} THEN 'UNKNOWN_LABEL'
@@ -53,7 +54,8 @@ _VERDICT = f"""list_filter([
         if(count(*) = 0, 'EMPTY_DATASET', NULL),
         if(count(*) < 30, 'INSUFFICIENT_ROWS', NULL),
         if(invalid_record_count > 0, 'INVALID_RECORD', NULL),
-        if(count(DISTINCT quality_label) FILTER (quality_label IN {LABELS}) < 3, 'MISSING_CLASS', NULL),
+        if(count(DISTINCT quality_label) FILTER (quality_label IN {LABELS}) < 3, 'MISSING_CLASS',
+         NULL),
         if(missing_value_count > 0, 'MISSING_VALUES', NULL),
         if(count(*) FILTER (quality_label NOT IN {LABELS}) > 0, 'UNKNOWN_LABEL', NULL)
     ], lambda code: code IS NOT NULL) AS error_codes"""
@@ -82,9 +84,11 @@ counts AS (
            count(*) FILTER (isinf(x)) AS infinite_count, CAST(NULL AS BIGINT) AS class_count
     FROM ({cells("padded")}) GROUP BY split_name, feature_name
     UNION ALL
-    SELECT split_name, 'quality_label', count(record_id), count(record_id) - count(quality_label), 0,
+    SELECT split_name, 'quality_label', count(record_id), count(record_id) - count(quality_label),
+           0,
            count(DISTINCT quality_label)
     FROM padded GROUP BY split_name)
 SELECT *, record_count > 0 AND missing_count = 0 AND infinite_count = 0
-          AND NOT (split_name = 'train' AND column_name = 'quality_label' AND class_count < 2) AS usable
+          AND NOT (split_name = 'train' AND column_name = 'quality_label' AND class_count < 2)
+              AS usable
 FROM counts"""

@@ -54,7 +54,9 @@ def select_champions(
     return Outputs(spark, output_dir).json("champions").replace(reports).read().drop("reason")
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def model_leaderboard(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show over all experiments how often each model version passes the gate and wins."""
     ranked = experiments.ranked_candidates(_current(spark, data_dir), settings.gate)
     return experiments.leaderboard(ranked)
@@ -75,7 +77,9 @@ def lookup_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_table(spark, data_dir, "candidate_runs")
     wanted = runs.groupBy("experiment_id").agg(F.count("*").alias("run_count"))
     found = experiments.find_experiments(wanted, _registrations(spark, data_dir))
-    record = ["status", "created_at", "completed_at", "random_state", "dataset_path", "error_message"]
+    record = [
+        "status", "created_at", "completed_at", "random_state", "dataset_path", "error_message"
+    ]
     return found.select("experiment_id", "run_count", "outcome", *record)
 
 

@@ -32,7 +32,8 @@ RANK_CANDIDATES = f"{_RANKED} FROM ranked"
 
 SELECT_CHAMPIONS = f"""{_RANKED},
 counts AS (
-    SELECT experiment_id, count(passed) AS candidate_count, count(*) FILTER (passed) AS validated_count
+    SELECT experiment_id, count(passed) AS candidate_count,
+           count(*) FILTER (passed) AS validated_count
     FROM latest LEFT JOIN ranked USING (experiment_id) WHERE status = 'COMPLETED' GROUP BY ALL)
 SELECT counts.*, candidate_rank IS NOT NULL AS champion_selected,
        model_name, model_version, accuracy, f1_macro, poor_recall
@@ -68,7 +69,8 @@ WITH histories AS (
                 ORDER BY registered_at, registration_id) AS duration_seconds
     FROM (SELECT DISTINCT ON (registration_id) * FROM experiment_records) GROUP BY experiment_id)
 SELECT *, CASE WHEN history[-1] = 'RUNNING' THEN 'UNFINISHED'
-               WHEN len(history) = 2 AND history[1] = 'RUNNING' AND history[2] IN ('COMPLETED', 'FAILED')
+               WHEN len(history) = 2 AND history[1] = 'RUNNING'
+                   AND history[2] IN ('COMPLETED', 'FAILED')
                     AND NOT created_at_changed AND duration_seconds >= 0 THEN 'REGULAR'
                ELSE 'IRREGULAR' END AS verdict
 FROM histories"""
@@ -79,7 +81,8 @@ wanted AS (
     SELECT experiment_id, count(*) AS run_count, regexp_full_match(experiment_id, '[ \t]*') AS blank
     FROM candidate_runs GROUP BY experiment_id)
 SELECT wanted.experiment_id, run_count,
-       CASE WHEN blank THEN 'BLANK_ID' WHEN status IS NULL THEN 'NOT_FOUND' ELSE 'FOUND' END AS outcome,
+       CASE WHEN blank THEN 'BLANK_ID' WHEN status IS NULL THEN 'NOT_FOUND'
+           ELSE 'FOUND' END AS outcome,
        status, created_at, completed_at, random_state, dataset_path, error_message
 FROM wanted LEFT JOIN latest ON latest.experiment_id = wanted.experiment_id AND NOT blank"""
 

@@ -29,7 +29,8 @@ def graded(table: str, models: str = "serving") -> str:
            1 / (1 + exp(good - acceptable) + exp(poor - acceptable)) AS p_acceptable,
            1 / (1 + exp(good - poor) + exp(acceptable - poor)) AS p_poor,
            CASE greatest(good, acceptable, poor)
-               WHEN acceptable THEN 'ACCEPTABLE' WHEN good THEN 'GOOD' ELSE 'POOR' END AS prediction,
+               WHEN acceptable THEN 'ACCEPTABLE' WHEN good THEN 'GOOD'
+                   ELSE 'POOR' END AS prediction,
            greatest(p_good, p_acceptable, p_poor) AS confidence
     FROM (SELECT *, {score("good", 1)}, {score("acceptable", 2)}, {score("poor", 3)}
           FROM {table}, {models})"""
@@ -112,7 +113,8 @@ walks AS (
     FROM walks JOIN forest USING (tree_no, node_no) JOIN quality_records USING (record_id)
     WHERE NOT is_leaf),
 shares AS (
-    SELECT record_id, avg(p_good) AS p_good, avg(p_acceptable) AS p_acceptable, avg(p_poor) AS p_poor
+    SELECT record_id, avg(p_good) AS p_good, avg(p_acceptable) AS p_acceptable,
+           avg(p_poor) AS p_poor
     FROM walks JOIN forest USING (tree_no, node_no) WHERE is_leaf GROUP BY record_id)
 SELECT record_id,
        CASE round(greatest(p_good, p_acceptable, p_poor), 9)

@@ -21,7 +21,7 @@ def each(template: str, separator: str = ", ", names: Iterable[str] = QUALITY.fe
 
 
 def cells(table: str, names: Iterable[str] = QUALITY.feature_names) -> str:
-    """A query for the rows of ``table`` once per feature, with ``feature_name`` and its value ``x``."""
+    """A query for the rows of ``table`` once per feature, with ``feature_name`` and ``x``."""
     template = f"SELECT *, '{{name}}' AS feature_name, CAST({{name}} AS DOUBLE) AS x FROM {table}"
     return each(template, " UNION ALL ", names)
 
@@ -32,7 +32,7 @@ def is_number(text: str) -> str:
 
 
 def is_json_object(text: str) -> str:
-    """Whether a text is one strict JSON object. DuckDB alone would allow NaN and trailing commas."""
+    """Whether a text is one strict JSON object. DuckDB alone allows NaN and trailing commas."""
     outside_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '""', 'g')"""
     return rf"""coalesce(json_valid({text}) AND regexp_matches({text}, '^\s*\{{')
         AND NOT regexp_matches({outside_strings}, '(?i)nan|inf|,\s*[\]}}]'), false)"""
@@ -79,7 +79,10 @@ def metrics(table: str, keys: str, actual: str) -> str:
 FEATURES = each("{name}")
 FINITE = each("isfinite(CAST({name} AS DOUBLE))", " AND ")
 
-_BOUNDS = [(f.name, f.minimum, f"CAST('{f.maximum or 'inf'}' AS DOUBLE)", f.whole) for f in QUALITY.features]
+_BOUNDS = [
+    (field.name, field.minimum, f"CAST('{field.maximum or 'inf'}' AS DOUBLE)", field.whole)
+    for field in QUALITY.features
+]
 IN_RANGE = " AND ".join(f"{name} BETWEEN {low} AND {high}" for name, low, high, _ in _BOUNDS)
 RANGES = "ranges(feature_name, low, high, whole) AS (VALUES {})".format(
     ", ".join(f"('{name}', {low}, {high}, {whole})" for name, low, high, whole in _BOUNDS)

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from gradewatch.functions import sql
 from gradewatch.functions.rules import is_trainable
 from gradewatch.operators.classifiers import Classifier
-from gradewatch.operators.evaluation import confusions, evaluate, matrix_sheet, metric_names
+from gradewatch.operators.evaluation import (
+    COUNTS_SCHEMA,
+    confusions,
+    evaluate,
+    matrix_sheet,
+    metric_names,
+)
 from gradewatch.operators.preprocess import Preprocessor
 from gradewatch.operators.promotion import production_records, with_outcome
 from gradewatch.operators.ranking import candidate_order, champions, ranked_shortlist
@@ -26,10 +32,9 @@ from gradewatch.sources.store import Outputs
 
 TIMINGS = ["prediction_latency_seconds", "training_duration_seconds"]
 
-_RESULT_SCHEMA = """candidate_no int, model_name string, model_version string, train_count bigint,
-    class_distribution map<string,bigint>, evaluated_split string, prediction_count bigint,
-    confusion array<bigint>, usable boolean, prediction_latency_seconds double,
-    training_duration_seconds double"""
+_RESULT_SCHEMA = f"""candidate_no int, model_name string, model_version string, train_count bigint,
+    class_distribution map<string,bigint>, evaluated_split string, {COUNTS_SCHEMA},
+    prediction_latency_seconds double, training_duration_seconds double"""
 
 
 @dataclass(frozen=True)
@@ -51,7 +56,9 @@ class Splits:
     def load(cls, outputs: Outputs) -> "Splits":
         """Load what ``prepare_training_data`` saved."""
         saved = outputs.json("preprocessor").read()
-        return cls(outputs.table("splits").read(), Preprocessor.from_table(saved, QUALITY.feature_names))
+        return cls(
+            outputs.table("splits").read(), Preprocessor.from_table(saved, QUALITY.feature_names)
+        )
 
     def only(self, *names: str) -> DataFrame:
         return self.rows.where(F.col("split_name").isin(*names))
@@ -126,7 +133,9 @@ def save_candidate(trial: Trial, name: str, outputs: Outputs) -> None:
         "class_distribution",
     )
     folder.json("metadata").replace(metadata)
-    save_evaluation(result, [*identity, "evaluated_split", "prediction_latency_seconds"], [], folder)
+    save_evaluation(
+        result, [*identity, "evaluated_split", "prediction_latency_seconds"], [], folder
+    )
 
 
 def save_evaluation(
@@ -145,7 +154,9 @@ def save_comparison(trial: Trial, outputs: Outputs) -> list[dict]:
     reasons = F.expr("array_join(shortfalls.message, '; ') AS rejection_reasons")
     champion = champions(ranking, [], F.col("candidate_rank"), flat[1:])
     reports = {
-        "comparison": (outputs.json("comparison"), ranking.select(*flat, "is_champion", "shortfalls")),
+        "comparison": (
+            outputs.json("comparison"), ranking.select(*flat, "is_champion", "shortfalls")
+        ),
         "comparison_table": (outputs.csv("comparison_table"), ranking.select(*flat, reasons)),
         "champion": (outputs.json("champion"), champion),
     }

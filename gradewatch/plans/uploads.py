@@ -10,6 +10,7 @@ from gradewatch.operators.uploads import Uploads, with_absent_files
 from gradewatch.session import materialize, small_frame
 from gradewatch.settings import DEFAULTS, Settings
 from gradewatch.sources import files
+from gradewatch.sources.layouts import LAYOUTS
 from gradewatch.sources.store import Outputs
 from gradewatch.sources.tables import read_lines, read_table, spread
 
@@ -28,7 +29,7 @@ def _uploads(spark: SparkSession, data_dir: str) -> Uploads:
 
 
 def _save_reports(
-    uploads: Uploads, outputs: Outputs, settings: Settings, absent: DataFrame | None = None
+    uploads: Uploads, outputs: Outputs, settings: Settings, absent: DataFrame | None
 ) -> DataFrame:
     tallies = materialize(uploads.tallies())
     reports = uploads.reports(tallies, settings.validation.minimum_rows)
@@ -45,9 +46,16 @@ def validate_dataset_files(
     """Tell for each file in ``upload_lines`` whether it may be used for training.
 
     Saves one JSON report per file, with its issues and class distribution, and returns the
-    verdicts and counts. Repeated rows and unexpected columns only warn.
+    verdicts and counts. Repeated rows and unexpected columns only warn. If the table is absent,
+    the one report says FILE_NOT_FOUND.
     """
-    return _save_reports(_uploads(spark, data_dir), Outputs(spark, output_dir), settings)
+    try:
+        uploads, absent = _uploads(spark, data_dir), None
+    except FileNotFoundError:
+        uploads = Uploads.parse(small_frame(spark, [], LAYOUTS["upload_lines"]))
+        path = f"{data_dir}/upload_lines.parquet"
+        absent = small_frame(spark, [{"path": path}], "upload_id bigint, path string")
+    return _save_reports(uploads, Outputs(spark, output_dir), settings, absent)
 
 
 def validate_csv_files(
@@ -61,13 +69,10 @@ def validate_csv_files(
     Like ``validate_dataset_files``, with the path as ``upload_id``. A path that does not exist
     gets a FILE_NOT_FOUND report.
     """
-    absent = [{"upload_id": path} for path in dict.fromkeys(paths) if not files.exists(spark, path)]
-    return _save_reports(
-        Uploads.parse(read_lines(spark, paths, "upload_id")),
-        Outputs(spark, output_dir),
-        settings,
-        small_frame(spark, absent, "upload_id string"),
-    )
+    uploads = Uploads.parse(read_lines(spark, paths, "upload_id"))
+    lost = [{"path": path} for path in set(paths) if not files.exists(spark, path)]
+    absent = small_frame(spark, lost, "path string").withColumn("upload_id", F.col("path"))
+    return _save_reports(uploads, Outputs(spark, output_dir), settings, absent)
 
 
 def dataset_file_issues(
@@ -79,7 +84,9 @@ def dataset_file_issues(
     return issues.drop("message")
 
 
-def read_quality_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_quality_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read uploaded files with differing headers into one typed table, and save it."""
     records = _uploads(spark, data_dir).records()
     return Outputs(spark, output_dir).table("uploaded_records").replace(records).read()

@@ -13,15 +13,18 @@ unquoted AS (
     SELECT upload_id, line_no, is_header, place,
            CASE WHEN regexp_full_match(raw, '"([^"]|"{{2}})*"')
                 THEN replace(raw[2:-2], repeat('"', 2), '"') ELSE raw END AS content
-    FROM (SELECT *, unnest(raw_cells) AS raw, generate_subscripts(raw_cells, 1) AS place FROM filled)),
+    FROM (SELECT *, unnest(raw_cells) AS raw, generate_subscripts(raw_cells, 1) AS place
+          FROM filled)),
 header AS (
-    SELECT upload_id, content AS name, min(place) AS place FROM unquoted WHERE is_header GROUP BY ALL),
+    SELECT upload_id, content AS name, min(place) AS place FROM unquoted WHERE is_header
+    GROUP BY ALL),
 cells AS (
     SELECT upload_id, line_no, name, low, high, whole,
            CASE WHEN content NOT IN ('', 'NA', 'N/A', 'NaN', 'nan', 'null', 'NULL', 'None')
                 THEN content END AS text,
            CASE WHEN {is_number("text")} THEN CAST(text AS DOUBLE) END AS x,
-           coalesce(NOT whole AND x IS NOT NULL OR isfinite(x) AND x = floor(x), false) AS well_typed
+           coalesce(NOT whole AND x IS NOT NULL OR isfinite(x) AND x = floor(x), false)
+               AS well_typed
     FROM (SELECT upload_id, line_no FROM filled WHERE NOT is_header)
     JOIN header USING (upload_id)
     LEFT JOIN unquoted USING (upload_id, line_no, place)
@@ -57,7 +60,8 @@ SELECT upload_id,
        missing_column_count + missing_value_count + unsound_count = 0 AND row_count >= 30
            AND least(good_count, acceptable_count, poor_count) > 0 AS valid,
        row_count, column_count, missing_value_count, duplicate_row_count, missing_column_count,
-       unexpected_column_count, if(missing_column_count = 0, unsound_count, 0) AS invalid_record_count,
+       unexpected_column_count,
+       if(missing_column_count = 0, unsound_count, 0) AS invalid_record_count,
        good_count, acceptable_count, poor_count
 FROM files"""
 
@@ -68,7 +72,8 @@ issues(upload_id, code, subject, issue_count) AS (
           FROM (SELECT * FROM files, expected) ANTI JOIN header USING (upload_id, name)
     UNION SELECT upload_id, 'DUPLICATE_ROWS', '', duplicate_row_count FROM files
     UNION SELECT upload_id, 'MISSING_VALUES', '', missing_value_count FROM files
-    UNION SELECT upload_id, 'INVALID_RECORD', '', unsound_count FROM files WHERE missing_column_count = 0
+    UNION SELECT upload_id, 'INVALID_RECORD', '', unsound_count FROM files
+    WHERE missing_column_count = 0
     UNION SELECT upload_id, 'UNKNOWN_LABEL', label, 1 FROM data_rows WHERE label NOT IN {LABELS}
     UNION SELECT upload_id, 'MISSING_CLASS', label, 1
           FROM (SELECT * FROM header, classes WHERE name = 'quality_label')
@@ -76,7 +81,8 @@ issues(upload_id, code, subject, issue_count) AS (
     UNION SELECT upload_id, 'INSUFFICIENT_ROWS', '', 1 FROM files WHERE row_count < 30
     UNION SELECT upload_id, 'EMPTY_DATASET', '', 1 FROM files WHERE row_count = 0)
 SELECT upload_id, code, subject,
-       if(code IN ('UNEXPECTED_COLUMN', 'DUPLICATE_ROWS'), 'WARNING', 'ERROR') AS severity, issue_count
+       if(code IN ('UNEXPECTED_COLUMN', 'DUPLICATE_ROWS'), 'WARNING', 'ERROR') AS severity,
+       issue_count
 FROM issues WHERE issue_count > 0"""
 
 READ_QUALITY_CSV = f"""{_FILES}
@@ -87,7 +93,8 @@ FROM cells GROUP BY upload_id, line_no"""
 
 PROFILE_UPLOADED_FILES = f"""{_FILES}
 SELECT upload_id, row_count, column_count,
-       coalesce(missing_value_count / nullif(row_count * column_count, 0), 0) AS missing_value_ratio,
+       coalesce(missing_value_count / nullif(row_count * column_count, 0), 0)
+           AS missing_value_ratio,
        coalesce(duplicate_row_count / nullif(row_count, 0), 0) AS duplicate_row_ratio,
        invalid_type_ratio, missing_column_count + unexpected_column_count AS schema_change_count
 FROM files"""

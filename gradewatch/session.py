@@ -15,11 +15,18 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# Session settings that decide when an operator changes to its method for large data.
+# Session settings: the most rows that one task sorts, the largest table and the largest forest
+# that are broadcast, and the most input in a micro-batch. None of them changes a result.
 TASK_ROWS = "spark.gradewatch.taskRows"
 BROADCAST_BYTES = "spark.gradewatch.broadcastBytes"
 BROADCAST_TREE_NODES = "spark.gradewatch.broadcastTreeNodes"
-_DEFAULT_LIMITS = {TASK_ROWS: 100_000, BROADCAST_BYTES: 64 << 20, BROADCAST_TREE_NODES: 8_000_000}
+STREAM_BATCH_BYTES = "spark.gradewatch.streamBatchBytes"
+_DEFAULT_LIMITS = {
+    TASK_ROWS: 100_000,
+    BROADCAST_BYTES: 64 << 20,
+    BROADCAST_TREE_NODES: 8_000_000,
+    STREAM_BATCH_BYTES: 256 << 30,
+}
 
 _CONCURRENT_ACTIONS = 8
 
@@ -42,6 +49,22 @@ def size_limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULT_LIMITS[name])))
 
 
+@contextmanager
+def configured(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    previous = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -16,10 +16,12 @@ class DailyTotals:
         """Add a batch to its days, however late it is. A batch that was added before is skipped."""
         daily = summary.totals(log_rows, [summary.log_date()])
         if self._stored.exists():
-            daily = daily.unionByName(self._stored.read()).groupBy("log_date").agg(*summary.summed())
+            old_and_new = daily.unionByName(self._stored.read())
+            daily = old_and_new.groupBy("log_date").agg(*summary.summed())
         self._stored.replace(daily, batch)
 
     def running_summary(self) -> DataFrame:
         """For each day with rows, the summary of everything logged up to its end."""
         counts = ["log_date", "day_count", "total_count", "failed_count", "success_rate"]
-        return summary.running_summary(self._stored.read()).select(*counts, *summary.measure_names())
+        so_far = summary.running_summary(self._stored.read())
+        return so_far.select(*counts, *summary.measure_names())

@@ -1,4 +1,6 @@
-"""The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
+"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
+
+import re
 
 from pyspark.sql import SparkSession
 
@@ -14,9 +16,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The full paths that match a glob pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
+def literal(path: str) -> str:
+    """A glob pattern that matches just this path. Spark reads every path as a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", str(path))
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The full paths below a folder that match a glob pattern, sorted."""
+    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 

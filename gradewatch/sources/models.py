@@ -31,7 +31,9 @@ def active_promotion(promotions: DataFrame) -> Row:
     if latest is None:
         raise ValueError("no model has been promoted")
     if latest.status != "ACTIVE":
-        raise ValueError(f"no model is in service: promotion {latest.promotion_id} is {latest.status}")
+        raise ValueError(
+            f"no model is in service: promotion {latest.promotion_id} is {latest.status}"
+        )
     return latest
 
 
@@ -117,8 +119,9 @@ def load_model(folder: Outputs, schema: RecordSchema = QUALITY) -> Model:
     trees = f"{folder.path}/{saved.trees_folder}"
     match saved.kind:
         case "linear":
-            intercepts, weights = zip(saved.labels, saved.intercepts), zip(saved.labels, saved.weights)
-            classifier = LinearClassifier(dict(intercepts), dict(weights), schema)
+            intercepts = dict(zip(saved.labels, saved.intercepts))
+            weights = dict(zip(saved.labels, saved.weights))
+            classifier = LinearClassifier(intercepts, weights, schema)
         case "forest":
             classifier = ForestClassifier(folder.spark.read.parquet(trees), schema)
         case "boosted":

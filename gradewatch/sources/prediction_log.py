@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradewatch.operators.joins import lookup
 from gradewatch.operators.log_records import LOG_KEYS
 from gradewatch.operators.summary import log_date
-from gradewatch.session import cached, small_frame
-from gradewatch.sources.layouts import LAYOUTS
+from gradewatch.session import materialize
 from gradewatch.sources.store import Outputs, StoredTable
-from gradewatch.sources.tables import has_table, read_table
+from gradewatch.sources.tables import read_table_or_empty
 
 
 def read_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``prediction_log`` table of a folder. Where nothing was logged yet, the log is empty."""
-    if has_table(spark, data_dir, "prediction_log"):
-        return read_table(spark, data_dir, "prediction_log")
-    return small_frame(spark, [], LAYOUTS["prediction_log"])
+    return read_table_or_empty(spark, data_dir, "prediction_log")
 
 
 class PredictionLog:
@@ -28,18 +26,24 @@ class PredictionLog:
         """Add records as they are. A named batch is added once."""
         self.stored.append(self._shaped(records.withColumn("log_date", log_date())), batch)
 
-    def append_new(self, records: DataFrame, batch: str | None = None, any_day: bool = False) -> None:
+    def append_new(
+        self, records: DataFrame, batch: str | None = None, any_day: bool = False
+    ) -> None:
         """Add those of the records, which must have distinct ids, that the log lacks.
 
-        A record's copies share its time, so only the days of these records are searched. Set
-        ``any_day`` where an id may come again with another time.
+        The log is searched for the new ids, so a small batch never shuffles it. A record's copies
+        share its time, so only the days of these records are searched; set ``any_day`` where an id
+        may come again with another time.
         """
         if self.stored.exists():
+            offered = materialize(records.select("prediction_id", log_date()))
             logged = self.stored.read()
             if not any_day:
-                days = records.agg(F.collect_set(log_date())).first()[0]
+                days = offered.agg(F.collect_set("log_date")).first()[0]
                 logged = logged.where(F.col("log_date").isin(days))
-            records = records.join(logged, "prediction_id", "left_anti")
+            known = lookup(logged, offered.drop("log_date"), ["prediction_id"], "left_semi")
+            known_ids = known.select("prediction_id").distinct()
+            records = records.join(known_ids, "prediction_id", "left_anti")
         self.append(records, batch)
 
     def read(self) -> DataFrame:

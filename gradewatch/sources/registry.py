@@ -85,7 +85,9 @@ class Registry:
             raise
         self._record(experiment, "COMPLETED")
 
-    def _record(self, experiment: Experiment, status: str, error_message: str | None = None) -> None:
+    def _record(
+        self, experiment: Experiment, status: str, error_message: str | None = None
+    ) -> None:
         now = datetime.now(UTC)
         record = {
             **asdict(experiment),

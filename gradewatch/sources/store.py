@@ -32,6 +32,7 @@ _OPTIONS = {
         "ignoreTrailingWhiteSpace": "false",
     },
 }
+_LEAVE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _BATCH_NAME = r"[A-Za-z0-9_.-]+"
 _FOLDER_NAME = re.compile(rf"write=(\d+)-(replace|append)-[0-9a-f]{{8}}(?:-({_BATCH_NAME}))?")
 
@@ -77,7 +78,10 @@ class StoredTable:
         return bool(self._writes())
 
     def current_folders(self) -> list[str]:
-        """The folders that make up the content. All others may be expired at any time."""
+        """The folders that make up the content.
+
+        The others may be expired once no reader uses them and their batches cannot come again.
+        """
         folders = []
         for write in self._writes():
             folders = [write.folder] if write.mode == "replace" else [*folders, write.folder]
@@ -89,11 +93,13 @@ class StoredTable:
         layout = json.loads(files.read_text(self.spark, f"{folders[-1]}/_layout.json"))
         schema = StructType.fromJson(layout["schema"])
         reader = self.spark.read.options(basePath=self.path, **_OPTIONS[layout["format"]])
-        return reader.load(folders, layout["format"], schema).select(*schema.names)
+        patterns = list(map(files.literal, folders))
+        return reader.load(patterns, layout["format"], schema).select(*schema.names)
 
-    def read_lines(self) -> DataFrame:
-        """The content of a JSON or CSV table as it lies in the files, in a ``line_text`` column."""
-        lines = self.spark.read.text(self._required_folders(), recursiveFileLookup=True)
+    def read_lines(self, last_write_only: bool = False) -> DataFrame:
+        """A JSON or CSV table as it lies in its files, in a ``line_text`` column."""
+        folders = self._required_folders()[-1 if last_write_only else 0 :]
+        lines = self.spark.read.text(list(map(files.literal, folders)), recursiveFileLookup=True)
         return lines.toDF("line_text")
 
     def _required_folders(self) -> list[str]:
@@ -104,7 +110,7 @@ class StoredTable:
 
     def _writes(self) -> list[_Write]:
         writes = []
-        for marker in files.matching(self.spark, f"{self.path}/write=*/_SUCCESS"):
+        for marker in files.matching(self.spark, self.path, "write=*/_SUCCESS"):
             if name := _FOLDER_NAME.fullmatch(marker.split("/")[-2]):
                 writes.append(_Write(f"{self.path}/{name[0]}", int(name[1]), name[2], name[3]))
         return writes
@@ -120,11 +126,9 @@ class StoredTable:
         folder = f"{self.path}/write={'-'.join(filter(None, parts))}"
         layout = {"format": self.format, "schema": rows.schema.jsonValue()}
         files.write_text(self.spark, f"{folder}/_layout.json", json.dumps(layout))
-        (
-            rows.write.options(**_OPTIONS[self.format])
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(folder, self.format, "append", list(self.partition_by) or None)
-        )
+        writer = (rows.coalesce(1) if rows.isLocal() else rows).write
+        writer.options(**_OPTIONS[self.format], **_LEAVE_MARKER)
+        writer.save(folder, self.format, "append", list(self.partition_by) or None)
         return self
 
 

@@ -1,6 +1,5 @@
 """Input tables and raw text files."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``name.parquet``, a file or a folder, or else a table that a job stored as ``name``."""
     path = f"{data_dir}/{name}"
     if files.exists(spark, f"{path}.parquet"):
-        return spark.read.load(f"{path}.parquet", "parquet", LAYOUTS.get(name))
+        return spark.read.load(f"{files.literal(path)}.parquet", "parquet", LAYOUTS.get(name))
     return StoredTable(spark, path).read()
 
 
@@ -29,13 +28,20 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return files.exists(spark, f"{path}.parquet") or StoredTable(spark, path).exists()
 
 
+def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table that is empty until something is first written to it, as a log is."""
+    if has_table(spark, data_dir, name):
+        return read_table(spark, data_dir, name)
+    return small_frame(spark, [], LAYOUTS[name])
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of an input that is costly to parse but too small to be split.
 
     An input with at least one split per core, as any large one has, is left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *scan.columns) if scan.rdd.getNumPartitions() < cores else scan
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *scan.columns)
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], file_column: str) -> DataFrame:
@@ -54,9 +60,8 @@ def read_lines(spark: SparkSession, paths: Sequence[str], file_column: str) -> D
     )
     if not found:
         return placeholders
-    literal_paths = [re.sub(r"([*?\[\]{}\\])", r"\\\1", name) for name in found]
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    text = spark.read.text(literal_paths).select(
+    text = spark.read.text(list(map(files.literal, found))).select(
         path.alias(file_column),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),

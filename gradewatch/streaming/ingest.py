@@ -41,7 +41,9 @@ def stream_log_validation(
             quarantine.append(log_records.rejected(parsed), batch)
 
     run_stream(read_stream(spark, data_dir, "log_lines"), outputs, "log_validation", route)
-    line, shown = ["file_id", "line_no"], ["prediction_id", "logged_at", "success", "latency_seconds"]
+    line, shown = ["file_id", "line_no"], [
+        "prediction_id", "logged_at", "success", "latency_seconds"
+    ]
     kept = records.read().select(*line, F.lit("accepted").alias("sink"), *shown)
     set_aside = quarantine.read().select(*line, F.lit("quarantine").alias("sink"), "reason")
     return set_aside.unionByName(kept, allowMissingColumns=True)

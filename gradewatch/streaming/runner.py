@@ -4,47 +4,52 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradewatch.session import small_frame
+from gradewatch.session import STREAM_BATCH_BYTES, configured, size_limit, small_frame
 from gradewatch.sources import files
 from gradewatch.sources.layouts import LAYOUTS
 from gradewatch.sources.store import Outputs
 
-# Session setting: the most input that one micro-batch takes, so that a backlog is worked off in
-# steps that a restart need not repeat.
-BATCH_BYTES = "spark.gradewatch.streamBatchBytes"
-_DEFAULT_BATCH_BYTES = 64 << 30
+# Session setting: with a value such as "1 minute", a stream keeps running and looks for new files
+# that often. Without one it ends when it has caught up.
+STREAM_INTERVAL = "spark.gradewatch.streamInterval"
 
 Sink = Callable[[DataFrame, str], object]
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet files of a table as they arrive."""
+    """The Parquet files of a table as they arrive. A backlog comes in batches of bounded size."""
     if not files.exists(spark, f"{data_dir}/{name}.parquet"):
         raise FileNotFoundError(f"there is no table {name}.parquet in {data_dir}")
-    batch_bytes = spark.conf.get(BATCH_BYTES, str(_DEFAULT_BATCH_BYTES))
+    batch_bytes = size_limit(spark, STREAM_BATCH_BYTES)
     reader = spark.readStream.schema(LAYOUTS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A plain path must be a folder; a pattern also matches a table that is a single file.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    return reader.parquet(f"{files.literal(data_dir)}/{{{name}}}.parquet")
 
 
-def run_stream(stream: DataFrame, outputs: Outputs, name: str, sink: Sink) -> None:
+def run_stream(
+    stream: DataFrame, outputs: Outputs, name: str, sink: Sink, state_partitions: int | None = None
+) -> None:
     """Pass everything that has arrived to ``sink``, as the rows and the name of each micro-batch.
 
     After a restart Spark offers the unfinished batch again under the same name, which is what lets
-    a sink take it in once. Of an aggregating stream, the sink gets the groups that changed. A
-    stream that has never had input gives it one empty batch, so that its tables exist.
+    a sink take it in once. Of an aggregating stream the sink gets the groups that changed. A stream
+    that has never had input gives it one empty batch, so that its tables exist.
     """
-    checkpoint = f"{outputs.path}/checkpoints/{name}"
-    query = (
+    spark, checkpoint = outputs.spark, f"{outputs.path}/checkpoints/{name}"
+    interval = spark.conf.get(STREAM_INTERVAL, None)
+    writer = (
         stream.writeStream.foreachBatch(lambda rows, number: sink(rows, f"{name}-{number}"))
         .outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
+    # A stream keeps the settings that it was started with.
+    partitions = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    with configured(spark, partitions):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if not files.matching(outputs.spark, f"{checkpoint}/commits/[0-9]*"):
-        sink(small_frame(outputs.spark, [], stream.schema), f"{name}-empty")
+    if not files.matching(spark, checkpoint, "commits/[0-9]*"):
+        sink(small_frame(spark, [], stream.schema), f"{name}-empty")

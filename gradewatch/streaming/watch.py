@@ -4,6 +4,9 @@ Rows can be days late and must still count, so there is no watermark. The state
 without one: it has a few totals per hour or day, whatever the volume of the log.
 """
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,26 +27,47 @@ __all__ = [
 ]
 
 
+# The state is tiny, so it gets few partitions whatever the session uses for its shuffles.
+_STATE_PARTITIONS = 4
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stream(spark, data_dir, "prediction_log")
 
 
+def _keep_current(
+    groups: DataFrame,
+    keys: Sequence[str],
+    finish: Callable[[DataFrame], DataFrame],
+    outputs: Outputs,
+    name: str,
+) -> DataFrame:
+    """Keep a table of the rows that ``finish`` makes of the groups of a streaming aggregation.
+
+    When a group changes, all rows with its keys are replaced. Doing that twice does no harm.
+    """
+    stored = outputs.table(name)
+
+    def update(changed: DataFrame, _batch: str) -> None:
+        with cached(changed):
+            stored.upsert(finish(changed), keys, replacing=changed)
+
+    run_stream(groups, outputs, name, update, _STATE_PARTITIONS)
+    return stored.read()
+
+
 def stream_summary_by_window(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep one current summary per UTC hour and model version; late rows correct their hour."""
-    outputs = Outputs(spark, output_dir)
-    stored = outputs.table("hourly_summary")
     keys = ["window_start", "model_name", "model_version"]
     hourly = summary.summarize(_log(spark, data_dir), [summary.log_hour(), *keys[1:]])
 
-    def update(changed: DataFrame, batch: str) -> None:
-        with cached(changed):
-            stored.upsert(changed, keys)
+    def shown(changed: DataFrame) -> DataFrame:
+        counts = ["total_count", "failed_count", "success_rate"]
+        return changed.select(*keys, *counts, *summary.measure_names())
 
-    shown = hourly.select(*keys, "total_count", "failed_count", "success_rate", *summary.measure_names())
-    run_stream(shown, outputs, "hourly_summary", update)
-    return stored.read()
+    return _keep_current(hourly, keys, shown, Outputs(spark, output_dir), "hourly_summary")
 
 
 def stream_alerts_by_window(
@@ -58,38 +82,29 @@ def stream_alerts_by_window(
 
     When later rows change a window its alerts are replaced, which also withdraws them.
     """
-    outputs = Outputs(spark, output_dir)
-    stored = outputs.table("window_alerts")
     window = F.window("logged_at", f"{window_hours} hours", "1 hour")
     windows = summary.summarize(_log(spark, data_dir), [window])
-
-    def update(changed: DataFrame, batch: str) -> None:
-        with cached(changed):
-            fired = alerts.fired_alerts(changed, ["window_start"], settings.alerts)
-            stored.upsert(fired, ["window_start"], replacing=changed)
-
-    run_stream(windows.withColumn("window_start", F.col("window.start")), outputs, "alerts", update)
-    return stored.read()
+    keyed, keys = windows.withColumn("window_start", F.col("window.start")), ["window_start"]
+    fired = partial(alerts.fired_alerts, by=keys, thresholds=settings.alerts)
+    return _keep_current(keyed, keys, fired, Outputs(spark, output_dir), "window_alerts")
 
 
 def stream_drift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep each feature's drift per UTC day current, against a reference fixed at the first run."""
-    outputs = Outputs(spark, output_dir)
-    stored = outputs.table("daily_drift")
+    outputs, keys = Outputs(spark, output_dir), ["log_date", "feature_name"]
     baseline = _fixed_baseline(spark, data_dir, outputs, settings)
-    inputs = drift.production_inputs(_log(spark, data_dir), FEATURES)
-    dated = inputs.withColumn("log_date", summary.log_date())
-    keys = ["log_date", "feature_name"]
+    log = _log(spark, data_dir).withColumn("log_date", summary.log_date())
+    inputs = drift.production_inputs(log, FEATURES)
+    daily = baseline.bins.histograms(inputs, "production", ["log_date"])
 
-    def update(changed: DataFrame, batch: str) -> None:
-        with cached(changed):
-            measured = baseline.compare(changed)
-            stored.upsert(measured.select(*keys, "production_count", "production_mean", "psi", "status"), keys)
+    def measured(changed: DataFrame) -> DataFrame:
+        compared = baseline.compare(changed.drop("feature_name"))
+        return compared.select(*keys, "production_count", "production_mean", "psi", "status")
 
-    run_stream(baseline.bins.histograms(dated, "production", ["log_date"]), outputs, "drift", update)
-    return stored.read()
+    named = daily.select("*", drift.feature_name(FEATURES))
+    return _keep_current(named, keys, measured, outputs, "daily_drift")
 
 
 def _fixed_baseline(

@@ -19,4 +19,5 @@ SELECT segment AS window_start, category, severity, observed_value, threshold_va
 FROM checks WHERE severity IS NOT NULL"""
 
 STREAM_DRIFT = f"""{measured(segment="log_date")}
-SELECT segment AS log_date, feature_name, production_count, production_mean, psi, status FROM drift"""
+SELECT segment AS log_date, feature_name, production_count, production_mean, psi, status
+FROM drift"""

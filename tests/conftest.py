@@ -8,7 +8,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from gradewatch.session import BROADCAST_BYTES, BROADCAST_TREE_NODES, TASK_ROWS, build_session
+from gradewatch.session import (
+    BROADCAST_BYTES,
+    BROADCAST_TREE_NODES,
+    TASK_ROWS,
+    build_session,
+    configured,
+)
 from gradewatch.settings import BoostingSettings, ForestSettings, Settings
 from gradewatch.sources.store import Outputs
 from tests import odd_tables
@@ -21,6 +27,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -54,12 +61,8 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_huge(spark) -> Iterator[None]:
     """Lower the size limits until small tables take the routes meant for very large ones."""
-    limits = {TASK_ROWS: "16", BROADCAST_BYTES: "0", BROADCAST_TREE_NODES: "0"}
-    for name, value in limits.items():
-        spark.conf.set(name, value)
-    yield
-    for name in limits:
-        spark.conf.unset(name)
+    with configured(spark, {TASK_ROWS: 2, BROADCAST_BYTES: 0, BROADCAST_TREE_NODES: 0}):
+        yield
 
 
 @pytest.fixture

@@ -41,7 +41,9 @@ COLUMNS = {
     "prediction_log": {"prediction_id": _TEXT, "logged_at": _TIME, "dataset_id": _INT}
     | {**_GRADE, **_MODEL, "input_features": pa.struct(_FEATURE_TYPES)}
     | {"latency_seconds": _REAL, "success": pa.bool_(), "error_message": _TEXT},
-    "scoring_requests": {"request_id": _INT, "dataset_id": _INT, "received_at": _TIME, "body": _TEXT},
+    "scoring_requests": {
+        "request_id": _INT, "dataset_id": _INT, "received_at": _TIME, "body": _TEXT
+    },
     "candidate_runs": {"run_id": _INT, "experiment_id": _TEXT, **_MODEL}
     | _typed(_REAL, "prediction_latency_seconds training_duration_seconds"),
     "holdout_predictions": {"run_id": _INT, "split_name": _TEXT, "record_id": _INT}
@@ -49,7 +51,9 @@ COLUMNS = {
     "experiment_records": {"registration_id": _INT, "experiment_id": _TEXT}
     | _typed(_TIME, "registered_at created_at completed_at")
     | {"status": _TEXT, "random_state": _INT, "dataset_path": _TEXT}
-    | {"candidates": pa.list_(_CANDIDATE), "artifacts": pa.list_(_ARTIFACT), "error_message": _TEXT},
+    | {
+        "candidates": pa.list_(_CANDIDATE), "artifacts": pa.list_(_ARTIFACT), "error_message": _TEXT
+    },
     "model_promotions": {"promotion_id": _INT, **_MODEL, "status": _TEXT, "promoted_at": _TIME},
     "linear_models": {"promotion_id": _INT}
     | _typed(_REALS, "fill_values means scales intercepts")
@@ -137,7 +141,9 @@ def log_line(**changes) -> str:
 
 def _quality_records(rng: random.Random) -> list[dict]:
     rows = [record(rng, number) for number in range(-40, 460)]
-    faults = [{"outlier_ratio": value} for value in (None, NAN, INF, -INF, -0.1, 1.5, -0.0, 0.0, 1.0)]
+    faults = [
+        {"outlier_ratio": value} for value in (None, NAN, INF, -INF, -0.1, 1.5, -0.0, 0.0, 1.0)
+    ]
     faults += [{"freshness_delay_hours": value} for value in (INF, -INF, NAN, -1e-300, 5e-324)]
     faults += [{"row_count": value} for value in (None, 0, -5, 2**40)]
     faults += [{"quality_label": text} for text in (None, "", "good", "GOOD ", "ＰＯＯＲ")]
@@ -153,17 +159,20 @@ def _upload_lines(rng: random.Random) -> list[dict]:
 
     clean = [line(LABELS[number % 3]) for number in range(30)]
     plain = "12,3,0,0,0,1,1,0,0,2.5"
-    cells = [" 12.0 ", "+1e3", "1.", ".5", "1.5", "0", "1e999", "1d", "0x10", "١٢", "\t1", "Infinity"]
+    cells = [
+        " 12.0 ", "+1e3", "1.", ".5", "1.5", "0", "1e999", "1d", "0x10", "١٢", "\t1", "Infinity"
+    ]
     cells += ['"0,97"', '""', '"NA"', " NA", "None", '"1""2"', '"1"2', '"open', "4%"]
+    same_when_unquoted = [f"{plain},GOOD", f'"12"{plain[2:]},"GOOD",extra']
     files = [
         [HEADER, *clean * 4],
         [HEADER, *clean],
         [HEADER, *clean[:29]],
         ["", " \t", HEADER, "", *clean],
         [",".join(f'"{cell}"' for cell in reversed(text.split(","))) for text in [HEADER, *clean]],
-        [f"{HEADER},notes,,row_count,NA", *[f'{text},"a, ""b""",x,junk,y,beyond' for text in clean]],
+        [f"{HEADER},notes,,row_count,NA", *[f'{row},"a, ""b""",x,junk,y,beyond' for row in clean]],
         [HEADER, *[f"{cell}{plain[2:]},GOOD" for cell in cells], f"{plain[:-3]}1e999,POOR"],
-        [HEADER, f"{plain},GOOD", f'"12"{plain[2:]},"GOOD",extra', f"{plain},NA", plain, f"{plain},"],
+        [HEADER, *same_when_unquoted, f"{plain},NA", plain, f"{plain},"],
         [HEADER, f"{plain}, GOOD", f"{plain},DÉGRADÉ", f"{plain},good", ",,,", "7"],
         [HEADER.replace("row_count", "Row_Count"), *clean],
         [HEADER.removesuffix(",quality_label"), *clean],
@@ -207,16 +216,24 @@ def _prediction_log(rng: random.Random) -> list[dict]:
 
 
 def _log_lines(rng: random.Random) -> list[dict]:
-    times = ["2025-03-10T01:02:03.5+05:30", "2024-02-29T23:59:59.999999-08:00", "1969-12-31T23:59:59Z"]
+    times = [
+        "2025-03-10T01:02:03.5+05:30", "2024-02-29T23:59:59.999999-08:00", "1969-12-31T23:59:59Z"
+    ]
     times += ["2025-02-29T00:00:00Z", "2025-03-10T24:00:00Z", "2025-03-10T01:02:60Z", " ", "soon"]
     times += ["2025-03-10 01:02:03Z", "2025-03-10T01:02:03", "2025-03-10T01:02:03.1234567Z"]
     valid = [log_line(prediction_id=f"t{i}", timestamp=text) for i, text in enumerate(times)]
     valid += [log_line(success=value) for value in (False, 0, 1, "YES", "oFF", "t", "0")]
     valid += [
-        log_line(prediction_id="pred_5", latency_seconds=" 1e-3 ", confidence="1", prediction="POOR"),
-        log_line(prediction_id=":x", model_name="", error_message='say "a": \\ \n é😀', confidence=0),
+        log_line(
+            prediction_id="pred_5", latency_seconds=" 1e-3 ", confidence="1", prediction="POOR"
+        ),
+        log_line(
+            prediction_id=":x", model_name="", error_message='say "a": \\ \n é😀', confidence=0
+        ),
         log_line(prediction_id="f1", input_features={}),
-        log_line(prediction_id="f2", input_features={"z": "2", "": -1, "é": 1e300, "row_count": 1.5}),
+        log_line(
+            prediction_id="f2", input_features={"z": "2", "": -1, "é": 1e300, "row_count": 1.5}
+        ),
         log_line(prediction_id="f3", input_features=measurement(rng), prediction=None),
         '{"success": "maybe", "input_features": {"a": null, "a": 2}, ' + log_line()[1:],
         " \t" + log_line().replace(": ", " :\t") + " ",
@@ -253,10 +270,14 @@ def _scoring_requests(rng: random.Random) -> list[dict]:
         return json.dumps({**measurement(rng, rng.choice(LABELS)), **changes})
 
     bodies = [body() for _ in range(40)] + [None, "", "{}", "[]", "null", body()[:-1], body() + "x"]
-    values = [12.0, "12", " 1e2 ", 1e300, 1.5, 0.5, 0, -1, None, True, "", "1,5", "NaN", [1], {}, NAN]
+    values = [
+        12.0, "12", " 1e2 ", 1e300, 1.5, 0.5, 0, -1, None, True, "", "1,5", "NaN", [1], {}, NAN
+    ]
     bodies += [body(row_count=value) for value in values]
     bodies += [body(outlier_ratio=value) for value in (0, 1, -0.0, 1.0000001, "1e999", 5e-324)]
-    bodies += [body(freshness_delay_hours=1e300), body(note="x"), body(**{"": 1, "Row_Count": None})]
+    bodies += [
+        body(freshness_delay_hours=1e300), body(note="x"), body(**{"": 1, "Row_Count": None})
+    ]
     bodies += [body().replace(", ", ",\r\n"), '{"row_count": "x", ' + body()[1:]]
     bodies += [body(row_count=7777).replace("7777", "1e999")]
     rows = [
@@ -296,13 +317,16 @@ def _evaluation_tables(rng: random.Random) -> dict[str, list[dict]]:
                     actual, predicted = rng.choice([(None, actual), (actual, "poor"), ("É", None)])
                 key = {"run_id": run_id, "split_name": split_name, "record_id": record_id}
                 confidence = rng.choice([None, 0.0, 0.5, 0.7, 0.71, 1.0])
-                rows.append(key | {"actual_label": actual, "prediction": predicted, "confidence": confidence})
+                grade = {"prediction": predicted, "confidence": confidence}
+                rows.append({**key, "actual_label": actual, **grade})
     return {"candidate_runs": runs[:-1], "holdout_predictions": rows + rows[::7]}
 
 
 def _experiment_records(rng: random.Random) -> list[dict]:
     def candidate() -> dict:
-        entry = {metric.name: rng.choice([0.0, 0.8, 0.85, 0.85, 1.0]) for metric in CANDIDATE_METRICS}
+        entry = {
+            metric.name: rng.choice([0.0, 0.8, 0.85, 0.85, 1.0]) for metric in CANDIDATE_METRICS
+        }
         if rng.random() < 0.3:
             entry[rng.choice(list(entry))] = rng.choice([None, NAN, INF, -0.1, 1.1])
         return {"model_name": rng.choice(["a", "A", None]), "model_version": "1", **entry}
@@ -362,7 +386,9 @@ def _model_tables(rng: random.Random) -> dict[str, list[dict]]:
     for tree_no, feature, step in ((3, "schema_change_count", 1), (70, "invalid_type_ratio", 0.1)):
         for level in range(6):
             children = {"left_no": -level - 1, "right_no": (level + 1) << 40}
-            nodes.append(node(tree_no, level << 40, feature_name=feature, threshold=level * step, **children))
+            nodes.append(
+                node(tree_no, level << 40, feature_name=feature, threshold=level * step, **children)
+            )
             nodes.append(node(tree_no, children["left_no"]))
         nodes.append(node(tree_no, 6 << 40))
     return {"model_promotions": promotions, "linear_models": linear, "forest_nodes": nodes}
@@ -383,7 +409,8 @@ def _warehouse_tables(rng: random.Random) -> dict[str, list[dict]]:
     def line(number: int) -> list:
         shipped = datetime(1998, 7, 1) + timedelta(hours=rng.randrange(-5, 5))
         amounts = [amount(), 1e9 + rng.random(), rng.expovariate(1), 0.05]
-        return [rng.choice([1, number // 3]), 1, 1, number % 3, *amounts, rng.choice("AANR"), "F", shipped]
+        keys = [rng.choice([1, number // 3]), 1, 1, number % 3]
+        return [*keys, *amounts, rng.choice("AANR"), "F", shipped]
 
     def event(number: int) -> list:
         time = datetime(2024, 3, 9, 23) + timedelta(minutes=rng.choice([0, 59, 60, 210, 3000]))
@@ -393,7 +420,9 @@ def _warehouse_tables(rng: random.Random) -> dict[str, list[dict]]:
     lines, events = table("lineitem", 300, line), table("events", 200, event)
     return {
         "lineitem": lines + [lines[0]] * 150 + lines[1:10],
-        "orders": table("orders", 80, lambda n: [n, n % 25, "O", amount(), datetime(2001, 5, 1), "1"]),
+        "orders": table(
+            "orders", 80, lambda n: [n, n % 25, "O", amount(), datetime(2001, 5, 1), "1"]
+        ),
         "events": events + events[:15],
         "customer": [{"c_custkey": number} for number in range(20)],
     }

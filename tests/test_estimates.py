@@ -24,7 +24,8 @@ def _assert_near_rank(estimate: float, values: np.ndarray, quantile: float) -> N
 
 
 def test_sketched_medians(spark, data_dir):
-    train = run_sql(f"WITH {ASSIGNED} FROM assigned WHERE split_name = 'train'", data_dir).to_pandas()
+    records = run_sql(f"WITH {ASSIGNED} FROM assigned", data_dir).to_pandas()
+    train = records[records.split_name == "train"]
     rows = fit_preprocessor_approx(spark, data_dir).collect()
     assert len(rows) == 10
     for row in rows:

@@ -30,7 +30,8 @@ def test_metrics_of_a_worked_example_with_an_absent_class(spark):
 def test_reaching_a_threshold_exactly_passes(spark):
     seventy_percent = [7, 3, 0, 0, 7, 3, 3, 0, 7]
     assert _evaluate(spark, seventy_percent, Gate(0.7, 0.7)).status == "VALIDATED"
-    assert _evaluate(spark, seventy_percent, Gate(0.7, 0.700001)).rejection_reasons == ["poor_recall"]
+    just_short = _evaluate(spark, seventy_percent, Gate(0.7, 0.700001))
+    assert just_short.rejection_reasons == ["poor_recall"]
 
 
 def test_each_criterion_outranks_all_later_ones(spark):
@@ -45,7 +46,9 @@ def test_each_criterion_outranks_all_later_ones(spark):
     ]
     layout = """passed boolean, f1_macro double, poor_recall double,
         prediction_latency_seconds double, training_duration_seconds double, number int"""
-    ranked = ranked_shortlist(spark.createDataFrame(best_first[::-1], layout), candidate_order("number"))
+    ranked = ranked_shortlist(
+        spark.createDataFrame(best_first[::-1], layout), candidate_order("number")
+    )
     assert [row[:6] for row in ranked.sort("candidate_rank").collect()] == best_first
 
 

@@ -10,7 +10,7 @@ from gradewatch.functions.numeric import round_to_bits
 from gradewatch.operators.joins import lookup
 from gradewatch.operators.ordering import with_position
 from gradewatch.operators.quantiles import exact_quantiles
-from gradewatch.session import small_frame
+from gradewatch.session import configured, small_frame
 from tests.odd_tables import INF, NAN
 
 
@@ -56,7 +56,9 @@ def test_quantiles_are_exact(spark, rng, either_route, by):
 
 
 def test_rounding_to_bits_keeps_the_order(spark, rng):
-    values = [rng.uniform(-1.79, 1.79) * 10.0 ** rng.choice([-320, 0, 200, 308]) for _ in range(4000)]
+    values = [
+        rng.uniform(-1.79, 1.79) * 10.0 ** rng.choice([-320, 0, 200, 308]) for _ in range(4000)
+    ]
     table = small_frame(spark, [{"x": value} for value in sorted(values)], "x double")
     buckets = [row[0] for row in table.select(round_to_bits("x", 9)).collect()]
     assert buckets == sorted(buckets)
@@ -67,11 +69,8 @@ def test_rounding_to_bits_keeps_the_order(spark, rng):
 def test_positions_have_no_gaps(spark, rng, either_route, by):
     rows = [{"group": rng.choice([0, 0, 0, 1, None]), "x": x} for x in rng.sample(range(900), 300)]
     table = small_frame(spark, rows, "group int, x int")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         numbered = with_position(table, [F.desc("x")], by=by, name="place").collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(numbered) == len(rows)
     for row in numbered:
         rivals = [other["x"] for other in rows if not by or other["group"] == row.group]
@@ -83,26 +82,24 @@ def test_lookup_matches_null_keys_and_loses_no_row(spark, either_route, how):
     keys = [1] * 200 + [None] * 50 + [2] * 40 + [3, 4]
     names = {1: "one", None: "none", 3: "three", 9: "unused"}
     rows = small_frame(spark, [{"key": key} for key in keys], "key int")
-    table = small_frame(spark, [{"key": k, "name": v} for k, v in names.items()], "key int, name string")
+    table = small_frame(
+        spark, [{"key": k, "name": v} for k, v in names.items()], "key int, name string"
+    )
     expected = {
         "inner": [(key, names[key]) for key in keys if key in names],
         "left": [(key, names.get(key)) for key in keys],
         "left_semi": [(key,) for key in keys if key in names],
         "left_anti": [(key,) for key in keys if key not in names],
     }
-    assert Counter(map(tuple, lookup(rows, table, ["key"], how).collect())) == Counter(expected[how])
+    joined = lookup(rows, table, ["key"], how).collect()
+    assert Counter(map(tuple, joined)) == Counter(expected[how])
 
 
 def test_lookup_spreads_a_hot_key_over_tasks(spark, as_if_huge):
     rows = spark.range(0, 6400, 1, 64).selectExpr("0L AS key")
-    shuffle_only = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    for name, value in shuffle_only.items():
-        spark.conf.set(name, value)
-    try:
+    shuffle_only = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    with configured(spark, shuffle_only):
         joined = lookup(rows.checkpoint(), spark.range(5).toDF("key"), ["key"])
         per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
-    finally:
-        for name in shuffle_only:
-            spark.conf.unset(name)
     assert per_task.total() == 6400
     assert max(per_task.values()) < 6400 / 3

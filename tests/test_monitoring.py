@@ -25,7 +25,8 @@ from tests.odd_tables import FEATURES, START
 
 def _drift(spark, reference, production, **settings):
     before, after = (
-        small_frame(spark, [{"x": float(x)} for x in side], "x double") for side in (reference, production)
+        small_frame(spark, [{"x": float(x)} for x in side], "x double")
+        for side in (reference, production)
     )
     options = DriftSettings(**{"minimum_rows": 1, **settings})
     return Baseline.fit(before, ["x"], options).measure(after).first()
@@ -43,9 +44,12 @@ def test_the_index_agrees_with_numpy_where_bins_are_empty(spark):
     generator = np.random.default_rng(3)
     reference, production = generator.normal(0, 1, 2000), generator.normal(3, 1, 2000)
     edges = [-np.inf, *np.quantile(reference, np.arange(1, 10) / 10), np.inf]
-    r, p = (np.maximum(np.histogram(side, edges)[0] / 2000, 1e-6) for side in (reference, production))
+    r, p = (
+        np.maximum(np.histogram(side, edges)[0] / 2000, 1e-6) for side in (reference, production)
+    )
     assert p.min() == 1e-6
-    assert _drift(spark, reference, production).psi == pytest.approx(((p - r) * np.log(p / r)).sum())
+    expected = ((p - r) * np.log(p / r)).sum()
+    assert _drift(spark, reference, production).psi == pytest.approx(expected)
 
 
 def test_a_constant_reference_has_one_bin_but_shows_the_shift(spark):
@@ -111,7 +115,9 @@ def test_rules_fire_from_their_thresholds(spark, observed, critical, warning, ov
     assert report.overall_severity == overall
 
 
-def test_the_alert_report_is_saved_replaced_and_read_back(spark, sample_dir, tmp_path, outputs, rng):
+def test_the_alert_report_is_saved_replaced_and_read_back(
+    spark, sample_dir, tmp_path, outputs, rng
+):
     assert alert_jobs.read_alert_report(spark, outputs.path) is None
     fired = alert_jobs.evaluate_alerts(spark, sample_dir, outputs.path).count()
     report = alert_jobs.read_alert_report(spark, outputs.path)
@@ -129,7 +135,9 @@ def test_rerunning_a_day_replaces_only_its_report(spark, tmp_path, outputs, rng)
     def row(number: int, day: int, **changes) -> dict:
         return odd_tables.prediction(rng, number, logged_at=START + timedelta(day), **changes)
 
-    tables = {"quality_records": [odd_tables.record(rng, 1)], "prediction_log": [row(0, 0), row(1, 1)]}
+    tables = {
+        "quality_records": [odd_tables.record(rng, 1)], "prediction_log": [row(0, 0), row(1, 1)]
+    }
     alert_jobs.daily_alert_report(spark, odd_tables.write(tmp_path, **tables), outputs.path)
     before = sorted(outputs.json("daily_alert_reports").read().collect())
     odd_tables.write(tmp_path, prediction_log=[row(2, 0, success=False), row(3, 1, success=False)])
@@ -144,7 +152,9 @@ def test_late_and_replayed_batches_give_the_whole_logs_summary(spark, odd_dir, o
     successes, failures = log.where("success"), log.where("NOT success")
     monitoring.summarize_batches(spark, {"first": successes}, outputs.path)
     unreadable = successes.where("raise_error('read again') IS NULL")
-    result = monitoring.summarize_batches(spark, {"first": unreadable, "late": failures}, outputs.path)
+    result = monitoring.summarize_batches(
+        spark, {"first": unreadable, "late": failures}, outputs.path
+    )
     assert_same_rows(result, run_sql(RUNNING_SUMMARY, odd_dir))
 
 

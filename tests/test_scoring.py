@@ -36,7 +36,8 @@ def test_every_request_is_logged_once_across_runs(spark, tmp_path, outputs):
 
     lines = log.read_lines().collect()
     assert earlier < set(lines)
-    assert parse_log_lines(log.read_lines()).where("reason IS NOT NULL OR logged_at IS NULL").isEmpty()
+    parsed = parse_log_lines(log.read_lines())
+    assert parsed.where("reason IS NOT NULL OR logged_at IS NULL").isEmpty()
     records = {record["prediction_id"]: record for record in (json.loads(row[0]) for row in lines)}
     assert len(lines) == len(records) == responses.count()
     assert records["pred_20250309_050000_0000001a"]["success"]

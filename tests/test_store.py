@@ -70,6 +70,11 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, outputs):
     assert outputs.table("t", ["day"]).replace(empty).read().dtypes == empty.dtypes
 
 
+def test_a_folder_name_is_no_pattern(spark, tmp_path):
+    table = Outputs(spark, str(tmp_path / "run [1] é")).table("t")
+    assert _ids(table.append(spark.range(1))) == [0]
+
+
 def test_a_stored_table_is_input_to_other_jobs(spark, outputs):
     outputs.json("t").replace(spark.range(2))
     assert read_table(spark, outputs.path, "t").count() == 2

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gradewatch.jobs import JOBS
+from gradewatch.session import STREAM_BATCH_BYTES, configured
 from gradewatch.sources.prediction_log import PredictionLog
 from gradewatch.sources.tables import read_table
 from gradewatch.streaming import ingest, ingest_sql, runner, watch, watch_sql
@@ -22,16 +23,18 @@ SOURCES = {
 }
 
 
-def _run_and_stop_before_the_commit(stream, outputs, name, sink) -> None:
+def _run_and_stop_before_the_commit(stream, outputs, name, sink, *options) -> None:
     def stopping(rows, batch) -> None:
         sink(rows, batch)
         raise RuntimeError("stopped on purpose")
 
-    runner.run_stream(stream, outputs, name, stopping)
+    runner.run_stream(stream, outputs, name, stopping, *options)
 
 
 @pytest.mark.parametrize("name", SOURCES)
-def test_deliveries_and_a_stop_do_not_change_the_result(spark, tmp_path, outputs, monkeypatch, name):
+def test_deliveries_and_a_stop_do_not_change_the_result(
+    spark, tmp_path, outputs, monkeypatch, name
+):
     tables, source = odd_tables.build(), SOURCES[name]
     rows = tables.pop(source)
     data_dir = odd_tables.write(tmp_path / "in", **tables, **{source: rows[0::3]})
@@ -52,19 +55,35 @@ def test_a_backlog_is_landed_whole_in_several_batches(spark, tmp_path, outputs):
     rows = odd_tables.build()["prediction_log"]
     for start in range(3):
         data_dir = odd_tables.write(tmp_path / "in", prediction_log=rows[start::3])
-    spark.conf.set(runner.BATCH_BYTES, "1")
-    try:
+    with configured(spark, {STREAM_BATCH_BYTES: 1}):
         ingest.stream_deduplicate_log(spark, data_dir, outputs.path)
-    finally:
-        spark.conf.unset(runner.BATCH_BYTES)
     log = PredictionLog(outputs)
     assert len(log.stored.current_folders()) == 3
     delivered = read_table(spark, data_dir, "prediction_log").dropDuplicates(["prediction_id"])
     assert_same_rows(log.read().drop("log_date"), delivered)
 
 
+def test_with_an_interval_a_stream_waits_for_more_files(spark, tmp_path, outputs, rng):
+    data_dir = odd_tables.write(tmp_path, prediction_log=[odd_tables.prediction(rng, 0)])
+    batches = []
+
+    def deliver_more_then_stop(rows, batch) -> None:
+        batches.append(batch)
+        if len(batches) == 2:
+            raise RuntimeError("stopped on purpose")
+        odd_tables.write(tmp_path, prediction_log=[odd_tables.prediction(rng, 1)])
+
+    stream = runner.read_stream(spark, data_dir, "prediction_log")
+    with configured(spark, {runner.STREAM_INTERVAL: "0.1 seconds"}):
+        with pytest.raises(StreamingQueryException, match="on purpose"):
+            runner.run_stream(stream, outputs, "watch", deliver_more_then_stop)
+    assert batches == ["watch-0", "watch-1"]
+
+
 def test_later_rows_withdraw_an_alert(spark, tmp_path, outputs, rng):
-    data_dir = odd_tables.write(tmp_path, prediction_log=[odd_tables.prediction(rng, 0, success=False)])
+    data_dir = odd_tables.write(
+        tmp_path, prediction_log=[odd_tables.prediction(rng, 0, success=False)]
+    )
     assert watch.stream_alerts_by_window(spark, data_dir, outputs.path).count() == 3
     odd_tables.write(tmp_path, prediction_log=[odd_tables.prediction(rng, n) for n in range(1, 30)])
     assert watch.stream_alerts_by_window(spark, data_dir, outputs.path).isEmpty()
