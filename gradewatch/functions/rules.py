@@ -17,7 +17,7 @@ def _rules(field: Field) -> dict[str, str]:
     value = f"coalesce(double({sql.quoted(field.name)}), double('NaN'))"
     rules = {"MISSING": f"NOT isnan({value})"}
     if field.whole:
-        rules["NOT_WHOLE"] = f"{value} - rint({value}) = 0"
+        rules["NOT_WHOLE"] = f"{value} % 1 = 0"
     if field.minimum is not None:
         rules["BELOW_MINIMUM"] = f"{value} >= {sql.double(field.minimum)}"
     if field.maximum is not None:
@@ -33,7 +33,13 @@ def broken_rule(field: Field) -> Column:
 
 def all_in_range(fields: Iterable[Field]) -> Column:
     """Whether the columns keep all the rules of their fields. Never null."""
-    return F.expr(" AND ".join(holds for field in fields for holds in _rules(field).values()))
+    tests = []
+    for rules in map(_rules, fields):
+        # NaN breaks either of these as well, and fewer tests keep the generated method compilable.
+        if "NOT_WHOLE" in rules or "ABOVE_MAXIMUM" in rules:
+            del rules["MISSING"]
+        tests += rules.values()
+    return F.expr(" AND ".join(tests))
 
 
 def is_label(name: str, schema: RecordSchema) -> Column:

@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 from gradewatch.functions.numeric import all_finite, doubles, round_to_bits
 from gradewatch.operators.joins import lookup
 from gradewatch.operators.ordering import large_groups
-from gradewatch.session import TASK_ROWS, materialize, size_limit
+from gradewatch.session import materialize, task_values
 
 # A bucket is a value rounded to so many significant bits; a double has 53. No step cuts a bucket
 # into more than about a million, however many rows there are.
 _BUCKET_BITS = (9, 24, 39, 53)
 
-# A task can hold this many bare values in the room of one whole row.
-_VALUES_PER_ROW = 10
-
 # An approximate quantile is off by at most one row in this many.
 _SKETCH_ACCURACY = 5000
 
@@ -77,7 +74,7 @@ def _brackets(
     in ``sorted``, where a single value stands for all if they are equal.
     """
     keys = [*by, "column_no"]
-    limit = _VALUES_PER_ROW * size_limit(rows.sparkSession, TASK_ROWS)
+    limit = task_values(rows.sparkSession)
     small, large = rows, None
     if by:
         groups = materialize(large_groups(rows, by, limit))

@@ -10,7 +10,7 @@ from gradewatch.functions.rules import is_trainable
 from gradewatch.operators import validation
 from gradewatch.operators.preprocess import Preprocessor, fit_preprocessors
 from gradewatch.operators.split import Split, Strata, exact_split, number_copies, split_by_id
-from gradewatch.operators.training import with_balanced_weights
+from gradewatch.operators.training_set import with_balanced_weights
 from gradewatch.schema import QUALITY, TRAIN
 from gradewatch.session import cached, concurrently
 from gradewatch.settings import DEFAULTS, EXACT_STRATEGIES, PreprocessingSettings, Settings

@@ -22,7 +22,8 @@ from gradewatch.operators.preprocess import Preprocessor
 from gradewatch.operators.promotion import production_records, with_outcome
 from gradewatch.operators.ranking import candidate_order, champions, ranked_shortlist
 from gradewatch.operators.scoring import Model
-from gradewatch.operators.training import TrainingSet, count_classes, fit_classifier
+from gradewatch.operators.training import fit_classifier
+from gradewatch.operators.training_set import TrainingSet, count_classes
 from gradewatch.schema import QUALITY, TEST, TRAIN, VALIDATION
 from gradewatch.session import concurrently, materialize, small_frame
 from gradewatch.settings import Gate, ModelSettings, Settings

@@ -49,6 +49,11 @@ def size_limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULT_LIMITS[name])))
 
 
+def task_values(spark: SparkSession) -> int:
+    """The most bare values, or rows packed into a few bytes, that one task holds in memory."""
+    return 10 * size_limit(spark, TASK_ROWS)
+
+
 @contextmanager
 def configured(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -8,7 +8,7 @@ EXACT_STRATEGIES = ("mean", "median", "most_frequent")
 IMPUTATION_STRATEGIES = (*EXACT_STRATEGIES, "approximate_median")
 CANDIDATE_NAMES = ("logistic_regression", "random_forest", "gradient_boosting")
 
-# The deepest tree that Spark ML can grow.
+# The deepest tree that can be grown.
 MAXIMUM_TREE_DEPTH = 30
 
 
