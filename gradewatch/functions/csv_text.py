@@ -30,5 +30,5 @@ def csv_cells(line: Column | str) -> Column:
 
 def data_cell(cells: str, place: str) -> str:
     """SQL for the cell at a place, null if the line ends before it or it marks a missing value."""
-    cell = f"get({cells}, {place})"
-    return f"if({cell} IN ({', '.join(map(sql.string, MISSING_MARKERS))}), NULL, {cell})"
+    cell, markers = f"get({cells}, {place})", sql.array(map(sql.string, MISSING_MARKERS))
+    return f"if(array_contains({markers}, {cell}), NULL, {cell})"

@@ -60,9 +60,9 @@ def _class_scores(schema: RecordSchema) -> dict[str, dict[str, str]]:
     size = len(schema.labels)
     scores = {}
     for i, label in enumerate(schema.labels):
-        hits = f"confusion[{i * size + i}]"
-        support = " + ".join(f"confusion[{i * size + j}]" for j in range(size))
-        predicted = " + ".join(f"confusion[{j * size + i}]" for j in range(size))
+        hits = f"get(confusion, {i * size + i})"
+        support = " + ".join(f"get(confusion, {i * size + j})" for j in range(size))
+        predicted = " + ".join(f"get(confusion, {j * size + i})" for j in range(size))
         scores[label] = {
             "precision_score": f"{hits} / greatest({predicted}, 1)",
             "recall_score": f"{hits} / greatest({support}, 1)",

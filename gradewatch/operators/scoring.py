@@ -2,8 +2,7 @@
 
 import itertools
 import time
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,7 +17,7 @@ from gradewatch.functions.times import stamped_id
 from gradewatch.operators.classifiers import Classifier
 from gradewatch.operators.preprocess import Preprocessor
 from gradewatch.schema import QUALITY, RecordSchema
-from gradewatch.session import cached
+from gradewatch.session import materialize
 
 # More models than this in one pass would make its plan slow to build and to compile.
 _MODELS_PER_PASS = 4
@@ -104,14 +103,12 @@ def score_requests(requests: DataFrame, model: Model) -> DataFrame:
     )
 
 
-@contextmanager
-def timed(outcomes: DataFrame) -> Iterator[DataFrame]:
+def timed(outcomes: DataFrame) -> DataFrame:
     """Compute scored rows and give each its share of the time taken, as ``latency_seconds``."""
-    with cached(outcomes):
-        started = time.perf_counter()
-        count = outcomes.count()
-        seconds = time.perf_counter() - started
-        yield outcomes.withColumn("latency_seconds", F.lit(seconds / max(count, 1)))
+    started = time.perf_counter()
+    computed = materialize(outcomes)
+    seconds = time.perf_counter() - started
+    return computed.withColumn("latency_seconds", F.lit(seconds / max(computed.count(), 1)))
 
 
 def grade_with_each(

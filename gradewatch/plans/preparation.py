@@ -12,7 +12,7 @@ from gradewatch.operators.preprocess import Preprocessor, fit_preprocessors
 from gradewatch.operators.split import Split, Strata, exact_split, number_copies, split_by_id
 from gradewatch.operators.training_set import with_balanced_weights
 from gradewatch.schema import QUALITY, TRAIN
-from gradewatch.session import cached, concurrently
+from gradewatch.session import concurrently, materialize
 from gradewatch.settings import DEFAULTS, EXACT_STRATEGIES, PreprocessingSettings, Settings
 from gradewatch.sources.store import Outputs
 from gradewatch.sources.tables import read_table
@@ -120,10 +120,11 @@ def split_stratified(
     """
     outputs = Outputs(spark, output_dir)
     lines = read_table(spark, data_dir, "lineitem")
-    strata = Strata.of(lines, "l_returnflag")
-    with cached(number_copies(lines)) as numbered:
-        split = exact_split(numbered, numbered.columns, strata, settings.split)
-        splits = outputs.table("splits", ["split_name"]).replace(split.rows.drop("copy_no")).read()
+    numbered = materialize(number_copies(lines))
+    split = exact_split(
+        numbered, numbered.columns, Strata.of(lines, "l_returnflag"), settings.split
+    )
+    splits = outputs.table("splits", ["split_name"]).replace(split.rows.drop("copy_no")).read()
     outputs.json("split_summary").replace(split.summarize(splits, "l_returnflag"))
     shown = ("l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_returnflag", "split_name")
     return splits.select(*shown)

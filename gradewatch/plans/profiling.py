@@ -107,11 +107,10 @@ def profile_and_score_tables(
         concurrently(spark, [partial(measure, name) for name in _TABLES]),
         f"table_name string, profile struct<{layouts.FEATURES}>",
     )
-    outcomes = scoring.score_requests(profiles.withColumns(_as_request("profile")), model)
-    with scoring.timed(outcomes) as records:
-        JsonLinesLog(Outputs(spark, output_dir)).append(records)
-        graded = records.select("table_name", "profile.*", "prediction", "confidence")
-        return small_frame(spark, [row.asDict() for row in graded.collect()], graded.schema)
+    requests = profiles.withColumns(_as_request("profile"))
+    outcomes = scoring.timed(scoring.score_requests(requests, model))
+    JsonLinesLog(Outputs(spark, output_dir)).append(outcomes)
+    return outcomes.select("table_name", "profile.*", "prediction", "confidence")
 
 
 def _as_request(features: str) -> dict[str, Column]:

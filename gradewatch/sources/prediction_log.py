@@ -44,7 +44,8 @@ class PredictionLog:
             known = lookup(logged, offered.drop("log_date"), ["prediction_id"], "left_semi")
             known_ids = known.select("prediction_id").distinct()
             records = records.join(known_ids, "prediction_id", "left_anti")
-        self.append(records, batch)
+        # Records come shuffled by id. Left so, every task would write a small file for every day.
+        self.append(records.withColumn("log_date", log_date()).hint("rebalance", "log_date"), batch)
 
     def read(self) -> DataFrame:
         """All records, with their ``log_date``."""

@@ -58,8 +58,7 @@ def stream_score_requests(
 
     def score(requests: DataFrame, batch: str) -> None:
         outcomes = log_records.to_table_records(scoring.score_requests(spread(requests), model))
-        with scoring.timed(outcomes) as records:
-            log.append_new(records, batch)
+        log.append_new(scoring.timed(outcomes), batch)
 
     run_stream(read_stream(spark, data_dir, "scoring_requests"), outputs, "scoring", score)
     grade = ["success", "prediction", "confidence", "model_version"]
