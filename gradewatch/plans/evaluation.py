@@ -129,7 +129,7 @@ def promote_champion(
     decisions = materialize(promotion.judge_champions(_runs(spark, data_dir), counts, *gates))
     about = ["outcome", "run_id", "model_name", "model_version"]
     tested = decisions.where("champion_selected")
-    save_evaluation(tested, [*about, "reason"], ["experiment_id"], outputs.folder("test"))
+    save_evaluation(tested, [*about, "reason"], outputs.folder("test"), by=["experiment_id"])
     records = promotion.production_records(decisions)
     outputs.json("production_records").upsert(records, ["experiment_id"])
     return decisions.select("experiment_id", *about, *_HEADLINE_METRICS)

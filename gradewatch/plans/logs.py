@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewatch.functions.csv_text import is_blank
 from gradewatch.operators import log_records
 from gradewatch.operators.log_records import LOG_KEYS, accepted, parse_log_lines, rejected
 from gradewatch.operators.summary import log_date, strict_file_summaries
@@ -38,17 +37,12 @@ def _load(lines: DataFrame, outputs: Outputs, strict: bool) -> DataFrame:
             fault = " ".join([bad.reason, *bad.bad_keys])
             raise ValueError(f"line {bad.line_no} of log file {bad.file_id} is invalid: {fault}")
         records = outputs.table("log_records").replace(accepted(parsed)).read()
+        blank = parsed.where("reason = 'BLANK'")
+        parts = {"read": lines, "loaded": records, "quarantined": quarantine, "blank": blank}
+        sizes = concurrently(outputs.spark, [part.count for part in parts.values()])
 
-    parts = {
-        "loaded": records, "quarantined": quarantine, "blank": lines.where(is_blank("line_text"))
-    }
-    tagged = lines.select(F.lit("read").alias("fate"))
-    for fate, part in parts.items():
-        tagged = tagged.union(part.select(F.lit(fate)))
-    counts = {
-        "read": 0, **dict.fromkeys(parts, 0), **dict(tagged.groupBy("fate").count().collect())
-    }
-    if counts["read"] != sum(counts[fate] for fate in parts):
+    counts = dict(zip(parts, sizes))
+    if counts["read"] != counts["loaded"] + counts["quarantined"] + counts["blank"]:
         raise RuntimeError(f"the lines of the log do not add up: {counts}")
     layout = ", ".join(f"{fate} bigint" for fate in counts)
     outputs.json("line_counts").replace(small_frame(outputs.spark, [counts], layout))
@@ -113,9 +107,9 @@ def _first_lines(records: DataFrame) -> DataFrame:
     """Per prediction id, the record of its first line and its ``line_count``."""
     values = [key for key in LOG_KEYS if key not in ("prediction_id", "timestamp")]
     first = F.min_by(F.struct("logged_at", *values, *_LINE), F.struct(*_LINE))
-    ids = records.groupBy("prediction_id").agg(
-        first.alias("first"), F.count("*").alias("line_count")
-    )
+    # Ids all begin alike; leading with their hash lets the sort tell them apart at once.
+    by_id = records.groupBy(F.xxhash64("prediction_id"), "prediction_id")
+    ids = by_id.agg(first.alias("first"), F.count("*").alias("line_count"))
     return ids.select("prediction_id", "first.*", "line_count")
 
 

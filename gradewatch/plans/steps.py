@@ -1,5 +1,6 @@
 """Steps that the training, experiment and lifecycle jobs share."""
 
+import posixpath
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 
 from gradewatch.functions import sql
 from gradewatch.functions.rules import is_trainable
-from gradewatch.operators.classifiers import Classifier
 from gradewatch.operators.evaluation import (
     COUNTS_SCHEMA,
     confusions,
@@ -27,9 +27,9 @@ from gradewatch.operators.training_set import TrainingSet, count_classes
 from gradewatch.schema import QUALITY, TEST, TRAIN, VALIDATION
 from gradewatch.session import concurrently, materialize, small_frame
 from gradewatch.settings import Gate, ModelSettings, Settings
-from gradewatch.sources.models import load_model, save_model
-from gradewatch.sources.registry import Registry
-from gradewatch.sources.store import Outputs
+from gradewatch.sources.models import load_model, release, save_model
+from gradewatch.sources.registry import Artifact, Registry
+from gradewatch.sources.store import Outputs, StoredTable
 
 TIMINGS = ["prediction_latency_seconds", "training_duration_seconds"]
 
@@ -57,13 +57,18 @@ class Splits:
     def load(cls, outputs: Outputs) -> "Splits":
         """Load what ``prepare_training_data`` saved."""
         saved = outputs.json("preprocessor").read()
-        return cls(
-            outputs.table("splits").read(), Preprocessor.from_table(saved, QUALITY.feature_names)
-        )
+        preprocessor = Preprocessor.from_table(saved, QUALITY.feature_names)
+        return cls(outputs.table("splits").read(), preprocessor)
 
     def only(self, *names: str) -> DataFrame:
         return self.rows.where(F.col("split_name").isin(*names))
 
+    def training_set(self, evaluated_on: str) -> TrainingSet:
+        """The train split, once the split that it will be judged on has proved usable too."""
+        held_out = partial(count_classes, self.only(evaluated_on), evaluated_on)
+        train = partial(TrainingSet.of, self.only(TRAIN))
+        return concurrently(self.rows.sparkSession, [held_out, train])[1]
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -84,47 +89,46 @@ def run_trial(
     Training ``side_by_side`` keeps the cluster busy, but each duration then includes waiting for
     the others. Predictions are always timed one model at a time.
     """
-    spark = splits.rows.sparkSession
-    validation = splits.only(VALIDATION)
-    count_classes(validation, VALIDATION)
-    data = TrainingSet.of(splits.only(TRAIN))
-
-    def fit(name: str) -> tuple[Classifier, float]:
-        started = time.perf_counter()
-        classifier = fit_classifier(data, candidates[name], settings.training.seed)
-        return classifier, time.perf_counter() - started
-
-    fits = [partial(fit, name) for name in candidates]
-    fitted = concurrently(spark, fits) if side_by_side else [one() for one in fits]
+    spark, validation = splits.rows.sparkSession, splits.only(VALIDATION)
+    data = splits.training_set(evaluated_on=VALIDATION)
+    fits = [
+        partial(_timed, fit_classifier, data, options, settings.training.seed)
+        for options in candidates.values()
+    ]
+    fitted = concurrently(spark, fits) if side_by_side else [fit() for fit in fits]
+
     models, results = {}, []
-    for name, (classifier, training_seconds) in zip(candidates, fitted):
-        models[name] = Model(splits.preprocessor, classifier, name, candidates[name].version)
-        predictions = classifier.classify(validation)
-        started = time.perf_counter()
-        counts = confusions(predictions).first()
+    for (name, options), (classifier, training_seconds) in zip(candidates.items(), fitted):
+        models[name] = Model(splits.preprocessor, classifier, name, options.version)
+        counts, prediction_seconds = _timed(confusions(classifier.classify(validation)).first)
         results.append(
             {
-                "prediction_latency_seconds": time.perf_counter() - started,
-                "training_duration_seconds": training_seconds,
                 "candidate_no": len(models),
                 "model_name": name,
-                "model_version": candidates[name].version,
+                "model_version": options.version,
                 "train_count": data.row_count,
                 "class_distribution": data.class_counts,
                 "evaluated_split": VALIDATION,
                 **counts.asDict(),
+                "prediction_latency_seconds": prediction_seconds,
+                "training_duration_seconds": training_seconds,
             }
         )
     evaluated = evaluate(small_frame(spark, results, _RESULT_SCHEMA), settings.gate)
     return Trial(models, materialize(ranked_shortlist(evaluated, candidate_order("candidate_no"))))
 
 
+def _timed[T](action: Callable[..., T], *arguments) -> tuple[T, float]:
+    started = time.perf_counter()
+    result = action(*arguments)
+    return result, time.perf_counter() - started
+
+
 def save_candidate(trial: Trial, name: str, outputs: Outputs) -> None:
     """Save a model, accepted or not, with its metadata, metrics and confusion matrix."""
-    folder = outputs.folder(f"models/{name}")
+    folder = model_folder(outputs, name)
     result = trial.results.where(F.col("model_name") == name)
     identity = ["model_name", "model_version", "status"]
-    save_model(trial.models[name], folder)
     metadata = result.select(
         *identity,
         F.current_timestamp().alias("trained_at"),
@@ -133,14 +137,17 @@ def save_candidate(trial: Trial, name: str, outputs: Outputs) -> None:
         sql.strings(QUALITY.feature_names).alias("feature_names"),
         "class_distribution",
     )
-    folder.json("metadata").replace(metadata)
-    save_evaluation(
-        result, [*identity, "evaluated_split", "prediction_latency_seconds"], [], folder
-    )
+    about = [*identity, "evaluated_split", "prediction_latency_seconds"]
+    saves = [
+        partial(save_model, trial.models[name], folder),
+        partial(folder.json("metadata").replace, metadata),
+        partial(save_evaluation, result, about, folder),
+    ]
+    concurrently(outputs.spark, saves)
 
 
 def save_evaluation(
-    evaluated: DataFrame, about: Sequence[str], by: Sequence[str], folder: Outputs
+    evaluated: DataFrame, about: Sequence[str], folder: Outputs, by: Sequence[str] = ()
 ) -> None:
     """Save ``metrics`` as JSON, led by the ``about`` columns, and ``confusion_matrix`` as CSV."""
     details = ["prediction_count", *metric_names(), "metrics_by_class", "confusion", "shortfalls"]
@@ -148,24 +155,27 @@ def save_evaluation(
     folder.csv("confusion_matrix").replace(matrix_sheet(evaluated, by))
 
 
-def save_comparison(trial: Trial, outputs: Outputs) -> list[dict]:
+def save_comparison(trial: Trial, outputs: Outputs) -> list[Artifact]:
     """Save the candidates, their ranking and the champion report. Returns what was saved."""
-    spark, ranking = outputs.spark, trial.results
     flat = ["candidate_rank", "model_name", "model_version", "passed", *metric_names(), *TIMINGS]
     reasons = F.expr("array_join(shortfalls.message, '; ') AS rejection_reasons")
-    champion = champions(ranking, [], F.col("candidate_rank"), flat[1:])
-    reports = {
-        "comparison": (
-            outputs.json("comparison"), ranking.select(*flat, "is_champion", "shortfalls")
-        ),
-        "comparison_table": (outputs.csv("comparison_table"), ranking.select(*flat, reasons)),
-        "champion": (outputs.json("champion"), champion),
-    }
-    saves = [partial(save_candidate, trial, name, outputs) for name in trial.models]
-    concurrently(spark, saves + [partial(table.replace, rows) for table, rows in reports.values()])
-    saved = [(name, table.format, table.path) for name, (table, _) in reports.items()]
-    saved += [(name, "model", outputs.folder(f"models/{name}").path) for name in trial.models]
-    return [dict(zip(("artifact_name", "artifact_type", "artifact_path"), one)) for one in saved]
+
+    def report(table: StoredTable, rows: DataFrame) -> Artifact:
+        return Artifact(posixpath.basename(table.path), table.format, table.replace(rows).path)
+
+    def candidate(name: str) -> Artifact:
+        save_candidate(trial, name, outputs)
+        return Artifact(name, "model", model_folder(outputs, name).path)
+
+    comparison = trial.results.select(*flat, "is_champion", "shortfalls")
+    champion = champions(trial.results, [], F.col("candidate_rank"), flat[1:])
+    saves = [
+        partial(report, outputs.json("comparison"), comparison),
+        partial(report, outputs.csv("comparison_table"), trial.results.select(*flat, reasons)),
+        partial(report, outputs.json("champion"), champion),
+        *[partial(candidate, name) for name in trial.models],
+    ]
+    return concurrently(outputs.spark, saves)
 
 
 def run_experiment(
@@ -190,43 +200,33 @@ def experiment_folder(outputs: Outputs, experiment_id: str) -> Outputs:
     return outputs.folder(f"experiments/{experiment_id}")
 
 
+def model_folder(outputs: Outputs, name: str) -> Outputs:
+    """Where a trained candidate is kept."""
+    return outputs.folder(f"models/{name}")
+
+
 def promote(experiment_id: str, splits: Splits, outputs: Outputs, gate: Gate) -> Row:
     """Test an experiment's saved champion and, if it passes, put it into production.
 
     The test metrics are saved either way, and so is the ``promotion_decision``, which is returned.
-    The model is copied before the record that points to it is replaced.
     """
-    folder = experiment_folder(outputs, experiment_id)
-    report = folder.json("champion").read()
-    champion = report.first()
-    if champion.champion_selected:
-        model = load_model(folder.folder(f"models/{champion.model_name}"))
-        count_classes(splits.only(TEST), TEST)
-        predictions = model.classifier.classify(splits.only(TEST))
-    else:
-        predictions = splits.rows.limit(0).withColumn("prediction", F.col(QUALITY.label))
-
-    texts = {name: champion[name] for name in ("model_name", "model_version", "reason")}
-    about = {name: F.lit(text).cast("string") for name, text in texts.items()}
-    about["experiment_id"] = F.lit(experiment_id)
-    about["champion_selected"] = F.lit(champion.champion_selected)
-    tested = with_outcome(evaluate(confusions(predictions).withColumns(about), gate))
-    decisions = materialize(tested)
+    folder, test = experiment_folder(outputs, experiment_id), splits.only(TEST)
+    report = folder.json("champion").read().withColumn("experiment_id", F.lit(experiment_id))
+    about = ["experiment_id", "champion_selected", "model_name", "model_version", "reason"]
+    counts = small_frame(outputs.spark, [{"usable": False}], COUNTS_SCHEMA)
+    if name := report.first().model_name:
+        model = load_model(model_folder(folder, name))
+        if model.preprocessor != splits.preprocessor:
+            raise ValueError(f"the splits have changed since {experiment_id} was trained on them")
+        count_classes(test, TEST)
+        counts = confusions(model.classifier.classify(test))
+
+    tested = report.select(*about, counts.select(F.struct("*")).scalar().alias("counts"))
+    decisions = materialize(with_outcome(evaluate(tested.select(*about, "counts.*"), gate)))
     decision = decisions.first()
     if decision.champion_selected:
-        save_evaluation(decisions, [*texts, "outcome"], [], folder.folder("test"))
+        save_evaluation(decisions, [*about, "outcome"], folder.folder("test"))
     if decision.outcome == "PROMOTED":
-        model_folder = f"production/{experiment_id}"
-        save_model(model, outputs.folder(model_folder))
-        record = production_records(decisions).withColumn("model_folder", F.lit(model_folder))
-        outputs.json("production_record").replace(record)
+        release(model, production_records(decisions), outputs)
     outputs.json("promotion_decision").replace(decisions)
     return decision
-
-
-def load_production_model(outputs: Outputs) -> Model:
-    """The model that ``promote`` last put into production."""
-    record = outputs.json("production_record").read().first()
-    if record.status != "ACTIVE":
-        raise ValueError(f"no model is in service: the production record is {record.status}")
-    return load_model(outputs.folder(record.model_folder))

@@ -5,7 +5,6 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-T = TypeVar("T")
-
 # Session settings: the most rows that one task sorts, the largest table and the largest forest
 # that are broadcast, and the most input in a micro-batch. None of them changes a result.
 TASK_ROWS = "spark.gradewatch.taskRows"
@@ -113,7 +110,7 @@ def small_frame(spark: SparkSession, rows: list[dict], schema: str | StructType)
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(struct)), struct)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

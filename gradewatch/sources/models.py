@@ -38,8 +38,13 @@ def active_promotion(promotions: DataFrame) -> Row:
 
 
 def read_production_model(spark: SparkSession, data_dir: str) -> Model:
-    """The linear model of the active promotion, checked and ready to grade."""
+    """The model of the active promotion, checked and ready to grade.
+
+    It is the one that ``release`` saved with the promotion, or else its row of ``linear_models``.
+    """
     promotion = active_promotion(read_table(spark, data_dir, "model_promotions"))
+    if saved_in := promotion.asDict().get("model_folder"):
+        return load_model(Outputs(spark, data_dir).folder(saved_in))
     models = read_table(spark, data_dir, "linear_models")
     stored = models.where(F.col("promotion_id") == promotion.promotion_id).first()
     if stored is None:
@@ -47,6 +52,16 @@ def read_production_model(spark: SparkSession, data_dir: str) -> Model:
     return replace(linear_model(stored), name=promotion.model_name, version=promotion.model_version)
 
 
+def release(model: Model, record: DataFrame, outputs: Outputs) -> None:
+    """Put a model into production: copy it, then add its record to ``model_promotions``."""
+    promotions = outputs.json("model_promotions")
+    last_id = promotions.read().agg(F.max("promotion_id")).first()[0] if promotions.exists() else 0
+    folder = f"production/{last_id + 1}"
+    save_model(model, outputs.folder(folder))
+    place = {"promotion_id": F.lit(last_id + 1).cast("long"), "model_folder": F.lit(folder)}
+    promotions.append(record.withColumns(place))
+
+
 def linear_model(stored: Row, schema: RecordSchema = QUALITY) -> Model:
     """A row of the linear model table as a model. Refuses short lists and unsound numbers."""
     weight_columns = schema.per_label("weights_{}")

@@ -18,6 +18,15 @@ from gradewatch.sources.store import Outputs
 _BATCHES_BEFORE_COMPACTION = 32
 
 
+@dataclass(frozen=True)
+class Artifact:
+    """Something that an experiment saved."""
+
+    artifact_name: str
+    artifact_type: str
+    artifact_path: str
+
+
 @dataclass
 class Experiment:
     """An experiment under way. Its owner fills in the candidates and artifacts."""
@@ -27,7 +36,7 @@ class Experiment:
     random_state: int
     dataset_path: str
     candidates: list[dict] = field(default_factory=list)
-    artifacts: list[dict] = field(default_factory=list)
+    artifacts: list[Artifact] = field(default_factory=list)
 
 
 class Registry:

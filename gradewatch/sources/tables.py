@@ -41,7 +41,7 @@ def spread(scan: DataFrame) -> DataFrame:
     An input with at least one split per core, as any large one has, is left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *scan.columns)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], file_column: str) -> DataFrame:
