@@ -24,6 +24,28 @@ from gradewatch.session import BROADCAST_TREE_NODES, materialize, size_limit
 _BROKEN = "the forest is broken: it needs trees whose nodes all lead from a root to a leaf"
 
 
+def _linked(
+    tree: np.ndarray, node: np.ndarray, left: np.ndarray, right: np.ndarray, is_inner: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the roots, and of each node's two children, among sorted nodes."""
+    roots = np.flatnonzero(node == 0)
+    trees, tree_ranks = np.unique(tree, return_inverse=True)
+    if not len(roots) or len(roots) != len(trees):
+        raise ValueError(_BROKEN)
+
+    # Trees and nodes may have any numbers; their ranks make one ascending address to search for.
+    numbers, node_ranks = np.unique(np.stack([node, left, right]), return_inverse=True)
+    addresses = tree_ranks * len(numbers) + node_ranks.reshape(3, -1)
+    own, wanted = addresses[0], addresses[1:].T
+    children = np.minimum(np.searchsorted(own, wanted), len(own) - 1)
+
+    # Every walk ends if each child exists and no node can be entered in two ways.
+    ways_in = np.bincount(np.concatenate([roots, children[is_inner].ravel()]))
+    if (own[children] != wanted)[is_inner].any() or ways_in.max() > 1:
+        raise ValueError(_BROKEN)
+    return roots, children
+
+
 @dataclass(frozen=True)
 class ForestClassifier:
     """A forest of any depth. With ``max_depth``, the nodes at that depth count as leaves."""
@@ -73,19 +95,8 @@ class ForestClassifier:
         """The nodes as arrays on every executor, with children addressed by array position."""
         table = self._steps.toArrow().sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
         tree, node, feature, threshold, left, right = (c.to_numpy() for c in table.columns[:6])
-        roots = np.flatnonzero(node == 0)
-        tree_numbers, tree = np.unique(tree, return_inverse=True)
-        if not len(roots) or len(roots) != len(tree_numbers):
-            raise ValueError(_BROKEN)
-        numbers, ranks = np.unique(np.stack([node, left, right]), return_inverse=True)
-        addresses = tree * len(numbers) + ranks.reshape(3, -1)
-        own, wanted = addresses[0], addresses[1:].T
-        children = np.minimum(np.searchsorted(own, wanted), len(own) - 1)
-        inner = feature >= 0
-        entered = np.concatenate([roots, children[inner].ravel()])
-        if (own[children] != wanted)[inner].any() or np.bincount(entered).max() > 1:
-            raise ValueError(_BROKEN)
-        shares = table["shares"].combine_chunks().flatten().to_numpy().reshape(len(own), -1)
+        roots, children = _linked(tree, node, left, right, is_inner=feature >= 0)
+        shares = table["shares"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
         arrays = roots, feature, threshold, children.astype(np.int32).ravel(), shares
         return self.nodes.sparkSession.sparkContext.broadcast(arrays)
 

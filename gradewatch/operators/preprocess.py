@@ -58,6 +58,7 @@ class Preprocessor:
         return cls(tuple(by_name[name] for name in features))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per feature, ready to be saved."""
         return small_frame(spark, list(map(asdict, self.statistics)), STATISTICS_SCHEMA)
 
     def transform(self, rows: DataFrame) -> DataFrame:

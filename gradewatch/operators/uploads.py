@@ -47,6 +47,7 @@ class Uploads:
 
     @classmethod
     def parse(cls, lines: DataFrame, schema: RecordSchema = QUALITY) -> "Uploads":
+        """Find each file's header, which takes a pass over the lines, and lay out its rows."""
         filled = ~is_blank("line_text")
         first = F.min(F.when(filled, F.struct("line_no", "line_text")))
         names = F.coalesce(csv_cells("first.line_text"), F.array())

@@ -1,4 +1,4 @@
-"""Jobs that judge candidate runs by their predictions in ``holdout_predictions``."""
+"""Jobs that evaluate candidate runs by their predictions in ``holdout_predictions``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

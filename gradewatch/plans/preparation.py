@@ -1,6 +1,6 @@
 """Jobs that split, impute and scale data for training."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,8 +147,8 @@ def fit_preprocessor(
     """
     train = read_assigned_records(spark, data_dir).where(_IS_TRAIN)
     fitted = fit_preprocessors(train, QUALITY.feature_names, EXACT_STRATEGIES)
-    together = Preprocessor(tuple(feature for one in fitted for feature in one.statistics))
-    saved = Outputs(spark, output_dir).json("preprocessors").replace(together.to_table(spark))
+    table = reduce(DataFrame.union, [preprocessor.to_table(spark) for preprocessor in fitted])
+    saved = Outputs(spark, output_dir).json("preprocessors").replace(table.coalesce(1))
     return saved.read().drop("observed_count")
 
 

@@ -75,6 +75,7 @@ class StoredTable:
         return self.replace(rows.hint("rebalance"))
 
     def exists(self) -> bool:
+        """Whether any write has been completed."""
         return bool(self._writes())
 
     def current_folders(self) -> list[str]:
@@ -140,13 +141,17 @@ class Outputs:
         self.path = str(path).rstrip("/") if path else scratch_path(spark)
 
     def folder(self, name: str) -> "Outputs":
+        """A folder within this one."""
         return Outputs(self.spark, f"{self.path}/{name}")
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
+        """A Parquet table."""
         return StoredTable(self.spark, f"{self.path}/{name}", "parquet", partition_by)
 
     def json(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
+        """A table with one JSON document per line."""
         return StoredTable(self.spark, f"{self.path}/{name}", "json", partition_by)
 
     def csv(self, name: str) -> StoredTable:
+        """A CSV table with a header."""
         return StoredTable(self.spark, f"{self.path}/{name}", "csv")
