@@ -21,6 +21,9 @@ from gradewatch.session import materialize, task_values
 # into more than about a million, however many rows there are.
 _BUCKET_BITS = (9, 24, 39, 53)
 
+# An input of more files than this is taken to be large, which saves the pass that counts it.
+_FEW_FILES = 32
+
 # An approximate quantile is off by at most one row in this many.
 _SKETCH_ACCURACY = 5000
 
@@ -80,7 +83,7 @@ def _brackets(
         groups = materialize(large_groups(rows, by, limit))
         if not groups.isEmpty():
             small, large = (lookup(rows, groups, by, how) for how in ("left_anti", "left_semi"))
-    elif rows.select().offset(limit).take(1):
+    elif len(rows.inputFiles()) > _FEW_FILES or rows.count() > limit:
         small, large = None, rows
 
     if small is not None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewatch.operators.joins import lookup
+from gradewatch.operators.joins import fits_broadcast
 from gradewatch.operators.log_records import LOG_KEYS
 from gradewatch.operators.summary import log_date
 from gradewatch.session import materialize
@@ -31,9 +31,9 @@ class PredictionLog:
     ) -> None:
         """Add those of the records, which must have distinct ids, that the log lacks.
 
-        The log is searched for the new ids, so a small batch never shuffles it. A record's copies
-        share its time, so only the days of these records are searched; set ``any_day`` where an id
-        may come again with another time.
+        The ids of a batch that proves small are sent to the log, which then is not shuffled. A
+        record's copies share its time, so only the days of these records are searched; set
+        ``any_day`` where an id may come again with another time.
         """
         if self.stored.exists():
             offered = materialize(records.select("prediction_id", log_date()))
@@ -41,8 +41,9 @@ class PredictionLog:
             if not any_day:
                 days = offered.agg(F.collect_set("log_date")).first()[0]
                 logged = logged.where(F.col("log_date").isin(days))
-            known = lookup(logged, offered.drop("log_date"), ["prediction_id"], "left_semi")
-            known_ids = known.select("prediction_id").distinct()
+            if fits_broadcast(offered):
+                logged = logged.join(F.broadcast(offered), "prediction_id", "left_semi")
+            known_ids = logged.select("prediction_id").distinct()
             records = records.join(known_ids, "prediction_id", "left_anti")
         # Records come shuffled by id. Left so, every task would write a small file for every day.
         self.append(records.withColumn("log_date", log_date()).hint("rebalance", "log_date"), batch)
