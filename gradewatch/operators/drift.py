@@ -38,7 +38,12 @@ def complete_rows(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def production_inputs(log: DataFrame, features: Sequence[str]) -> DataFrame:
     """The successful predictions with complete inputs, each feature in a column of its own."""
-    return complete_rows(log.where("success").select("*", "input_features.*"), features)
+    inputs = log.where("success").select("*", "input_features.*")
+    if "other_features" in log.columns:
+        # A stored log keeps counts that are fractional or beyond 64 bits there.
+        others = F.col("other_features")
+        inputs = inputs.withColumns({name: F.coalesce(name, others[name]) for name in features})
+    return complete_rows(inputs, features)
 
 
 def _inner_cuts(quantiles: str, minimum: str, maximum: str) -> Column:

@@ -58,6 +58,12 @@ def odd_dir(tmp_path_factory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("odd"), **odd_tables.build())
 
 
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request) -> str:
+    """The sample tables and the odd ones in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_huge(spark) -> Iterator[None]:
     """Lower the size limits until small tables take the routes meant for very large ones."""

@@ -12,11 +12,6 @@ from gradewatch.plans.shared_sql import ASSIGNED, LOG_DATE
 from tests.comparison import run_sql
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def _assert_near_rank(estimate: float, values: np.ndarray, quantile: float) -> None:
     assert estimate in values
     assert (values < estimate).sum() <= (quantile + 0.001) * len(values) + 1
