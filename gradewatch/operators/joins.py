@@ -1,9 +1,11 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, VariantType
 
 from gradewatch.functions import sql
 from gradewatch.functions.numeric import total
@@ -13,6 +15,8 @@ from gradewatch.session import BROADCAST_BYTES, TASK_ROWS, materialize, size_lim
 # each piece of a key that is cut into this many.
 _HOT_KEYS = _MOST_PIECES = 10_000
 
+_measured_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equally named keys, with null as a key like any other. Keeps the left's keys."""
@@ -22,10 +26,26 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return joined.drop(*renamed.values())
 
 
+def _value_bytes(column: StructField) -> str:
+    """About how much memory a value takes in a hash table. A nested one counts as its JSON."""
+    name = sql.quoted(column.name)
+    if isinstance(column.dataType, (StringType, BinaryType)):
+        return f"16L + coalesce(octet_length({name}), 0)"
+    if isinstance(column.dataType, AtomicType):
+        return "16L"
+    return f"16L + coalesce(octet_length(to_json({name})), 0)"
+
+
+def _is_plain(column: StructField) -> bool:
+    return isinstance(column.dataType, AtomicType) and not isinstance(column.dataType, VariantType)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table, taking its size as JSON for its size in memory, against the limit."""
-    size = table.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return size <= size_limit(table.sparkSession, BROADCAST_BYTES)
+    """Whether a table is within the broadcast limit. Each DataFrame is measured once."""
+    if table not in _measured_bytes:
+        row_bytes = F.expr(" + ".join(map(_value_bytes, table.schema)))
+        _measured_bytes[table] = table.agg(total(row_bytes)).first()[0]
+    return _measured_bytes[table] <= size_limit(table.sparkSession, BROADCAST_BYTES)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,9 +66,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     def salted(side: DataFrame, salt: str) -> DataFrame:
         return join_on(side, hot, keys, "left").withColumn("_salt", F.expr(salt)).drop("_pieces")
 
-    # Unlike a random salt, the partition number is the same when a lost task is run again.
+    # The values part the rows of one partition, and the partition number parts equal rows. Unlike
+    # a random salt, both are the same when a lost task is run again.
+    values = [sql.quoted(column.name) for column in rows.schema if _is_plain(column)]
+    row_hash = f"xxhash64({', '.join(['spark_partition_id()', *values])})"
     return join_on(
-        salted(rows, "spark_partition_id() % coalesce(_pieces, 1)"),
+        salted(rows, f"int(coalesce(pmod({row_hash}, _pieces), 0))"),
         salted(table, "explode(sequence(0, coalesce(_pieces, 1) - 1))"),
         [*keys, "_salt"],
         how,

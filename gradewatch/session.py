@@ -1,10 +1,14 @@
 """What jobs need from the Spark session: shared storage, size limits and concurrent actions."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gradewatch.sources import files
+
 # Session settings: the most rows that one task sorts, the largest table and the largest forest
 # that are broadcast, and the most input in a micro-batch. None of them changes a result.
 TASK_ROWS = "spark.gradewatch.taskRows"
@@ -26,6 +32,8 @@ _DEFAULT_LIMITS = {
 }
 
 _CONCURRENT_ACTIONS = 8
+_ARCHIVE = "gradewatch.zip"
+_shipping = threading.Lock()
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -88,6 +96,21 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/gradewatch-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package, unless the job was submitted with its archive."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{scratch_path(spark)}/{_ARCHIVE}"
+        files.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_dir(rows.sparkSession)
