@@ -101,6 +101,12 @@ def _identifier(words: Column, lot: Column) -> Column:
     return F.concat(name, _one_of(F.shiftright(lot, 8), *endings, *[F.lit("")] * 9))
 
 
+def _ordinary_string(words: Column, lot: Column) -> Column:
+    """An identifier or, now and then, a ruler or placeholder that repeats one character."""
+    character = F.substr(F.lit(_ALPHABET), F.pmod(F.hash(lot), len(_ALPHABET)) + 1, F.lit(1))
+    return F.when(lot % 31 == 0, F.repeat(character, 16)).otherwise(_identifier(words, lot))
+
+
 def _random_string(lot: Column) -> Column:
     """Bytes that are fixed by ``lot``, in one of the alphabets in which keys are written."""
     as_hex = F.sha1(lot.cast("string"))
@@ -135,7 +141,7 @@ def labelled_samples(docs: DataFrame, max_documents: int = MAX_SAMPLE_DOCUMENTS)
     names = from_corpus.union(from_code).distinct().withColumn("lot", F.xxhash64("words"))
     pair = F.create_map(
         F.lit(False),
-        _identifier(F.col("words"), F.col("lot")),
+        _ordinary_string(F.col("words"), F.col("lot")),
         F.lit(True),
         _random_string(F.col("lot")),
     )
