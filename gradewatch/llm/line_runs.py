@@ -67,6 +67,8 @@ class LineIndex:
             raise ValueError("fan_out must be at least 2")
         self.spark = spark
         self.path = files.qualified(spark, path or scratch_path(spark))
+        if files.literal(self.path) != self.path:
+            raise ValueError(f"Spark's catalog would read this path as a pattern: {self.path}")
         self._fan_out = fan_out
         self._log = CommitLog(spark, self.path)
         state = self._log.state()
