@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from gradewatch.operators.experiments import current_records, registry_index
 from gradewatch.session import small_frame
 from gradewatch.sources.layouts import LAYOUTS
-from gradewatch.sources.store import Outputs
+from gradewatch.sources.store import MERGED_AT_ONCE, Outputs
 
 # Reading merges the batches registered since the last compaction, so their number is kept small.
-_BATCHES_BEFORE_COMPACTION = 32
+_BATCHES_BEFORE_COMPACTION = MERGED_AT_ONCE
 
 
 @dataclass(frozen=True)

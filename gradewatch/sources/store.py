@@ -1,23 +1,33 @@
 """Job outputs that can be rewritten and appended to safely.
 
 Spark's overwrite mode deletes the old data before it writes the new, and its append mode doubles a
-batch that is retried. Here every write goes to a new numbered folder, which counts only once Spark
-has left its success marker there. A stopped job therefore leaves the previous content readable, a
-named batch is taken in once, and nothing is ever deleted. A table has one writer at a time.
+batch that is retried. Here every write goes to a new numbered folder, which counts only once a
+commit lists it. A stopped job therefore leaves the previous content readable, a named batch is
+taken in once, and nothing is ever deleted. A table has one writer at a time.
 """
 
+import hashlib
 import json
-import re
+import math
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradewatch.operators.joins import join_on
 from gradewatch.session import scratch_path
 from gradewatch.sources import files
+from gradewatch.sources.commits import CommitLog
+
+# This many folders of a size class are merged, and each class is this many times the one below. A
+# table of a petabyte thus has under 150 folders, and a row is rewritten about once per class.
+MERGED_AT_ONCE = 16
+_SMALLEST_CLASS_BYTES = 1 << 20
 
 _UTC_MICROSECONDS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _OPTIONS = {
@@ -32,22 +42,30 @@ _OPTIONS = {
         "ignoreTrailingWhiteSpace": "false",
     },
 }
-_LEAVE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_BATCH_NAME = r"[A-Za-z0-9_.-]+"
-_FOLDER_NAME = re.compile(rf"write=(\d+)-(replace|append)-[0-9a-f]{{8}}(?:-({_BATCH_NAME}))?")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def stacked(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts with the columns of all parts, null where a part lacks one."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 @dataclass(frozen=True)
-class _Write:
-    folder: str
-    number: int
-    mode: str
-    batch: str | None
+class _Folder:
+    """A write that is in use: all of it, or just some ``partitions``.
+
+    Folders with the same ``layout``, a hash of format and columns, are read in one scan.
+    """
+
+    name: str
+    layout: str
+    size_class: int
+    partitions: list[str] | None = None
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table in a folder: its last ``replace`` plus every ``append`` since."""
+    """A table in a folder: its last ``replace`` plus every change since."""
 
     spark: SparkSession
     path: str
@@ -56,81 +74,135 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> "StoredTable":
         """Make ``rows`` the whole content, unless ``batch`` was written before."""
-        return self._write(rows, "replace", batch)
+        if not self.has_batch(batch):
+            self._commit([self._write(rows, "replace")], batch)
+        return self
 
     def append(self, rows: DataFrame, batch: str | None = None) -> "StoredTable":
-        """Add ``rows``, unless ``batch`` was written before."""
-        return self._write(rows, "append", batch)
+        """Add ``rows``, unless ``batch`` was written before. They may bring new columns."""
+        if not self.has_batch(batch):
+            self._commit([*self._compacted(), self._write(rows, "append")], batch)
+        return self
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None
     ) -> "StoredTable":
         """Put ``rows`` in place of the stored rows with their keys, or with those of ``replacing``.
 
-        This rewrites the table, so it is meant for tables of reports and summaries.
+        Of a table that is partitioned by a date, which the keys must fix, only the days touched are
+        rewritten. Any other is rewritten whole, so it should be a report or a summary.
         """
+        outdated, untouched = rows if replacing is None else replacing, []
         if self.exists():
-            outdated = (rows if replacing is None else replacing).select(*keys)
-            rows = rows.unionByName(join_on(self.read(), outdated, keys, "left_anti"))
-        return self.replace(rows.hint("rebalance"))
+            stored = self.read()
+            if self.partition_by:
+                (day,) = self.partition_by
+                partition = F.concat(
+                    F.lit(f"{day}="), F.coalesce(F.col(day).cast("string"), F.lit(_NULL_PARTITION))
+                )
+                touched = outdated.agg(F.collect_set(partition)).first()[0]
+                stored, untouched = stored.where(partition.isin(touched)), self._without(touched)
+            rows = rows.unionByName(join_on(stored, outdated.select(*keys), keys, "left_anti"))
+        balanced = rows.hint("rebalance", *self.partition_by)
+        self._commit([*untouched, self._write(balanced, "upsert")], None)
+        return self
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._writes())
+        return self._log.last_number() > 0
+
+    def has_batch(self, batch: str | None) -> bool:
+        """Whether a write of this name has been completed."""
+        return batch is not None and self._log.has_batch(batch)
 
     def current_folders(self) -> list[str]:
-        """The folders that make up the content.
+        """The folders that make up the content. Others may be expired once no reader needs them."""
+        return [f"{self.path}/{folder.name}" for folder in self._folders()]
 
-        The others may be expired once no reader uses them and their batches cannot come again.
-        """
-        folders = []
-        for write in self._writes():
-            folders = [write.folder] if write.mode == "replace" else [*folders, write.folder]
-        return folders
+    def appended_pattern(self) -> str:
+        """A glob pattern for all that was ever appended, which holds no row twice after merging."""
+        return f"{files.literal(self.path)}/write=*-append-*"
 
     def read(self) -> DataFrame:
-        """The content as of now, with the types it was written with."""
-        folders = self._required_folders()
-        layout = json.loads(files.read_text(self.spark, f"{folders[-1]}/_layout.json"))
-        schema = StructType.fromJson(layout["schema"])
-        reader = self.spark.read.options(basePath=self.path, **_OPTIONS[layout["format"]])
-        patterns = list(map(files.literal, folders))
-        return reader.load(patterns, layout["format"], schema).select(*schema.names)
+        """The content as of now, with the columns and types it was written with."""
+        return self._read(self._required_folders())
 
     def read_lines(self, last_write_only: bool = False) -> DataFrame:
         """A JSON or CSV table as it lies in its files, in a ``line_text`` column."""
         folders = self._required_folders()[-1 if last_write_only else 0 :]
-        lines = self.spark.read.text(list(map(files.literal, folders)), recursiveFileLookup=True)
+        lines = self.spark.read.text(self._patterns(folders), recursiveFileLookup=True)
         return lines.toDF("line_text")
 
-    def _required_folders(self) -> list[str]:
-        folders = self.current_folders()
+    @property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, self.path)
+
+    def _folders(self) -> list[_Folder]:
+        state = self._log.state()
+        return [_Folder(**folder) for folder in state["folders"]] if state else []
+
+    def _required_folders(self) -> list[_Folder]:
+        folders = self._folders()
         if not folders:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return folders
 
-    def _writes(self) -> list[_Write]:
-        writes = []
-        for marker in files.matching(self.spark, self.path, "write=*/_SUCCESS"):
-            if name := _FOLDER_NAME.fullmatch(marker.split("/")[-2]):
-                writes.append(_Write(f"{self.path}/{name[0]}", int(name[1]), name[2], name[3]))
-        return writes
-
-    def _write(self, rows: DataFrame, mode: str, batch: str | None) -> "StoredTable":
-        if batch is not None and not re.fullmatch(_BATCH_NAME, batch):
-            raise ValueError(f"a batch name must match {_BATCH_NAME}: {batch!r}")
-        writes = self._writes()
-        if batch is not None and any(write.batch == batch for write in writes):
-            return self
-        number = writes[-1].number + 1 if writes else 1
-        parts = (f"{number:08d}", mode, uuid.uuid4().hex[:8], batch)
-        folder = f"{self.path}/write={'-'.join(filter(None, parts))}"
-        layout = {"format": self.format, "schema": rows.schema.jsonValue()}
-        files.write_text(self.spark, f"{folder}/_layout.json", json.dumps(layout))
+    def _commit(self, folders: Sequence[_Folder], batch: str | None) -> None:
+        self._log.commit({"folders": list(map(asdict, folders))}, batch)
+
+    def _patterns(self, folders: Sequence[_Folder]) -> list[str]:
+        return [
+            files.literal(f"{self.path}/{folder.name}/{partition}")
+            for folder in folders
+            for partition in folder.partitions or [""]
+        ]
+
+    def _read(self, folders: Sequence[_Folder]) -> DataFrame:
+        by_layout, parts = defaultdict(list), []
+        for folder in folders:
+            by_layout[folder.layout].append(folder)
+        for alike in by_layout.values():
+            described = files.read_text(self.spark, f"{self.path}/{alike[0].name}/_layout.json")
+            layout = json.loads(described)
+            schema = StructType.fromJson(layout["schema"])
+            reader = self.spark.read.options(basePath=self.path, **_OPTIONS[layout["format"]])
+            rows = reader.load(self._patterns(alike), layout["format"], schema)
+            parts.append(rows.select(*schema.names))
+        return stacked(parts)
+
+    def _write(self, rows: DataFrame, kind: str) -> _Folder:
+        name = f"write={self._log.last_number() + 1:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+        path, partition_by = f"{self.path}/{name}", list(self.partition_by)
+        layout = json.dumps(
+            {"format": self.format, "partition_by": partition_by, "schema": rows.schema.jsonValue()}
+        )
+        files.write_text(self.spark, f"{path}/_layout.json", layout)
         writer = (rows.coalesce(1) if rows.isLocal() else rows).write
-        writer.options(**_OPTIONS[self.format], **_LEAVE_MARKER)
-        writer.save(folder, self.format, "append", list(self.partition_by) or None)
-        return self
+        writer.save(path, self.format, "append", partition_by or None, **_OPTIONS[self.format])
+        units = max(files.size(self.spark, path) / _SMALLEST_CLASS_BYTES, 1)
+        size_class = math.ceil(math.log(units, MERGED_AT_ONCE))
+        return _Folder(name, hashlib.sha256(layout.encode()).hexdigest()[:16], size_class)
+
+    def _compacted(self) -> list[_Folder]:
+        """The folders in use, after merging those of every size class that has filled up."""
+        folders = self._folders()
+        for size_class in sorted({folder.size_class for folder in folders}):
+            alike = [folder for folder in folders if folder.size_class == size_class]
+            if len(alike) >= MERGED_AT_ONCE:
+                rows = self._read(alike).hint("rebalance", *self.partition_by)
+                others = [folder for folder in folders if folder not in alike]
+                folders = [*others, self._write(rows, "merge")]
+        return folders
+
+    def _without(self, partitions: Sequence[str]) -> list[_Folder]:
+        """The folders in use, less these partitions."""
+        folders = []
+        for folder in self._compacted():
+            found = files.matching(self.spark, f"{self.path}/{folder.name}", "*=*")
+            held = folder.partitions or [path.rpartition("/")[2] for path in found]
+            if left := sorted(set(held) - set(partitions)):
+                folders.append(replace(folder, partitions=left))
+        return folders
 
 
 class Outputs:

@@ -9,15 +9,31 @@ from gradewatch.operators.ordering import with_position
 from gradewatch.session import small_frame
 from gradewatch.sources import files
 from gradewatch.sources.layouts import LAYOUTS
-from gradewatch.sources.store import StoredTable
+from gradewatch.sources.store import Outputs, StoredTable, stacked
+
+# The name of the batch that copies an input table to the output folder.
+CARRIED_OVER = "carried-over"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``name.parquet``, a file or a folder, or else a table that a job stored as ``name``."""
+    """Read ``name.parquet``, a file or a folder, together with what jobs stored as ``name``."""
     path = f"{data_dir}/{name}"
-    if files.exists(spark, f"{path}.parquet"):
-        return spark.read.load(f"{files.literal(path)}.parquet", "parquet", LAYOUTS.get(name))
-    return StoredTable(spark, path).read()
+    stored = StoredTable(spark, path)
+    if not files.exists(spark, f"{path}.parquet"):
+        return stored.read()
+    given = spark.read.load(f"{files.literal(path)}.parquet", "parquet", LAYOUTS.get(name))
+    return stacked([given, stored.read()]) if stored.exists() else given
+
+
+def is_same_folder(data_dir: str, outputs: Outputs) -> bool:
+    """Whether a job writes where it reads, so that its input tables already hold its additions."""
+    return len({files.qualified(outputs.spark, path) for path in (data_dir, outputs.path)}) == 1
+
+
+def carry_over(data_dir: str, outputs: Outputs, name: str) -> None:
+    """Make an input table, if there is one, the start of the output table of its name, once."""
+    if not is_same_folder(data_dir, outputs) and has_table(outputs.spark, data_dir, name):
+        outputs.table(name).append(read_table(outputs.spark, data_dir, name), CARRIED_OVER)
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:

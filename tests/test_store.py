@@ -8,6 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from gradewatch.session import shared_dir, small_frame
+from gradewatch.sources import files, store
+from gradewatch.sources.commits import CommitLog
 from gradewatch.sources.store import Outputs, StoredTable
 from gradewatch.sources.tables import has_table, read_table
 from tests.comparison import assert_same_rows
@@ -83,6 +85,56 @@ def test_a_stored_table_is_input_to_other_jobs(spark, outputs):
         read_table(spark, outputs.path, "other")
 
 
+def test_a_given_table_and_its_additions_are_one_table(spark, outputs):
+    spark.range(2).write.parquet(f"{outputs.path}/t.parquet")
+    outputs.table("t").append(spark.range(2, 3))
+    assert sorted(row.id for row in read_table(spark, outputs.path, "t").collect()) == [0, 1, 2]
+
+
+def test_appends_with_differing_columns_lose_none_also_when_merged(spark, outputs, monkeypatch):
+    monkeypatch.setattr(store, "MERGED_AT_ONCE", 3)
+    table = outputs.table("t")
+    for number in [*range(8), 0]:
+        rows = spark.range(number, number + 1).selectExpr("id", f"id AS c{number % 2}")
+        assert len(table.append(rows, f"batch-{number}").current_folders()) <= 3
+    found = sorted(table.read().select("id", "c0", "c1").collect())
+    assert found == [(n, None, n) if n % 2 else (n, n, None) for n in range(8)]
+
+
+def test_an_upsert_rewrites_only_the_days_that_it_touches(spark, outputs):
+    def rows(value: int, *keys: int):
+        listed = small_frame(spark, [{"k": key, "v": value} for key in keys], "k int, v int")
+        return listed.selectExpr("*", "date_from_unix_date(int(k div 10)) AS day")
+
+    table = outputs.table("t", ["day"]).upsert(rows(1, 1, 2, 11, 21, None), ["k"])
+    before = set(table.read().inputFiles())
+    table.upsert(rows(2, 2, None), ["k"], replacing=rows(0, 2, 21, None))
+    assert dict(table.read().select("k", "v").collect()) == {1: 1, 2: 2, 11: 1, None: 2}
+    (untouched,) = before & set(table.read().inputFiles())
+    assert "day=1970-01-02" in untouched
+
+
+def test_the_last_of_many_commits_is_found_without_listing_them(spark, outputs, monkeypatch):
+    log = CommitLog(spark, outputs.path)
+    for number in range(70):
+        log.commit({"number": number}, f"batch-{number}")
+    assert log.has_batch("batch-0") and not log.has_batch("batch-70")
+    looked_up, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *given: looked_up.append(given) or exists(*given))
+    monkeypatch.delattr(files, "matching")
+    assert log.state() == {"number": 69}
+    assert len(looked_up) < 16
+
+
+def test_a_batch_stopped_within_its_commit_is_not_done(spark, outputs, monkeypatch):
+    log = CommitLog(spark, outputs.path)
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "publish_text", lambda *_: None)
+        log.commit({}, "stopped")
+    log.commit({}, "other")
+    assert not log.has_batch("stopped")
+
+
 def test_outputs_default_to_new_folders_in_shared_storage(spark):
     first, second = Outputs(spark).path, Outputs(spark).path
     assert first != second
