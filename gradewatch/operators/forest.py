@@ -3,75 +3,88 @@
 A node has ``tree_no``, ``node_no`` (0 is the root), one share per label and, unless it is a leaf,
 a test: a value of ``feature_name`` at or below ``threshold`` leads to ``left_no``, any other to
 ``right_no``. A forest's probabilities are the mean shares of the leaves that a row reaches.
+
+The forest always goes to the rows, which are never multiplied or shuffled. One that is too large
+for a broadcast goes in parts, each a group of trees or a page of one tree, while the rows carry
+their sums from part to part.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewatch.functions.numeric import doubles
 from gradewatch.functions.rules import label_index
 from gradewatch.operators.classifiers import with_prediction
-from gradewatch.operators.joins import lookup
+from gradewatch.operators.ordering import with_position
+from gradewatch.operators.tree_walk import BROKEN, Nodes
 from gradewatch.schema import QUALITY, RecordSchema
-from gradewatch.session import BROADCAST_TREE_NODES, materialize, size_limit
+from gradewatch.session import (
+    BROADCAST_TREE_NODES,
+    broadcasted,
+    materialize,
+    ship_package,
+    size_limit,
+)
+
+# Each part costs a pass over the rows, so none is made smaller than these few megabytes.
+LEAST_PART_NODES = 50_000
+
 
-_BROKEN = "the forest is broken: it needs trees whose nodes all lead from a root to a leaf"
+def part_nodes(spark: SparkSession) -> int:
+    """The most nodes that one broadcast of a large forest holds."""
+    return max(size_limit(spark, BROADCAST_TREE_NODES), LEAST_PART_NODES)
 
 
-def _linked(
-    tree: np.ndarray, node: np.ndarray, left: np.ndarray, right: np.ndarray, is_inner: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the roots, and of each node's two children, among sorted nodes."""
-    roots = np.flatnonzero(node == 0)
-    trees, tree_ranks = np.unique(tree, return_inverse=True)
-    if not len(roots) or len(roots) != len(trees):
-        raise ValueError(_BROKEN)
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
 
-    # Trees and nodes may have any numbers; their ranks make one ascending address to search for.
-    numbers, node_ranks = np.unique(np.stack([node, left, right]), return_inverse=True)
-    addresses = tree_ranks * len(numbers) + node_ranks.reshape(3, -1)
-    own, wanted = addresses[0], addresses[1:].T
-    children = np.minimum(np.searchsorted(own, wanted), len(own) - 1)
 
-    # Every walk ends if each child exists and no node can be entered in two ways.
-    ways_in = np.bincount(np.concatenate([roots, children[is_inner].ravel()]))
-    if (own[children] != wanted)[is_inner].any() or ways_in.max() > 1:
-        raise ValueError(_BROKEN)
-    return roots, children
+def _lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
 @dataclass(frozen=True)
 class ForestClassifier:
-    """A forest of any depth. With ``max_depth``, the nodes at that depth count as leaves."""
+    """A forest of any size and depth."""
 
     nodes: DataFrame
     schema: RecordSchema = QUALITY
-    max_depth: int | None = None
 
     def cut(self, tree_count: int, max_depth: int) -> "ForestClassifier":
-        """The forest as if only its first trees had been grown, and only to this depth."""
-        first_trees = self.nodes.where(F.col("tree_no") < tree_count)
-        return replace(self, nodes=first_trees, max_depth=max_depth)
+        """A grown forest as if only its first trees had been grown, and only to this depth.
+
+        It relies on their numbering, in which node n has the children 2n + 1 and 2n + 2.
+        """
+        top = self.nodes.where(f"tree_no < {tree_count} AND node_no < {2 ** (max_depth + 1) - 1}")
+        tested = F.expr(f"if(node_no < {2**max_depth - 1}, feature_name, NULL)")
+        return replace(self, nodes=top.withColumn("feature_name", tested))
 
     def classify(self, rows: DataFrame) -> DataFrame:
-        """Send a forest that proves small to the rows; join the rows to a larger one."""
-        small = self._node_count <= size_limit(rows.sparkSession, BROADCAST_TREE_NODES)
-        scored = self._walk_in_memory(rows) if small else self._walk_by_joins(rows)
-        names = self.schema.probability_columns.values()
-        shares = {name: F.expr(f"_shares[{i}]") for i, name in enumerate(names)}
-        return with_prediction(
-            scored.withColumns(shares).drop("_shares"), self.schema, rounded=True
-        )
+        """Add the forest's grade. The size of its parts changes no digit of that."""
+        spark = rows.sparkSession
+        ship_package(spark)
+        rows = rows.withColumn("_sums", F.array_repeat(F.lit(0.0), len(self.schema.labels)))
+        if sum(self._tree_sizes.values()) <= size_limit(spark, BROADCAST_TREE_NODES):
+            rows = self._through_trees(rows, self._whole)
+        else:
+            for trees, size in self._parts(part_nodes(spark)):
+                rows = self._through_part(rows, trees, size)
+        names, tree_count = self.schema.probability_columns.values(), len(self._tree_sizes)
+        shares = {name: F.expr(f"_sums[{i}] / {tree_count}") for i, name in enumerate(names)}
+        return with_prediction(rows.withColumns(shares).drop("_sums"), self.schema, rounded=True)
 
     @cached_property
-    def _node_count(self) -> int:
-        return self.nodes.count()
+    def _tree_sizes(self) -> dict[int, int]:
+        return dict(sorted(self.nodes.groupBy("tree_no").count().collect()))
 
     @cached_property
     def _steps(self) -> DataFrame:
@@ -91,63 +104,60 @@ class ForestClassifier:
         )
 
     @cached_property
-    def _arrays(self) -> Broadcast:
-        """The nodes as arrays on every executor, with children addressed by array position."""
-        table = self._steps.toArrow().sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-        tree, node, feature, threshold, left, right = (c.to_numpy() for c in table.columns[:6])
-        roots, children = _linked(tree, node, left, right, is_inner=feature >= 0)
-        shares = table["shares"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-        arrays = roots, feature, threshold, children.astype(np.int32).ravel(), shares
-        return self.nodes.sparkSession.sparkContext.broadcast(arrays)
-
-    def _walk_in_memory(self, rows: DataFrame) -> DataFrame:
-        forest, depth = self._arrays, self.max_depth or self._node_count
-        width = len(self.schema.features)
-
+    def _whole(self) -> Broadcast:
+        context = self.nodes.sparkSession.sparkContext
+        return context.broadcast(Nodes.of(self._steps.toArrow()).whole_trees())
+
+    def _parts(self, limit: int) -> Iterator[tuple[DataFrame, int]]:
+        """Runs of trees with their number of nodes, which is over ``limit`` only for one tree."""
+        run, size = [], 0
+        for tree, own_size in self._tree_sizes.items():
+            if run and size + own_size > limit:
+                yield self._steps.where(F.col("tree_no").between(run[0], run[-1])), size
+                run, size = [], 0
+            run, size = [*run, tree], size + own_size
+        yield self._steps.where(F.col("tree_no") >= run[0]), size
+
+    def _through_part(self, rows: DataFrame, trees: DataFrame, size: int) -> DataFrame:
+        """Write out the rows with a part's shares added, so that its broadcast can be given up."""
+        spark, limit = rows.sparkSession, part_nodes(rows.sparkSession)
+        if size <= limit:
+            with broadcasted(spark, Nodes.of(trees.toArrow()).whole_trees()) as part:
+                return materialize(self._through_trees(rows, part))
+
+        _require_whole(trees)
+        placed = with_position(trees, ["node_no"], name="place")
+        rows = rows.withColumn("_waiting_at", F.lit(0).cast("long"))
+        # One sweep is enough where children have greater numbers than their parents, as usual.
+        while not rows.where("_waiting_at IS NOT NULL").isEmpty():
+            for number in range(math.ceil(size / limit)):
+                nodes = placed.where(f"(place - 1) div {limit} = {number}")
+                with broadcasted(spark, Nodes.of(nodes.toArrow())) as page:
+                    rows = materialize(self._through_page(rows, page))
+        return rows.drop("_waiting_at")
+
+    def _through_trees(self, rows: DataFrame, trees: Broadcast) -> DataFrame:
         @F.arrow_udf("array<double>")
-        def mean_leaf_shares(vectors: pa.Array) -> pa.Array:
-            roots, feature, threshold, children, shares = forest.value
-            values = vectors.flatten().to_numpy()
-            sums = np.zeros((len(vectors), shares.shape[1]))
-            for root in roots:
-                reached = np.full(len(vectors), root)
-                moving = np.arange(len(vectors))
-                for _ in range(depth):
-                    moving = moving[feature[reached[moving]] >= 0]
-                    if not len(moving):
-                        break
-                    node = reached[moving]
-                    goes_right = values[moving * width + feature[node]] > threshold[node]
-                    reached[moving] = children[2 * node + goes_right]
-                sums += shares[reached]
-            offsets = np.arange(len(vectors) + 1, dtype=np.int32) * shares.shape[1]
-            return pa.ListArray.from_arrays(offsets, (sums / len(roots)).ravel())
-
-        return rows.withColumn("_shares", mean_leaf_shares(doubles(self.schema.feature_names)))
-
-    def _walk_by_joins(self, rows: DataFrame) -> DataFrame:
-        """Move every row down every tree, one level per join."""
-        steps = materialize(self._steps)
-        rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        trees = steps.agg(F.collect_set("tree_no")).scalar()
-        walks = rows.select(
-            "_row",
-            doubles(self.schema.feature_names).alias("vector"),
-            F.expr("0L AS node_no"),
-            trees.alias("trees"),
-        ).selectExpr("_row", "vector", "explode(trees) AS tree_no", "node_no")
-        leaves = None
-        for level in range(self._node_count):
-            reached = materialize(lookup(walks, steps, ["tree_no", "node_no"], "left"))
-            if not reached.where("shares IS NULL").isEmpty():
-                break
-            ended = F.lit(True) if level == self.max_depth else F.expr("feature_no < 0")
-            arrived = reached.where(ended).select("_row", "shares")
-            leaves = arrived if leaves is None else leaves.unionByName(arrived)
-            onward = "if(vector[feature_no] <= threshold, left_no, right_no) AS node_no"
-            walks = reached.where(~ended).selectExpr("_row", "vector", "tree_no", onward)
-            if walks.isEmpty():
-                means = [F.expr(f"avg(shares[{i}])") for i in range(len(self.schema.labels))]
-                shares = leaves.groupBy("_row").agg(F.array(*means).alias("_shares"))
-                return rows.join(shares, "_row").drop("_row")
-        raise ValueError(_BROKEN)
+        def add_leaf_shares(vectors: pa.Array, sums: pa.Array) -> pa.Array:
+            return _lists(trees.value.add_leaf_shares(_matrix(vectors), _matrix(sums)))
+
+        vector = doubles(self.schema.feature_names)
+        return rows.withColumn("_sums", add_leaf_shares(vector, "_sums"))
+
+    def _through_page(self, rows: DataFrame, page: Broadcast) -> DataFrame:
+        @F.arrow_udf("_waiting_at bigint, _sums array<double>")
+        def advance(vectors: pa.Array, waiting_at: pa.Array, sums: pa.Array) -> pa.Array:
+            onward, summed = page.value.advance(_matrix(vectors), waiting_at, _matrix(sums))
+            return pa.StructArray.from_arrays([onward, _lists(summed)], ["_waiting_at", "_sums"])
+
+        state = ["_waiting_at", "_sums"]
+        moved = rows.withColumn("_moved", advance(doubles(self.schema.feature_names), *state))
+        return moved.withColumns({name: F.col("_moved")[name] for name in state}).drop("_moved")
+
+
+def _require_whole(tree: DataFrame) -> None:
+    """Refuse a tree that lacks its root or a child, or has a node with two ways in."""
+    entered = tree.where("feature_no >= 0").selectExpr("explode(array(left_no, right_no))")
+    with_root = entered.union(tree.sparkSession.range(1))
+    if not with_root.exceptAll(tree.select("node_no")).isEmpty():
+        raise ValueError(BROKEN)

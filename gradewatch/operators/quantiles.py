@@ -40,13 +40,19 @@ def approximate_quantiles(value: Column | str, parts: int) -> Column:
 
 
 def exact_quantiles(
-    rows: DataFrame, columns: Sequence[str], parts: int, *, by: Sequence[str] = ()
+    rows: DataFrame,
+    columns: Sequence[str],
+    parts: int,
+    *,
+    by: Sequence[str] = (),
+    row_count: int | None = None,
 ) -> DataFrame:
     """Cut the finite values of each column, per group, into ``parts`` equal parts.
 
     Returns ``by``, ``column_no`` and ``quantiles``: ``parts + 1`` values from the minimum to the
     maximum. Quantile k lies at position k * (n - 1) / parts of the n sorted values and is
-    interpolated linearly. A column without finite values gives no row.
+    interpolated linearly. A column without finite values gives no row. A ``row_count`` that is
+    known already saves a pass.
     """
 
     def neighbours(rounding: int) -> str:
@@ -55,7 +61,7 @@ def exact_quantiles(
         found = f"transform({inside}, place -> sorted[int(least(place - start, size(sorted) - 1))])"
         return f"sort_array(flatten(collect_list({found})))"
 
-    brackets = reduce(DataFrame.unionByName, _brackets(rows, columns, parts, by))
+    brackets = reduce(DataFrame.unionByName, _brackets(rows, columns, parts, by, row_count))
     around = brackets.groupBy(*by, "column_no", "n").agg(
         F.expr(f"{neighbours(0)} AS lows"), F.expr(f"{neighbours(parts - 1)} AS highs")
     )
@@ -69,7 +75,7 @@ def exact_quantiles(
 
 
 def _brackets(
-    rows: DataFrame, columns: Sequence[str], parts: int, by: Sequence[str]
+    rows: DataFrame, columns: Sequence[str], parts: int, by: Sequence[str], row_count: int | None
 ) -> Iterator[DataFrame]:
     """Tables of brackets that between them hold every wanted rank.
 
@@ -83,7 +89,7 @@ def _brackets(
         groups = materialize(large_groups(rows, by, limit))
         if not groups.isEmpty():
             small, large = (lookup(rows, groups, by, how) for how in ("left_anti", "left_semi"))
-    elif len(rows.inputFiles()) > _FEW_FILES or rows.count() > limit:
+    elif len(rows.inputFiles()) > _FEW_FILES or (row_count or rows.count()) > limit:
         small, large = None, rows
 
     if small is not None:

@@ -65,9 +65,8 @@ class Splits:
 
     def training_set(self, evaluated_on: str) -> TrainingSet:
         """The train split, once the split that it will be judged on has proved usable too."""
-        held_out = partial(count_classes, self.only(evaluated_on), evaluated_on)
-        train = partial(TrainingSet.of, self.only(TRAIN))
-        return concurrently(self.rows.sparkSession, [held_out, train])[1]
+        counts = count_classes(self.only(TRAIN, evaluated_on), [evaluated_on, TRAIN])
+        return TrainingSet.of(self.only(TRAIN), counts=counts[TRAIN])
 
 
 @dataclass(frozen=True)
@@ -78,27 +77,16 @@ class Trial:
     results: DataFrame
 
 
-def run_trial(
-    splits: Splits,
-    candidates: Mapping[str, ModelSettings],
-    settings: Settings,
-    side_by_side: bool = True,
-) -> Trial:
+def run_trial(splits: Splits, candidates: Mapping[str, ModelSettings], settings: Settings) -> Trial:
     """Train the candidates on the same rows, evaluate them on validation data and rank them.
 
-    Training ``side_by_side`` keeps the cluster busy, but each duration then includes waiting for
-    the others. Predictions are always timed one model at a time.
+    They take turns, so that no timing, which can decide a rank, includes waiting for another.
     """
     spark, validation = splits.rows.sparkSession, splits.only(VALIDATION)
     data = splits.training_set(evaluated_on=VALIDATION)
-    fits = [
-        partial(_timed, fit_classifier, data, options, settings.training.seed)
-        for options in candidates.values()
-    ]
-    fitted = concurrently(spark, fits) if side_by_side else [fit() for fit in fits]
-
     models, results = {}, []
-    for (name, options), (classifier, training_seconds) in zip(candidates.items(), fitted):
+    for name, options in candidates.items():
+        classifier, training_seconds = _timed(fit_classifier, data, options, settings.training.seed)
         models[name] = Model(splits.preprocessor, classifier, name, options.version)
         counts, prediction_seconds = _timed(confusions(classifier.classify(validation)).first)
         results.append(
@@ -205,6 +193,24 @@ def model_folder(outputs: Outputs, name: str) -> Outputs:
     return outputs.folder(f"models/{name}")
 
 
+def judge_champion(
+    report: DataFrame, predictions: DataFrame | None, folder: Outputs, gate: Gate
+) -> DataFrame:
+    """The decision on a champion report, given the champion's test predictions if there is one.
+
+    A champion's metrics are saved in ``test``, also if it is refused.
+    """
+    about = ["experiment_id", "champion_selected", "model_name", "model_version", "reason"]
+    counts = small_frame(folder.spark, [{"usable": False}], COUNTS_SCHEMA)
+    if predictions is not None:
+        counts = confusions(predictions)
+    tested = report.select(*about, counts.select(F.struct("*")).scalar().alias("counts"))
+    decisions = materialize(with_outcome(evaluate(tested.select(*about, "counts.*"), gate)))
+    if predictions is not None:
+        save_evaluation(decisions, [*about, "outcome"], folder.folder("test"))
+    return decisions
+
+
 def promote(experiment_id: str, splits: Splits, outputs: Outputs, gate: Gate) -> Row:
     """Test an experiment's saved champion and, if it passes, put it into production.
 
@@ -212,20 +218,16 @@ def promote(experiment_id: str, splits: Splits, outputs: Outputs, gate: Gate) ->
     """
     folder, test = experiment_folder(outputs, experiment_id), splits.only(TEST)
     report = folder.json("champion").read().withColumn("experiment_id", F.lit(experiment_id))
-    about = ["experiment_id", "champion_selected", "model_name", "model_version", "reason"]
-    counts = small_frame(outputs.spark, [{"usable": False}], COUNTS_SCHEMA)
+    predictions = None
     if name := report.first().model_name:
         model = load_model(model_folder(folder, name))
         if model.preprocessor != splits.preprocessor:
             raise ValueError(f"the splits have changed since {experiment_id} was trained on them")
-        count_classes(test, TEST)
-        counts = confusions(model.classifier.classify(test))
+        count_classes(test, [TEST])
+        predictions = model.classifier.classify(test)
 
-    tested = report.select(*about, counts.select(F.struct("*")).scalar().alias("counts"))
-    decisions = materialize(with_outcome(evaluate(tested.select(*about, "counts.*"), gate)))
+    decisions = judge_champion(report, predictions, folder, gate)
     decision = decisions.first()
-    if decision.champion_selected:
-        save_evaluation(decisions, [*about, "outcome"], folder.folder("test"))
     if decision.outcome == "PROMOTED":
         release(model, production_records(decisions), outputs)
     outputs.json("promotion_decision").replace(decisions)

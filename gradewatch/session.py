@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -127,6 +127,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def broadcasted(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Keep a value of bounded size on every executor for the length of a block."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def small_frame(spark: SparkSession, rows: list[dict], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few Python values. Going through Arrow keeps Python workers out of it."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -78,12 +78,13 @@ class LogisticSettings(ModelSettings):
 
 @dataclass(frozen=True)
 class ForestSettings(ModelSettings):
-    """Random forest."""
+    """Random forest. With ``sample_rows``, it is grown on about that many rows and not on all."""
 
     tree_count: int = 200
     max_depth: int = MAXIMUM_TREE_DEPTH
     minimum_split_rows: int = 2
     minimum_leaf_rows: int = 1
+    sample_rows: int = 0
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -91,6 +92,10 @@ class ForestSettings(ModelSettings):
         _require(1 <= self.max_depth <= MAXIMUM_TREE_DEPTH, "max_depth must be 1 to 30")
         _require(self.minimum_split_rows >= 2, "minimum_split_rows must be at least 2")
         _require(self.minimum_leaf_rows >= 1, "minimum_leaf_rows must be at least 1")
+        _require(
+            self.sample_rows == 0 or self.sample_rows >= 100,
+            "sample_rows must be at least 100, or 0 for all rows",
+        )
 
 
 @dataclass(frozen=True)
@@ -134,12 +139,17 @@ class Gate:
 
 @dataclass(frozen=True)
 class DriftSettings:
-    """Binning and thresholds of the population stability index."""
+    """Binning and thresholds of the population stability index, and what it is measured against.
+
+    That is the baseline saved in the folder ``baseline_dir`` or, without one, ``reference_table``.
+    """
 
     bin_count: int = 10
     minimum_rows: int = 30
     warning_threshold: float = 0.10
     drift_threshold: float = 0.25
+    reference_table: str = "quality_records"
+    baseline_dir: str = ""
 
     def __post_init__(self) -> None:
         _require(self.bin_count >= 2, "bin_count must be at least 2")
