@@ -44,9 +44,13 @@ class Preprocessor:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, features: Sequence[str], settings: PreprocessingSettings
+        cls,
+        train: DataFrame,
+        features: Sequence[str],
+        settings: PreprocessingSettings,
+        row_count: int | None = None,
     ) -> "Preprocessor":
-        return fit_preprocessors(train, features, [settings.strategy], settings.scale)[0]
+        return fit_preprocessors(train, features, [settings.strategy], settings.scale, row_count)[0]
 
     @classmethod
     def from_table(cls, table: DataFrame, features: Sequence[str]) -> "Preprocessor":
@@ -78,15 +82,19 @@ class Preprocessor:
 
 
 def fit_preprocessors(
-    train: DataFrame, features: Sequence[str], strategies: Sequence[str], scale: bool = True
+    train: DataFrame,
+    features: Sequence[str],
+    strategies: Sequence[str],
+    scale: bool = True,
+    row_count: int | None = None,
 ) -> list[Preprocessor]:
     """One preprocessor per imputation strategy.
 
     The mean and deviation after filling follow from those of the observed values, so all
-    strategies share one pass for them.
+    strategies share one pass for them. A ``row_count`` that is known already saves another.
     """
     require_numeric(train, features)
-    finders = {"median": _medians, "most_frequent": _modes}
+    finders = {"median": partial(_medians, row_count=row_count), "most_frequent": _modes}
     searched = [strategy for strategy in strategies if strategy in finders]
     moments, *found = concurrently(
         train.sparkSession,
@@ -129,8 +137,8 @@ def _moments(train: DataFrame, features: Sequence[str], sketch_median: bool) ->
     return {row.column_no: row for row in moments.where("observed_count > 0").collect()}
 
 
-def _medians(train: DataFrame, features: Sequence[str]) -> dict[int, float]:
-    halves = exact_quantiles(train, features, 2)
+def _medians(train: DataFrame, features: Sequence[str], row_count: int | None) -> dict[int, float]:
+    halves = exact_quantiles(train, features, 2, row_count=row_count)
     return dict(halves.selectExpr("column_no", "quantiles[1]").collect())
 
 

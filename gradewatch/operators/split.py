@@ -10,20 +10,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gradewatch.functions import sql
 from gradewatch.functions.hashing import fingerprint
-from gradewatch.operators.joins import join_on
+from gradewatch.functions.numeric import total
+from gradewatch.functions.rules import label_index
+from gradewatch.operators.joins import join_on, lookup
+from gradewatch.operators.ordering import with_position
 from gradewatch.schema import TEST, TRAIN, VALIDATION
-from gradewatch.session import TASK_ROWS, materialize, size_limit, small_frame
+from gradewatch.session import TASK_ROWS, materialize, size_limit
 from gradewatch.settings import SplitSettings
 
-# A column with more distinct values than this is an identifier, not a class.
-MAXIMUM_STRATA = 100_000
-
 # With more buckets than this, counting them within a task would no longer shrink the shuffle.
 _MOST_BUCKET_BITS = 17
 
@@ -44,15 +43,6 @@ def split_sizes(row_count: int, settings: SplitSettings) -> dict[str, int]:
     return sizes
 
 
-def apportion(seats: int, weights: Sequence[int]) -> list[int]:
-    """Share ``seats`` in proportion to ``weights`` by largest remainder; ties go to the earlier."""
-    whole = sum(weights)
-    shares = [divmod(seats * weight, whole) for weight in weights]
-    spare = seats - sum(floor for floor, _ in shares)
-    favoured = set(sorted(range(len(shares)), key=lambda i: -shares[i][1])[:spare])
-    return [floor + (i in favoured) for i, (floor, _) in enumerate(shares)]
-
-
 @dataclass(frozen=True)
 class Split:
     """Rows with a ``split_name``, and the size that each split is meant to have."""
@@ -62,11 +52,9 @@ class Split:
 
     def summarize(self, written: DataFrame, label: str) -> DataFrame:
         """The ``split_summary`` of the rows as written. Refuses them unless the sizes are right."""
-        summary = split_summary(written, label)
-        splits = summary.toArrow()
-        actual = dict(zip(splits["split_name"].to_pylist(), splits["row_count"].to_pylist()))
-        self.check(actual)
-        return written.sparkSession.createDataFrame(splits, summary.schema)
+        summary = materialize(split_summary(written, label))
+        self.check(dict(summary.select("split_name", "row_count").collect()))
+        return summary
 
     def check(self, actual: Mapping[str, int]) -> None:
         """Refuse actual sizes that are not the expected ones."""
@@ -76,25 +64,67 @@ class Split:
 
 @dataclass(frozen=True)
 class Strata:
-    """The classes that a split keeps in proportion, with their sizes. Earlier ones win ties."""
+    """The classes that a split keeps in proportion, of which there may be any number.
+
+    ``sizes`` has each class as ``_stratum``, its ``rows``, and a ``precedence`` for ties.
+    """
 
     column: Column
-    sizes: Mapping[object, int]
+    sizes: DataFrame
+    class_count: int
+    row_count: int
+    largest: int
 
     @classmethod
     def of(cls, rows: DataFrame, name: str, order: Sequence[str] = ()) -> "Strata":
-        """The values of a column: those of ``order`` first, then ascending, null last."""
-        sizes = dict(rows.groupBy(name).count().take(MAXIMUM_STRATA + 1))
-        if len(sizes) > MAXIMUM_STRATA:
-            raise ValueError(f"cannot stratify by {name}: over {MAXIMUM_STRATA} distinct values")
-        rank = {value: place for place, value in enumerate(order)}
-        values = sorted(sizes, key=lambda value: (rank.get(value, len(rank)), value is None, value))
-        return cls(F.col(name), {value: sizes[value] for value in values})
+        """The values of a column. Ties go to those of ``order``, then ascending, null last."""
+        counted = rows.groupBy(F.col(name).alias("_stratum")).agg(F.count("*").alias("rows"))
+        listed = [F.coalesce(label_index("_stratum", order), F.lit(len(order)))] if order else []
+        precedence = F.struct(*listed, F.isnull("_stratum"), "_stratum")
+        sizes = materialize(counted.withColumn("precedence", precedence))
+        extent = sizes.agg(F.count("*"), total(F.col("rows")), F.max("rows")).first()
+        return cls(F.col(name), sizes, *extent)
 
     @classmethod
     def single(cls, row_count: int) -> "Strata":
         """All rows as one class, for a split without stratification."""
-        return cls(F.lit(0), {0: row_count})
+        columns = "0 AS _stratum", f"{row_count}L AS rows", "0 AS precedence"
+        sizes = SparkSession.active().range(1, numPartitions=1).selectExpr(*columns)
+        return cls(F.lit(0), sizes, 1, row_count, row_count)
+
+    @property
+    def are_few(self) -> bool:
+        """Whether one task may hold a row or two for each class."""
+        return self.class_count <= size_limit(self.sizes.sparkSession, TASK_ROWS)
+
+    def attach(self, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        """Join ``rows`` to a ``table`` that has a row or two for each class."""
+        if self.are_few:
+            return join_on(rows, F.broadcast(table), keys, how)
+        return lookup(rows, materialize(table), keys, how)
+
+    def ends(self, test_rows: int, validation_rows: int) -> DataFrame:
+        """Per class, the ranks at which its test rows and its validation rows end."""
+        tested = self._apportion(self.sizes, test_rows, self.row_count, "test_end")
+        left = tested.withColumn("rows", F.expr("rows - test_end"))
+        both = self._apportion(left, validation_rows, self.row_count - test_rows, "drawn")
+        return both.selectExpr("_stratum", "test_end", "test_end + drawn AS validation_end")
+
+    def _apportion(self, classes: DataFrame, seats: int, whole: int, name: str) -> DataFrame:
+        """Share ``seats`` by largest remainder among classes whose ``rows`` add up to ``whole``."""
+        claim = f"CAST(rows AS DECIMAL(19, 0)) * CAST({seats} AS DECIMAL(18, 0))"
+        shares = classes.selectExpr(
+            "*", f"{claim} div {whole}L AS sure", f"bigint({claim} % {whole}L) AS remainder"
+        )
+        order = F.desc("remainder"), "precedence"
+        if self.are_few:
+            ranked = shares.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+            given = F.sum("sure").over(Window.partitionBy())
+        else:
+            ranked = with_position(shares, order, name="place")
+            given = F.lit(ranked.agg(F.sum("sure")).first()[0])
+        spare = (F.col("place") <= seats - given).cast("long")
+        return ranked.select(*classes.columns, (F.col("sure") + spare).alias(name))
 
 
 def exact_split(
@@ -104,50 +134,37 @@ def exact_split(
 
     Test is apportioned among the strata first, then validation among what remains.
     """
-    spark, counts = rows.sparkSession, list(strata.sizes.values())
-    sizes = split_sizes(sum(counts), settings)
-    test = apportion(sizes[TEST], counts)
-    validation = apportion(sizes[VALIDATION], [count - drawn for count, drawn in zip(counts, test)])
-
+    sizes = split_sizes(strata.row_count, settings)
     drawn = rows.withColumns({"_stratum": strata.column, "_draw": fingerprint(key, settings.seed)})
-    layout = StructType().add("_stratum", drawn.schema["_stratum"].dataType)
-    ends = small_frame(
-        spark,
-        [
-            {"_stratum": value, "test_end": first, "validation_end": first + second}
-            for value, first, second in zip(strata.sizes, test, validation)
-        ],
-        layout.add("test_end", "long").add("validation_end", "long"),
-    )
-    limits = materialize(_last_draws(drawn, ends, max(counts)))
+    limits = materialize(_last_draws(drawn, strata.ends(sizes[TEST], sizes[VALIDATION]), strata))
     split_name = F.expr(
         f"""CASE WHEN _draw <= _last_test THEN '{TEST}'
                  WHEN _draw <= _last_validation THEN '{VALIDATION}'
                  ELSE '{TRAIN}' END AS split_name"""
     )
-    assigned = join_on(drawn, F.broadcast(limits), ["_stratum"], "left")
+    assigned = strata.attach(drawn, limits, ["_stratum"], "left")
     return Split(assigned.select(*rows.columns, split_name), sizes)
 
 
-def _last_draws(drawn: DataFrame, ends: DataFrame, largest_stratum: int) -> DataFrame:
+def _last_draws(drawn: DataFrame, ends: DataFrame, strata: Strata) -> DataFrame:
     """Per stratum, the draws at the ranks where test and validation end; null at rank 0."""
-    if largest_stratum <= size_limit(drawn.sparkSession, TASK_ROWS):
+    if strata.largest <= size_limit(drawn.sparkSession, TASK_ROWS):
         draws = drawn.selectExpr("_stratum", "_draw", "0L AS bucket")
         boundary = ends.selectExpr("*", "0L AS bucket", "0L AS before")
     else:
         # About as many buckets as rows in each, so that neither sort below is large.
-        bits = min((largest_stratum.bit_length() + 1) // 2, _MOST_BUCKET_BITS)
+        bits = min((strata.largest.bit_length() + 1) // 2, _MOST_BUCKET_BITS)
         bucket = f"shiftright(_draw.high, {64 - bits}) AS bucket"
         draws = drawn.selectExpr("_stratum", "_draw", bucket)
         sizes = draws.groupBy("_stratum", "bucket").agg(F.count("*").alias("size"))
         so_far = F.sum("size").over(Window.partitionBy("_stratum").orderBy("bucket"))
         placed = sizes.withColumn("before", so_far - F.col("size"))
-        boundary = join_on(placed, F.broadcast(ends), ["_stratum"], "inner").where(
+        boundary = strata.attach(placed, ends, ["_stratum"], "inner").where(
             "test_end - before BETWEEN 1 AND size OR validation_end - before BETWEEN 1 AND size"
         )
     in_bucket = Window.partitionBy("_stratum", "bucket").orderBy("_draw")
     return (
-        join_on(draws, F.broadcast(boundary), ["_stratum", "bucket"], "inner")
+        strata.attach(draws, boundary, ["_stratum", "bucket"], "inner")
         .withColumn("place", F.col("before") + F.row_number().over(in_bucket))
         .where("place IN (test_end, validation_end)")
         .groupBy("_stratum")

@@ -61,10 +61,11 @@ def prepare_training_data(
     )
 
     split = _split_records(usable, labels, settings)
-    train = split.rows.where(_IS_TRAIN)
-    preprocessor = Preprocessor.fit(train, QUALITY.feature_names, settings.preprocessing)
-    columns = ["record_id", "split_name", QUALITY.label, *QUALITY.feature_names]
-    scaled = preprocessor.transform(split.rows.select(*columns))
+    features = QUALITY.feature_names
+    assigned = materialize(split.rows.select("record_id", "split_name", QUALITY.label, *features))
+    train = assigned.where(_IS_TRAIN)
+    preprocessor = Preprocessor.fit(train, features, settings.preprocessing, split.sizes[TRAIN])
+    scaled = preprocessor.transform(assigned)
     splits = outputs.table("splits", ["split_name"]).replace(scaled).read()
 
     summary = split.summarize(splits, QUALITY.label)
@@ -75,8 +76,9 @@ def prepare_training_data(
 
 
 def _split_records(usable: DataFrame, labels: Strata, settings: Settings) -> Split:
-    validation.require_enough_of_each_label(labels.sizes, settings.validation.minimum_rows)
-    strata = labels if settings.split.stratify else Strata.single(sum(labels.sizes.values()))
+    per_label = dict(labels.sizes.select("_stratum", "rows").collect())
+    validation.require_enough_of_each_label(per_label, settings.validation.minimum_rows)
+    strata = labels if settings.split.stratify else Strata.single(labels.row_count)
     return exact_split(usable, ["record_id"], strata, settings.split)
 
 
