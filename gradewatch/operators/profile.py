@@ -1,8 +1,7 @@
 """The ten quality measurements of a real table, ready to be graded."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from gradewatch.functions import sql
 from gradewatch.functions.hashing import fingerprint
-from gradewatch.functions.numeric import finite_or_null, missing_count, ratio
+from gradewatch.functions.numeric import finite_or_null, missing_count, ratio, total
 from gradewatch.functions.times import HOUR_SECONDS, as_instant, seconds_between
 from gradewatch.operators.joins import lookup
 from gradewatch.operators.quantiles import approximate_quantiles, exact_quantiles, finite_values
@@ -77,26 +76,16 @@ def profile(
 ) -> DataFrame:
     """The measurements of the whole table, or of each group; ``by`` columns are not measured.
 
-    Each kind of count is its own aggregation over just the columns it needs, and they run side by
-    side. Outliers are pooled over the floating-point columns. Freshness is null without a time.
+    Once the quartiles are known it takes two scans: one of all columns, and one of the keys.
+    Outliers are pooled over the floating-point columns. Freshness is null without a time.
     """
     columns = [column for column in table.schema if column.name not in by]
-    floating = [c.name for c in columns if isinstance(c.dataType, (DoubleType, FloatType))]
-    complete_keys = table.select(*by, *expected.primary_key).where(_none_null(expected.primary_key))
-    contents = table.withColumn("_content", fingerprint(column.name for column in columns))
-    parts = [
-        _cell_counts(table, expected, by),
-        _distinct_count(contents.select(*by, "_content.*"), by, "distinct_rows"),
-        _distinct_count(complete_keys, by, "distinct_keys"),
-    ]
-    if expected.foreign_key:
-        parts.append(_reference_counts(table, expected.foreign_key, by))
-    if floating:
-        parts.append(_outlier_counts(table, floating, by))
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    stacked = _row_counts(table, expected, by).unionByName(
+        _key_counts(table, expected, by), allowMissingColumns=True
+    )
     counts = stacked.groupBy(*by).agg(
         F.max("newest").alias("newest"),
-        *[F.expr(f"{f'sum({n})' if n in stacked.columns else '0'} AS {n}") for n in _COUNTS],
+        *[(total(F.col(n)) if n in stacked.columns else F.lit(0)).alias(n) for n in _COUNTS],
     )
 
     types = {column.name: column.dataType.simpleString() for column in columns}
@@ -109,7 +98,7 @@ def profile(
         ratio("missing_cells", F.expr(f"row_count * {len(columns)}")).alias("missing_value_ratio"),
         ratio(F.expr("row_count - distinct_rows"), "row_count").alias("duplicate_row_ratio"),
         ratio("ill_typed_cells", "typed_cells").alias("invalid_type_ratio"),
-        ratio(F.expr("coalesce(distinct_keys, 0)"), "row_count", 1).alias("primary_key_uniqueness"),
+        ratio("distinct_keys", "row_count", 1).alias("primary_key_uniqueness"),
         ratio("matched_rows", "referring_rows", 1).alias("foreign_key_match_ratio"),
         F.expr(f"{changes}L AS schema_change_count"),
         ratio("outliers", "finite_cells").alias("outlier_ratio"),
@@ -121,48 +110,83 @@ def _none_null(names: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{sql.quoted(name)} IS NOT NULL" for name in names))
 
 
-def _distinct_count(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    return rows.distinct().groupBy(*by).agg(F.count("*").alias(name))
-
-
-def _cell_counts(table: DataFrame, expected: Expectations, by: Sequence[str]) -> DataFrame:
-    typed, ill_typed = F.lit(0), F.lit(0)
-    for name, fits in expected.type_checks.items():
-        present = missing_count([table.schema[name]]) == 0
-        typed += F.count_if(present)
-        ill_typed += F.count_if(present & ~fits(name))
-    return table.groupBy(*by).agg(
-        F.count("*").alias("row_count"),
-        F.sum(missing_count(c for c in table.schema if c.name not in by)).alias("missing_cells"),
-        typed.alias("typed_cells"),
-        ill_typed.alias("ill_typed_cells"),
+def _row_counts(table: DataFrame, expected: Expectations, by: Sequence[str]) -> DataFrame:
+    """The counts of rows and cells for each distinct content, of which only a hash is shuffled."""
+    columns = [column for column in table.schema if column.name not in by]
+    per_row = {"row_count": F.lit(1), "missing_cells": missing_count(columns)}
+    typed = {name: missing_count([table.schema[name]]) == 0 for name in expected.type_checks}
+    per_row["typed_cells"] = _how_many(typed.values())
+    per_row["ill_typed_cells"] = _how_many(
+        typed[name] & ~fits(name) for name, fits in expected.type_checks.items()
+    )
+    if floating := [c.name for c in columns if isinstance(c.dataType, (DoubleType, FloatType))]:
+        table = _with_fences(table, floating, by)
+        values = list(map(finite_or_null, floating))
+        per_row["finite_cells"] = _how_many(map(F.isnotnull, values))
+        per_row["outliers"] = _how_many(
+            ~value.between(F.col(f"_low_{number}"), F.col(f"_high_{number}"))
+            for number, value in enumerate(values)
+        )
+    contents = table.withColumn("_content", fingerprint(column.name for column in columns))
+    counted = contents.groupBy(*by, "_content.high", "_content.low").agg(
         F.max(sql.quoted(expected.time_column)).alias("newest"),
+        *(F.sum(count).alias(name) for name, count in per_row.items()),
     )
+    return counted.select(*by, "newest", *per_row, F.lit(1).alias("distinct_rows"))
 
 
-def _reference_counts(table: DataFrame, key: ForeignKey, by: Sequence[str]) -> DataFrame:
-    """Rows with a foreign key and those found. Counting per key first takes the skew out."""
-    uses = table.where(_none_null(key.columns)).groupBy(*by, *key.columns)
-    parents = key.parent.toDF(*key.columns).distinct().withColumn("_found", F.lit(True))
-    return (
-        uses.agg(F.count("*").alias("_rows"))
-        .join(parents, list(key.columns), "left")
-        .groupBy(*by)
-        .agg(
-            F.expr("sum(_rows) AS referring_rows"),
-            F.expr("sum(if(_found, _rows, 0)) AS matched_rows"),
-        )
-    )
+def _how_many(conditions: Iterable[Column]) -> Column:
+    return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
 
 
-def _outlier_counts(table: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    quartiles = exact_quantiles(table, columns, 4, by=by).select(
-        *by, "column_no", F.expr("quantiles[1] AS q1"), F.expr("quantiles[3] AS q3")
-    )
-    values = lookup(finite_values(table, columns, by), materialize(quartiles), [*by, "column_no"])
-    return values.groupBy(*by).agg(
-        F.expr("count(*) AS finite_cells"), F.expr(f"count_if({_IS_OUTLIER}) AS outliers")
+def _with_fences(table: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Add ``_low_i`` and ``_high_i``, beyond which a value of column i is an outlier."""
+    reach = f"{sql.double(FENCE_WIDTH)} * (quantiles[3] - quantiles[1])"
+    sides = {"low": f"quantiles[1] - {reach}", "high": f"quantiles[3] + {reach}"}
+    fences = [
+        F.expr(f"max(if(column_no = {number}, {fence}, NULL)) AS _{side}_{number}")
+        for number in range(len(columns))
+        for side, fence in sides.items()
+    ]
+    per_group = exact_quantiles(table, columns, 4, by=by).groupBy(*by).agg(*fences)
+    if by:
+        return lookup(table, materialize(per_group), by, "left")
+    found = per_group.first().asDict()
+    return table.withColumns({name: F.lit(value).cast("double") for name, value in found.items()})
+
+
+def _key_counts(table: DataFrame, expected: Expectations, by: Sequence[str]) -> DataFrame:
+    """Distinct primary keys, and the rows with a foreign key and those whose parent is found.
+
+    Each row is counted under its primary and under its foreign key in one aggregation. That also
+    takes the skew out of the join with the parent.
+    """
+    foreign = expected.foreign_key
+    if foreign is None:
+        keys = table.select(*by, *expected.primary_key).where(_none_null(expected.primary_key))
+        return keys.distinct().select(*by, F.lit(1).alias("distinct_keys"))
+
+    is_own = F.col("_is_own")
+    is_complete = F.when(is_own, _none_null(expected.primary_key))
+    own = {f"_own_{i}": name for i, name in enumerate(expected.primary_key)}
+    parent = {f"_parent_{i}": name for i, name in enumerate(foreign.columns)}
+    per_parent = (
+        table.withColumn("_is_own", F.explode(F.lit([True, False])))
+        .where(is_complete.otherwise(_none_null(foreign.columns)))
+        .groupBy(
+            *by,
+            is_own,
+            *(F.when(is_own, F.col(sql.quoted(name))).alias(key) for key, name in own.items()),
+            *(F.when(~is_own, F.col(sql.quoted(name))).alias(key) for key, name in parent.items()),
+        )
+        .agg(F.count_if(~is_own).alias("_rows"))
+        .groupBy(*by, *parent)
+        .agg(F.count_if(is_own).alias("distinct_keys"), F.sum("_rows").alias("referring_rows"))
     )
+    parents = foreign.parent.toDF(*parent).distinct().withColumn("_found", F.lit(True))
+    matched = F.expr("if(_found, referring_rows, 0) AS matched_rows")
+    joined = per_parent.join(parents, list(parent), "left")
+    return joined.select(*by, "distinct_keys", "referring_rows", matched)
 
 
 def estimate_profile(
