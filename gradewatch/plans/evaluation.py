@@ -131,5 +131,5 @@ def promote_champion(
     tested = decisions.where("champion_selected")
     save_evaluation(tested, [*about, "reason"], outputs.folder("test"), by=["experiment_id"])
     records = promotion.production_records(decisions)
-    outputs.json("production_records").upsert(records, ["experiment_id"])
+    outputs.json("production_records").upsert(records, ["experiment_id"], replacing=decisions)
     return decisions.select("experiment_id", *about, *_HEADLINE_METRICS)

@@ -8,7 +8,7 @@ from gradewatch.operators.evaluation import evaluate
 from gradewatch.operators.ranking import candidate_order, ranked_shortlist
 from gradewatch.plans import evaluation
 from gradewatch.session import small_frame
-from gradewatch.settings import Gate
+from gradewatch.settings import Gate, Settings
 
 
 def _evaluate(spark, confusion: list[int], gate: Gate):
@@ -85,3 +85,13 @@ def test_promotion_records_only_winners_and_explains_refusals(spark, sample_dir,
         assert ("poor_recall" in row.reason) == (row.poor_recall < 0.85)
     matrices = outputs.folder("test").csv("confusion_matrix").read()
     assert matrices.count() == 3 * (len(promoted) + len(refused))
+
+
+def test_a_stricter_rerun_withdraws_the_records_of_refused_experiments(spark, sample_dir, outputs):
+    first = evaluation.promote_champion(spark, sample_dir, outputs.path)
+    strict = Settings(promotion_gate=Gate(0.92, 0.92))
+    second = evaluation.promote_champion(spark, sample_dir, outputs.path, strict)
+    before, after = (run.where("outcome = 'PROMOTED'") for run in (first, second))
+    assert 0 < after.count() < before.count()
+    records = outputs.json("production_records").read().select("experiment_id")
+    assert sorted(records.collect()) == sorted(after.select("experiment_id").collect())
