@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from gradewatch.functions import sql
 from gradewatch.functions.csv_text import csv_cells, data_cell, is_blank
 from gradewatch.functions.hashing import fingerprint
-from gradewatch.functions.numeric import parsed_number, ratio
-from gradewatch.functions.rules import is_label, is_valid_record
+from gradewatch.functions.numeric import all_finite, parsed_number, ratio
+from gradewatch.functions.rules import broken_rule, is_label, is_valid_record
 from gradewatch.operators.joins import lookup
 from gradewatch.schema import QUALITY, RecordSchema
 from gradewatch.session import materialize
@@ -38,7 +38,7 @@ class Uploads:
     """CSV files split into ``headers``, one per file, and data ``rows``.
 
     A row has the text of each of the schema's columns, and the texts of the file's other columns
-    in ``other_cells``. A missing cell is null.
+    in ``other_cells``. A missing cell is null, but ``written`` has the schema's cells as they are.
     """
 
     headers: DataFrame
@@ -79,7 +79,8 @@ class Uploads:
             for i, name in enumerate(schema.columns)
         ]
         others = f"transform(other_places, place -> {data_cell('raw_cells', 'place')})"
-        rows = split.selectExpr("upload_id", "line_no", *cells, f"{others} AS other_cells")
+        written = "transform(places, place -> get(raw_cells, place)) AS written"
+        rows = split.selectExpr("upload_id", "line_no", *cells, f"{others} AS other_cells", written)
         return cls(headers, rows, schema)
 
     def records(self) -> DataFrame:
@@ -188,6 +189,46 @@ class Uploads:
         )
         return reported.where("code != 'UNKNOWN_LABEL'").unionByName(named)
 
+    def invalid_cells(self) -> DataFrame:
+        """Each cell that breaks a rule: line, ``column_name``, first ``rule`` and ``cell_text``.
+
+        Files that lack a column are not checked. The text is null if the line ends before it.
+        """
+        complete = self.headers.where("size(missing_columns) = 0").select("upload_id")
+        rows = lookup(self.rows, complete, ["upload_id"], "left_semi")
+        missing = F.array(*(F.isnull(sql.quoted(name)) for name in self.schema.columns))
+        typed = self._typed(rows.withColumn("missing", missing))
+        checked = sql.with_computed(typed, "is_valid", is_valid_record(self.schema))
+
+        rules = [
+            F.when(F.isnull(sql.quoted(field.name)), "NOT_A_NUMBER").otherwise(broken_rule(field))
+            for field in self.schema.features
+        ]
+        rules.append(F.when(self._has_unknown_label(), "UNKNOWN_LABEL"))
+        cells = checked.where("NOT is_valid").select(
+            "*", F.posexplode(F.array(*rules)).alias("place", "rule")
+        )
+        return cells.where("missing[place] OR rule IS NOT NULL").select(
+            "upload_id",
+            "line_no",
+            F.get(sql.strings(self.schema.columns), "place").alias("column_name"),
+            F.expr("if(missing[place], 'MISSING', rule) AS rule"),
+            F.expr("written[place] AS cell_text"),
+        )
+
+    def reference_verdicts(self, records: DataFrame) -> DataFrame:
+        """Per file, the ``reason`` why its typed ``records`` are no drift reference, or null."""
+        names = self.schema.feature_names
+        counts = records.groupBy("upload_id").agg(
+            F.count_if(~all_finite(names)).alias("incomplete_row_count")
+        )
+        absent = F.array_intersect("missing_columns", sql.strings(names)).alias("missing_columns")
+        reason = """CASE WHEN incomplete_row_count IS NULL THEN 'EMPTY_DATASET'
+                         WHEN size(missing_columns) > 0 THEN 'MISSING_COLUMN'
+                         WHEN incomplete_row_count > 0 THEN 'NOT_A_FINITE_NUMBER' END"""
+        counted = self.headers.select("upload_id", absent).join(counts, "upload_id", "left")
+        return counted.withColumn("reason", F.expr(reason))
+
     def profiles(self) -> DataFrame:
         """The quality measurements that an untyped file allows, one row per file."""
         cells = F.expr("row_count * column_count")

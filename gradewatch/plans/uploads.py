@@ -5,26 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradewatch.operators.joins import lookup
 from gradewatch.operators.ordering import with_position
 from gradewatch.operators.uploads import Uploads, with_absent_files
+from gradewatch.schema import QUALITY
 from gradewatch.session import materialize, small_frame
 from gradewatch.settings import DEFAULTS, Settings
 from gradewatch.sources import files
 from gradewatch.sources.layouts import LAYOUTS
 from gradewatch.sources.store import Outputs
-from gradewatch.sources.tables import read_lines, read_table, spread
+from gradewatch.sources.tables import carry_over, read_lines, read_table, spread
 
 __all__ = [
     "dataset_file_issues",
     "import_csv_files",
+    "import_valid_uploads",
+    "invalid_upload_rows",
     "profile_uploaded_files",
     "read_quality_csv",
     "validate_csv_files",
     "validate_dataset_files",
 ]
 
+# A file's report has one page for each stretch of this many line numbers with findings.
+_PAGE_LINES = 10_000
 
-def _uploads(spark: SparkSession, data_dir: str) -> Uploads:
+
+def read_uploads(spark: SparkSession, data_dir: str) -> Uploads:
+    """The files in ``upload_lines``, each read by its own header."""
     return Uploads.parse(spread(read_table(spark, data_dir, "upload_lines")))
 
 
@@ -50,7 +58,7 @@ def validate_dataset_files(
     the one report says FILE_NOT_FOUND.
     """
     try:
-        uploads, absent = _uploads(spark, data_dir), None
+        uploads, absent = read_uploads(spark, data_dir), None
     except FileNotFoundError:
         uploads = Uploads.parse(small_frame(spark, [], LAYOUTS["upload_lines"]))
         path = f"{data_dir}/upload_lines.parquet"
@@ -79,16 +87,36 @@ def dataset_file_issues(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List every issue of every uploaded file, so that its sender knows what to fix."""
-    uploads = _uploads(spark, data_dir)
+    uploads = read_uploads(spark, data_dir)
     issues = uploads.issues(materialize(uploads.tallies()), settings.validation.minimum_rows)
     return issues.drop("message")
 
 
+def invalid_upload_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Tell the sender of each file which lines are invalid, in which column, and why.
+
+    Saves ``invalid_row_reports``: per file, a JSON document with its invalid lines, unknown labels
+    and findings. That of a very long file comes in several pages.
+    """
+    findings = materialize(read_uploads(spark, data_dir).invalid_cells())
+    page = F.expr(f"line_no div {_PAGE_LINES} AS page")
+    unknown_label = F.expr("if(rule = 'UNKNOWN_LABEL', cell_text, NULL)")
+    reports = findings.groupBy("upload_id", page).agg(
+        F.sort_array(F.collect_set("line_no")).alias("invalid_lines"),
+        F.sort_array(F.collect_set(unknown_label)).alias("unknown_labels"),
+        F.sort_array(F.collect_list(F.struct(*findings.columns[1:]))).alias("findings"),
+    )
+    Outputs(spark, output_dir).json("invalid_row_reports").replace(reports)
+    return findings
+
+
 def read_quality_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Read uploaded files with differing headers into one typed table, and save it."""
-    records = _uploads(spark, data_dir).records()
+    records = read_uploads(spark, data_dir).records()
     return Outputs(spark, output_dir).table("uploaded_records").replace(records).read()
 
 
@@ -98,13 +126,62 @@ def import_csv_files(
     """Turn CSV files into the ``quality_records`` table that preparation and training read."""
     if absent := [path for path in paths if not files.exists(spark, path)]:
         raise FileNotFoundError(f"FILE_NOT_FOUND: {absent}")
+    outputs = Outputs(spark, output_dir)
+    given, last_id = f"{outputs.path}/quality_records.parquet", 0
+    if files.exists(spark, given):
+        last_id = _last_id(spark.read.parquet(files.literal(given)))
     rows = Uploads.parse(read_lines(spark, paths, "upload_id")).records()
-    records = with_position(rows, ["upload_id", "line_no"], name="record_id").withColumns(
-        {"dataset_id": F.lit(None).cast("long"), "measured_at": F.current_timestamp()}
+    return outputs.table("quality_records").replace(_as_records(rows, last_id)).read()
+
+
+def _last_id(records: DataFrame) -> int:
+    return records.agg(F.coalesce(F.max("record_id"), F.lit(0))).first()[0]
+
+
+def _as_records(rows: DataFrame, last_id: int) -> DataFrame:
+    """Typed rows as records measured now, numbered on from ``last_id`` by file and line."""
+    return with_position(rows, ["upload_id", "line_no"], name="record_id").withColumns(
+        {
+            "record_id": F.col("record_id") + last_id,
+            "dataset_id": F.lit(None).cast("long"),
+            "measured_at": F.current_timestamp(),
+        }
+    )
+
+
+def import_valid_uploads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Grow ``quality_records`` by all rows of every uploaded file that passes validation.
+
+    The grown table is in ``output_dir``, where training can read it, and is returned. The other
+    files are listed with their error codes in ``refused_uploads``. All new files are added in one
+    write, and a file that was added before is not added again.
+    """
+    outputs, uploads = Outputs(spark, output_dir), read_uploads(spark, data_dir)
+    errors = "sort_array(array_distinct(filter(issues, issue -> issue.severity = 'ERROR').code))"
+    reports = uploads.reports(uploads.tallies(), settings.validation.minimum_rows)
+    verdicts = materialize(reports.selectExpr("upload_id", "valid", f"{errors} AS error_codes"))
+    outputs.json("refused_uploads").replace(verdicts.where("NOT valid").drop("valid"))
+
+    carry_over(data_dir, outputs, "quality_records")
+    table = read_table(spark, outputs.path, "quality_records")
+    origin = {"upload_id": "from_upload_id", "line_no": "from_line_no"}
+    admitted = verdicts.where("valid").select("upload_id")
+    if origin["upload_id"] in table.columns:
+        admitted = materialize(admitted.subtract(table.select(origin["upload_id"]).distinct()))
+    rows = lookup(uploads.records(), admitted, ["upload_id"], "left_semi").drop("unparsable_count")
+    records = _as_records(materialize(rows), _last_id(table))
+    outputs.table("quality_records").append(records.withColumnsRenamed(origin))
+
+    return read_table(spark, outputs.path, "quality_records").selectExpr(
+        "record_id",
+        *(f"{stored} AS {shown}" for shown, stored in origin.items()),
+        *(f"double({name}) AS {name}" for name in QUALITY.feature_names),
+        QUALITY.label,
     )
-    return Outputs(spark, output_dir).table("quality_records").replace(records).read()
 
 
 def profile_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the missing cells, repeats, type errors and schema changes of each uploaded file."""
-    return _uploads(spark, data_dir).profiles()
+    return read_uploads(spark, data_dir).profiles()

@@ -19,7 +19,7 @@ header AS (
     SELECT upload_id, content AS name, min(place) AS place FROM unquoted WHERE is_header
     GROUP BY ALL),
 cells AS (
-    SELECT upload_id, line_no, name, low, high, whole,
+    SELECT upload_id, line_no, name, low, high, whole, content,
            CASE WHEN content NOT IN ('', 'NA', 'N/A', 'NaN', 'nan', 'null', 'NULL', 'None')
                 THEN content END AS text,
            CASE WHEN {is_number("text")} THEN CAST(text AS DOUBLE) END AS x,
@@ -98,3 +98,24 @@ SELECT upload_id, row_count, column_count,
        coalesce(duplicate_row_count / nullif(row_count, 0), 0) AS duplicate_row_ratio,
        invalid_type_ratio, missing_column_count + unexpected_column_count AS schema_change_count
 FROM files"""
+
+INVALID_UPLOAD_ROWS = f"""{_FILES}
+SELECT upload_id, line_no, name AS column_name,
+       CASE WHEN text IS NULL THEN 'MISSING'
+            WHEN name = 'quality_label' THEN if(text IN {LABELS}, NULL, 'UNKNOWN_LABEL')
+            WHEN x IS NULL THEN 'NOT_A_NUMBER' WHEN NOT well_typed THEN 'NOT_WHOLE'
+            WHEN x < low THEN 'BELOW_MINIMUM' WHEN x > high THEN 'ABOVE_MAXIMUM' END AS rule,
+       content AS cell_text
+FROM cells JOIN expected USING (name) JOIN files USING (upload_id)
+WHERE missing_column_count = 0 AND rule IS NOT NULL"""
+
+IMPORT_VALID_UPLOADS = f"""
+SELECT record_id, CAST(NULL AS BIGINT) AS upload_id, CAST(NULL AS BIGINT) AS line_no,
+       {each("CAST({name} AS DOUBLE) AS {name}")}, quality_label
+FROM quality_records
+UNION ALL
+SELECT (SELECT coalesce(max(record_id), 0) FROM quality_records)
+           + row_number() OVER (ORDER BY upload_id, line_no),
+       * EXCLUDE (unparsable_count)
+FROM ({READ_QUALITY_CSV})
+WHERE upload_id IN (SELECT upload_id FROM ({VALIDATE_DATASET_FILES}) WHERE valid)"""
