@@ -1,0 +1,187 @@
+"""Jobs on a few rows at their boundaries, with the results worked out by hand."""
+
+import math
+from datetime import date, datetime, timedelta
+
+import pytest
+
+from gradewatch.jobs import JOBS
+from tests import odd_tables
+from tests.odd_tables import FEATURES, NAN, START
+
+# The stability index of ten equally full reference bins against production in just one of them.
+ONE_BIN_PSI = 0.9 * math.log(10) + 9 * (0.1 - 1e-6) * math.log(1e5)
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a job on the given tables, and returns its rows as sorted tuples."""
+
+    def rows(job: str, **tables: list[dict]) -> list[tuple]:
+        result = JOBS[job](spark, odd_tables.write(tmp_path, **tables)).toArrow()
+        return sorted((tuple(row.values()) for row in result.to_pylist()), key=str)
+
+    return rows
+
+
+def _hour(hours: float) -> datetime:
+    return START + timedelta(hours=hours)
+
+
+def _log(*changes: dict) -> list[dict]:
+    usual = {"success": True, "confidence": 0.9, "latency_seconds": 0.0, "logged_at": START}
+    usual |= {"prediction": "GOOD", "model_name": "m", "model_version": "1"}
+    return [{"prediction_id": f"p{n}"} | usual | change for n, change in enumerate(changes)]
+
+
+def _features(row_count: int) -> dict:
+    return dict.fromkeys(FEATURES, 1) | {"row_count": row_count}
+
+
+def _promotions(*releases: tuple[int, str, str, float]) -> list[dict]:
+    return [
+        {"promotion_id": number, "model_name": "m", "model_version": version, "status": status}
+        | {"promoted_at": _hour(hours)}
+        for number, version, status, hours in releases
+    ]
+
+
+def test_a_silent_hour_does_not_end_an_episode_but_a_healthy_one_does(run):
+    hours = [(0, 0.2, 0.9), (0.5, 0.2, 0.9), (3, 1.0, 0.9), (5, 0.19, 0.7), (6, 0.2, 0.71)]
+    rows = [{"logged_at": _hour(h), "latency_seconds": s, "confidence": c} for h, s, c in hours]
+    assert run("alert_episodes", prediction_log=_log(*rows)) == [
+        ("HIGH_LATENCY", _hour(0), _hour(5), "RESOLVED", "CRITICAL", 2, 3),
+        ("HIGH_LATENCY", _hour(6), None, "OPEN", "WARNING", 1, 1),
+        ("LOW_CONFIDENCE", _hour(5), _hour(6), "RESOLVED", "WARNING", 1, 1),
+    ]
+
+
+def test_a_dataset_drifts_from_its_own_history_only(run):
+    history = {1: range(1, 31), 2: range(101, 131), 3: range(1, 30), None: range(1, 31)}
+    traffic = {1: [105] * 30, 2: range(101, 131), 3: range(1, 31), 4: [1]}
+    records = [{"dataset_id": key} | _features(n) for key, some in history.items() for n in some]
+    inputs = [(key, _features(n)) for key, some in traffic.items() for n in some]
+    log = _log(*({"dataset_id": key, "input_features": sent} for key, sent in inputs))
+    assert run("drift_by_dataset", quality_records=records, prediction_log=log) == [
+        (1, 30, 30, 1, 0, 9, pytest.approx(ONE_BIN_PSI), "DRIFTED"),
+        (2, 30, 30, 0, 0, 10, 0.0, "STABLE"),
+        (3, 29, 30, 0, 0, 0, None, "INSUFFICIENT_DATA"),
+        (4, 0, 1, 0, 0, 0, None, "INSUFFICIENT_DATA"),
+    ]
+
+
+def test_a_trailing_week_is_seven_calendar_days(run):
+    traffic = {0: range(1, 30), 6: [30], 7: [30] * 29}
+    inputs = [(_hour(24 * day), _features(n)) for day, some in traffic.items() for n in some]
+    log = _log(*({"logged_at": time, "input_features": sent} for time, sent in inputs))
+    records = [_features(n) for n in range(1, 31)]
+    weeks = run("drift_trailing_week", quality_records=records, prediction_log=log)
+    assert sorted((day, *rest) for day, feature, *rest in weeks if feature == "row_count") == [
+        (date(2025, 3, 8), 29, None, "INSUFFICIENT_DATA", None),
+        (date(2025, 3, 14), 30, 0.0, "STABLE", "INSUFFICIENT_DATA"),
+        (date(2025, 3, 15), 30, pytest.approx(ONE_BIN_PSI), "DRIFTED", "STABLE"),
+    ]
+
+
+def test_rivals_are_compared_on_the_validation_records_that_both_graded(run):
+    guesses = {
+        1: ["GOOD", "GOOD", "POOR", "POOR", "POOR", "GOOD"],
+        2: ["GOOD", "POOR", "GOOD", "POOR", "ACCEPTABLE", "good"],
+        3: ["GOOD"],
+    }
+    rows = [
+        {"run_id": run_id, "split_name": split, "record_id": record_id}
+        | {"actual_label": "GOOD", "prediction": guess}
+        for run_id, some in guesses.items()
+        for record_id, guess in enumerate(some)
+        for split in ("validation", "validation", "test")
+    ]
+    runs = [{"run_id": n, "experiment_id": name} for n, name in enumerate("eeEe", start=1)]
+    pairs = run("compare_run_pairs", candidate_runs=runs, holdout_predictions=rows)
+    assert pairs == [(1, 2, "e", 5, 1, 1, 1, 2, 0.4)]
+
+
+RELEASES = _promotions((1, "1", "ACTIVE", 1), (2, "2", "ACTIVE", 1), (3, "2", "ARCHIVED", 2))
+
+
+def test_a_prediction_is_stale_from_the_instant_of_the_next_promotion(run):
+    log = _log(
+        {"logged_at": _hour(0.5)},
+        {"logged_at": _hour(1)},
+        {"logged_at": _hour(1), "model_version": "2"},
+        {"logged_at": _hour(2), "model_version": "2"},
+        {"logged_at": _hour(2), "success": False},
+        {"logged_at": _hour(2), "model_name": None},
+    )
+    assert run("stale_model_predictions", prediction_log=log * 2, model_promotions=RELEASES) == [
+        ("p0", _hour(0.5), "m", "1", None, None, None, "NO_ACTIVE_MODEL"),
+        ("p1", _hour(1), "m", "1", 2, "m", "2", "WRONG_MODEL"),
+        ("p3", _hour(2), "m", "2", 3, "m", "2", "NO_ACTIVE_MODEL"),
+    ]
+
+
+def test_a_period_has_its_start_and_not_its_end(run):
+    log = _log(
+        {"logged_at": _hour(0.5)},
+        {"logged_at": _hour(1), "latency_seconds": 1.0},
+        {"logged_at": _hour(1.5), "success": False},
+        {"logged_at": _hour(2)},
+        {"logged_at": _hour(900)},
+    )
+    releases = RELEASES + _promotions((0, "1", "ACTIVE", 3))
+    assert run("production_model_history", prediction_log=log, model_promotions=releases) == [
+        (0, "m", "1", "ACTIVE", _hour(3), None, 1, 0, 0.0),
+        (1, "m", "1", "ARCHIVED", _hour(1), _hour(1), 0, 0, None),
+        (2, "m", "2", "ARCHIVED", _hour(1), _hour(2), 2, 1, 0.5),
+        (3, "m", "2", "ARCHIVED", _hour(2), _hour(3), 1, 0, 0.0),
+    ]
+
+
+def test_only_a_start_and_one_later_result_are_a_regular_experiment(run):
+    # Experiment, status, and the hours of registration, creation and completion.
+    writes = [
+        ("backwards", "RUNNING", 0, 1, None),
+        ("backwards", "COMPLETED", 1, 1, 0),
+        ("late start", "FAILED", 1, 0, 0),
+        ("late start", "RUNNING", 0, 0, None),
+        ("moved", "RUNNING", 0, 0, None),
+        ("moved", "COMPLETED", 2, 1, 2),
+        ("retried", "COMPLETED", 1, 0, 1),
+        ("retried", "RUNNING", 1, 0, None),
+    ]
+    records = [
+        {"registration_id": number, "experiment_id": name, "status": status}
+        | {"registered_at": _hour(registered), "created_at": _hour(created)}
+        | {"completed_at": None if completed is None else _hour(completed)}
+        for number, (name, status, registered, created, completed) in enumerate(writes)
+    ]
+    assert run("experiment_lifecycle_audit", experiment_records=records * 2) == [
+        ("backwards", ["RUNNING", "COMPLETED"], False, -3600.0, "IRREGULAR"),
+        ("late start", ["RUNNING", "FAILED"], False, 0.0, "REGULAR"),
+        ("moved", ["RUNNING", "COMPLETED"], True, 3600.0, "IRREGULAR"),
+        ("retried", ["COMPLETED", "RUNNING"], False, None, "UNFINISHED"),
+    ]
+
+
+def test_the_leaderboard_counts_sound_entries_of_completed_experiments(run):
+    def entry(name: str, f1_macro: float, poor_recall: float, latency: float = 1.0) -> dict:
+        metrics = {"accuracy": 1.0, "f1_macro": f1_macro, "poor_recall": poor_recall}
+        timings = {"prediction_latency_seconds": latency, "training_duration_seconds": 1.0}
+        return {"model_name": name, "model_version": "1"} | metrics | timings
+
+    writes = [
+        ("gate first", "COMPLETED", [entry("a", 1.0, 0.84), entry("b", 0.8, 0.85)]),
+        ("faster wins", "COMPLETED", [entry("a", 0.9, 0.9), entry("b", 0.9, 0.9, latency=0.5)]),
+        ("unsound", "COMPLETED", [entry("a", 0.8, 0.9), entry("b", NAN, 1), entry("c", 1.1, 1)]),
+        ("withdrawn", "COMPLETED", [entry("a", 1.0, 1.0)]),
+        ("withdrawn", "FAILED", []),
+    ]
+    records = [
+        {"registration_id": number, "registered_at": START}
+        | dict(zip(("experiment_id", "status", "candidates"), write))
+        for number, write in enumerate(writes)
+    ]
+    assert run("model_leaderboard", experiment_records=records) == [
+        ("a", "1", 3, 2, 1, 1 / 3, pytest.approx(0.9), 1.0),
+        ("b", "1", 2, 2, 2, 1.0, pytest.approx(0.85), 0.9),
+    ]
