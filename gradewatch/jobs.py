@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from gradewatch.plans import (
     alerts,
+    baselines,
     drift,
     evaluation,
     inspection,
@@ -18,6 +19,7 @@ from gradewatch.plans import (
     registry,
     retraining,
     scoring,
+    serving,
     training,
     uploads,
 )
@@ -34,7 +36,9 @@ _MODULES = (
     logs,
     monitoring,
     drift,
+    baselines,
     alerts,
+    serving,
     profiling,
     lifecycle,
     retraining,

@@ -6,7 +6,7 @@ are identified by ``column_no``, their position in the feature list.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -192,6 +192,10 @@ class Baseline:
         bins = Bins.fixed(cuts, features)
         return cls(bins, bins.histograms(reference, "reference"), settings)
 
+    def computed(self) -> "Baseline":
+        """The baseline with its histograms worked out, for a job that measures more than once."""
+        return replace(self, histograms=materialize(self.histograms))
+
     def measure(self, production: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Drift per feature of each group of complete rows, against the whole reference.
 

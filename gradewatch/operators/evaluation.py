@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gradewatch.functions import sql
 from gradewatch.functions.numeric import comparable
-from gradewatch.functions.rules import label_index
+from gradewatch.functions.rules import is_label, label_index
 from gradewatch.schema import QUALITY, RecordSchema
 from gradewatch.settings import Gate
 
@@ -166,3 +166,25 @@ def matrix_sheet(counts: DataFrame, by: Sequence[str], schema: RecordSchema = QU
         F.expr("concat('actual_', actual_label) AS actual_label"),
         *[F.col(sql.quoted(name)).alias(f"predicted_{label}") for label, name in columns.items()],
     )
+
+
+def reviewed_confusions(
+    served: DataFrame, reviews: DataFrame, by: Sequence[str], schema: RecordSchema = QUALITY
+) -> DataFrame:
+    """``confusions`` of the distinct ``served`` predictions that have a review with a known label.
+
+    The latest such review counts. ``served_count`` includes the predictions without one.
+    """
+    known = reviews.where(is_label(schema.label, schema))
+    latest = F.max_by(schema.label, F.struct("labelled_at", "record_id")).alias(schema.label)
+    labels = known.groupBy("prediction_id").agg(latest)
+    distinct = served.select("prediction_id", "prediction", *by).dropDuplicates(["prediction_id"])
+    counts = confusions(distinct.join(labels, "prediction_id", "left"), by, schema)
+    reviewed = "aggregate(confusion, 0L, (so_far, count) -> so_far + count)"
+    return counts.selectExpr(
+        *map(sql.quoted, by),
+        "prediction_count AS served_count",
+        f"{reviewed} AS prediction_count",
+        "confusion",
+        f"{reviewed} > 0 AS usable",
+    )

@@ -12,6 +12,7 @@ from gradewatch.operators.summary import log_date
 from gradewatch.schema import QUALITY
 from gradewatch.session import materialize
 from gradewatch.settings import DEFAULTS, Settings
+from gradewatch.sources.baselines import load_baseline
 from gradewatch.sources.prediction_log import read_prediction_log
 from gradewatch.sources.store import Outputs
 from gradewatch.sources.tables import read_table
@@ -37,14 +38,17 @@ _MEANS = ["reference_mean", "production_mean"]
 _VERDICT = ["normalized_mean_difference", "psi", "status"]
 
 
-def read_reference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled records with complete features, in range or not."""
-    return drift.complete_rows(read_table(spark, data_dir, "quality_records"), FEATURES)
+def read_reference(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows of the reference table with complete features, in range or not."""
+    records = read_table(spark, data_dir, settings.drift.reference_table)
+    return drift.complete_rows(records, FEATURES)
 
 
-def fit_baseline(spark: SparkSession, data_dir: str, settings: Settings) -> Baseline:
-    """The bins and histograms of the labelled records."""
-    return Baseline.fit(read_reference(spark, data_dir), FEATURES, settings.drift)
+def read_baseline(spark: SparkSession, data_dir: str, settings: Settings) -> Baseline:
+    """The saved baseline that the settings name, or else a new one of the reference table."""
+    if settings.drift.baseline_dir:
+        return load_baseline(Outputs(spark, settings.drift.baseline_dir), FEATURES, settings.drift)
+    return Baseline.fit(read_reference(spark, data_dir, settings), FEATURES, settings.drift)
 
 
 def _production(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +75,7 @@ def drift_report(
 
     Returns a row per feature or, with too few production rows, one row that says so.
     """
-    baseline, log = fit_baseline(spark, data_dir, settings), read_prediction_log(spark, data_dir)
+    baseline, log = read_baseline(spark, data_dir, settings), read_prediction_log(spark, data_dir)
     report = save_drift_report(baseline, log, Outputs(spark, output_dir))
     return report.select("*", F.inline_outer("features")).select(
         "feature_name", *_COUNTS, *_MEANS, "reference_std", *_VERDICT, "overall_status"
@@ -103,7 +107,7 @@ def drift_bin_counts(
     production = _production(spark, data_dir)
     if production.isEmpty():
         raise ValueError("the log has no successful prediction with complete inputs")
-    return drift.bin_contributions(fit_baseline(spark, data_dir, settings).measure(production))
+    return drift.bin_contributions(read_baseline(spark, data_dir, settings).measure(production))
 
 
 def drift_by_model_version(
@@ -111,7 +115,7 @@ def drift_by_model_version(
 ) -> DataFrame:
     """Measure drift separately for the traffic of each model version."""
     model = ["model_name", "model_version"]
-    measured = fit_baseline(spark, data_dir, settings).measure(_production(spark, data_dir), model)
+    measured = read_baseline(spark, data_dir, settings).measure(_production(spark, data_dir), model)
     return measured.select(*model, "feature_name", "production_count", "production_mean", *_VERDICT)
 
 
@@ -119,7 +123,7 @@ def drift_trailing_week(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Track each feature's drift over the seven days up to each day, to see when it began."""
-    baseline = fit_baseline(spark, data_dir, settings)
+    baseline = read_baseline(spark, data_dir, settings)
     production = _production(spark, data_dir).withColumn("log_date", log_date())
     daily = baseline.bins.histograms(production, "production", ["log_date"])
     weekly = baseline.compare(drift.trailing_histograms(daily, baseline.bins, "log_date", days=7))
@@ -132,7 +136,7 @@ def drift_by_dataset(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compare each dataset's production inputs with its own labelled history."""
-    reference, production = read_reference(spark, data_dir), _production(spark, data_dir)
+    reference, production = read_reference(spark, data_dir, settings), _production(spark, data_dir)
     return drift.drift_within_groups(reference, production, FEATURES, "dataset_id", settings.drift)
 
 
@@ -140,7 +144,7 @@ def drift_report_approx(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Measure drift with bins from a one-pass sketch. The counts in those bins are exact."""
-    reference = read_reference(spark, data_dir)
+    reference = read_reference(spark, data_dir, settings)
     cuts = materialize(drift.approximate_cuts(reference, FEATURES, settings.drift.bin_count))
     baseline = Baseline.fit(reference, FEATURES, settings.drift, cuts)
     measured = baseline.measure(_production(spark, data_dir)).join(F.broadcast(cuts), "column_no")

@@ -1,6 +1,7 @@
 """Jobs that move the prediction log between JSON Lines and typed tables."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,7 +115,9 @@ def _first_lines(records: DataFrame) -> DataFrame:
 
 
 def _insert_first_lines(first_lines: DataFrame, log: PredictionLog) -> None:
-    log.append_new(log_records.to_table_records(first_lines.drop("line_count")), any_day=True)
+    # A file is known by its number or by its path, and one log may hold both.
+    records = first_lines.drop("line_count").withColumn("file_id", F.col("file_id").cast("string"))
+    log.append_new(log_records.to_table_records(records), any_day=True)
 
 
 def merge_log_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -126,10 +129,7 @@ def merge_log_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     outputs = Outputs(spark, output_dir)
     log = PredictionLog(outputs)
-
-    def copy_log() -> None:
-        if not log.stored.exists():
-            log.append(read_prediction_log(spark, data_dir))
+    known = read_prediction_log(spark, data_dir).selectExpr("prediction_id", "true AS known")
 
     def sort_out_lines() -> DataFrame:
         reason = F.expr("coalesce(reason, if(logged_at IS NULL, 'UNREADABLE_TIMESTAMP', NULL))")
@@ -138,14 +138,19 @@ def merge_log_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
             outputs.table("log_quarantine").replace(rejected(parsed))
             return materialize(_first_lines(accepted(parsed)))
 
-    _, offered = concurrently(spark, [copy_log, sort_out_lines])
+    _, offered = concurrently(spark, [partial(log.start_from, data_dir), sort_out_lines])
     _insert_first_lines(offered, log)
 
     shown = ["logged_at", "dataset_id", "prediction", "confidence", "latency_seconds", "success"]
-    origin = "if(line_no IS NULL, 'EXISTING', 'INSERTED') AS origin"
-    merged = log.read().selectExpr("prediction_id", origin, *shown).distinct()
-    counted = merged.join(offered.select("prediction_id", "line_count"), "prediction_id", "left")
-    return counted.fillna({"line_count": 0}).select("prediction_id", "origin", "line_count", *shown)
+    arrivals = offered.join(known.distinct(), "prediction_id", "left").selectExpr(
+        "prediction_id", "if(known, 'EXISTING', 'INSERTED') AS origin", "line_count"
+    )
+    merged = log.read().select("prediction_id", *shown).distinct()
+    return (
+        merged.join(arrivals, "prediction_id", "left")
+        .fillna({"origin": "EXISTING", "line_count": 0})
+        .select("prediction_id", "origin", "line_count", *shown)
+    )
 
 
 def export_prediction_log(

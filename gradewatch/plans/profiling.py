@@ -11,12 +11,13 @@ from gradewatch.functions.json_text import is_json_object
 from gradewatch.functions.numeric import is_whole
 from gradewatch.functions.times import as_instant, next_midnight, utc_date, utc_midnight
 from gradewatch.operators import scoring
+from gradewatch.operators.log_records import to_table_records
 from gradewatch.operators.profile import Expectations, ForeignKey, estimate_profile, profile
 from gradewatch.plans.drift import ORDER_LINE_MEASURES
 from gradewatch.session import concurrently, small_frame
 from gradewatch.sources import layouts
 from gradewatch.sources.models import read_production_model
-from gradewatch.sources.prediction_log import JsonLinesLog
+from gradewatch.sources.prediction_log import PredictionLog
 from gradewatch.sources.store import Outputs
 from gradewatch.sources.tables import read_table
 
@@ -109,7 +110,7 @@ def profile_and_score_tables(
     )
     requests = profiles.withColumns(_as_request("profile"))
     outcomes = scoring.timed(scoring.score_requests(requests, model))
-    JsonLinesLog(Outputs(spark, output_dir)).append(outcomes)
+    PredictionLog(Outputs(spark, output_dir)).append(to_table_records(outcomes.drop("profile")))
     return outcomes.select("table_name", "profile.*", "prediction", "confidence")
 
 

@@ -18,7 +18,7 @@ from gradewatch.operators.scoring import Model
 from gradewatch.schema import QUALITY, RecordSchema
 from gradewatch.session import concurrently, small_frame
 from gradewatch.sources.store import Outputs
-from gradewatch.sources.tables import read_table
+from gradewatch.sources.tables import carry_over, is_same_folder, read_table, read_table_or_empty
 
 _DESCRIPTION_SCHEMA = f"""model_name string, model_version string, kind string,
     preprocessor array<struct<{STATISTICS_SCHEMA}>>, labels array<string>,
@@ -37,29 +37,86 @@ def active_promotion(promotions: DataFrame) -> Row:
     return latest
 
 
+def read_serving_model(spark: SparkSession, data_dir: str) -> tuple[int, Model]:
+    """The id of the active promotion and its model of any kind, checked and ready to grade."""
+    promotion = active_promotion(read_table(spark, data_dir, "model_promotions"))
+    model = _released(spark, data_dir, promotion) or tabled_model(spark, data_dir, promotion)
+    if model is None:
+        raise ValueError(f"promotion {promotion.promotion_id} has no stored model")
+    return promotion.promotion_id, model
+
+
 def read_production_model(spark: SparkSession, data_dir: str) -> Model:
     """The model of the active promotion, checked and ready to grade.
 
     It is the one that ``release`` saved with the promotion, or else its row of ``linear_models``.
     """
     promotion = active_promotion(read_table(spark, data_dir, "model_promotions"))
-    if saved_in := promotion.asDict().get("model_folder"):
-        return load_model(Outputs(spark, data_dir).folder(saved_in))
-    models = read_table(spark, data_dir, "linear_models")
-    stored = models.where(F.col("promotion_id") == promotion.promotion_id).first()
-    if stored is None:
+    model = _released(spark, data_dir, promotion) or _linear(spark, data_dir, promotion)
+    if model is None:
         raise ValueError(f"promotion {promotion.promotion_id} has no stored linear model")
+    return model
+
+
+def tabled_model(spark: SparkSession, data_dir: str, promotion: Row) -> Model | None:
+    """A promotion's model in ``linear_models``, or else in ``forest_nodes``, if it has one."""
+    return _linear(spark, data_dir, promotion) or _forest(spark, data_dir, promotion)
+
+
+def _released(spark: SparkSession, data_dir: str, promotion: Row) -> Model | None:
+    saved_in = promotion.asDict().get("model_folder")
+    return load_model(Outputs(spark, data_dir).folder(saved_in)) if saved_in else None
+
+
+def _own_rows(spark: SparkSession, data_dir: str, table: str, promotion: Row) -> DataFrame:
+    rows = read_table_or_empty(spark, data_dir, table)
+    return rows.where(F.col("promotion_id") == promotion.promotion_id)
+
+
+def _linear(spark: SparkSession, data_dir: str, promotion: Row) -> Model | None:
+    stored = _own_rows(spark, data_dir, "linear_models", promotion).first()
+    if stored is None:
+        return None
     return replace(linear_model(stored), name=promotion.model_name, version=promotion.model_version)
 
 
+def _forest(spark: SparkSession, data_dir: str, promotion: Row) -> Model | None:
+    nodes = _own_rows(spark, data_dir, "forest_nodes", promotion)
+    if nodes.isEmpty():
+        return None
+    # Such a forest tests the values as they are.
+    unscaled = tuple(FeatureStatistics(name, 0.0, 0.0, 1.0) for name in QUALITY.feature_names)
+    identity = promotion.model_name, promotion.model_version
+    return Model(Preprocessor(unscaled), ForestClassifier(nodes.drop("promotion_id")), *identity)
+
+
+def carry_over_production(data_dir: str, outputs: Outputs) -> None:
+    """Let an output folder without promotions go on from the promotions and models of the input."""
+    spark = outputs.spark
+    if is_same_folder(data_dir, outputs) or outputs.table("model_promotions").exists():
+        return
+    promotions = read_table(spark, data_dir, "model_promotions")
+    latest = promotions.orderBy(*map(F.desc, PROMOTION_ORDER)).first()
+    if latest and (model := _released(spark, data_dir, latest)):
+        save_model(model, outputs.folder(latest.model_folder))
+    for name in ("linear_models", "forest_nodes", "model_promotions"):
+        carry_over(data_dir, outputs, name)
+
+
 def release(model: Model, record: DataFrame, outputs: Outputs) -> None:
-    """Put a model into production: copy it, then add its record to ``model_promotions``."""
-    promotions = outputs.json("model_promotions")
-    last_id = promotions.read().agg(F.max("promotion_id")).first()[0] if promotions.exists() else 0
+    """Put a model into production: copy it, then add its record as the latest promotion."""
+    earlier = read_table_or_empty(outputs.spark, outputs.path, "model_promotions")
+    last_id, last_time = earlier.agg(
+        F.coalesce(F.max("promotion_id"), F.lit(0)), F.unix_micros(F.max("promoted_at"))
+    ).first()
     folder = f"production/{last_id + 1}"
     save_model(model, outputs.folder(folder))
-    place = {"promotion_id": F.lit(last_id + 1).cast("long"), "model_folder": F.lit(folder)}
-    promotions.append(record.withColumns(place))
+    place = {
+        "promotion_id": F.lit(last_id + 1).cast("long"),
+        "promoted_at": F.greatest("promoted_at", F.timestamp_micros(F.lit(last_time).cast("long"))),
+        "model_folder": F.lit(folder),
+    }
+    outputs.json("model_promotions").append(record.withColumns(place))
 
 
 def linear_model(stored: Row, schema: RecordSchema = QUALITY) -> Model:

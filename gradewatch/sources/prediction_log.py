@@ -1,14 +1,25 @@
 """The stored prediction log, as a Parquet table or as JSON Lines, with one folder per UTC day."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradewatch.functions.times import next_midnight, utc_midnight
 from gradewatch.operators.joins import fits_broadcast
 from gradewatch.operators.log_records import LOG_KEYS
 from gradewatch.operators.summary import log_date
 from gradewatch.session import materialize
+from gradewatch.sources import files
 from gradewatch.sources.store import Outputs, StoredTable
-from gradewatch.sources.tables import read_table_or_empty
+from gradewatch.sources.tables import (
+    CARRIED_OVER,
+    has_table,
+    is_same_folder,
+    read_table,
+    read_table_or_empty,
+)
 
 
 def read_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,12 +27,33 @@ def read_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table_or_empty(spark, data_dir, "prediction_log")
 
 
+def on_days(log: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The records of some UTC days, by filters that skip other days' folders and row groups."""
+    if not days:
+        return log.limit(0)
+    if "log_date" in log.columns:
+        log = log.where(F.col("log_date").isin(days) | F.isnull("log_date"))
+    if "logged_at" not in log.columns:
+        return log
+    start, end = utc_midnight(min(days).isoformat()), next_midnight(F.lit(max(days)))
+    in_span = (F.col("logged_at") >= start) & (F.col("logged_at") < end)
+    return log.where(in_span).where(log_date().isin(days))
+
+
 class PredictionLog:
-    """An append-only log of table records."""
+    """The append-only log of a folder, which all scoring writes and all monitoring reads."""
+
+    name = "prediction_log"
 
     def __init__(self, outputs: Outputs) -> None:
+        self._outputs = outputs
         self.stored = self._table(outputs)
 
+    def start_from(self, data_dir: str) -> None:
+        """Take over the log of another folder, once."""
+        if not is_same_folder(data_dir, self._outputs):
+            self.append(read_prediction_log(self._outputs.spark, data_dir), CARRIED_OVER)
+
     def append(self, records: DataFrame, batch: str | None = None) -> None:
         """Add records as they are. A named batch is added once."""
         self.stored.append(self._shaped(records.withColumn("log_date", log_date())), batch)
@@ -35,12 +67,14 @@ class PredictionLog:
         record's copies share its time, so only the days of these records are searched; set
         ``any_day`` where an id may come again with another time.
         """
-        if self.stored.exists():
+        if self.stored.has_batch(batch):
+            return
+        spark, folder = self._outputs.spark, self._outputs.path
+        if files.exists(spark, folder) and has_table(spark, folder, self.name):
             offered = materialize(records.select("prediction_id", log_date()))
-            logged = self.stored.read()
+            logged = read_table(spark, folder, self.name)
             if not any_day:
-                days = offered.agg(F.collect_set("log_date")).first()[0]
-                logged = logged.where(F.col("log_date").isin(days))
+                logged = on_days(logged, offered.agg(F.collect_set("log_date")).first()[0])
             if fits_broadcast(offered):
                 logged = logged.join(F.broadcast(offered), "prediction_id", "left_semi")
             known_ids = logged.select("prediction_id").distinct()
@@ -50,20 +84,26 @@ class PredictionLog:
 
     def read(self) -> DataFrame:
         """All records, with their ``log_date``."""
-        return self.stored.read()
+        records = read_table(self._outputs.spark, self._outputs.path, self.name)
+        if "logged_at" not in records.columns:
+            return records
+        stored_day = ["log_date"] if "log_date" in records.columns else []
+        return records.withColumn("log_date", F.coalesce(*stored_day, log_date()))
 
     def _table(self, outputs: Outputs) -> StoredTable:
-        return outputs.table("prediction_log", ["log_date"])
+        return outputs.table(self.name, ["log_date"])
 
     def _shaped(self, records: DataFrame) -> DataFrame:
         return records
 
 
 class JsonLinesLog(PredictionLog):
-    """A log in the exchange format. It takes records with ``logged_at`` and a map of features."""
+    """An export in the exchange format, of records with ``logged_at`` and a map of features."""
+
+    name = "prediction_log_jsonl"
 
     def _table(self, outputs: Outputs) -> StoredTable:
-        return outputs.json("prediction_log_jsonl", ["log_date"])
+        return outputs.json(self.name, ["log_date"])
 
     def _shaped(self, records: DataFrame) -> DataFrame:
         return records.withColumn("timestamp", F.col("logged_at")).select(*LOG_KEYS, "log_date")

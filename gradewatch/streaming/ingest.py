@@ -13,7 +13,7 @@ from gradewatch.sources.models import read_production_model
 from gradewatch.sources.prediction_log import PredictionLog
 from gradewatch.sources.registry import Registry
 from gradewatch.sources.store import Outputs
-from gradewatch.sources.tables import spread
+from gradewatch.sources.tables import is_same_folder, spread
 from gradewatch.streaming.runner import read_stream, run_stream
 
 __all__ = [
@@ -62,7 +62,8 @@ def stream_score_requests(
 
     run_stream(read_stream(spark, data_dir, "scoring_requests"), outputs, "scoring", score)
     grade = ["success", "prediction", "confidence", "model_version"]
-    return log.read().selectExpr("request_id", "dataset_id", "logged_at AS received_at", *grade)
+    answered = log.read().where("request_id IS NOT NULL")
+    return answered.selectExpr("request_id", "dataset_id", "logged_at AS received_at", *grade)
 
 
 def stream_deduplicate_log(
@@ -70,6 +71,8 @@ def stream_deduplicate_log(
 ) -> DataFrame:
     """Land the delivered prediction log, whole records, in a table that holds each one once."""
     outputs = Outputs(spark, output_dir)
+    if is_same_folder(data_dir, outputs):
+        raise ValueError("the deduplicated log needs a folder apart from the delivered one")
     log = PredictionLog(outputs)
 
     def land(records: DataFrame, batch: str) -> None:

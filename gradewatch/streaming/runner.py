@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gradewatch.session import STREAM_BATCH_BYTES, configured, size_limit, small_frame
 from gradewatch.sources import files
 from gradewatch.sources.layouts import LAYOUTS
-from gradewatch.sources.store import Outputs
+from gradewatch.sources.store import Outputs, stacked
+from gradewatch.sources.tables import has_table
 
 # Session setting: with a value such as "1 minute", a stream keeps running and looks for new files
 # that often. Without one it ends when it has caught up.
@@ -17,13 +18,23 @@ Sink = Callable[[DataFrame, str], object]
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet files of a table as they arrive. A backlog comes in batches of bounded size."""
-    if not files.exists(spark, f"{data_dir}/{name}.parquet"):
-        raise FileNotFoundError(f"there is no table {name}.parquet in {data_dir}")
-    batch_bytes = size_limit(spark, STREAM_BATCH_BYTES)
-    reader = spark.readStream.schema(LAYOUTS[name]).option("maxBytesPerTrigger", batch_bytes)
+    """The Parquet files that arrive in ``name.parquet``, and those that jobs append to ``name``.
+
+    A backlog comes in batches of bounded size.
+    """
+    if not has_table(spark, data_dir, name):
+        raise FileNotFoundError(f"there is no table {name} in {data_dir}")
+    bounded = {"maxBytesPerTrigger": size_limit(spark, STREAM_BATCH_BYTES)}
     # A plain path must be a folder; a pattern also matches a table that is a single file.
-    return reader.parquet(f"{files.literal(data_dir)}/{{{name}}}.parquet")
+    pattern = f"{files.literal(data_dir)}/{{{name}}}.parquet"
+    delivered = spark.readStream.load(pattern, "parquet", LAYOUTS[name], **bounded)
+
+    stored = Outputs(spark, data_dir).table(name)
+    layout = stored.read().drop("log_date").schema if stored.exists() else LAYOUTS[name]
+    appended = spark.readStream.load(
+        stored.appended_pattern(), "parquet", layout, recursiveFileLookup=True, **bounded
+    )
+    return stacked([delivered, appended])
 
 
 def run_stream(

@@ -10,11 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradewatch.functions.times import utc_date
 from gradewatch.operators import alerts, drift, summary
-from gradewatch.operators.drift import Baseline, Bins
-from gradewatch.plans.drift import FEATURES, read_reference
+from gradewatch.operators.drift import Baseline
+from gradewatch.plans.drift import FEATURES, read_baseline
 from gradewatch.session import cached
 from gradewatch.settings import DEFAULTS, Settings
+from gradewatch.sources.baselines import has_baseline, load_baseline, save_baseline
 from gradewatch.sources.daily_totals import DailyTotals
 from gradewatch.sources.store import Outputs
 from gradewatch.streaming.runner import read_stream, run_stream
@@ -44,16 +46,19 @@ def _keep_current(
 ) -> DataFrame:
     """Keep a table of the rows that ``finish`` makes of the groups of a streaming aggregation.
 
-    When a group changes, all rows with its keys are replaced. Doing that twice does no harm.
+    When a group changes, all rows with its keys are replaced. Doing that twice does no harm. The
+    keys hold a ``log_date`` or a ``window_start``, and a batch rewrites only the days it touches.
     """
-    stored = outputs.table(name)
+    stored = outputs.table(name, ["day"])
+    day = F.col("log_date") if "log_date" in keys else utc_date("window_start")
 
     def update(changed: DataFrame, _batch: str) -> None:
         with cached(changed):
-            stored.upsert(finish(changed), keys, replacing=changed)
+            rows, outdated = (one.withColumn("day", day) for one in (finish(changed), changed))
+            stored.upsert(rows, keys, replacing=outdated)
 
     run_stream(groups, outputs, name, update, _STATE_PARTITIONS)
-    return stored.read()
+    return stored.read().drop("day")
 
 
 def stream_summary_by_window(
@@ -111,12 +116,10 @@ def _fixed_baseline(
     spark: SparkSession, data_dir: str, outputs: Outputs, settings: Settings
 ) -> Baseline:
     """The baseline saved at the first run. The stream's counts only make sense in its bins."""
-    saved = outputs.table("drift_baseline")
-    if not saved.exists():
-        fitted = Baseline.fit(read_reference(spark, data_dir), FEATURES, settings.drift)
-        saved.replace(fitted.histograms.withColumn("cuts", F.get(fitted.bins.cuts, "column_no")))
-    table = saved.read()
-    return Baseline(Bins.fixed(table, FEATURES), table, settings.drift)
+    own = outputs.folder("checkpoints/daily_drift_baseline")
+    if not has_baseline(own):
+        save_baseline(read_baseline(spark, data_dir, settings), own)
+    return load_baseline(own, FEATURES, settings.drift)
 
 
 def stream_running_summary(

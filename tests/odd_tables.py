@@ -36,6 +36,8 @@ _ARTIFACT = pa.struct(_typed(_TEXT, "artifact_name artifact_type artifact_path")
 COLUMNS = {
     "quality_records": _typed(_INT, "record_id dataset_id")
     | {"measured_at": _TIME, **_FEATURE_TYPES, "quality_label": _TEXT},
+    "reviewed_records": {"record_id": _INT, "prediction_id": _TEXT}
+    | {"measured_at": _TIME, "labelled_at": _TIME, **_FEATURE_TYPES, "quality_label": _TEXT},
     "upload_lines": {"upload_id": _INT, "line_no": _INT, "line_text": _TEXT},
     "log_lines": {"file_id": _INT, "line_no": _INT, "line_text": _TEXT},
     "prediction_log": {"prediction_id": _TEXT, "logged_at": _TIME, "dataset_id": _INT}
@@ -153,6 +155,15 @@ def _quality_records(rng: random.Random) -> list[dict]:
     return rows
 
 
+def _reviewed_records(rng: random.Random) -> list[dict]:
+    rows = _quality_records(rng)
+    for row in rows:
+        attempt = rng.choice([20, rng.randrange(750), rng.randrange(750)])
+        row["prediction_id"] = rng.choice([None] + [f"pred_{attempt}"] * 9)
+        row["labelled_at"] = START + timedelta(days=rng.randrange(3))
+    return rows
+
+
 def _upload_lines(rng: random.Random) -> list[dict]:
     def line(label: str) -> str:
         return ",".join(map(str, [*measurement(rng, label).values(), label]))
@@ -441,6 +452,7 @@ def build() -> dict[str, list[dict]]:
         **_evaluation_tables(rng),
         **_model_tables(rng),
         **_warehouse_tables(rng),
+        "reviewed_records": _reviewed_records(random.Random(8)),
     }
     for rows in tables.values():
         rng.shuffle(rows)

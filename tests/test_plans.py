@@ -5,7 +5,11 @@ import re
 import pytest
 
 from gradewatch.jobs import JOBS
+from gradewatch.plans import alerts
+from gradewatch.plans.drift import daily_verdicts
 from gradewatch.session import configured
+from gradewatch.sources.prediction_log import PredictionLog
+from gradewatch.sources.tables import carry_over
 
 # The JVM leaves longer methods to its interpreter.
 LONGEST_COMPILED_METHOD = 8000
@@ -58,3 +62,22 @@ def test_generated_scoring_code_can_be_compiled(spark, capsys, small_dir, name):
     with configured(spark, {"spark.sql.adaptive.enabled": False}):
         code = _plan(spark, capsys, name, small_dir, "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LONGEST_COMPILED_METHOD
+
+
+def test_a_profile_scans_its_table_twice(spark, capsys, small_dir):
+    plan = _plan(spark, capsys, "profile_table", small_dir)
+    assert len(re.findall(r"Location: .*lineitem", plan)) == 2
+
+
+def test_one_days_report_reads_only_that_day(spark, capsys, small_dir, outputs, monkeypatch):
+    def explained(baseline, log):
+        log.explain("formatted")
+        return daily_verdicts(baseline, log)
+
+    monkeypatch.setattr(alerts, "daily_verdicts", explained)
+    PredictionLog(outputs).start_from(small_dir)
+    carry_over(small_dir, outputs, "quality_records")
+    assert alerts.daily_alert_report(spark, outputs.path, days=["2025-03-10"]).count() == 1
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*log_date#\d+ = 2025-03-10", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(logged_at.*LessThan\(logged_at", plan)

@@ -8,11 +8,13 @@ import pytest
 from gradewatch.operators.forest import ForestClassifier
 from gradewatch.operators.log_records import parse_log_lines
 from gradewatch.plans import scoring
+from gradewatch.plans.logs import export_prediction_log
 from gradewatch.schema import Field, RecordSchema
 from gradewatch.session import small_frame
 from gradewatch.sources.models import read_production_model
-from gradewatch.sources.prediction_log import JsonLinesLog
+from gradewatch.sources.prediction_log import PredictionLog
 from tests import odd_tables
+from tests.comparison import assert_same_rows
 from tests.odd_tables import FEATURES, NAN, START
 
 SIZES = RecordSchema((Field("x"),), "size", ("LOW", "HIGH"), "HIGH")
@@ -28,15 +30,16 @@ def _model_tables() -> dict[str, list[dict]]:
 def test_every_request_is_logged_once_across_runs(spark, tmp_path, outputs):
     requests = odd_tables.build()["scoring_requests"]
     data_dir = odd_tables.write(tmp_path, scoring_requests=requests[:50], **_model_tables())
-    log = JsonLinesLog(outputs).stored
     scoring.score_and_log_requests(spark, data_dir, outputs.path)
-    earlier = set(log.read_lines().collect())
+    earlier = set(export_prediction_log(spark, outputs.path).select("line_text").collect())
     odd_tables.write(tmp_path, scoring_requests=requests[50:])
     responses = scoring.score_and_log_requests(spark, data_dir, outputs.path)
+    assert PredictionLog(outputs).read().count() == responses.count()
 
-    lines = log.read_lines().collect()
+    exported = export_prediction_log(spark, outputs.path).select("line_text")
+    lines = exported.collect()
     assert earlier < set(lines)
-    parsed = parse_log_lines(log.read_lines())
+    parsed = parse_log_lines(exported)
     assert parsed.where("reason IS NOT NULL OR logged_at IS NULL").isEmpty()
     records = {record["prediction_id"]: record for record in (json.loads(row[0]) for row in lines)}
     assert len(lines) == len(records) == responses.count()
@@ -101,14 +104,25 @@ def test_a_tree_may_be_thousands_of_levels_deep(spark):
     assert [row.prediction for row in graded] == ["LOW"] * 3 + ["HIGH"] * 5
 
 
-@pytest.mark.parametrize("huge", [False, True])
+@pytest.mark.parametrize("paged", [False, True])
 @pytest.mark.parametrize(
     "nodes",
     [[_leaf(1, 0.0)], [_split(0, 0, 1, 2), _leaf(1, 0.0)], [_split(0, 0, 1, 0), _leaf(1, 0.0)]],
     ids=["no root", "lost child", "cycle"],
 )
-def test_a_broken_tree_is_refused(spark, request, nodes, huge):
-    if huge:
+def test_a_broken_tree_is_refused(spark, request, monkeypatch, nodes, paged):
+    if paged:
         request.getfixturevalue("as_if_huge")
+        monkeypatch.setattr("gradewatch.operators.forest.LEAST_PART_NODES", 1)
     with pytest.raises(ValueError, match="broken"):
         ForestClassifier(small_frame(spark, nodes, NODES), SIZES).classify(spark.range(3).toDF("x"))
+
+
+@pytest.mark.parametrize("part_nodes", [5, 14], ids=["pages of a tree", "groups of trees"])
+def test_a_forest_in_parts_grades_exactly_like_a_whole_one(
+    spark, odd_dir, request, monkeypatch, part_nodes
+):
+    whole = scoring.score_with_stored_forest(spark, odd_dir).toArrow()
+    request.getfixturevalue("as_if_huge")
+    monkeypatch.setattr("gradewatch.operators.forest.LEAST_PART_NODES", part_nodes)
+    assert_same_rows(scoring.score_with_stored_forest(spark, odd_dir), whole, tolerance=0)

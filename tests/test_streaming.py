@@ -99,3 +99,25 @@ def test_the_drift_reference_stays_fixed_across_runs(spark, tmp_path, outputs, r
     later_records = [odd_tables.record(rng, 5000 + number, label="POOR") for number in range(500)]
     odd_tables.write(tmp_path, quality_records=later_records)
     assert_same_rows(watch.stream_drift(spark, data_dir, outputs.path), expected)
+
+
+def test_a_stream_of_a_stored_log_counts_merged_appends_once(
+    spark, odd_dir, tmp_path, outputs, monkeypatch
+):
+    monkeypatch.setattr("gradewatch.sources.store.MERGED_AT_ONCE", 2)
+    records, log = read_table(spark, odd_dir, "prediction_log"), PredictionLog(outputs)
+    for appends in (2, 4):
+        log.append(records)
+        log.append(records)
+        hourly = watch.stream_summary_by_window(spark, outputs.path, str(tmp_path / "summary"))
+        assert sum(row.total_count for row in hourly.collect()) == appends * records.count()
+    assert len(log.stored.current_folders()) == 2
+
+
+def test_a_late_row_rewrites_only_its_own_day(spark, tmp_path, outputs, rng):
+    rows = [odd_tables.prediction(rng, day * 86_400) for day in range(4)]
+    data_dir = odd_tables.write(tmp_path, prediction_log=rows)
+    before = set(watch.stream_summary_by_window(spark, data_dir, outputs.path).inputFiles())
+    odd_tables.write(tmp_path, prediction_log=[odd_tables.prediction(rng, 5)])
+    after = set(watch.stream_summary_by_window(spark, data_dir, outputs.path).inputFiles())
+    assert (len(before & after), len(after - before)) == (3, 1)
