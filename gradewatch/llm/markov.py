@@ -1,6 +1,7 @@
 """Telling random strings from ordinary identifiers with two character Markov models."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from string import ascii_letters, digits
 
@@ -34,12 +35,21 @@ _CODE_WORDS = """
 _CODE_NAMES = 20_000
 
 
-def _transitions(value: Column) -> Column:
-    """For each character of a string, the number of the step from the state before to its own."""
-    characters = F.regexp_extract_all(value, F.lit("(?s)."), 0)
-    states = F.transform(characters, lambda character: F.instr(F.lit(_ALPHABET), character))
-    steps = F.zip_with(F.array_prepend(states, 0), states, lambda old, new: old * _STATES + new)
-    return F.array_compact(steps)
+def _over_steps(value: Column, fold: Callable[[Column, Callable], Column]) -> Column:
+    """``fold(places, step_at)`` for a string, where ``step_at`` numbers the step to the byte there.
+
+    Bytes are reached in constant time and no object is kept per byte, so a long blob is cheap.
+    """
+
+    def folded(padded: Column) -> Column:
+        def state(place: Column) -> Column:
+            return F.instr(F.lit(_ALPHABET), F.substr(padded, place, F.lit(1)).cast("string"))
+
+        end = F.length(padded)
+        places = F.when(end > 1, F.sequence(F.lit(2), end)).otherwise(F.array())
+        return fold(places, lambda place: state(place - 1) * _STATES + state(place))
+
+    return F.transform(F.array(F.concat(F.lit(" "), value).cast("binary")), folded)[0]
 
 
 @dataclass(frozen=True)
@@ -54,7 +64,8 @@ class RandomnessModel:
 
         Each chain spreads the share ``smoothing`` evenly, which bounds what one odd step can weigh.
         """
-        steps = samples.select("is_random", F.explode(_transitions(F.col("value"))).alias("step"))
+        step = F.explode(_over_steps(F.col("value"), F.transform))
+        steps = samples.select("is_random", step.alias("step"))
         counted = steps.groupBy("is_random", "step").count().collect()
         counts = {(is_random, step): count for is_random, step, count in counted}
         if not {True, False} <= {is_random for is_random, _ in counts}:
@@ -77,9 +88,11 @@ class RandomnessModel:
     def score(self, value: Column) -> Column:
         """The log-likelihood ratio per character: above 0 for a random string, 0 if empty."""
         table = constant(self.log_ratios, "array<double>")
-        steps = _transitions(value)
-        total = F.aggregate(steps, F.lit(0.0), lambda so_far, step: so_far + table[step])
-        return total / F.greatest(F.length(value), F.lit(1))
+
+        def total(places: Column, step_at: Callable) -> Column:
+            return F.aggregate(places, F.lit(0.0), lambda so_far, at: so_far + table[step_at(at)])
+
+        return _over_steps(value, total) / F.greatest(F.length(value), F.lit(1))
 
 
 def _one_of(lot: Column, *choices: Column) -> Column:
