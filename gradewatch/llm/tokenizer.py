@@ -21,11 +21,25 @@ ID_TYPE = "<u4"
 
 # How byte-level BPE splits a text into words before it merges bytes.
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# All but Latin, Greek, Cyrillic and punctuation, whose classes every Unicode version agrees on.
-_OTHER_SCRIPT = re.compile(r"[^\x00-\u052f\u1e00-\u206f]")
+# All but Latin, Greek, Cyrillic, punctuation, symbols and emoji. Every version of Unicode agrees on
+# which of those are letters, numbers or spaces.
+_OTHER_SCRIPT = re.compile(
+    r"[^\x00-\u052f\u1e00-\u206f\u2190-\u27bf\ufe00-\ufe0f\U0001f300-\U0001faff]"
+)
+# A space after a visible ASCII character always starts a new word, so a text may be cut there.
+_WORD_END = re.compile(r"[!-~](?= )")
+_CHUNK_LENGTH = 1 << 15
 _LONG_RUN = 1024
 
 
+def _chunks(text: str) -> Iterator[str]:
+    start = 0
+    while word_end := _WORD_END.search(text, start + _CHUNK_LENGTH):
+        yield text[start : word_end.end()]
+        start = word_end.end()
+    yield text[start:]
+
+
 def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
     """The vocabulary as bytes if it is plain byte-level BPE whose ids are in order of merging."""
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
@@ -35,6 +49,7 @@ def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
         or (splitter.get("add_prefix_space"), splitter.get("use_regex", True)) != (False, True)
         or definition.get("normalizer")
         or any(map(model.get, settings))
+        or any(token["rstrip"] or " " in token["content"] for token in definition["added_tokens"])
     ):
         return None
     merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
@@ -52,7 +67,8 @@ class Encoder:
     """Gives the ids that ``tokenizers`` gives without special tokens, padding or truncation.
 
     Ordinary text in a byte-level BPE goes through ``tiktoken``, which finds the same ids four times
-    as fast. Other scripts, the strings of added tokens, and very long words or gaps do not.
+    as fast. Other scripts, the strings of added tokens, and very long words or gaps do not. Such a
+    tokenizer takes a long text in chunks of whole words, which bounds its memory.
     """
 
     def __init__(self, definition: str) -> None:
@@ -61,6 +77,10 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of one text."""
+        chunks = _chunks(text) if self._fast else [text]
+        return np.concatenate(list(map(self._encode_chunk, chunks)))
+
+    def _encode_chunk(self, text: str) -> np.ndarray:
         if self._fast and self._is_ordinary(text):
             return self._fast.encode_to_numpy(text, disallowed_special=())
         encoded = self._general.encode(text, add_special_tokens=False)

@@ -21,7 +21,7 @@ def encoder() -> Encoder:
 
 
 def test_every_character_of_the_fast_route_splits_alike(encoder, plain_ids):
-    for character in map(chr, range(0x2100)):
+    for character in map(chr, [*range(0x2800), *range(0xFE00, 0xFE10), *range(0x1F300, 0x1FB00)]):
         text = f"a{character}b 1{character}2 .{character}. {character} {character * 2}'s"
         assert encoder.encode(text).tolist() == plain_ids(text), hex(ord(character))
 
@@ -32,7 +32,7 @@ def test_any_text_gets_the_same_ids(encoder, plain_ids, text):
     assert encoder.encode(text).tolist() == plain_ids(text)
 
 
-@pytest.mark.parametrize("unit", ["a", " ", "\n", "ab ", "<|endoftext|>"])
+@pytest.mark.parametrize("unit", ["a", " ", "\n", "ab ", "it's  \n 中 ", "<|endoftext|> "])
 def test_very_long_runs_get_the_same_ids(encoder, plain_ids, unit):
     for length in (1000, 200_000):
         assert encoder.encode(unit * length).tolist() == plain_ids(unit * length)
