@@ -19,7 +19,7 @@ from gradewatch.llm.columns import (
     whole_text,
 )
 from gradewatch.llm.tables import one_per
-from gradewatch.operators.joins import lookup
+from gradewatch.operators.joins import join_on, lookup
 from gradewatch.operators.ordering import with_position
 from gradewatch.session import materialize
 
@@ -67,6 +67,10 @@ def source_targets(sources: DataFrame, budget_share: float, max_epochs: float) -
         rate = left / open_weight
 
 
+def _number(value: Column) -> Column:
+    return F.nanvl(value.cast("double"), F.lit(0.0))
+
+
 def _with_size_before(keyed: DataFrame) -> DataFrame:
     """Add ``size_before``, the total size of the source's documents with smaller keys.
 
@@ -98,7 +102,7 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how many ``copies`` of each document the mix takes.
 
-    ``weights`` has one ``weight`` per ``source``; a source without a positive one gives nothing.
+    A ``source`` has its greatest ``weight`` in ``weights``, and gives nothing without one above 0.
     ``size`` defaults to ``word_count`` and ``quality`` to ``plain_share``. A null size is 0, and a
     quality that is null, NaN or not positive is the least. Documents are taken whole, the last one
     if that brings the source nearer, so a source misses its target by at most half a document.
@@ -111,7 +115,7 @@ def plan_mix(
     if budget_share < 0 or max_epochs <= 0:
         raise ValueError("budget_share must not be negative, and max_epochs must be positive")
     size = (word_count() if size is None else size).cast("long")
-    quality = F.nanvl((plain_share() if quality is None else quality).cast("double"), F.lit(0.0))
+    quality = _number(plain_share() if quality is None else quality)
     quality = F.least(F.greatest(quality, F.lit(_LEAST_QUALITY)), F.lit(_MOST_QUALITY))
     measured = materialize(
         docs.select(
@@ -126,12 +130,9 @@ def plan_mix(
     sizes = measured.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("source_documents")
     )
-    given = weights.select(F.col("source").alias("weighted"), F.col("weight").cast("double"))
-    sources = materialize(
-        sizes.join(given, F.col("source").eqNullSafe(F.col("weighted")), "left")
-        .withColumn("weight", F.greatest("weight", F.lit(0.0)))
-        .drop("weighted")
-    )
+    given = weights.groupBy("source").agg(F.max(_number(F.col("weight"))).alias("weight"))
+    weighted = join_on(sizes, given, ["source"], "left")
+    sources = materialize(weighted.withColumn("weight", F.greatest("weight", F.lit(0.0))))
     keyed = lookup(measured, source_targets(sources, budget_share, max_epochs), ["source"])
     key = exponential_draw("mix", seed, F.col("document")) / F.col("quality")
 
