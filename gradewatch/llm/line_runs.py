@@ -72,7 +72,9 @@ class LineIndex:
         self._fan_out = fan_out
         self._log = CommitLog(spark, self.path)
         state = self._log.state()
-        self._buckets = state["buckets"] if state else buckets or shuffle_partitions(spark)
+        most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        buckets = buckets or min(shuffle_partitions(spark), most_buckets)
+        self._buckets = state["buckets"] if state else buckets
 
     def runs(self) -> list[Run]:
         """The runs in use, oldest first."""
