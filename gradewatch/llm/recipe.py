@@ -42,3 +42,10 @@ def packing_manifest(docs: DataFrame, tokenizer_path: str | None = None) -> Data
     pieces = packing.cut_documents(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack_pieces(checked, SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """The sequences that ``packing_manifest`` describes, each with its token ids."""
+    tokenizer = Tokenizer(docs.sparkSession, tokenizer_path)
+    pieces = packing.cut_documents(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return packing.assemble_sequences(packing.pack_pieces(pieces, SEQUENCE_TOKENS))
