@@ -27,7 +27,8 @@ def mark_copies(
 
     Of identical texts the one with the smallest id stays, or the largest if ``keep`` says so. Null
     and empty texts are identical. Repeated rows are each counted and marked alike. A null id stays
-    only where no row with that text has an id.
+    only where no row with that text has an id. Long texts are compared whole, other columns are
+    passed through, and an empty table stays empty.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")

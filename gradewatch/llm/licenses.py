@@ -169,7 +169,9 @@ def scan_licenses(
     lines are wrapped. A-Z count as lower case. The texts are read once and never shuffled.
 
     An empty or null text has no words and no findings. Rows that share an id, or have none, are
-    reported together: equal findings count once, and ``n_words`` is that of the longest.
+    reported together: equal findings count once, and ``n_words`` is that of the longest. A long
+    text only has more blocks, templates that tie are all reported, other columns are ignored, and
+    an empty table gives an empty scan.
     """
     if not templates or not 0 < threshold <= 1:
         raise ValueError("a scan needs templates, and a threshold above 0 and at most 1")

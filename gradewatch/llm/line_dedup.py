@@ -86,7 +86,8 @@ def dedup_lines(
 
     An empty or null text is one empty line. A text that loses nothing stays as it is, null too, and
     one that loses everything becomes empty. Rows that share an id count as one document, and so do
-    all rows without an id, which come after every id.
+    all rows without an id, which come after every id. Long lines are hashed whole, other columns
+    are passed through, and an empty table stays empty.
     """
     lines = written(hashed_lines(docs, min_length))
     index = LineIndex(docs.sparkSession)

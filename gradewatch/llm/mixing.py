@@ -110,7 +110,8 @@ def plan_mix(
     The result has ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (size times copies),
     ``copies``, ``source``, ``quality``, ``sample_key`` and the ``document`` key for ``apply_mix``.
     Rows that repeat id, text and source are one document, and a null id is an id like any other.
-    An empty text has size 0, and a source of only such texts gives nothing.
+    An empty or null text has size 0, and a source of only such texts gives nothing. Long texts
+    count whole, equal keys go by id, other columns are ignored, and an empty table has no plan.
     """
     if budget_share < 0 or max_epochs <= 0:
         raise ValueError("budget_share must not be negative, and max_epochs must be positive")

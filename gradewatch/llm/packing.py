@@ -107,7 +107,8 @@ def cut_documents(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id:
 
     Each piece has ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and
     ``ids`` (little-endian unsigned 32-bit numbers). The first piece takes what full pieces leave
-    over. An empty or null text is just ``end_id``. Repeated rows and null ids are cut like others.
+    over. An empty or null text is just ``end_id``. Repeated rows and null ids are cut like others,
+    other columns are ignored, and an empty table has no pieces.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -134,7 +135,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
 
     The pieces are dealt by hash into shards of about ``shard_pieces``, each a fair sample of the
     lengths, and each shard is packed on its own. Offsets run without gaps from 0. Every repeat of a
-    row gets a place of its own, and the repeats of one row are spread over all shards.
+    row gets a place of its own, and the repeats of one row are spread over all shards. Ties in
+    length go by that hash. Other columns are passed through, and an empty table stays empty.
     """
     ship_package(pieces.sparkSession)
     serial = spare_name(pieces, "serial")

@@ -134,8 +134,10 @@ def resample(
     By default ``count`` is the number of documents that the target model explains about as well as
     the raw one, to within ``tolerance`` nats per n-gram. A clean corpus then loses nothing.
 
-    A text without words is neutral. Rows that repeat id and text are one document and share its
-    fate, a null id is an id like any other, and documents that tie with the last one drawn stay.
+    A text that is null or has no words is neutral, and a long one is weighed whole. Rows that
+    repeat id and text are one document and share its fate, a null id is an id like any other, and
+    documents that tie with the last one drawn stay. Other columns are ignored, and an empty table
+    gives an empty sample.
     """
     weight = model.log_weight(F.col("text")).alias("log_weight")
     weights = materialize(docs.select(identity().alias("document"), weight).distinct())

@@ -85,7 +85,8 @@ def top_k(
 
     A shorter vector counts as filled up with zeros. Rows that share an id count once, with the
     greatest of their vectors. A row takes no part if its id, its vector or a component is null, or
-    if its product with itself overflows 64 bits.
+    if its product with itself overflows 64 bits. Other columns are ignored, and if either table is
+    empty so is the result.
     """
     if k < 1:
         raise ValueError("k must be positive")

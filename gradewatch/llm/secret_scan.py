@@ -66,7 +66,8 @@ def find_secrets(
     shuffled, so no secret reaches a shuffle file.
 
     An empty or null text has no secrets. Rows that repeat id and text are reported once, and a null
-    id is an id like any other.
+    id is an id like any other. Long texts are scanned whole, other columns are ignored, and an
+    empty table has no secrets.
     """
     found = [
         F.regexp_extract_all(whole_text(), F.lit(rule.pattern), 0).alias(f"found_{number}")

@@ -108,6 +108,7 @@ def near_duplicate_groups(
     Each row gives its ``doc_id``, ``fingerprint``, ``component_id`` (the group's smallest id),
     ``kept`` (whether it is that document) and ``document`` key. Texts without words form one group.
     Repeated rows are marked alike. A null id leads a group only if none of its rows has an id.
+    Long texts are fingerprinted whole, other columns are ignored, and an empty table has no groups.
     """
     signature = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     signed = materialize(docs.select(identity().alias("document"), signature))

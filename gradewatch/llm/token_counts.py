@@ -56,7 +56,9 @@ class TokenLedger:
 
     Documents have ``doc_id``, ``text``, ``source`` and ``lang``. An empty or null text is a
     document of 0 tokens. Rows that repeat all four columns count once. Differing rows with one id,
-    or with none, each count, and are revised or deleted together.
+    or with none, each count, and are revised or deleted together. A null source or language is a
+    group of its own, long texts count whole, and other columns are ignored. An empty table inserts
+    and deletes nothing, except that a ``sync`` with it deletes everything.
 
     Every change has a batch name. A batch is committed whole or not at all, and one whose name was
     committed before is skipped. The entries are netted into one folder when they fill more than
