@@ -6,6 +6,9 @@ null text counts as empty, a null in any other column is a value like the rest,
 are processed whole, and an empty table gives an empty result.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from gradewatch.llm import recipe
 from gradewatch.llm.line_dedup import dedup_lines
 from gradewatch.llm.mixing import apply_mix
 from gradewatch.llm.simhash import drop_near_duplicates
+from gradewatch.session import build_session
 from gradewatch.sources.store import Outputs
 from gradewatch.sources.tables import read_table
 
@@ -80,3 +84,19 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             result.replace(stage(spark, rows, sf_dir))
         rows = result.read()
     return rows
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and save the token ids of the packed sequences as ``sequences``."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    arguments = parser.parse_args(argv)
+    outputs = Outputs(SparkSession.getActiveSession() or build_session(), arguments.output)
+    run(outputs.spark, arguments.data, outputs.path)
+    mixed = outputs.table("mix_sources").read()
+    outputs.table("sequences").replace(recipe.training_sequences(mixed))
+
+
+if __name__ == "__main__":
+    main()
