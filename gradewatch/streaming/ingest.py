@@ -89,7 +89,8 @@ def stream_experiment_registry(
     """Keep the experiment registry current from registrations that may come late or twice."""
     outputs = Outputs(spark, output_dir)
     registry = Registry(outputs)
-    registrations = read_stream(spark, data_dir, "experiment_records")
+    in_place = is_same_folder(data_dir, outputs)
+    registrations = read_stream(spark, data_dir, "experiment_records", with_appends=not in_place)
     run_stream(registrations, outputs, "registration", registry.register)
     return registry.current().selectExpr(
         "experiment_id",

@@ -17,10 +17,13 @@ STREAM_INTERVAL = "spark.gradewatch.streamInterval"
 Sink = Callable[[DataFrame, str], object]
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_stream(
+    spark: SparkSession, data_dir: str, name: str, with_appends: bool = True
+) -> DataFrame:
     """The Parquet files that arrive in ``name.parquet``, and those that jobs append to ``name``.
 
-    A backlog comes in batches of bounded size.
+    A stream that itself appends there must go without those. A backlog comes in batches of bounded
+    size.
     """
     if not has_table(spark, data_dir, name):
         raise FileNotFoundError(f"there is no table {name} in {data_dir}")
@@ -28,6 +31,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # A plain path must be a folder; a pattern also matches a table that is a single file.
     pattern = f"{files.literal(data_dir)}/{{{name}}}.parquet"
     delivered = spark.readStream.load(pattern, "parquet", LAYOUTS[name], **bounded)
+    if not with_appends:
+        return delivered
 
     stored = Outputs(spark, data_dir).table(name)
     layout = stored.read().drop("log_date").schema if stored.exists() else LAYOUTS[name]

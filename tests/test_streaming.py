@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from gradewatch.jobs import JOBS
 from gradewatch.session import STREAM_BATCH_BYTES, configured
 from gradewatch.sources.prediction_log import PredictionLog
+from gradewatch.sources.store import Outputs
 from gradewatch.sources.tables import read_table
 from gradewatch.streaming import ingest, ingest_sql, runner, watch, watch_sql
 from tests import odd_tables
@@ -121,3 +122,12 @@ def test_a_late_row_rewrites_only_its_own_day(spark, tmp_path, outputs, rng):
     odd_tables.write(tmp_path, prediction_log=[odd_tables.prediction(rng, 5)])
     after = set(watch.stream_summary_by_window(spark, data_dir, outputs.path).inputFiles())
     assert (len(before & after), len(after - before)) == (3, 1)
+
+
+def test_no_stream_feeds_on_its_own_output(spark, tmp_path):
+    folder = odd_tables.write(tmp_path, **odd_tables.build())
+    for _ in range(2):
+        ingest.stream_experiment_registry(spark, folder, folder)
+    assert len(Outputs(spark, folder).table("experiment_records").current_folders()) == 1
+    with pytest.raises(ValueError, match="a folder apart"):
+        ingest.stream_deduplicate_log(spark, folder, folder)
