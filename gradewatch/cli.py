@@ -34,6 +34,7 @@ _VERDICTS: dict[str, Callable[[DataFrame], bool]] = {
     "validate_quality_records": _all_valid,
     "promote_champion": _any_promoted,
     "promote_latest_experiment": _any_promoted,
+    "promote_reviewed_champion": _any_promoted,
 }
 
 
