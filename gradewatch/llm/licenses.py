@@ -10,6 +10,7 @@ import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from gradewatch.llm.columns import ascii_lower, constant, whole_text
 from gradewatch.llm.license_templates import PHRASES, TEMPLATES
 from gradewatch.llm.tables import written
 
-# A word of a lower-cased text: a-z, digits and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word of a lower-cased text. Java matches listed characters far faster than a union of ranges.
+_WORD = f"[{ascii_lowercase}{digits}\x80-\U0010ffff]+"
 _POSTINGS = """array<struct<
     rank int, label string, needed int, template_place int, template_ranks array<int>>>"""
 
