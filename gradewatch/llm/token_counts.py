@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gradewatch.llm.columns import whole_text
 from gradewatch.llm.tokenizer import Tokenizer
+from gradewatch.operators.joins import lookup
 from gradewatch.session import materialize, scratch_path, small_frame
 from gradewatch.sources import files
 from gradewatch.sources.commits import CommitLog
@@ -101,20 +102,23 @@ class TokenLedger:
         if self._log.has_batch(batch):
             return False
         counted = materialize(_net(old, _REVISION))
-        offered = docs.select(_revision().alias("revision"), whole_text().alias("text"))
-        if counted.isEmpty():
-            new, gone = offered, counted
-        else:
-            new = offered.join(counted, "revision", "left_anti")
-            gone = counted.join(offered.select("revision").distinct(), "revision", "left_anti")
-        added = new.select(
+        offered = docs.select("doc_id", _revision().alias("revision"), whole_text().alias("text"))
+        gone = counted
+        if not counted.isEmpty():
+            # What changed is found without the texts, which a small change then does not shuffle.
+            revisions = materialize(offered.select("doc_id", "revision").distinct())
+            changed = revisions.join(counted, "revision", "left_anti").select("doc_id").distinct()
+            offered = lookup(offered, materialize(changed), ["doc_id"], "left_semi")
+            gone = counted.join(revisions, "revision", "left_anti")
+        recounted = offered.select(
             "revision",
             F.lit(tokenizer.version).alias("tokenizer_version"),
             F.lit(1).cast("long").alias("documents"),
             token_count(tokenizer, F.col("text")).alias("tokens"),
             F.octet_length("text").cast("long").alias("bytes"),
         )
-        self._commit(batch, added.distinct().unionByName(self._retracted(gone)))
+        added = recounted.distinct().join(counted, "revision", "left_anti")
+        self._commit(batch, added.unionByName(self._retracted(gone)))
         return True
 
     @staticmethod
