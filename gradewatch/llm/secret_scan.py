@@ -37,7 +37,7 @@ KNOWN_FORMS = (
     Rule("access", "AKIA[A-Z0-9]{14,}"),
     Rule("hex", "[0-9a-f]{16,}"),
 )
-RULES = (*KNOWN_FORMS, Rule("random", "[A-Za-z0-9+/_-]{16,}={0,2}", least_score=0.5))
+RULES = (*KNOWN_FORMS, Rule("random", r"[\w+/-]{16,}={0,2}", least_score=0.5))
 
 
 def _matches(number: int, rule: Rule) -> Column:
