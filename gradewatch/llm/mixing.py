@@ -10,14 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradewatch.llm.columns import (
-    WORD,
-    constant,
-    exponential_draw,
-    identity,
-    spare_name,
-    whole_text,
-)
+from gradewatch.llm.columns import constant, exponential_draw, identity, spare_name, whole_text
 from gradewatch.llm.tables import one_per
 from gradewatch.operators.joins import join_on, lookup
 from gradewatch.operators.ordering import with_position
@@ -28,7 +21,7 @@ _LEAST_QUALITY, _MOST_QUALITY = 1e-6, 1e6
 
 def word_count() -> Column:
     """The number of words between ASCII white space in ``text``."""
-    return F.regexp_count(whole_text(), F.lit(WORD))
+    return F.regexp_count(whole_text(), F.lit(r"\S+"))
 
 
 def plain_share() -> Column:
