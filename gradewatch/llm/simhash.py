@@ -93,7 +93,7 @@ def close_pairs(
         raise ValueError("max_distance must not be negative, and segment_bits be 2, 4, 8 or 16")
     # Probes outnumber fingerprints by far, so they are made by more tasks than so few bytes get.
     tasks = shuffle_partitions(points.sparkSession)
-    points = points.select("fingerprint").distinct().repartition(tasks, "fingerprint")
+    points = points.select("fingerprint").distinct().repartition(tasks)
     left = _cells_within(points, (max_distance + 1) // 2, segment_bits).toDF("a", "cell")
     right = _cells_within(points, max_distance // 2, segment_bits).toDF("b", "cell")
     candidates = left.join(right.hint("merge"), "cell")
