@@ -15,6 +15,9 @@ from gradewatch.session import BROADCAST_BYTES, TASK_ROWS, materialize, size_lim
 # each piece of a key that is cut into this many.
 _HOT_KEYS = _MOST_PIECES = 10_000
 
+# What a broadcast hash table spends on each row besides its values.
+_ROW_OVERHEAD_BYTES = 80
+
 _measured_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
@@ -43,24 +46,32 @@ def _is_plain(column: StructField) -> bool:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within the broadcast limit. Each DataFrame is measured once."""
     if table not in _measured_bytes:
-        row_bytes = F.expr(" + ".join(map(_value_bytes, table.schema)))
+        row_bytes = F.expr(" + ".join(map(_value_bytes, table.schema))) + _ROW_OVERHEAD_BYTES
         _measured_bytes[table] = table.agg(total(row_bytes)).first()[0]
     return _measured_bytes[table] <= size_limit(table.sparkSession, BROADCAST_BYTES)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    frequency: str | None = None,
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
     A table that proves small is broadcast, so the rows are not shuffled at all. Otherwise the rows
     of each frequent key are salted over several tasks. The table is read more than once:
-    materialize it first if it is costly.
+    materialize it first if it is costly. If its column ``frequency`` tells about how many rows have
+    each key, they are not counted again.
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how)
 
     task_rows = size_limit(rows.sparkSession, TASK_ROWS)
-    pieces = F.least(F.ceil(F.count("*") / task_rows), F.lit(_MOST_PIECES)).cast("int")
-    hot = rows.groupBy(*keys).agg(pieces.alias("_pieces")).where("_pieces > 1")
+    counted, size = (table, F.max(frequency)) if frequency else (rows, F.count("*"))
+    pieces = F.least(F.ceil(size / task_rows), F.lit(_MOST_PIECES)).cast("int")
+    hot = counted.groupBy(*keys).agg(pieces.alias("_pieces")).where("_pieces > 1")
     hot = F.broadcast(materialize(hot.orderBy(F.desc("_pieces")).limit(_HOT_KEYS)))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:

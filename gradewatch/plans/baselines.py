@@ -1,7 +1,6 @@
 """Jobs that save a drift baseline, and that measure drift from a saved one alone."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gradewatch.operators import drift
 from gradewatch.operators.drift import Baseline

@@ -95,11 +95,14 @@ def test_lookup_matches_null_keys_and_loses_no_row(spark, either_route, how):
     assert Counter(map(tuple, joined)) == Counter(expected[how])
 
 
-def test_lookup_spreads_a_hot_key_over_tasks(spark, as_if_huge):
-    rows = spark.range(0, 6400, 1, 64).selectExpr("0L AS key")
+@pytest.mark.parametrize("frequency", [None, "uses"])
+@pytest.mark.parametrize(("partitions", "value"), [(64, "0"), (1, "id")], ids=["equal", "gathered"])
+def test_lookup_spreads_a_hot_key_over_tasks(spark, as_if_huge, partitions, value, frequency):
+    rows = spark.range(0, 6400, 1, partitions).selectExpr("0L AS key", f"{value} AS value")
+    table = spark.range(5).selectExpr("id AS key", "if(id = 0, 6400, 1) AS uses")
     shuffle_only = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
     with configured(spark, shuffle_only):
-        joined = lookup(rows.checkpoint(), spark.range(5).toDF("key"), ["key"])
+        joined = lookup(rows.checkpoint(), table, ["key"], frequency=frequency)
         per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
     assert per_task.total() == 6400
     assert max(per_task.values()) < 6400 / 3
