@@ -4,6 +4,7 @@ Operators take a DataFrame of documents with ``doc_id`` (bigint) and ``text``, a
 ``source`` and ``lang``. All of them keep these rules, and each adds its own in its docstring:
 
 - A null text is an empty text, and every text is processed whole, however long it is.
+- Bytes that are no UTF-8 stop nothing; a tokenizer sees the replacement character for them.
 - A null ``source`` or ``lang`` is a value of its own.
 - Other columns may have any name. They are ignored or passed through, and only one that is named
   like a column of the result is replaced.

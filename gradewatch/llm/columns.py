@@ -14,6 +14,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def decodable(text: Column) -> Column:
+    """A text that Python can read: bytes that are no UTF-8 become the replacement character."""
+    return F.make_valid_utf8(text.cast("string"))
+
+
 def identity(*more: str) -> Column:
     """What repeated rows of a document share: the id and a hash of the text and ``more`` columns.
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradewatch.llm.columns import spare_name
+from gradewatch.llm.columns import decodable, spare_name
 from gradewatch.llm.tables import written
 from gradewatch.llm.tokenizer import ID_TYPE, Tokenizer
 from gradewatch.operators.ordering import with_position
@@ -127,7 +127,7 @@ def cut_documents(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id:
             if pieces:
                 yield pa.record_batch(list(zip(*pieces)), pa.schema(_PIECE_FIELDS))
 
-    return docs.select("doc_id", "text").mapInArrow(cut, _PIECES)
+    return docs.select("doc_id", decodable(F.col("text")).alias("text")).mapInArrow(cut, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIECES) -> DataFrame:

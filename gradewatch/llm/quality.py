@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewatch.llm import ngrams
-from gradewatch.llm.columns import exponential_draw, identity
+from gradewatch.llm.columns import decodable, exponential_draw, identity
 from gradewatch.llm.tables import sample_documents
 from gradewatch.operators.ordering import with_position
 from gradewatch.session import concurrently, materialize, ship_package
@@ -51,7 +51,8 @@ def _bucket_counts(docs: DataFrame, bucket_bits: int) -> np.ndarray:
         yield pa.record_batch({"bucket": used, "n": seen[used]})
 
     ship_package(docs.sparkSession)
-    partial = docs.select("text").mapInArrow(count, "bucket bigint, n bigint")
+    texts = docs.select(decodable(F.col("text")).alias("text"))
+    partial = texts.mapInArrow(count, "bucket bigint, n bigint")
     summed = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << bucket_bits)
     counts[summed["bucket"].to_numpy()] = summed["n"].to_numpy()
@@ -96,7 +97,7 @@ class ImportanceModel:
             return pa.array(np.concatenate(means))
 
         ship_package(SparkSession.active())
-        return mean_log_ratio(text) * _PASSAGE_NGRAMS
+        return mean_log_ratio(decodable(text)) * _PASSAGE_NGRAMS
 
 
 def _gumbel(seed: int, document: Column) -> Column:

@@ -24,7 +24,7 @@ def written(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def one_per(rows: DataFrame, key: str) -> DataFrame:
-    """One row for each value of ``key``. Each partition drops its repeats before the shuffle."""
+    """Any one row per value of ``key``. Each partition drops its repeats before the shuffle."""
     number = spare_name(rows, "number")
     numbered = rows.withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where(F.col(number) == 1).drop(number)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewatch.llm.columns import whole_text
+from gradewatch.llm.columns import decodable, whole_text
 from gradewatch.llm.tokenizer import Tokenizer
 from gradewatch.operators.joins import lookup
 from gradewatch.session import materialize, scratch_path, small_frame
@@ -37,7 +37,7 @@ def token_count(tokenizer: Tokenizer, text: Column) -> Column:
     def count_tokens(texts: pa.Array) -> pa.Array:
         return pa.array(map(len, tokenizer.encode_each(texts)), pa.int64())
 
-    return count_tokens(text)
+    return count_tokens(decodable(text))
 
 
 def _revision() -> Column:
@@ -83,13 +83,11 @@ class TokenLedger:
 
     def upsert(self, batch: str, docs: DataFrame, tokenizer: Tokenizer) -> bool:
         """Insert documents, or revise those with known ids. Returns whether the batch was new."""
-        own = self._entries(docs).where(F.col("tokenizer_version") == tokenizer.version)
-        return self._replace(batch, own, docs, tokenizer)
+        return self._replace(batch, docs, tokenizer, only_ids=docs)
 
     def sync(self, batch: str, docs: DataFrame, tokenizer: Tokenizer) -> bool:
         """Insert, revise and delete so that this tokenizer's counts are those of ``docs``."""
-        own = self._entries().where(F.col("tokenizer_version") == tokenizer.version)
-        return self._replace(batch, own, docs, tokenizer)
+        return self._replace(batch, docs, tokenizer)
 
     def delete(self, batch: str, ids: DataFrame) -> bool:
         """Take each ``doc_id`` out of all tokenizer versions. Unknown ids change nothing."""
@@ -98,9 +96,12 @@ class TokenLedger:
         self._commit(batch, self._retracted(_net(self._entries(ids), _REVISION)))
         return True
 
-    def _replace(self, batch: str, old: DataFrame, docs: DataFrame, tokenizer: Tokenizer) -> bool:
+    def _replace(
+        self, batch: str, docs: DataFrame, tokenizer: Tokenizer, only_ids: DataFrame | None = None
+    ) -> bool:
         if self._log.has_batch(batch):
             return False
+        old = self._entries(only_ids).where(F.col("tokenizer_version") == tokenizer.version)
         counted = materialize(_net(old, _REVISION))
         offered = docs.select("doc_id", _revision().alias("revision"), whole_text().alias("text"))
         gone = counted
@@ -137,8 +138,9 @@ class TokenLedger:
         entries = self._read("entries", self._state()["entries"])
         if ids is None:
             return entries
-        is_wanted = F.col("revision.doc_id").eqNullSafe(F.col("doc_id"))
-        return entries.join(ids.select("doc_id").distinct(), is_wanted, "left_semi")
+        wanted = materialize(ids.select("doc_id").distinct())
+        named = entries.withColumn("doc_id", F.col("revision.doc_id"))
+        return lookup(named, wanted, ["doc_id"], "left_semi")
 
     def _state(self) -> dict[str, list[str]]:
         return self._log.state() or {"entries": [], "totals": []}
