@@ -43,7 +43,7 @@ def _without_shared_lines(
     docs = docs.drop("n_lines", "n_dropped")
     document, dropped, split = (spare_name(docs, name) for name in ("document", "dropped", "split"))
     losses = materialize(
-        lookup(lines, shared, HASH)
+        lookup(lines, shared, HASH, frequency="documents")
         .where("NOT doc_id <=> owner")
         .groupBy(F.struct("doc_id", "content").alias(document))
         .agg(F.collect_set("line_no").alias(dropped))

@@ -120,10 +120,9 @@ def near_duplicate_groups(
         rooted.groupBy("root")
         .agg(F.min(nulls_last)["document"].alias("leader"), F.count("*").alias("size"))
         .where("size > 1")
-        .drop("size")
     )
     leader = F.coalesce("leader", "document")
-    return lookup(rooted, leaders, ["root"], "left").select(
+    return lookup(rooted, leaders, ["root"], "left", frequency="size").select(
         "document.doc_id",
         "fingerprint",
         leader["doc_id"].alias("component_id"),
