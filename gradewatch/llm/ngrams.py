@@ -65,7 +65,9 @@ def _slice_ngrams(texts: pa.Array, bucket_bits: int) -> Ngrams:
     buckets = np.empty((PER_WORD, len(codes)), dtype=np.int32)
     grams = (words, words + _mixed(before(words)), shapes, shapes + _mixed(before(shapes)))
     for row, gram in zip(buckets, grams):
-        row[:] = _mixed(gram) >> np.uint64(64 - bucket_bits)
+        row[:] = _mixed(gram) >> np.uint64(65 - bucket_bits)
+    # Shapes have the upper half of the buckets to themselves, where no word blurs a rare one.
+    buckets[2:] += 1 << (bucket_bits - 1)
     return Ngrams(buckets, offsets)
 
 

@@ -67,12 +67,13 @@ class ImportanceModel:
 
     @classmethod
     def fit(
-        cls, raw: DataFrame, target: DataFrame, bucket_bits: int = 16, smoothing: float = 10.0
+        cls, raw: DataFrame, target: DataFrame, bucket_bits: int = 14, smoothing: float = 10.0
     ) -> "ImportanceModel":
         """Count both models on whole tables.
 
         The target gets ``smoothing`` more n-grams per bucket, and the raw model the same share, so
-        that buckets with little evidence stay neutral. Without target text all of them are.
+        that buckets with little evidence stay neutral. Without target text all of them are. A text
+        whose copies make up several percent of the raw text and none of the target weighs little.
         """
         in_raw, in_target = concurrently(
             raw.sparkSession,
