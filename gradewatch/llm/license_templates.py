@@ -21,11 +21,6 @@ TEMPLATES = (
     ("agpl", "GNU Affero General Public"),
     ("gfdl", "GNU Free Documentation License"),
     ("apache", "Apache License, Version 2"),
-    (
-        "apache",
-        "Licensed under the Apache License, Version 2.0; you may not use this file except in "
-        "compliance with the License. You may obtain a copy of the License at",
-    ),
     ("mit", "Released under MIT License"),
     (
         "mit",
