@@ -16,7 +16,7 @@ import xxhash
 
 PER_WORD = 4
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 # An odd multiplier that spreads any input over the upper bits.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -72,7 +72,7 @@ def _slice_ngrams(texts: pa.Array, bucket_bits: int) -> Ngrams:
 
 
 def hashed_ngrams(texts: pa.Array, bucket_bits: int) -> Iterator[Ngrams]:
-    """The n-grams of consecutive slices of ``texts``, each of a few megabytes and whole texts."""
+    """The n-grams of consecutive slices of ``texts``, each about a megabyte of whole texts."""
     texts = texts.fill_null("")
     slice_numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // _SLICE_BYTES
     edges = [*np.unique(slice_numbers, return_index=True)[1].tolist(), len(texts)]
