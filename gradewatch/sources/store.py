@@ -198,12 +198,14 @@ class StoredTable:
         """The folders in use, less these partitions."""
         folders = []
         for folder in self._compacted():
-            found = files.matching(self.spark, f"{self.path}/{folder.name}", "*=*")
-            held = folder.partitions or [path.rpartition("/")[2] for path in found]
-            if left := sorted(set(held) - set(partitions)):
+            if left := sorted(set(folder.partitions or self._partitions(folder)) - set(partitions)):
                 folders.append(replace(folder, partitions=left))
         return folders
 
+    def _partitions(self, folder: _Folder) -> list[str]:
+        found = files.matching(self.spark, f"{self.path}/{folder.name}", "*=*")
+        return [path.rpartition("/")[2] for path in found]
+
 
 class Outputs:
     """The folder in which a job keeps its tables; without a path, a new one in shared storage."""
