@@ -15,7 +15,7 @@ from string import ascii_lowercase, digits
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradewatch.llm.columns import ascii_lower, constant, whole_text
+from gradewatch.llm.columns import ascii_lower, constant, identity, whole_text
 from gradewatch.llm.license_templates import PHRASES, TEMPLATES
 from gradewatch.llm.tables import written
 
@@ -23,6 +23,7 @@ from gradewatch.llm.tables import written
 _WORD = f"[{ascii_lowercase}{digits}\x80-\U0010ffff]+"
 _POSTINGS = """array<struct<
     rank int, label string, needed int, template_place int, template_ranks array<int>>>"""
+_DOCUMENT = ("doc_id", "content")
 
 Labelled = Sequence[tuple[str, str]]
 _Worded = list[tuple[str, list[str]]]
@@ -34,13 +35,14 @@ class LicenseScan:
 
     ``findings`` has ``doc_id``, ``label``, ``is_phrase``, ``first_word`` (where the phrase or block
     starts, from 0) and ``containment`` (1 for a phrase). ``sizes`` has ``doc_id`` and ``n_words``.
+    Both have ``content``, a hash that tells texts with the same id apart.
     """
 
     findings: DataFrame
     sizes: DataFrame
 
     def by_document(self) -> DataFrame:
-        """One row per id, also without findings.
+        """One row per document, also without findings.
 
         ``n_phrases``, ``first_word``, ``last_word`` and ``phrase_labels`` describe the phrases.
         ``labels`` and ``score``, the highest containment or else 0, cover the templates too.
@@ -48,7 +50,7 @@ class LicenseScan:
         phrase_start = F.when(F.col("is_phrase"), F.col("first_word"))
         phrase_label = F.when(F.col("is_phrase"), F.col("label"))
         rows = self.findings.unionByName(self.sizes, allowMissingColumns=True)
-        return rows.groupBy("doc_id").agg(
+        return rows.groupBy(*_DOCUMENT).agg(
             F.max("n_words").alias("n_words"),
             F.count(phrase_start).alias("n_phrases"),
             F.min(phrase_start).alias("first_word"),
@@ -90,16 +92,16 @@ def _blocks(docs: DataFrame, templates: _Worded, phrases: _Worded, stride: int)
     mentions = [_mentions(label, phrase, stride) for label, phrase in phrases]
     no_mentions = constant([], "array<struct<label string, start int>>")
     return (
-        docs.select("doc_id", words.alias("words"))
+        docs.select(identity().alias("document"), words.alias("words"))
         .select(
-            "doc_id",
+            "document.*",
             F.size("words").cast("long").alias("n_words"),
             slices.alias("blocks"),
         )
-        .select("doc_id", "n_words", F.posexplode_outer("blocks").alias("block", "words"))
+        .select(*_DOCUMENT, "n_words", F.posexplode_outer("blocks").alias("block", "words"))
         .withColumn("tokens", F.array_distinct(F.filter("words", lambda w: w.isin(vocabulary))))
         .select(
-            "doc_id",
+            *_DOCUMENT,
             "n_words",
             (F.col("block").cast("long") * stride).alias("first_word"),
             "tokens",
@@ -140,7 +142,7 @@ def _template_matches(blocks: DataFrame, templates: _Worded, threshold: float) -
     prefix = F.slice("ranks", 1, F.greatest(F.size("ranks") - least_needed + 1, F.lit(0)))
     probes = (
         blocks.where(F.size("tokens") >= least_needed)
-        .select("doc_id", "first_word", ordered.alias("ranks"))
+        .select(*_DOCUMENT, "first_word", ordered.alias("ranks"))
         .select("*", F.posexplode(prefix).alias("place", "rank"))
     )
     long_enough = "size(ranks) >= needed"
@@ -148,7 +150,7 @@ def _template_matches(blocks: DataFrame, templates: _Worded, threshold: float) -
     candidates = probes.join(F.broadcast(index), "rank").where(long_enough).where(early_enough)
     shared = F.size(F.array_intersect("ranks", "template_ranks"))
     return candidates.where(shared >= F.col("needed")).select(
-        "doc_id",
+        *_DOCUMENT,
         "label",
         F.lit(False).alias("is_phrase"),
         "first_word",
@@ -169,17 +171,17 @@ def scan_licenses(
     ``stride`` words starts every ``stride`` words, so each notice lies whole in one, however its
     lines are wrapped. A-Z count as lower case. The texts are read once and never shuffled.
 
-    An empty or null text has no words and no findings. Rows that share an id, or have none, are
-    reported together: equal findings count once, and ``n_words`` is that of the longest. A long
-    text only has more blocks, templates that tie are all reported, other columns are ignored, and
-    an empty table gives an empty scan.
+    An empty or null text has no words and no findings. Rows that repeat id and text are one
+    document, while different texts stay apart even if they share an id or have none. A long text
+    only has more blocks, templates that tie are all reported, other columns are ignored, and an
+    empty table gives an empty scan.
     """
     if not templates or not 0 < threshold <= 1:
         raise ValueError("a scan needs templates, and a threshold above 0 and at most 1")
     template_words = _worded(templates, stride)
     blocks = written(_blocks(docs, template_words, _worded(phrases, stride), stride))
-    mentions = blocks.select("doc_id", "first_word", F.inline("mentions")).select(
-        "doc_id",
+    mentions = blocks.select(*_DOCUMENT, "first_word", F.inline("mentions")).select(
+        *_DOCUMENT,
         "label",
         F.lit(True).alias("is_phrase"),
         (F.col("first_word") + F.col("start")).alias("first_word"),
@@ -187,7 +189,7 @@ def scan_licenses(
     )
     findings = (
         mentions.unionByName(_template_matches(blocks, template_words, threshold))
-        .groupBy("doc_id", "label", "is_phrase", "first_word")
+        .groupBy(*_DOCUMENT, "label", "is_phrase", "first_word")
         .agg(F.max("containment").alias("containment"))
     )
-    return LicenseScan(findings, blocks.where("first_word = 0").select("doc_id", "n_words"))
+    return LicenseScan(findings, blocks.where("first_word = 0").select(*_DOCUMENT, "n_words"))
