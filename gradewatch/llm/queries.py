@@ -10,7 +10,7 @@ from gradewatch.llm.licenses import scan_licenses
 from gradewatch.llm.line_dedup import dedup_lines
 from gradewatch.llm.markov import RandomnessModel, labelled_samples
 from gradewatch.llm.search import quantized, top_k
-from gradewatch.llm.secret_scan import KNOWN_FORMS, find_secrets
+from gradewatch.llm.secret_scan import KNOWN_FORMS, secrets_by_document
 from gradewatch.llm.simhash import near_duplicate_groups
 from gradewatch.llm.token_counts import TokenLedger
 from gradewatch.llm.tokenizer import Tokenizer
@@ -78,10 +78,10 @@ def token_totals(
     return ledger.totals()
 
 
-def _listed_spans(wanted: Column) -> Column:
-    """A group's wanted spans as ``kind:start:end``, by start and then rule, joined by commas."""
-    span = F.struct("start", "rule", F.concat_ws(":", "kind", "start", "end").alias("name"))
-    return F.array_join(F.sort_array(F.collect_list(F.when(wanted, span)))["name"], ",")
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    names = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(names, ",")
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,14 +89,17 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The span of an assignment is the assigned value.
     """
+
+    def spans_of(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
     docs = read_table(spark, data_dir, "documents")
-    spans = find_secrets(docs, RandomnessModel.fit(labelled_samples(docs)))
-    kinds = [rule.kind for rule in KNOWN_FORMS]
-    rows = spans.unionByName(docs.select("doc_id"), allowMissingColumns=True)
-    return rows.groupBy("doc_id").agg(
-        *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in kinds),
-        F.sha2(_listed_spans(F.col("kind").isin(kinds)), 256).alias("base_sha256"),
-        _listed_spans(F.col("kind").isNotNull()).alias("spans"),
+    known = [rule.kind for rule in KNOWN_FORMS]
+    return secrets_by_document(docs, RandomnessModel.fit(labelled_samples(docs))).select(
+        "doc_id",
+        *(F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in known),
+        F.sha2(_listed(spans_of(*known)), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
     )
 
 

@@ -56,19 +56,8 @@ def _matches(number: int, rule: Rule) -> Column:
     return F.when(F.size(found) > 0, described).otherwise(F.array())
 
 
-def find_secrets(
-    docs: DataFrame, model: RandomnessModel, rules: Sequence[Rule] = RULES
-) -> DataFrame:
-    """A row per secret: ``doc_id``, ``kind``, ``rule`` (its index), ``start``, ``end``, ``score``.
-
-    Positions count code points from 0, the end exclusive. ``score`` is the model's log-likelihood
-    ratio per character. Spans of different kinds may overlap. Only positions and scores are
-    shuffled, so no secret reaches a shuffle file.
-
-    An empty or null text has no secrets. Rows that repeat id and text are reported once, and a null
-    id is an id like any other. Long texts are scanned whole, other columns are ignored, and an
-    empty table has no secrets.
-    """
+def _spans(docs: DataFrame, model: RandomnessModel, rules: Sequence[Rule]) -> DataFrame:
+    """Rows of ``document`` and ``span``, which is null for a dropped match or a text with none."""
     found = [
         F.regexp_extract_all(whole_text(), F.lit(rule.pattern), 0).alias(f"found_{number}")
         for number, rule in enumerate(rules)
@@ -76,7 +65,7 @@ def find_secrets(
     every_match = F.concat(*(_matches(number, rule) for number, rule in enumerate(rules)))
     matches = (
         docs.select(identity().alias("document"), "text", *found)
-        .select("document", F.posexplode(every_match).alias("place", "match"))
+        .select("document", F.posexplode_outer(every_match).alias("place", "match"))
         .select(
             "document",
             "place",
@@ -86,20 +75,44 @@ def find_secrets(
             model.score(F.col("match.value")).alias("score"),
         )
         .distinct()
+        # One shuffle serves both the running sum and any grouping by document after it.
+        .repartition("document")
     )
     end = F.sum("advance").over(Window.partitionBy("document", "rule").orderBy("place"))
     limits = "array<struct<kind string, least_length int, least_score double>>"
     rule = constant(list(map(vars, rules)), limits)[F.col("rule")]
-    return (
-        matches.withColumn("end", end)
-        .where(F.col("length") >= rule["least_length"])
-        .where(rule["least_score"].isNull() | (F.col("score") >= rule["least_score"]))
-        .select(
-            "document.doc_id",
-            rule["kind"].alias("kind"),
-            "rule",
-            (F.col("end") - F.col("length")).alias("start"),
-            "end",
-            "score",
-        )
-    )
+    is_long = F.col("length") >= rule["least_length"]
+    is_random = rule["least_score"].isNull() | (F.col("score") >= rule["least_score"])
+    start = (F.col("end") - F.col("length")).alias("start")
+    span = F.struct(start, "rule", rule["kind"].alias("kind"), "end", "score")
+    placed = matches.withColumn("end", end)
+    return placed.select("document", F.when(is_long & is_random, span).alias("span"))
+
+
+def find_secrets(
+    docs: DataFrame, model: RandomnessModel, rules: Sequence[Rule] = RULES
+) -> DataFrame:
+    """A row per secret: ``doc_id``, ``start``, ``rule`` (its index), ``kind``, ``end``, ``score``.
+
+    Positions count code points from 0, the end exclusive. ``score`` is the model's log-likelihood
+    ratio per character. Spans of different kinds may overlap. Only positions and scores are
+    shuffled, so no secret reaches a shuffle file.
+
+    An empty or null text has no secrets. Rows that repeat id and text are reported once, and a null
+    id is an id like any other. Long texts are scanned whole, other columns are ignored, and an
+    empty table has no secrets.
+    """
+    return _spans(docs, model, rules).where("span IS NOT NULL").select("document.doc_id", "span.*")
+
+
+def secrets_by_document(
+    docs: DataFrame, model: RandomnessModel, rules: Sequence[Rule] = RULES
+) -> DataFrame:
+    """Each document's ``doc_id`` and the ``spans`` of ``find_secrets``, by start and then rule.
+
+    A clean document has an empty list. Different texts stay apart even if they share an id or have
+    none, so no list outgrows a single text.
+    """
+    listed = F.sort_array(F.collect_list("span")).alias("spans")
+    documents = _spans(docs, model, rules).groupBy("document").agg(listed)
+    return documents.select("document.doc_id", "spans")
