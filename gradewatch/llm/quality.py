@@ -8,6 +8,7 @@ keeping the k largest draws k documents without replacement, in proportion to th
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewatch.llm import ngrams
-from gradewatch.llm.columns import decodable, exponential_draw, identity
+from gradewatch.llm.columns import decodable, exponential_draw, identity, whole_text
 from gradewatch.llm.tables import sample_documents
 from gradewatch.operators.ordering import with_position
 from gradewatch.session import concurrently, materialize, ship_package
@@ -29,6 +30,8 @@ _PASSAGE_NGRAMS = 128 * ngrams.PER_WORD
 _NEUTRAL_WORDS = 12
 # Log ratios are whole multiples of this, so that their sums do not depend on how rows are batched.
 _UNIT = 2.0**-20
+# Copies of one text are a flood above this share of all bytes, so there are under 1,000 floods.
+_FLOOD_SHARE = 0.001
 
 
 def labelled_target(
@@ -39,6 +42,24 @@ def labelled_target(
     return sample_documents(docs, good, max_documents)
 
 
+def _floods(docs: DataFrame) -> list[int]:
+    """The hashes of the repeated texts whose copies hold over ``_FLOOD_SHARE`` of all bytes."""
+    sizes = materialize(
+        docs.groupBy(F.xxhash64(whole_text()).alias("content")).agg(
+            F.count("*").alias("copies"), F.sum(F.octet_length("text")).alias("bytes")
+        )
+    )
+    least = sizes.select(F.sum("bytes") * _FLOOD_SHARE).scalar()
+    floods = sizes.where((F.col("copies") > 1) & (F.col("bytes") > least))
+    return [flood.content for flood in floods.collect()]
+
+
+def _once_each(docs: DataFrame, hashes: list[int]) -> DataFrame:
+    """The ``text`` of every row, but only once for the texts that have these hashes."""
+    texts, is_listed = docs.select("text"), F.xxhash64(whole_text()).isin(hashes)
+    return texts.where(~is_listed).union(texts.where(is_listed).distinct()) if hashes else texts
+
+
 def _bucket_counts(docs: DataFrame, bucket_bits: int) -> np.ndarray:
     """How many n-grams of all texts fall in each bucket. A task sends one count per bucket."""
 
@@ -72,13 +93,15 @@ class ImportanceModel:
         """Count both models on whole tables.
 
         The target gets ``smoothing`` more n-grams per bucket, and the raw model the same share, so
-        that buckets with little evidence stay neutral. Without target text all of them are. A text
-        whose copies make up several percent of the raw text and none of the target weighs little.
+        that buckets with little evidence stay neutral. Without target text all of them are.
+
+        A text whose exact copies flood the raw table counts once in either model. Otherwise it
+        would weigh little however clean it is, and every other text, junk too, would weigh more.
         """
-        in_raw, in_target = concurrently(
-            raw.sparkSession,
-            [lambda: _bucket_counts(raw, bucket_bits), lambda: _bucket_counts(target, bucket_bits)],
-        )
+        floods = _floods(raw)
+        tables = (_once_each(docs, floods) for docs in (raw, target))
+        counts = [partial(_bucket_counts, texts, bucket_bits) for texts in tables]
+        in_raw, in_target = concurrently(raw.sparkSession, counts)
         expected = in_raw * (in_target.sum() / max(in_raw.sum(), 1))
         return cls(np.log((in_target + smoothing) / (expected + smoothing)))
 
