@@ -71,9 +71,13 @@ class Splits:
 
 @dataclass(frozen=True)
 class Trial:
-    """Trained models by name, and one row for each: its validation result, timings and rank."""
+    """Trained models and their validation predictions by name.
+
+    ``results`` has a row for each model, with its validation result, timings and rank.
+    """
 
     models: Mapping[str, Model]
+    predictions: Mapping[str, DataFrame]
     results: DataFrame
 
 
@@ -84,11 +88,12 @@ def run_trial(splits: Splits, candidates: Mapping[str, ModelSettings], settings:
     """
     spark, validation = splits.rows.sparkSession, splits.only(VALIDATION)
     data = splits.training_set(evaluated_on=VALIDATION)
-    models, results = {}, []
+    models, predictions, results = {}, {}, []
     for name, options in candidates.items():
         classifier, training_seconds = _timed(fit_classifier, data, options, settings.training.seed)
         models[name] = Model(splits.preprocessor, classifier, name, options.version)
-        counts, prediction_seconds = _timed(confusions(classifier.classify(validation)).first)
+        graded = classifier.classify(validation).drop(*QUALITY.feature_names)
+        predictions[name], prediction_seconds = _timed(materialize, graded)
         results.append(
             {
                 "candidate_no": len(models),
@@ -97,13 +102,14 @@ def run_trial(splits: Splits, candidates: Mapping[str, ModelSettings], settings:
                 "train_count": data.row_count,
                 "class_distribution": data.class_counts,
                 "evaluated_split": VALIDATION,
-                **counts.asDict(),
+                **confusions(predictions[name]).first().asDict(),
                 "prediction_latency_seconds": prediction_seconds,
                 "training_duration_seconds": training_seconds,
             }
         )
     evaluated = evaluate(small_frame(spark, results, _RESULT_SCHEMA), settings.gate)
-    return Trial(models, materialize(ranked_shortlist(evaluated, candidate_order("candidate_no"))))
+    ranked = ranked_shortlist(evaluated, candidate_order("candidate_no"))
+    return Trial(models, predictions, materialize(ranked))
 
 
 def _timed[T](action: Callable[..., T], *arguments) -> tuple[T, float]:
