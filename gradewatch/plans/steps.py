@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gradewatch.functions import sql
 from gradewatch.functions.rules import is_trainable
+from gradewatch.operators.classifiers import Classifier
 from gradewatch.operators.evaluation import (
     COUNTS_SCHEMA,
     confusions,
@@ -92,8 +93,7 @@ def run_trial(splits: Splits, candidates: Mapping[str, ModelSettings], settings:
     for name, options in candidates.items():
         classifier, training_seconds = _timed(fit_classifier, data, options, settings.training.seed)
         models[name] = Model(splits.preprocessor, classifier, name, options.version)
-        graded = classifier.classify(validation).drop(*QUALITY.feature_names)
-        predictions[name], prediction_seconds = _timed(materialize, graded)
+        predictions[name], prediction_seconds = _timed(_graded, classifier, validation)
         results.append(
             {
                 "candidate_no": len(models),
@@ -112,6 +112,11 @@ def run_trial(splits: Splits, candidates: Mapping[str, ModelSettings], settings:
     return Trial(models, predictions, materialize(ranked))
 
 
+def _graded(classifier: Classifier, rows: DataFrame) -> DataFrame:
+    """All the work of predicting. A large forest does most of it within ``classify``."""
+    return materialize(classifier.classify(rows).drop(*classifier.schema.feature_names))
+
+
 def _timed[T](action: Callable[..., T], *arguments) -> tuple[T, float]:
     started = time.perf_counter()
     result = action(*arguments)
