@@ -2,7 +2,8 @@
 
 Hashes alone show which rows can have a copy. Only those rows are grouped again with their texts, so
 a collision, even a crafted one, never merges different texts. Every group is salted by id over as
-many pieces as there are shuffle partitions.
+many pieces as there are shuffle partitions. A flood of copies that repeat their id too, or have
+none, cannot be parted that way, and is counted and marked where it lies.
 """
 
 from collections.abc import Callable
@@ -11,13 +12,59 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradewatch.functions import sql
 from gradewatch.llm.columns import identity, spare_name, whole_text
 from gradewatch.llm.tables import one_per, shuffle_partitions
+from gradewatch.operators.joins import lookup
+from gradewatch.session import TASK_ROWS, materialize, size_limit
 
 Keep = Literal["smallest", "largest"]
+_Best = Callable[[str], Column]
 
 _ADDED = ("keep_id", "group_size", "kept")
+# A piece that is not among this many largest ones holds under 0.01% of the rows.
+_MOST_FLOODS = 10_000
+
+
+def _floods(shared: DataFrame, pieces: int) -> list:
+    """The hashes that have a piece too large for one task, and far above an even share."""
+    allowed = size_limit(shared.sparkSession, TASK_ROWS) + 2 * F.col("copies") / pieces
+    crowded = shared.where(F.col("count") > allowed).orderBy(F.desc("count")).limit(_MOST_FLOODS)
+    return sorted({piece.digest for piece in crowded.collect()})
+
+
+def _group_measures(best: _Best) -> list[Column]:
+    return [best("doc_id").alias("keep_id"), F.count("*").alias("group_size")]
+
+
+def _marked_in_pieces(hashed: DataFrame, shared: DataFrame, best: _Best) -> DataFrame:
+    """Mark rows after one shuffle by hash and salt, which are the two columns of ``shared``."""
+    digest, salt = piece = shared.columns
+    content = spare_name(hashed, "content")
+    alone = hashed.join(shared, piece, "left_anti").withColumns(
+        {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")}
+    )
+    suspects = hashed.join(shared, piece, "left_semi").withColumn(content, whole_text())
+    same_bytes = Window.partitionBy(digest, content)
+    groups = (
+        suspects.groupBy(digest, salt, content)
+        .agg(*_group_measures(best))
+        .withColumns(
+            {
+                "keep_id": best("keep_id").over(same_bytes),
+                "group_size": F.sum("group_size").over(same_bytes),
+            }
+        )
+    )
+    compared = suspects.join(groups, [digest, salt, content])
+    return alone.drop(digest, salt).union(compared.drop(digest, salt, content))
+
+
+def _marked_in_place(docs: DataFrame, best: _Best) -> DataFrame:
+    """Mark many rows of few texts: each partition counts its own, and looks up the totals."""
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", whole_text().alias("content"))
+    groups = materialize(rows.groupBy("content").agg(*_group_measures(best)))
+    marked = lookup(rows, groups, ["content"], frequency="group_size")
+    return marked.select("row.*", "keep_id", "group_size")
 
 
 def mark_copies(
@@ -34,37 +81,24 @@ def mark_copies(
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
     best = F.min if keep == "smallest" else F.max
     docs = docs.drop(*_ADDED)
-    columns = list(map(sql.quoted, docs.columns))
-    digest, salt, content = (spare_name(docs, name) for name in ("digest", "salt", "content"))
     pieces = shuffle_partitions(docs.sparkSession)
-    # Keys that cannot be null give all joins below the same input, so they share one shuffle of it.
-    piece = F.coalesce(F.pmod(F.xxhash64("doc_id"), pieces), F.lit(0))
-    hashed = docs.withColumns({digest: content_hash(whole_text()), salt: piece})
-
-    shared = (
-        hashed.groupBy(digest, salt)
+    # Keys that cannot be null give all joins on them the same input, so they share one shuffle.
+    digest = content_hash(whole_text())
+    salt = F.coalesce(F.pmod(F.xxhash64("doc_id"), pieces), F.lit(0))
+    shared = materialize(
+        docs.select(digest.alias("digest"), salt.alias("salt"))
+        .groupBy("digest", "salt")
         .count()
-        .withColumn("count", F.sum("count").over(Window.partitionBy(digest)))
-        .where("count > 1")
-        .drop("count")
-    )
-    alone = hashed.join(shared, [digest, salt], "left_anti").select(
-        *columns, F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")
+        .withColumn("copies", F.sum("count").over(Window.partitionBy("digest")))
+        .where("copies > 1")
     )
-    suspects = hashed.join(shared, [digest, salt], "left_semi").withColumn(content, whole_text())
-    same_bytes = Window.partitionBy(digest, content)
-    groups = (
-        suspects.groupBy(digest, salt, content)
-        .agg(best("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .withColumns(
-            {
-                "keep_id": best("keep_id").over(same_bytes),
-                "group_size": F.sum("group_size").over(same_bytes),
-            }
-        )
-    )
-    compared = suspects.join(groups, [digest, salt, content])
-    marked = alone.union(compared.select(*columns, "keep_id", "group_size"))
+    floods = _floods(shared, pieces)
+
+    keys = {spare_name(docs, "digest"): digest, spare_name(docs, "salt"): salt}
+    hashed = docs.where(~digest.isin(floods)).withColumns(keys)
+    marked = _marked_in_pieces(hashed, shared.select("digest", "salt").toDF(*keys), best)
+    if floods:
+        marked = marked.union(_marked_in_place(docs.where(digest.isin(floods)), best))
     return marked.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
 

@@ -1,10 +1,13 @@
 """Finding identical texts."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from gradewatch.llm import queries, queries_sql
 from gradewatch.llm.exact_dedup import drop_copies, mark_copies
+from gradewatch.session import BROADCAST_BYTES, TASK_ROWS, configured
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm import corpus
 
@@ -37,6 +40,37 @@ def test_repeated_rows_null_ids_and_extra_columns(spark):
     assert found == [("a", 1, 3), ("b", None, 2), ("c", 1, 1)]
 
 
+@pytest.mark.parametrize("flood_id, broadcast_bytes", [(-1, 1 << 20), (None, 0)])
+def test_no_task_gathers_a_flood_that_repeats_its_id(spark, flood_id, broadcast_bytes):
+    in_flood = F.col("id") % 3 == 0
+    docs = spark.range(0, 9600, numPartitions=32).select(
+        F.when(in_flood, flood_id).otherwise(F.col("id")).alias("doc_id"),
+        F.when(in_flood, "flood").otherwise(F.col("id").cast("string")).alias("text"),
+    )
+    settings = {
+        TASK_ROWS: 100,
+        BROADCAST_BYTES: broadcast_bytes,
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    with configured(spark, settings):
+        rows = mark_copies(docs).withColumn("task", F.spark_partition_id()).collect()
+    flood = [row for row in rows if row.text == "flood"]
+    assert (len(rows), len(flood)) == (9600, 3200)
+    assert {(row.keep_id, row.group_size, row.kept) for row in flood} == {(flood_id, 3200, True)}
+    assert max(Counter(row.task for row in flood).values()) < len(flood) / 2
+
+
+def test_a_flood_changes_no_mark_even_if_other_texts_share_its_hash(spark):
+    rows = corpus.odd_rows() + [corpus.row(None, "one"), corpus.row(1, None)] * 60
+    docs = corpus.with_clashing_columns(corpus.frame(spark, rows))
+    expected = mark_copies(docs)
+    with configured(spark, {TASK_ROWS: 2, BROADCAST_BYTES: 0}):
+        found = mark_copies(docs, content_hash=lambda text: F.length(text) % 5)
+    assert found.columns == expected.columns == [*docs.columns, "keep_id", "group_size", "kept"]
+    assert Counter(found.collect()) == Counter(expected.collect())
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_copies(corpus.frame(spark, [])).isEmpty()
 

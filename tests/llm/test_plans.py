@@ -30,4 +30,4 @@ def test_no_python_and_no_cross_join(spark, capsys, small_dir, query):
 
 
 def test_all_texts_are_shuffled_once_to_compare_copies(spark, capsys, small_dir):
-    assert _plan(spark, capsys, queries.exact_copies, small_dir).count("FileScan") == 2
+    assert _plan(spark, capsys, queries.exact_copies, small_dir).count("FileScan") == 1
