@@ -39,7 +39,10 @@ def _group_measures(best: _Best) -> list[Column]:
 def _marked_in_pieces(hashed: DataFrame, shared: DataFrame, best: _Best) -> DataFrame:
     """Mark rows after one shuffle by hash and salt, which are the two columns of ``shared``."""
     digest, salt = piece = shared.columns
-    content = spare_name(hashed, "content")
+    spark, content = hashed.sparkSession, spare_name(hashed, "content")
+    # If a task can hold its share of these keys, only the texts that have a copy need be sorted.
+    if shared.count() <= shuffle_partitions(spark) * size_limit(spark, TASK_ROWS):
+        shared = shared.hint("shuffle_hash")
     alone = hashed.join(shared, piece, "left_anti").withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")}
     )

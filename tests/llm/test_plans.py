@@ -5,7 +5,7 @@ import re
 import pytest
 
 from gradewatch.llm import queries
-from gradewatch.session import configured
+from gradewatch.session import TASK_ROWS, configured
 
 WITHOUT_PYTHON = [
     queries.mix_sources,
@@ -31,3 +31,12 @@ def test_no_python_and_no_cross_join(spark, capsys, small_dir, query):
 
 def test_all_texts_are_shuffled_once_to_compare_copies(spark, capsys, small_dir):
     assert _plan(spark, capsys, queries.exact_copies, small_dir).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("task_rows, join", [(1000, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_all_texts_are_sorted_only_if_shared_hashes_overfill_a_task(
+    spark, capsys, sample_dir, task_rows, join
+):
+    with configured(spark, {TASK_ROWS: task_rows}):
+        plan = _plan(spark, capsys, queries.exact_copies, sample_dir)
+    assert set(re.findall(r"(\w+Join) .* Left(?:Anti|Semi)", plan)) == {join}
