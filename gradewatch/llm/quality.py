@@ -3,10 +3,13 @@
 Two bag-of-n-grams models are counted, one on the target and one on all raw text. A document's
 importance weight is the ratio of its likelihoods. Adding Gumbel noise to the log weights and
 keeping the k largest draws k documents without replacement, in proportion to their weights.
+
+Every row counts, so the raw model learns a much repeated text and its ratio falls, clean or not.
+A text that is typical of the target model alone is therefore drawn with at least a neutral weight.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gradewatch.llm import ngrams
 from gradewatch.llm.columns import decodable, exponential_draw, identity, whole_text
-from gradewatch.llm.tables import sample_documents
+from gradewatch.llm.tables import sample_documents, written
 from gradewatch.operators.ordering import with_position
 from gradewatch.session import concurrently, materialize, ship_package
 
@@ -30,8 +33,8 @@ _PASSAGE_NGRAMS = 128 * ngrams.PER_WORD
 _NEUTRAL_WORDS = 12
 # Log ratios are whole multiples of this, so that their sums do not depend on how rows are batched.
 _UNIT = 2.0**-20
-# Copies of one text are a flood above this share of all bytes, so there are under 1,000 floods.
-_FLOOD_SHARE = 0.001
+# The squared Mahalanobis distance that 99.99% of a normal law in four dimensions lie within.
+_TYPICAL_DISTANCE = 23.5
 
 
 def labelled_target(
@@ -42,24 +45,6 @@ def labelled_target(
     return sample_documents(docs, good, max_documents)
 
 
-def _floods(docs: DataFrame) -> list[int]:
-    """The hashes of the repeated texts whose copies hold over ``_FLOOD_SHARE`` of all bytes."""
-    sizes = materialize(
-        docs.groupBy(F.xxhash64(whole_text()).alias("content")).agg(
-            F.count("*").alias("copies"), F.sum(F.octet_length("text")).alias("bytes")
-        )
-    )
-    least = sizes.select(F.sum("bytes") * _FLOOD_SHARE).scalar()
-    floods = sizes.where((F.col("copies") > 1) & (F.col("bytes") > least))
-    return [flood.content for flood in floods.collect()]
-
-
-def _once_each(docs: DataFrame, hashes: list[int]) -> DataFrame:
-    """The ``text`` of every row, but only once for the texts that have these hashes."""
-    texts, is_listed = docs.select("text"), F.xxhash64(whole_text()).isin(hashes)
-    return texts.where(~is_listed).union(texts.where(is_listed).distinct()) if hashes else texts
-
-
 def _bucket_counts(docs: DataFrame, bucket_bits: int) -> np.ndarray:
     """How many n-grams of all texts fall in each bucket. A task sends one count per bucket."""
 
@@ -80,48 +65,124 @@ def _bucket_counts(docs: DataFrame, bucket_bits: int) -> np.ndarray:
     return counts
 
 
+def _likelihoods(
+    texts: pa.Array, counts: np.ndarray, copies: Iterable[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's mean log count for the four kinds of n-grams, and how steady that mean is.
+
+    The ``copies`` of a text that ``counts`` holds are left out, so that none vouches for itself.
+    Steadiness is the inverse of the mean's relative variance: 0 without words, near 1 with many.
+    """
+    slices = ngrams.hashed_ngrams(texts, len(counts).bit_length() - 1)
+    by_text = (part for grams in slices for part in np.hsplit(grams.buckets, grams.offsets[1:-1]))
+    means, sizes = np.zeros((len(texts), ngrams.PER_WORD)), np.zeros(len(texts))
+    for row, (buckets, own) in enumerate(zip(by_text, copies)):
+        seen = counts[buckets] - (own and own * np.bincount(buckets.ravel())[buckets])
+        means[row] = np.log1p(seen).sum(axis=1) / max(buckets.shape[1], 1)
+        sizes[row] = buckets.size
+    return means, sizes / (sizes + _PASSAGE_NGRAMS)
+
+
+@dataclass(frozen=True)
+class TargetProfile:
+    """How likely the target's own texts are under the target model. Raw text has no part in it.
+
+    ``copies`` says, by hash, how often ``counts`` holds each text.
+    """
+
+    counts: np.ndarray
+    copies: dict[int, int]
+    centre: np.ndarray
+    precision: np.ndarray
+
+    @classmethod
+    def fit(cls, target: DataFrame, counts: np.ndarray) -> "TargetProfile | None":
+        """The centre and spread of the target's different texts; None if too few show a spread.
+
+        ``counts`` are those of all its rows. Seven numbers per different text are collected.
+        """
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                means, steadiness = _likelihoods(batch["text"], counts, batch["n"].to_pylist())
+                listed = pa.array(means.tolist(), pa.list_(pa.float64()))
+                columns = [batch["content"], batch["n"], listed, steadiness]
+                yield pa.record_batch(columns, ["content", "n", "means", "steadiness"])
+
+        texts = target.groupBy(decodable(F.col("text")).alias("text")).agg(F.count("*").alias("n"))
+        measured = texts.withColumn("content", F.xxhash64("text")).mapInArrow(
+            measure, "content bigint, n bigint, means array<double>, steadiness double"
+        )
+        found = measured.where("steadiness > 0").toArrow().sort_by("content")
+        if found.num_rows <= ngrams.PER_WORD:
+            return None
+        means, steadiness = np.array(found["means"].to_pylist()), found["steadiness"].to_numpy()
+        centre = np.average(means, axis=0, weights=steadiness)
+        spread = ((means - centre).T * steadiness) @ (means - centre) / (len(means) - 1)
+        if np.linalg.matrix_rank(spread) < ngrams.PER_WORD:
+            return None
+        copies = dict(zip(found["content"].to_pylist(), found["n"].to_pylist()))
+        return cls(counts, copies, centre, np.linalg.inv(spread))
+
+    def is_typical(self, texts: pa.Array, hashes: pa.Array) -> np.ndarray:
+        """Whether each text is about as likely as the target's own, in all four kinds of n-grams.
+
+        Too likely is not typical either: spam often has nothing but the commonest word shapes.
+        """
+        copies = (self.copies.get(content, 0) for content in hashes.to_pylist())
+        means, steadiness = _likelihoods(texts, self.counts, copies)
+        gaps = means - self.centre
+        distances = steadiness * np.einsum("ij,jk,ik->i", gaps, self.precision, gaps)
+        return (steadiness > 0) & (distances <= _TYPICAL_DISTANCE)
+
+
 @dataclass(frozen=True)
 class ImportanceModel:
     """For each bucket of n-grams, the log of its probability in target over that in raw text."""
 
     log_ratios: np.ndarray
+    profile: TargetProfile | None = None
 
     @classmethod
     def fit(
         cls, raw: DataFrame, target: DataFrame, bucket_bits: int = 14, smoothing: float = 10.0
     ) -> "ImportanceModel":
-        """Count both models on whole tables.
+        """Count both models on whole tables, every copy of a text included.
 
         The target gets ``smoothing`` more n-grams per bucket, and the raw model the same share, so
         that buckets with little evidence stay neutral. Without target text all of them are.
-
-        A text whose exact copies flood the raw table counts once in either model. Otherwise it
-        would weigh little however clean it is, and every other text, junk too, would weigh more.
         """
-        floods = _floods(raw)
-        tables = (_once_each(docs, floods) for docs in (raw, target))
-        counts = [partial(_bucket_counts, texts, bucket_bits) for texts in tables]
+        target = written(target.select("text"))
+        counts = [partial(_bucket_counts, docs, bucket_bits) for docs in (raw, target)]
         in_raw, in_target = concurrently(raw.sparkSession, counts)
         expected = in_raw * (in_target.sum() / max(in_raw.sum(), 1))
-        return cls(np.log((in_target + smoothing) / (expected + smoothing)))
+        log_ratios = np.log((in_target + smoothing) / (expected + smoothing))
+        return cls(log_ratios, TargetProfile.fit(target, in_target))
+
+    def log_weight(self, text: Column, spare_typical: bool = False) -> Column:
+        """The log importance weight of a text; 0 if it is null or has no words.
 
-    def log_weight(self, text: Column) -> Column:
-        """The log importance weight of a text; 0 if it is null or has no words."""
+        With ``spare_typical`` it is at least 0 for a text that is typical of the target.
+        """
+        profile = self.profile if spare_typical else None
         units = np.rint(self.log_ratios / _UNIT).astype(np.int32)
         bucket_bits = len(units).bit_length() - 1
 
         @F.arrow_udf("double")
-        def mean_log_ratio(texts: pa.Array) -> pa.Array:
+        def mean_log_ratio(texts: pa.Array, hashes: pa.Array) -> pa.Array:
             means = [np.zeros(0)]
             for grams in ngrams.hashed_ngrams(texts, bucket_bits):
                 per_word = units[grams.buckets].sum(axis=0, dtype=np.int64)
                 sums = np.diff(np.concatenate([[0], np.cumsum(per_word)])[grams.offsets])
                 words = np.diff(grams.offsets) + _NEUTRAL_WORDS
                 means.append(sums * _UNIT / (words * ngrams.PER_WORD))
-            return pa.array(np.concatenate(means))
+            ratios = np.concatenate(means)
+            if profile and len(low := np.flatnonzero(ratios < 0)):
+                ratios[low[profile.is_typical(texts.take(low), hashes.take(low))]] = 0
+            return pa.array(ratios)
 
         ship_package(SparkSession.active())
-        return mean_log_ratio(decodable(text)) * _PASSAGE_NGRAMS
+        return mean_log_ratio(decodable(text), F.xxhash64(decodable(text))) * _PASSAGE_NGRAMS
 
 
 def _gumbel(seed: int, document: Column) -> Column:
@@ -143,8 +204,8 @@ class Resample:
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The kept rows with all their columns. Keys are computed again, so no text is shuffled."""
-        key = self.model.log_weight(F.col("text")) + _gumbel(self.seed, identity())
-        return docs.where(key >= self.least_key)
+        weight = self.model.log_weight(F.col("text"), spare_typical=True)
+        return docs.where(weight + _gumbel(self.seed, identity()) >= self.least_key)
 
 
 def resample(
@@ -157,14 +218,15 @@ def resample(
     """Draw ``count`` documents by Gumbel top-k, or all if there are fewer.
 
     By default ``count`` is the number of documents that the target model explains about as well as
-    the raw one, to within ``tolerance`` nats per n-gram. A clean corpus then loses nothing.
+    the raw one, to within ``tolerance`` nats per n-gram, or that are typical of the target. A clean
+    corpus then loses nothing.
 
     A text that is null or has no words is neutral, and a long one is weighed whole. Rows that
     repeat id and text are one document and share its fate, a null id is an id like any other, and
     documents that tie with the last one drawn stay. Other columns are ignored, and an empty table
     gives an empty sample.
     """
-    weight = model.log_weight(F.col("text")).alias("log_weight")
+    weight = model.log_weight(F.col("text"), spare_typical=True).alias("log_weight")
     weights = materialize(docs.select(identity().alias("document"), weight).distinct())
     if count is None:
         count = weights.where(F.col("log_weight") >= -tolerance * _PASSAGE_NGRAMS).count()

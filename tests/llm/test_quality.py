@@ -16,6 +16,9 @@ from tests.comparison import assert_same_rows
 from tests.llm import corpus
 
 NEUTRAL = ImportanceModel(np.zeros(16))
+# Both are made up for the tests.
+ERROR_PAGE = "404, enable JavaScript"
+SPAM = "buy cheap pills online now best price free shipping click here casino bonus win money fast"
 
 
 def _buckets(text: str | None, bits: int) -> np.ndarray:
@@ -46,9 +49,7 @@ def test_weights_are_the_likelihood_ratio_of_the_two_counted_models(spark, rng):
     model = ImportanceModel.fit(docs, docs.where("doc_id < 20"), bucket_bits=8, smoothing=2)
 
     counts = np.array([np.bincount(_buckets(text, 8).ravel(), minlength=256) for text in texts])
-    # In so small a corpus five copies are a flood, and count once.
-    firsts = list(set(map(texts.index, texts)))
-    target, raw = counts[:20].sum(axis=0), counts[firsts].sum(axis=0)
+    target, raw = counts[:20].sum(axis=0), counts.sum(axis=0)
     even_share = 2 * 256 / (target.sum() + 2 * 256)
     in_target, in_raw = ((1 - even_share) * n / n.sum() + even_share / 256 for n in (target, raw))
     expected = counts @ np.log(in_target / in_raw) * 512 / (counts.sum(axis=1) + 48)
@@ -56,13 +57,58 @@ def test_weights_are_the_likelihood_ratio_of_the_two_counted_models(spark, rng):
     assert [weight for _, weight in found] == pytest.approx(list(expected), abs=1e-3)
 
 
-def test_copies_below_a_flood_all_count(spark, rng):
-    def fitted(*more: str) -> np.ndarray:
+@pytest.mark.parametrize("copies", [2, 50])
+@pytest.mark.parametrize("target", ["doc_id = 0", "doc_id < 20"])
+def test_every_copy_counts_in_both_models(spark, rng, target, copies):
+    def fitted(more: list[str]) -> np.ndarray:
         docs = corpus.frame(spark, corpus.numbered([article, *more]))
-        return ImportanceModel.fit(docs, docs.where("doc_id = 0")).log_ratios
+        return ImportanceModel.fit(docs, docs.where(target)).log_ratios
 
-    article = corpus.prose(rng, 5000)
-    np.testing.assert_array_equal(fitted("BUY!!", "BUY!!"), fitted("BUY!!", " BUY!!"))
+    article, indented = corpus.prose(rng, 5000), [" " * n + "BUY!!" for n in range(copies)]
+    np.testing.assert_array_equal(fitted(["BUY!!"] * copies), fitted(indented))
+
+
+def _kept_copies(spark, data_dir: str, text: str, copies: int, labelled: int = 0) -> int:
+    """How many added copies of a text stay. The labelled documents must be judged well too."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    flood = spark.range(-copies, 0).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    docs = docs.select("doc_id", "text").where(F.col("text") != text).union(flood)
+    good = spark.range(-labelled, 0).selectExpr("id", "1")
+    sample = recipe.quality_sample(docs, labels.select("doc_id", "quality").union(good))
+    judged = sample.decisions().join(labels, "doc_id")
+    kept_share = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept_share[1] >= 0.99 and kept_share[0] <= 0.1
+    kept = sample.keep(flood).count()
+    assert kept == sample.decisions().where("kept AND doc_id < 0").count()
+    return kept
+
+
+def _clean_text(data_dir: str) -> str:
+    good = {row["doc_id"] for row in corpus.read(data_dir, "labels") if row["quality"] == 1}
+    rows = (row for row in corpus.read(data_dir) if row["doc_id"] in good)
+    return next(row["text"] for row in rows if 300 < row["n_chars"] < 600)
+
+
+@pytest.mark.parametrize("size", ["under a thousandth", "over a thousandth", "a third"])
+@pytest.mark.parametrize("clean", [False, True])
+def test_a_flood_has_the_same_verdict_at_every_size(spark, sample_dir, clean, size):
+    text, rows = _clean_text(sample_dir) if clean else ERROR_PAGE, corpus.read(sample_dir)
+    others = [len(row["text"].encode()) for row in rows if row["text"] not in (text, None)]
+    under = sum(others) // (999 * len(text.encode()))
+    copies = {
+        "under a thousandth": under,
+        "over a thousandth": under + 1,
+        "a third": len(others) // 2,
+    }[size]
+    assert _kept_copies(spark, sample_dir, text, copies) == copies * clean
+
+
+def test_a_flood_of_spam_in_ordinary_word_shapes_goes(spark, sample_dir):
+    assert _kept_copies(spark, sample_dir, SPAM, 500) == 0
+
+
+def test_a_clean_flood_of_which_a_few_copies_are_labelled_stays(spark, sample_dir):
+    assert _kept_copies(spark, sample_dir, _clean_text(sample_dir), 2000, labelled=40) == 2000
 
 
 @pytest.mark.parametrize("in_target", [False, True])
