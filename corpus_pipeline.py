@@ -57,8 +57,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeats included, its place in a training sequence."""
-    return recipe.packing_manifest(docs)
+    """Pack the token ids of every row, repeats included, into one row per training sequence."""
+    return recipe.training_sequences(docs)
 
 
 STAGES = [
@@ -73,13 +73,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``, writing each result as Parquet for the next to read.
 
-    The results lie under the stages' names in ``output_dir``, or else in a new shared folder. A run
-    into a folder that an earlier one used goes on after the last stage that it finished.
+    The results lie in ``output_dir``, or else in a new shared folder: the last as ``sequences``,
+    the others under their stages' names. A run into a folder that an earlier one used goes on after
+    the last stage that it finished.
     """
     outputs = Outputs(spark, output_dir)
     rows = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = outputs.table(name)
+        result = outputs.table("sequences" if stage is pack_sequences else name)
         if not result.exists():
             result.replace(stage(spark, rows, sf_dir))
         rows = result.read()
@@ -92,10 +93,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--data", required=True, help="folder with documents and labels")
     parser.add_argument("--output", required=True, help="folder for the result of each stage")
     arguments = parser.parse_args(argv)
-    outputs = Outputs(SparkSession.getActiveSession() or build_session(), arguments.output)
-    run(outputs.spark, arguments.data, outputs.path)
-    mixed = outputs.table("mix_sources").read()
-    outputs.table("sequences").replace(recipe.training_sequences(mixed))
+    run(SparkSession.getActiveSession() or build_session(), arguments.data, arguments.output)
 
 
 if __name__ == "__main__":

@@ -5,6 +5,7 @@
 """
 
 import math
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -21,6 +22,8 @@ from gradewatch.session import ship_package
 
 SHARD_PIECES = 50_000
 
+# Rows with ids are wide, so a task hands them on about this many at a time.
+_BATCH_ROWS = 256
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PIECE_FIELDS = {
     "doc_id": pa.int64(),
@@ -102,16 +105,31 @@ def best_two_fit(lengths: Sequence[int], capacity: int) -> Iterator[list[int]]:
         yield items
 
 
-def cut_documents(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int) -> DataFrame:
+def _compress(ids: np.ndarray) -> bytes:
+    """Deflate ids with their bytes grouped by place value, since the upper ones are mostly 0."""
+    return zlib.compress(ids.view(np.uint8).reshape(-1, ids.itemsize).T.tobytes(), 1)
+
+
+def _expand(compressed: bytes) -> bytes:
+    by_place = np.frombuffer(zlib.decompress(compressed), np.uint8)
+    return by_place.reshape(np.dtype(ID_TYPE).itemsize, -1).T.tobytes()
+
+
+def cut_documents(
+    docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int, compressed: bool = False
+) -> DataFrame:
     """Tokenize every row, add ``end_id``, and cut only what is longer than ``capacity``.
 
     Each piece has ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and
     ``ids`` (little-endian unsigned 32-bit numbers). The first piece takes what full pieces leave
     over. An empty or null text is just ``end_id``. Repeated rows and null ids are cut like others,
     other columns are ignored, and an empty table has no pieces.
+
+    ``compressed`` ids take about a third of the room until ``assemble_sequences`` restores them.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
+    as_bytes = _compress if compressed else np.ndarray.tobytes
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([end_id], dtype=ID_TYPE)
@@ -123,7 +141,10 @@ def cut_documents(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id:
                 stops = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for piece, stop in enumerate(stops):
                     start = max(stop - capacity, 0)
-                    pieces.append((doc_id, piece, start, stop - start, ids[start:stop].tobytes()))
+                    pieces.append((doc_id, piece, start, stop - start, as_bytes(ids[start:stop])))
+                if len(pieces) >= _BATCH_ROWS:
+                    yield pa.record_batch(list(zip(*pieces)), pa.schema(_PIECE_FIELDS))
+                    pieces = []
             if pieces:
                 yield pa.record_batch(list(zip(*pieces)), pa.schema(_PIECE_FIELDS))
 
@@ -166,16 +187,33 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
     return stored.drop("sequence_id", "offset").join(places, serial).drop(serial)
 
 
-def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: ``length``, ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+def assemble_sequences(placed: DataFrame, compressed: bool = False) -> DataFrame:
+    """One row per sequence: ``length``, ``ids``, and its pieces' ``doc_ids`` and ``offsets``.
+
+    ``compressed`` says how the pieces were cut. The ids of a sequence are always plain.
+    """
+    as_plain = _expand if compressed else bytes
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _BATCH_ROWS):
+                rows = batch.slice(start, _BATCH_ROWS)
+                ids = [b"".join(map(as_plain, pieces)) for pieces in rows["ids"].to_pylist()]
+                yield rows.set_column(rows.schema.get_field_index("ids"), "ids", pa.array(ids))
+
+    ship_package(placed.sparkSession)
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = placed.groupBy("sequence_id").agg(
         F.sum("length").alias("length"), parts.alias("parts")
     )
+    schema = (
+        "sequence_id bigint, length bigint, ids binary, "
+        "doc_ids array<bigint>, offsets array<bigint>"
+    )
     return sequences.select(
         "sequence_id",
         "length",
-        F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+        "parts.ids",
         F.col("parts.doc_id").alias("doc_ids"),
         F.col("parts.offset").alias("offsets"),
-    )
+    ).mapInArrow(join, schema)

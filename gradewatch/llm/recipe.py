@@ -47,5 +47,7 @@ def packing_manifest(docs: DataFrame, tokenizer_path: str | None = None) -> Data
 def training_sequences(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """The sequences that ``packing_manifest`` describes, each with its token ids."""
     tokenizer = Tokenizer(docs.sparkSession, tokenizer_path)
-    pieces = packing.cut_documents(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.assemble_sequences(packing.pack_pieces(pieces, SEQUENCE_TOKENS))
+    pieces = packing.cut_documents(
+        docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, compressed=True
+    )
+    return packing.assemble_sequences(packing.pack_pieces(pieces, SEQUENCE_TOKENS), compressed=True)
