@@ -41,7 +41,7 @@ RULES = (*KNOWN_FORMS, Rule("random", r"[\w+/-]{16,}={0,2}", least_score=0.5))
 
 
 def _matches(number: int, rule: Rule) -> Column:
-    """A rule's matches, each with its ``value`` and how far its end is from that of the last."""
+    """A rule's matches: each one's ``width``, its ``value`` and how far it ends after the last."""
     found = F.col(f"found_{number}")
     gaps = F.slice(F.split("text", rule.pattern), 1, F.size(found))
     described = F.zip_with(
@@ -50,6 +50,7 @@ def _matches(number: int, rule: Rule) -> Column:
         lambda match, gap: F.struct(
             F.lit(number).alias("rule"),
             (F.length(gap) + F.length(match)).alias("advance"),
+            F.length(match).alias("width"),
             F.regexp_extract(match, rule.pattern, rule.group).alias("value"),
         ),
     )
@@ -71,6 +72,7 @@ def _spans(docs: DataFrame, model: RandomnessModel, rules: Sequence[Rule]) -> Da
             "place",
             "match.rule",
             "match.advance",
+            "match.width",
             F.length("match.value").alias("length"),
             model.score(F.col("match.value")).alias("score"),
         )
@@ -84,7 +86,8 @@ def _spans(docs: DataFrame, model: RandomnessModel, rules: Sequence[Rule]) -> Da
     is_long = F.col("length") >= rule["least_length"]
     is_random = rule["least_score"].isNull() | (F.col("score") >= rule["least_score"])
     start = (F.col("end") - F.col("length")).alias("start")
-    span = F.struct(start, "rule", rule["kind"].alias("kind"), "end", "score")
+    match_start = (F.col("end") - F.col("width")).alias("match_start")
+    span = F.struct(start, "rule", rule["kind"].alias("kind"), "end", "score", match_start)
     placed = matches.withColumn("end", end)
     return placed.select("document", F.when(is_long & is_random, span).alias("span"))
 
@@ -96,7 +99,8 @@ def find_secrets(
 
     Positions count code points from 0, the end exclusive. ``score`` is the model's log-likelihood
     ratio per character. Spans of different kinds may overlap. Only positions and scores are
-    shuffled, so no secret reaches a shuffle file.
+    shuffled, so no secret reaches a shuffle file. ``match_start`` is where the whole match begins:
+    in an assignment that is the keyword, while ``start`` is the assigned value.
 
     An empty or null text has no secrets. Rows that repeat id and text are reported once, and a null
     id is an id like any other. Long texts are scanned whole, other columns are ignored, and an
