@@ -2,6 +2,7 @@
 
 import json
 import re
+import tracemalloc
 
 import pytest
 
@@ -10,7 +11,7 @@ from gradewatch.operators.log_records import parse_log_lines
 from gradewatch.plans import scoring
 from gradewatch.plans.logs import export_prediction_log
 from gradewatch.schema import Field, RecordSchema
-from gradewatch.session import small_frame
+from gradewatch.session import BROADCAST_TREE_NODES, configured, small_frame
 from gradewatch.sources.models import read_production_model
 from gradewatch.sources.prediction_log import PredictionLog
 from tests import odd_tables
@@ -126,3 +127,29 @@ def test_a_forest_in_parts_grades_exactly_like_a_whole_one(
     request.getfixturevalue("as_if_huge")
     monkeypatch.setattr("gradewatch.operators.forest.LEAST_PART_NODES", part_nodes)
     assert_same_rows(scoring.score_with_stored_forest(spark, odd_dir), whole, tolerance=0)
+
+
+@pytest.mark.parametrize("part_nodes", [2_000_000, 600_000], ids=["whole", "in parts"])
+def test_grading_holds_only_a_few_bytes_per_node_outside_the_tasks(spark, part_nodes):
+    tree_count, tree_nodes = 32, 2**15 - 1
+    numbered = spark.range(tree_count * tree_nodes).selectExpr(
+        f"id div {tree_nodes} AS tree_no", f"id % {tree_nodes} AS node_no"
+    )
+    nodes = numbered.selectExpr(
+        "*",
+        f"if(node_no < {tree_nodes // 2}, 'x', NULL) AS feature_name",
+        "double(tree_no) AS threshold",
+        "2 * node_no + 1 AS left_no",
+        "2 * node_no + 2 AS right_no",
+        "double(node_no % 2) AS p_low",
+        "double(1 - node_no % 2) AS p_high",
+    )
+    tracemalloc.start()
+    try:
+        with configured(spark, {BROADCAST_TREE_NODES: part_nodes}):
+            graded = ForestClassifier(nodes, SIZES).classify(spark.range(33).toDF("x")).collect()
+        peak_bytes = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [row.p_high for row in graded] == [x / tree_count for x in range(33)]
+    assert peak_bytes < 40 * tree_count * tree_nodes
