@@ -11,6 +11,7 @@ from gradewatch.functions import sql
 from gradewatch.functions.hashing import fingerprint
 from gradewatch.functions.numeric import finite_or_null, missing_count, ratio, total
 from gradewatch.functions.times import HOUR_SECONDS, as_instant, seconds_between
+from gradewatch.operators.grouping import in_shards, task_count
 from gradewatch.operators.joins import lookup
 from gradewatch.operators.quantiles import approximate_quantiles, exact_quantiles, finite_values
 from gradewatch.session import materialize
@@ -76,12 +77,14 @@ def profile(
 ) -> DataFrame:
     """The measurements of the whole table, or of each group; ``by`` columns are not measured.
 
-    Once the quartiles are known it takes two scans: one of all columns, and one of the keys.
+    Once the quartiles and the frequent keys are known it takes two scans: one of all columns, and
+    one of the keys. Either is made twice if a large table has very frequent rows or keys.
     Outliers are pooled over the floating-point columns. Freshness is null without a time.
     """
     columns = [column for column in table.schema if column.name not in by]
-    stacked = _row_counts(table, expected, by).unionByName(
-        _key_counts(table, expected, by), allowMissingColumns=True
+    size = table.count()
+    stacked = _row_counts(table, size, expected, by).unionByName(
+        _key_counts(table, size, expected, by), allowMissingColumns=True
     )
     counts = stacked.groupBy(*by).agg(
         F.max("newest").alias("newest"),
@@ -110,7 +113,9 @@ def _none_null(names: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{sql.quoted(name)} IS NOT NULL" for name in names))
 
 
-def _row_counts(table: DataFrame, expected: Expectations, by: Sequence[str]) -> DataFrame:
+def _row_counts(
+    table: DataFrame, size: int, expected: Expectations, by: Sequence[str]
+) -> DataFrame:
     """The counts of rows and cells for each distinct content, of which only a hash is shuffled."""
     columns = [column for column in table.schema if column.name not in by]
     per_row = {"row_count": F.lit(1), "missing_cells": missing_count(columns)}
@@ -120,17 +125,25 @@ def _row_counts(table: DataFrame, expected: Expectations, by: Sequence[str]) ->
         typed[name] & ~fits(name) for name, fits in expected.type_checks.items()
     )
     if floating := [c.name for c in columns if isinstance(c.dataType, (DoubleType, FloatType))]:
-        table = _with_fences(table, floating, by)
+        table = _with_fences(table, size, floating, by)
         values = list(map(finite_or_null, floating))
         per_row["finite_cells"] = _how_many(map(F.isnotnull, values))
         per_row["outliers"] = _how_many(
             ~value.between(F.col(f"_low_{number}"), F.col(f"_high_{number}"))
             for number, value in enumerate(values)
         )
-    contents = table.withColumn("_content", fingerprint(column.name for column in columns))
-    counted = contents.groupBy(*by, "_content.high", "_content.low").agg(
-        F.max(sql.quoted(expected.time_column)).alias("newest"),
-        *(F.sum(count).alias(name) for name, count in per_row.items()),
+    content = fingerprint(column.name for column in columns)
+    contents = table.select(
+        *by,
+        content["high"].alias("_high"),
+        content["low"].alias("_low"),
+        F.col(sql.quoted(expected.time_column)).alias("newest"),
+        *(count.alias(name) for name, count in per_row.items()),
+    )
+    keys = [*by, "_high", "_low"]
+    totals = [F.max("newest").alias("newest"), *(F.sum(name).alias(name) for name in per_row)]
+    counted = in_shards(
+        contents, keys, size, lambda rows: rows.groupBy("_shard", *keys).agg(*totals)
     )
     return counted.select(*by, "newest", *per_row, F.lit(1).alias("distinct_rows"))
 
@@ -139,7 +152,9 @@ def _how_many(conditions: Iterable[Column]) -> Column:
     return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
 
 
-def _with_fences(table: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+def _with_fences(
+    table: DataFrame, size: int, columns: Sequence[str], by: Sequence[str]
+) -> DataFrame:
     """Add ``_low_i`` and ``_high_i``, beyond which a value of column i is an outlier."""
     reach = f"{sql.double(FENCE_WIDTH)} * (quantiles[3] - quantiles[1])"
     sides = {"low": f"quantiles[1] - {reach}", "high": f"quantiles[3] + {reach}"}
@@ -148,14 +163,16 @@ def _with_fences(table: DataFrame, columns: Sequence[str], by: Sequence[str]) ->
         for number in range(len(columns))
         for side, fence in sides.items()
     ]
-    per_group = exact_quantiles(table, columns, 4, by=by).groupBy(*by).agg(*fences)
+    per_group = exact_quantiles(table, columns, 4, by=by, row_count=size).groupBy(*by).agg(*fences)
     if by:
         return lookup(table, materialize(per_group), by, "left")
     found = per_group.first().asDict()
     return table.withColumns({name: F.lit(value).cast("double") for name, value in found.items()})
 
 
-def _key_counts(table: DataFrame, expected: Expectations, by: Sequence[str]) -> DataFrame:
+def _key_counts(
+    table: DataFrame, size: int, expected: Expectations, by: Sequence[str]
+) -> DataFrame:
     """Distinct primary keys, and the rows with a foreign key and those whose parent is found.
 
     Each row is counted under its primary and under its foreign key in one aggregation. That also
@@ -163,29 +180,44 @@ def _key_counts(table: DataFrame, expected: Expectations, by: Sequence[str]) ->
     """
     foreign = expected.foreign_key
     if foreign is None:
-        keys = table.select(*by, *expected.primary_key).where(_none_null(expected.primary_key))
-        return keys.distinct().select(*by, F.lit(1).alias("distinct_keys"))
+        names = list(dict.fromkeys([*by, *expected.primary_key]))
+        keys = table.select(*names).where(_none_null(expected.primary_key))
+        distinct = in_shards(keys, names, size, DataFrame.distinct)
+        return distinct.select(*by, F.lit(1).alias("distinct_keys"))
 
     is_own = F.col("_is_own")
     is_complete = F.when(is_own, _none_null(expected.primary_key))
     own = {f"_own_{i}": name for i, name in enumerate(expected.primary_key)}
     parent = {f"_parent_{i}": name for i, name in enumerate(foreign.columns)}
-    per_parent = (
+    keys = (
         table.withColumn("_is_own", F.explode(F.lit([True, False])))
         .where(is_complete.otherwise(_none_null(foreign.columns)))
-        .groupBy(
+        .select(
             *by,
             is_own,
             *(F.when(is_own, F.col(sql.quoted(name))).alias(key) for key, name in own.items()),
             *(F.when(~is_own, F.col(sql.quoted(name))).alias(key) for key, name in parent.items()),
         )
-        .agg(F.count_if(~is_own).alias("_rows"))
-        .groupBy(*by, *parent)
-        .agg(F.count_if(is_own).alias("distinct_keys"), F.sum("_rows").alias("referring_rows"))
     )
-    parents = foreign.parent.toDF(*parent).distinct().withColumn("_found", F.lit(True))
+
+    def count(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("_shard", *keys.columns)
+            .agg(F.count_if(~is_own).alias("_rows"))
+            .groupBy("_shard", *by, *parent)
+            .agg(F.count_if(is_own).alias("distinct_keys"), F.sum("_rows").alias("referring_rows"))
+        )
+
+    parent_size = foreign.parent.count()
+    per_parent = in_shards(keys, keys.columns, 2 * size, count)
+    parents = in_shards(foreign.parent.toDF(*parent), list(parent), parent_size, DataFrame.distinct)
+    sides, on = [per_parent, parents.withColumn("_found", F.lit(True))], list(parent)
+    if (tasks := task_count(table.sparkSession, max(size, parent_size))) > 1:
+        # The counts of primary keys have no parent. Their shards keep them out of a single task.
+        apart, on = F.expr("if(_parent_0 IS NULL, _shard, 0L)"), [*parent, "_shard"]
+        sides = [side.withColumn("_shard", apart).repartition(tasks, *on) for side in sides]
     matched = F.expr("if(_found, referring_rows, 0) AS matched_rows")
-    joined = per_parent.join(parents, list(parent), "left")
+    joined = sides[0].join(sides[1], on, "left")
     return joined.select(*by, "distinct_keys", "referring_rows", matched)
 
 
