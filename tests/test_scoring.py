@@ -153,3 +153,35 @@ def test_grading_holds_only_a_few_bytes_per_node_outside_the_tasks(spark, part_n
         tracemalloc.stop()
     assert [row.p_high for row in graded] == [x / tree_count for x in range(33)]
     assert peak_bytes < 40 * tree_count * tree_nodes
+
+
+def test_a_large_forest_is_fetched_a_few_trees_at_a_time(spark):
+    tree_count, tree_nodes, tag = 256, 2**13 - 1, "fetch-forest"
+    numbered = spark.range(tree_count * tree_nodes).selectExpr(
+        f"id div {tree_nodes} AS tree_no", f"id % {tree_nodes} AS node_no"
+    )
+    nodes = numbered.selectExpr(
+        "*",
+        f"if(node_no < {tree_nodes // 2}, 'x', NULL) AS feature_name",
+        "xxhash64(tree_no, node_no) / 1e19D AS threshold",
+        "2 * node_no + 1 AS left_no",
+        "2 * node_no + 2 AS right_no",
+        "double(node_no % 2) AS p_low",
+        "double(1 - node_no % 2) AS p_high",
+    )
+    spark.sparkContext.addJobTag(tag)
+    try:
+        graded = ForestClassifier(nodes, SIZES).classify(spark.range(-1, 2, 2).toDF("x")).collect()
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    assert [row.p_high for row in graded] == [0, 1]
+
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    fetched = [
+        context.statusStore().lastStageAttempt(stage).resultSize()
+        for job in tracker.getJobIdsForTag(tag)
+        for stage in tracker.getJobInfo(job).get().stageIds()
+    ]
+    assert 0 < max(fetched) < sum(fetched) / 4
