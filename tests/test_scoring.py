@@ -185,3 +185,45 @@ def test_a_large_forest_is_fetched_a_few_trees_at_a_time(spark):
         for stage in tracker.getJobInfo(job).get().stageIds()
     ]
     assert 0 < max(fetched) < sum(fetched) / 4
+
+
+@pytest.mark.parametrize(
+    ("tree_count", "tree_nodes"),
+    [(64, 2**14 - 1), (1, 2**18 - 1)],
+    ids=["groups of trees", "pages of a tree"],
+)
+def test_a_forest_in_parts_stays_on_the_executors(spark, tree_count, tree_nodes):
+    node_count, tag = tree_count * tree_nodes, f"forest-of-{tree_count}"
+    numbered = spark.range(node_count, numPartitions=2).selectExpr(
+        f"id div {tree_nodes} AS tree_no", f"id % {tree_nodes} AS node_no"
+    )
+    nodes = numbered.selectExpr(
+        "*",
+        f"if(node_no < {tree_nodes // 2}, 'x', NULL) AS feature_name",
+        "xxhash64(tree_no, node_no) / 1e19D AS threshold",
+        "2 * node_no + 1 AS left_no",
+        "2 * node_no + 2 AS right_no",
+        "double(node_no % 2) AS p_low",
+        "double(1 - node_no % 2) AS p_high",
+    )
+    rows = spark.range(-1, 2, 2, numPartitions=1).toDF("x")
+    # Cutting pages sends the driver a sample of node numbers, whose size is fixed.
+    few_samples = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": 5}
+    spark.sparkContext.addJobTag(tag)
+    try:
+        with configured(spark, {BROADCAST_TREE_NODES: node_count // 2, **few_samples}):
+            graded = ForestClassifier(nodes, SIZES).classify(rows).collect()
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    assert [row.p_high for row in graded] == [0, 1]
+
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.get().stageIds()}
+    # In a long session Spark soon forgets the stages that it skipped.
+    known = [stage for stage in stages if tracker.getStageInfo(stage).isDefined()]
+    attempts = map(context.statusStore().lastStageAttempt, known)
+    # A task reports a few kilobytes of metrics; a single tree or page here is over 60,000 bytes.
+    assert 0 < max(one.resultSize() / one.numTasks() for one in attempts) < 20_000
