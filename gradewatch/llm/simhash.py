@@ -5,14 +5,16 @@ a bit moves it one step, so the Manhattan distance of two cells is a lower bound
 differing bits. A range join on the grid gives the candidates, whose bits are then compared.
 
 Equal fingerprints are merged before the join, so a group of copies costs as much as one document.
+Those that provably have no neighbour are left out of it.
 """
 
-from itertools import batched, islice, repeat
+import math
+from itertools import batched, combinations, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradewatch.llm.columns import identity, spare_name
@@ -28,6 +30,10 @@ SEGMENT_BITS = 2
 _SEED = 42
 _SHINGLES_AT_ONCE = 65_535
 
+# A mask costs one row per fingerprint, and a step on the grid about fifty. Masks are added until at
+# most this share of unrelated fingerprints is left, but no more of them than can pay off.
+_CHANCE_SHARE, _MOST_MASKS = 0.05, 30
+
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
@@ -59,6 +65,34 @@ def fingerprint(text: Column, shingle_words: int) -> Column:
     return simhash(text.cast("binary"))
 
 
+def _masks(count: int, max_distance: int) -> list[int]:
+    """Bit masks, under one of which any two close fingerprints are equal; none if too many.
+
+    The bits are cut into blocks, and each mask hides ``max_distance`` of them. A larger ``count``
+    of fingerprints gets smaller blocks, so that few of them are equal by chance.
+    """
+    for parts in range(max_distance + 1, 65):
+        shown = parts - max_distance
+        ways = math.comb(parts, shown)
+        if ways <= _MOST_MASKS and ways * count <= _CHANCE_SHARE * 2 ** (64 * shown / parts):
+            edges = [1 << (64 * part // parts) for part in range(parts + 1)]
+            blocks = [high - low for low, high in pairwise(edges)]
+            masks = map(sum, combinations(blocks, shown))
+            return [int.from_bytes(mask.to_bytes(8), signed=True) for mask in masks]
+    return []
+
+
+def _without_isolated(points: DataFrame, masks: list[int], tasks: int) -> DataFrame:
+    """Each distinct ``fingerprint``, once for every mask under which it equals another.
+
+    Equal ones are counted and never paired, so a crowd of them costs no more than its rows.
+    """
+    masked = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks))
+    keyed = points.withColumn("masked", F.explode(masked)).repartition(tasks, "masked")
+    counted = keyed.withColumn("alike", F.count("*").over(Window.partitionBy("masked")))
+    return counted.where("alike > 1").select("fingerprint")
+
+
 def _cells_within(points: DataFrame, radius: int, segment_bits: int) -> DataFrame:
     """Each ``fingerprint`` with every ``cell`` at most ``radius`` steps from its own.
 
@@ -87,13 +121,17 @@ def close_pairs(
     """All pairs ``a`` < ``b`` of values of ``fingerprint`` that differ in few enough bits.
 
     Two cells are within ``max_distance`` steps just if some cell lies halfway between them, so each
-    side probes only half that far. A pair comes once for each cell in which it meets.
+    side probes only half that far. A pair comes once for each cell in which it meets. The points
+    are read twice: materialize them first if they are costly.
     """
     if max_distance < 0 or segment_bits not in (2, 4, 8, 16):
         raise ValueError("max_distance must not be negative, and segment_bits be 2, 4, 8 or 16")
+    tasks, masks = shuffle_partitions(points.sparkSession), _masks(points.count(), max_distance)
+    points = points.select("fingerprint").distinct()
+    if masks:
+        points = _without_isolated(points, masks, tasks).distinct()
     # Probes outnumber fingerprints by far, so they are made by more tasks than so few bytes get.
-    tasks = shuffle_partitions(points.sparkSession)
-    points = points.select("fingerprint").distinct().repartition(tasks)
+    points = points.repartition(tasks)
     left = _cells_within(points, (max_distance + 1) // 2, segment_bits).toDF("a", "cell")
     right = _cells_within(points, max_distance // 2, segment_bits).toDF("b", "cell")
     candidates = left.join(right.hint("merge"), "cell")

@@ -7,9 +7,10 @@ import xxhash
 
 from gradewatch.llm import queries
 from gradewatch.llm.components import connected_components
-from gradewatch.llm.simhash import close_pairs, drop_near_duplicates
+from gradewatch.llm.simhash import _masks, close_pairs, drop_near_duplicates
 from gradewatch.session import small_frame
 from tests.llm import corpus
+from tests.work import counted_rows
 
 
 def _plain_fingerprint(text: str | None) -> int:
@@ -59,6 +60,33 @@ def test_the_grid_loses_no_close_pair(spark, rng, distance, segment_bits):
     assert set(close_pairs(points, distance, segment_bits).collect()) == expected
 
 
+def test_isolated_fingerprints_do_not_probe_the_grid(spark):
+    size = 20_000
+    unrelated = spark.range(size).selectExpr("xxhash64(id) AS fingerprint")
+    twins = spark.range(63).selectExpr("xxhash64(id) ^ shiftleft(3L, int(id))")
+    with counted_rows(spark) as rows:
+        pairs = set(close_pairs(unrelated.union(twins), 2).collect())
+    assert sorted((a ^ b) % 2**64 for a, b in pairs) == [3 << bit for bit in range(63)]
+    assert size < rows["shuffled"] < 10 * size
+
+
+@pytest.mark.parametrize("count", [0, 10**5, 10**8, 10**10, 10**11])
+def test_any_two_bits_are_hidden_by_one_mask(count):
+    masks = _masks(count, 2)
+    for first, second in itertools.combinations(range(64), 2):
+        assert any(mask & (1 << first | 1 << second) == 0 for mask in masks)
+    assert sum(count / 2 ** (mask % 2**64).bit_count() for mask in masks) < 0.1
+
+
+@pytest.mark.parametrize(("distance", "segment_bits"), [(2, 2), (6, 16)], ids=["masks", "no masks"])
+def test_null_and_repeated_fingerprints_make_no_pairs(spark, distance, segment_bits):
+    values = [None, None, 0, 0, 3, -1, -1, -(2**63), 2**32 - 1]
+    points = small_frame(spark, [{"fingerprint": one} for one in values], "fingerprint bigint")
+    pairs = itertools.combinations(sorted(set(values) - {None}), 2)
+    expected = {(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance}
+    assert set(close_pairs(points, distance, segment_bits).collect()) == expected
+
+
 @pytest.mark.parametrize("huge", [False, True])
 def test_components_of_a_chain_a_star_and_pairs(spark, request, huge):
     length = 6 if huge else 200
