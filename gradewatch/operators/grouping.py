profile_and_score_tables: size up each table in one pass

Symptom: Profiling 865,000 rows read 4,960,015 rows, and scanned the order lines six times.
Evidence: Each table and its parent were counted, and if large sampled up to three times, only to size tasks and find frequent keys; the parent's keys were then deduplicated and joined in stages of their own.
Fix: Stack primary, foreign and parent keys in one narrow table. One pass over it gives the sizes and frequent keys, and foreign keys meet their parent in the key aggregation. Whole rows are sampled only if a primary key is frequent.
Effect: at 1 GB of input CPU 588 -> 613 s, shuffle 3.22 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.55 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 168 -> 503 MB; at 6 GB of input CPU 2437 -> 2354 s, shuffle 19.87 -> 19.56 GB, spill 4.96 -> 5.85 GB, read 24.01 -> 16.63 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 740 -> 648 s, shuffle 3.17 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.72 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 503 MB.

@@ -1,9 +1,11 @@
 """Grouping by keys that are mostly unique, in tasks that do not grow with the table."""
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewatch.functions import sql
@@ -17,33 +19,77 @@ _SHARDS_PER_TASK = 256
 _SAMPLED_ROWS, _HOT_KEYS = 200, 10_000
 
 
+def _rows_per_task(spark: SparkSession) -> int:
+    return 4 * size_limit(spark, TASK_ROWS)
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(sql.quoted, keys))})"
+
+
+@dataclass(frozen=True)
+class Census:
+    """Per kind of row, about how many there are and the hashes of keys that would crowd a task."""
+
+    sizes: Counter[int]
+    crowding: defaultdict[int, list[int]]
+
+    @classmethod
+    def take(cls, rows: DataFrame, keys: Sequence[str], kind: Column) -> "Census":
+        """Count the rows and sample their keys in one pass."""
+        per_task = _rows_per_task(rows.sparkSession)
+        fraction = min(1.0, _SAMPLED_ROWS / per_task)
+        # Rows outside the sample, and then those of rare keys, are counted under a null key.
+        sampled = F.when(F.rand(seed=0) < fraction, F.expr(_key_hash(keys)))
+        seen = rows.select(kind.alias("kind"), sampled.alias("key")).groupBy("kind", "key").count()
+        frequent = F.when(F.col("count") > fraction * per_task / 2, F.col("key"))
+        counts = seen.groupBy("kind", frequent.alias("hot")).agg(F.sum("count").alias("size"))
+        largest = counts.orderBy(F.isnotnull("hot"), F.desc("size")).limit(_HOT_KEYS)
+
+        sizes, crowding = Counter(), defaultdict(list)
+        for row in largest.collect():
+            sizes[row.kind] += row.size
+            if row.hot is not None:
+                crowding[row.kind].append(row.hot)
+        return cls(sizes, crowding)
+
+    def row_count(self, *kinds: int) -> int:
+        """The number of rows of these kinds."""
+        return sum(self.sizes[kind] for kind in kinds)
+
+    def hot_keys(self, *kinds: int) -> list[int]:
+        """The hashes of the keys that are very frequent in any of these kinds."""
+        return sorted({key for kind in kinds for key in self.crowding[kind]})
+
+
 def task_count(spark: SparkSession, row_count: int) -> int:
     """How many tasks share so many narrow rows; once there are several, no core is left idle."""
-    tasks = math.ceil(row_count / (4 * size_limit(spark, TASK_ROWS)))
+    tasks = math.ceil(row_count / _rows_per_task(spark))
     return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else 1
 
 
 def in_shards(
-    rows: DataFrame, keys: Sequence[str], row_count: int, group: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    row_count: int,
+    group: Callable[[DataFrame], DataFrame],
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """Apply ``group`` to about ``row_count`` rows, with a ``_shard`` that equal ``keys`` share.
 
     ``group`` must group by ``_shard`` too, and then shuffles nothing. Left to itself, Spark would
     hold a whole file split's keys in one task, and then a fixed fraction of all keys. The rows of a
     key that would crowd a task are grouped where they lie instead, at the cost of another scan. A
-    sample finds those keys; it decides a row's route and never the result.
+    census finds those keys, unless ``hot`` has them; it decides a row's route and never the result.
     """
     tasks = task_count(rows.sparkSession, row_count)
     if tasks == 1:
         return group(rows.withColumn("_shard", F.lit(0)))
 
-    key = f"xxhash64({', '.join(map(sql.quoted, keys))})"
-    fraction = min(1.0, _SAMPLED_ROWS * tasks / row_count)
-    seen = rows.sample(fraction, seed=0).groupBy(F.expr(key)).count()
-    crowding = seen.where(F.col("count") > fraction * row_count / tasks / 2)
-    hot = [f"{row[0]}L" for row in crowding.orderBy(F.desc("count")).limit(_HOT_KEYS).collect()]
-
-    is_hot = F.expr(f"{key} IN ({', '.join(hot)})") if hot else F.lit(False)
+    if hot is None:
+        hot = Census.take(rows, keys, F.lit(0)).hot_keys(0)
+    key, listed = _key_hash(keys), ", ".join(f"{value}L" for value in hot)
+    is_hot = F.expr(f"{key} IN ({listed})") if hot else F.lit(False)
     sharded = rows.withColumn("_shard", F.expr(f"pmod({key}, {tasks * _SHARDS_PER_TASK})"))
     grouped = group(sharded.where(~is_hot).repartition(tasks, "_shard"))
     return grouped.unionByName(group(sharded.where(is_hot))) if hot else grouped

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -11,7 +11,7 @@ from gradewatch.functions import sql
 from gradewatch.functions.hashing import fingerprint
 from gradewatch.functions.numeric import finite_or_null, missing_count, ratio, total
 from gradewatch.functions.times import HOUR_SECONDS, as_instant, seconds_between
-from gradewatch.operators.grouping import in_shards, task_count
+from gradewatch.operators.grouping import Census, in_shards, task_count
 from gradewatch.operators.joins import lookup
 from gradewatch.operators.quantiles import approximate_quantiles, exact_quantiles, finite_values
 from gradewatch.session import materialize
@@ -38,6 +38,9 @@ _COUNTS = (
     "outliers",
 )
 
+# The kinds of keys: a primary key, one with a null in it, a foreign key and a key of the parent.
+_PRIMARY, _INCOMPLETE, _FOREIGN, _PARENT = range(4)
+
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -77,14 +80,17 @@ def profile(
 ) -> DataFrame:
     """The measurements of the whole table, or of each group; ``by`` columns are not measured.
 
-    Once the quartiles and the frequent keys are known it takes two scans: one of all columns, and
-    one of the keys. Either is made twice if a large table has very frequent rows or keys.
+    One pass over the keys finds the table's size and its frequent keys. Once the quartiles are
+    known too, it takes two scans: one of all columns, and one of the keys. A large table with very
+    frequent rows or keys takes more.
     Outliers are pooled over the floating-point columns. Freshness is null without a time.
     """
     columns = [column for column in table.schema if column.name not in by]
-    size = table.count()
-    stacked = _row_counts(table, size, expected, by).unionByName(
-        _key_counts(table, size, expected, by), allowMissingColumns=True
+    keys = _stacked_keys(table, expected, by)
+    key_names = [name for name in keys.columns if name not in (*by, "_kind")]
+    census = Census.take(keys, key_names, F.col("_kind"))
+    stacked = _row_counts(table, census, expected, by).unionByName(
+        _key_counts(keys, key_names, census, expected, by), allowMissingColumns=True
     )
     counts = stacked.groupBy(*by).agg(
         F.max("newest").alias("newest"),
@@ -114,10 +120,11 @@ def _none_null(names: Sequence[str]) -> Column:
 
 
 def _row_counts(
-    table: DataFrame, size: int, expected: Expectations, by: Sequence[str]
+    table: DataFrame, census: Census, expected: Expectations, by: Sequence[str]
 ) -> DataFrame:
     """The counts of rows and cells for each distinct content, of which only a hash is shuffled."""
     columns = [column for column in table.schema if column.name not in by]
+    size = census.row_count(_PRIMARY, _INCOMPLETE)
     per_row = {"row_count": F.lit(1), "missing_cells": missing_count(columns)}
     typed = {name: missing_count([table.schema[name]]) == 0 for name in expected.type_checks}
     per_row["typed_cells"] = _how_many(typed.values())
@@ -142,8 +149,10 @@ def _row_counts(
     )
     keys = [*by, "_high", "_low"]
     totals = [F.max("newest").alias("newest"), *(F.sum(name).alias(name) for name in per_row)]
+    # Equal rows have equal primary keys, so frequent rows are sought only if a key is frequent.
+    hot = None if census.hot_keys(_PRIMARY, _INCOMPLETE) else []
     counted = in_shards(
-        contents, keys, size, lambda rows: rows.groupBy("_shard", *keys).agg(*totals)
+        contents, keys, size, lambda rows: rows.groupBy("_shard", *keys).agg(*totals), hot
     )
     return counted.select(*by, "newest", *per_row, F.lit(1).alias("distinct_rows"))
 
@@ -170,55 +179,71 @@ def _with_fences(
     return table.withColumns({name: F.lit(value).cast("double") for name, value in found.items()})
 
 
-def _key_counts(
-    table: DataFrame, size: int, expected: Expectations, by: Sequence[str]
-) -> DataFrame:
-    """Distinct primary keys, and the rows with a foreign key and those whose parent is found.
+def _stacked_keys(table: DataFrame, expected: Expectations, by: Sequence[str]) -> DataFrame:
+    """A row with its ``_kind`` for every primary key, foreign key and key of the parent.
 
-    Each row is counted under its primary and under its foreign key in one aggregation. That also
-    takes the skew out of the join with the parent.
+    Primary keys stand in ``_own_i`` and the others, which are left out if they hold a null, in
+    ``_parent_i``. The parent's keys have null for ``by``.
     """
+    own = {f"_own_{i}": F.col(sql.quoted(name)) for i, name in enumerate(expected.primary_key)}
+    own_kind = F.when(_none_null(expected.primary_key), _PRIMARY).otherwise(_INCOMPLETE)
     foreign = expected.foreign_key
     if foreign is None:
-        names = list(dict.fromkeys([*by, *expected.primary_key]))
-        keys = table.select(*names).where(_none_null(expected.primary_key))
-        distinct = in_shards(keys, names, size, DataFrame.distinct)
-        return distinct.select(*by, F.lit(1).alias("distinct_keys"))
+        return table.select(*by, *own.values(), own_kind).toDF(*by, *own, "_kind")
 
     is_own = F.col("_is_own")
-    is_complete = F.when(is_own, _none_null(expected.primary_key))
-    own = {f"_own_{i}": name for i, name in enumerate(expected.primary_key)}
-    parent = {f"_parent_{i}": name for i, name in enumerate(foreign.columns)}
+    parent = {f"_parent_{i}": F.col(sql.quoted(name)) for i, name in enumerate(foreign.columns)}
     keys = (
         table.withColumn("_is_own", F.explode(F.lit([True, False])))
-        .where(is_complete.otherwise(_none_null(foreign.columns)))
+        .where(is_own | _none_null(foreign.columns))
         .select(
             *by,
-            is_own,
-            *(F.when(is_own, F.col(sql.quoted(name))).alias(key) for key, name in own.items()),
-            *(F.when(~is_own, F.col(sql.quoted(name))).alias(key) for key, name in parent.items()),
+            *(F.when(is_own, value).alias(key) for key, value in own.items()),
+            *(F.when(~is_own, value).alias(key) for key, value in parent.items()),
+            F.when(is_own, own_kind).otherwise(_FOREIGN).alias("_kind"),
         )
     )
+    parents = foreign.parent.toDF(*parent).where(_none_null(list(parent)))
+    nulls = [F.lit(None).alias(name) for name in (*by, *own)]
+    return keys.union(parents.select(*nulls, *parent, F.lit(_PARENT)))
+
+
+def _key_counts(
+    keys: DataFrame, names: Sequence[str], census: Census, expected: Expectations, by: Sequence[str]
+) -> DataFrame:
+    """Distinct primary keys, and the rows with a foreign key and those whose parent is found.
+
+    All keys are counted in one aggregation, in which a foreign key meets its parent without a join.
+    """
+    kind, kinds = F.col("_kind"), (_PRIMARY, _FOREIGN, _PARENT)
+    keys = keys.where(kind != _INCOMPLETE)
+    size, hot = census.row_count(*kinds), census.hot_keys(*kinds)
+    if expected.foreign_key is None:
+        distinct = in_shards(keys.drop("_kind"), names, size, DataFrame.distinct, hot)
+        return distinct.select(*by, F.lit(1).alias("distinct_keys"))
 
     def count(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("_shard", *keys.columns)
-            .agg(F.count_if(~is_own).alias("_rows"))
-            .groupBy("_shard", *by, *parent)
-            .agg(F.count_if(is_own).alias("distinct_keys"), F.sum("_rows").alias("referring_rows"))
+        per_key = rows.groupBy("_shard", *by, *names).agg(
+            F.count_if(kind == _FOREIGN).alias("referring_rows"),
+            F.bool_or(kind == _PARENT).alias("_found"),
         )
-
-    parent_size = foreign.parent.count()
-    per_parent = in_shards(keys, keys.columns, 2 * size, count)
-    parents = in_shards(foreign.parent.toDF(*parent), list(parent), parent_size, DataFrame.distinct)
-    sides, on = [per_parent, parents.withColumn("_found", F.lit(True))], list(parent)
-    if (tasks := task_count(table.sparkSession, max(size, parent_size))) > 1:
-        # The counts of primary keys have no parent. Their shards keep them out of a single task.
-        apart, on = F.expr("if(_parent_0 IS NULL, _shard, 0L)"), [*parent, "_shard"]
-        sides = [side.withColumn("_shard", apart).repartition(tasks, *on) for side in sides]
-    matched = F.expr("if(_found, referring_rows, 0) AS matched_rows")
-    joined = sides[0].join(sides[1], on, "left")
-    return joined.select(*by, "distinct_keys", "referring_rows", matched)
+        if not by:
+            return per_key
+        # A parent's key counts for every group.
+        same_key = Window.partitionBy("_shard", *names)
+        return per_key.withColumn("_found", F.bool_or("_found").over(same_key))
+
+    if by and task_count(keys.sparkSession, size) > 1:
+        # In shards the window shares its task with the aggregation, so a task gets half the keys.
+        size *= 2
+    counted = in_shards(keys, names, size, count, hot).select(
+        *by,
+        F.expr("int(_own_0 IS NOT NULL) AS distinct_keys"),
+        "referring_rows",
+        F.expr("if(_found, referring_rows, 0) AS matched_rows"),
+    )
+    # The parent's keys must not make a group of their own.
+    return counted.where("distinct_keys + referring_rows > 0")
 
 
 def estimate_profile(
